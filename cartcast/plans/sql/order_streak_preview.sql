@@ -1,0 +1,3 @@
+-- The first ten streaks.
+-- uses: order_streaks
+SELECT * FROM order_streaks ORDER BY user_id, product_id LIMIT 10
