@@ -46,10 +46,10 @@ def ensure_features(
 
 
 def build_feature_store(
-    spark: SparkSession, input_folder: str, output_folder: str, rebuild: bool = True
+    spark: SparkSession, input_folder: str, output_folder: str, rebuild: bool = False
 ) -> FeatureStore:
-    """Turn a folder of CSV tables into ``<output_folder>/features``."""
-    store = FeatureStore(spark, f"{output_folder}/features")
+    """Build the train and test features from CSV tables, unless they are stored already."""
+    store = FeatureStore(spark, output_folder)
     ensure_features(store, lambda: load_csv_shop(spark, input_folder), rebuild)
     return store
 

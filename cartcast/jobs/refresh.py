@@ -69,7 +69,7 @@ def upsert_orders(orders: DataFrame, files: DataFrame, folder: str) -> DataFrame
 def _line_changes(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per product: the delivered lines and reorders, less the original ones that they replace."""
     winners = newest_records(delivered, "order_lines")
-    replaced = lines.join(delivered.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+    replaced = lines.join(lookup(delivered.select(*LINE_KEY).distinct()), LINE_KEY)
     signed = union_all(
         rows.select("product_id", "reordered", F.lit(sign).cast("long").alias("sign"))
         for rows, sign in [(winners, 1), (replaced, -1)]
@@ -148,11 +148,9 @@ def refresh_streaks(
     replaced = new_orders.select("order_id").distinct()
     merged_orders = orders.join(replaced, "order_id", "left_anti").unionByName(winners)
     merged_lines = union_all(rows.select(*LINE_KEY) for rows in (lines, new_lines))
-    changes = materialize(
-        streak_changes(
-            table.read().join(touched, "user_id", "left_semi"),
-            order_streaks(merged_orders.join(touched, "user_id", "left_semi"), merged_lines),
-        )
-    )
+    # The rebalance keeps the window by user from leaning on this join, so a hot user can be split.
+    their_orders = merged_orders.join(touched, "user_id", "left_semi").hint("rebalance")
+    old = table.read().join(touched, "user_id", "left_semi")
+    changes = materialize(streak_changes(old, order_streaks(their_orders, merged_lines)))
     store_streak_changes(table, changes)
     return changes

@@ -12,6 +12,7 @@ from cartcast.operators.features import FEATURES
 from cartcast.operators.predictions import with_blend
 from cartcast.operators.splits import SEED
 from cartcast.session import run_concurrently
+from cartcast.sources.folders import ensure_shared_folder
 from cartcast.sources.tables import small_table
 
 Boosters = Mapping[str, GBTClassificationModel]
@@ -33,24 +34,25 @@ BOOSTER_SETTINGS = {
 
 
 def fit_booster(
-    vectors: DataFrame, name: str, rounds: int = BOOSTING_ROUNDS
+    rows: DataFrame, name: str, rounds: int = BOOSTING_ROUNDS
 ) -> GBTClassificationModel:
     """Fit one booster with logistic loss on rows from :func:`training_rows`.
 
     Spark ML checkpoints the running predictions to the shared folder as it goes, so losing an
     executor repeats a few trees' worth of work and not the whole fit.
     """
-    settings = BOOSTER_SETTINGS[name]
-    return GBTClassifier(labelCol="y", maxIter=rounds, seed=SEED, **settings).fit(vectors)
+    ensure_shared_folder(rows.sparkSession)
+    booster = GBTClassifier(labelCol="y", maxIter=rounds, seed=SEED, **BOOSTER_SETTINGS[name])
+    return booster.fit(with_vectors(rows))
 
 
 def fit_boosters(
     train: DataFrame, names: Sequence[str] = tuple(BOOSTER_SETTINGS), rounds: int = BOOSTING_ROUNDS
 ) -> Boosters:
     """Fit boosters side by side on one cached copy of a labelled model matrix."""
-    with training_rows(train) as vectors:
+    with training_rows(train) as rows:
         models = run_concurrently(
-            train.sparkSession, lambda name: fit_booster(vectors, name, rounds), names
+            train.sparkSession, lambda name: fit_booster(rows, name, rounds), names
         )
     return dict(zip(names, models, strict=True))
 

@@ -1,23 +1,50 @@
-"""Linear models of reordering: least squares, ridge, lasso and elastic net."""
+"""Linear models of reordering: least squares, ridge, lasso and elastic net.
 
-from collections.abc import Sequence
+The squared error of any weights depends on the rows only through the triangular factor of their QR
+decomposition, and the factors of two sets of rows combine into that of both. One uncached pass thus
+condenses any number of rows into 23, from which every model is fitted and judged. Unlike the normal
+equations of Spark ML, this stays exact when features are constant, collinear or huge.
+"""
+
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.models.matrix import with_vectors
 from cartcast.operators.features import FEATURES
 from cartcast.operators.splits import is_held_out
-from cartcast.session import cached, run_concurrently
-from cartcast.sources.tables import empty_table, small_table
+from cartcast.sources.tables import small_table
+
+# A row is a 1 for the intercept, the features, and the label.
+_WIDTH = len(FEATURES) + 2
+_MERGE_TASKS = 8
+_NEGLIGIBLE = 1e-11
 
 _FIT_SCHEMA = "term string, coefficient double, row_count long, objective double"
 _COMPARISON_SCHEMA = "model string, fit_rows long, valid_rows long, mse double, r2 double"
 
 
+class Condensed(NamedTuple):
+    """A set of labelled rows: their number, their positives and their triangular factor."""
+
+    rows: int
+    positives: int
+    factor: np.ndarray
+
+    def mse(self, coefficients: np.ndarray) -> float:
+        """The mean squared residual of an intercept followed by weights."""
+        return float(np.square(self.factor @ np.append(coefficients, -1)).sum() / self.rows)
+
+    def r2(self, coefficients: np.ndarray) -> float | None:
+        """The share of the labels' variance that is explained; ``None`` if they do not vary."""
+        variance = self.positives * (self.rows - self.positives) / self.rows**2
+        return 1 - self.mse(coefficients) / variance if variance else None
+
+
 class Objective(NamedTuple):
     """``error_weight * error + l1 * sum(|w|) + l2 * sum(w**2)``, on unscaled weights.
 
@@ -29,14 +56,15 @@ class Objective(NamedTuple):
     l2: float = 0.0
     summed: bool = False
 
-    def mse_weight(self, rows: int) -> float:
-        """The factor of the mean squared residual, for this many rows."""
-        return self.error_weight * (rows if self.summed else 1)
+    def mse_weight(self, data: Condensed) -> float:
+        """The factor of the mean squared residual."""
+        return self.error_weight * (data.rows if self.summed else 1)
 
-    def value(self, mse: float, weights: np.ndarray, rows: int) -> float:
-        """The objective at weights that leave this mean squared residual."""
+    def value(self, data: Condensed, coefficients: np.ndarray) -> float:
+        """The objective at an intercept followed by weights."""
+        weights = coefficients[1:]
         penalty = self.l1 * np.abs(weights).sum() + self.l2 * np.square(weights).sum()
-        return float(self.mse_weight(rows) * mse + penalty)
+        return float(self.mse_weight(data) * data.mse(coefficients) + penalty)
 
 
 OBJECTIVES = {
@@ -47,62 +75,106 @@ OBJECTIVES = {
 }
 
 
-def _label_stats(vectors: DataFrame) -> Row:
-    return vectors.agg(F.count("*").alias("rows"), F.stddev_pop("y").alias("spread")).first()
-
-
-def _fit(vectors: DataFrame, objective: Objective, labels: Row) -> LinearRegressionModel:
-    """Minimise an objective from the normal equations, which take one pass over the rows.
-
-    Spark ML minimises ``mse / 2 + a * sum(|w|) + b / (2 * spread of y) * sum(w**2)``.
+def _combine(batches: Iterable[pa.RecordBatch]) -> dict[bool, Condensed]:
+    """Merge single rows, or factors of rows, into one factor per side."""
+    sides = {}
+    for batch in batches:
+        for side in pc.unique(batch["side"]).to_pylist():
+            part = batch.filter(pc.equal(batch["side"], side))
+            seen = sides.get(side, Condensed(0, 0, np.zeros((_WIDTH, _WIDTH))))
+            added = part["factor"].flatten().to_numpy().reshape(-1, _WIDTH)
+            sides[side] = Condensed(
+                seen.rows + pc.sum(part["rows"]).as_py(),
+                seen.positives + pc.sum(part["positives"]).as_py(),
+                np.linalg.qr(np.vstack([seen.factor, added]), mode="r"),
+            )
+    return sides
+
+
+def _condense_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for side, (rows, positives, factor) in _combine(batches).items():
+        yield pa.record_batch(
+            {"side": [side], "rows": [rows], "positives": [positives], "factor": [factor.ravel()]}
+        )
+
+
+def condense(train: DataFrame, side: Column) -> dict[bool, Condensed]:
+    """Condense a labelled model matrix, separately for each value of a condition that occurs."""
+    rows = train.select(
+        side.alias("side"),
+        F.lit(1).cast("long").alias("rows"),
+        F.col("y").cast("long").alias("positives"),
+        F.concat(F.array(F.lit(1.0)), "features", F.array("y")).alias("factor"),
+    )
+    per_task = rows.mapInArrow(_condense_partition, rows.schema)
+    merged = per_task.repartition(_MERGE_TASKS).mapInArrow(_condense_partition, rows.schema)
+    return _combine(merged.toArrow().to_batches())
+
+
+def _shrunk_weights(design: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Minimise ``|target - design @ w|**2 / 2 + penalties @ |w|`` for columns of length 1.
+
+    A sweep of coordinate descent finds which weights are in use. A Newton step then moves those
+    together, up to the first change of sign, since descent alone crawls along correlated features.
     """
-    absolute = objective.l1 / (2 * objective.mse_weight(labels.rows))
-    squared = objective.l2 * labels.spread / objective.mse_weight(labels.rows)
-    strength = absolute + squared
-    return LinearRegression(
-        labelCol="y",
-        solver="normal",
-        standardization=False,
-        regParam=strength,
-        elasticNetParam=absolute / strength if strength else 0.0,
-        maxIter=5000,
-        tol=1e-12,
-    ).fit(vectors)
-
-
-def _mean_squared_errors(models: Sequence[LinearRegressionModel], vectors: DataFrame) -> Row:
-    for model in models:
-        vectors = model.transform(vectors, {model.predictionCol: model.uid})
-    return vectors.agg(*(F.avg((F.col(model.uid) - F.col("y")) ** 2) for model in models)).first()
+    gram, pull = design.T @ design, design.T @ target
+
+    def cost(candidate: np.ndarray) -> float:
+        return np.square(target - design @ candidate).sum() / 2 + penalties @ np.abs(candidate)
+
+    weights, previous = np.zeros(len(pull)), np.inf
+    while cost(weights) < previous * (1 - _NEGLIGIBLE):
+        previous = cost(weights)
+        for j, penalty in enumerate(penalties):
+            free = weights[j] + pull[j] - gram[j] @ weights
+            weights[j] = free - np.clip(free, -penalty, penalty)
+        used, step = weights != 0, np.zeros(len(pull))
+        slope = pull - gram @ weights - penalties * np.sign(weights)
+        curvature = gram + _NEGLIGIBLE * np.eye(len(pull))
+        step[used] = np.linalg.solve(curvature[np.ix_(used, used)], slope[used])
+        shrinking = weights * step < 0
+        reach = np.min(-weights[shrinking] / step[shrinking], initial=1.0)
+        weights = min(weights, weights + reach * step, key=cost)
+    return weights
+
+
+def fit_linear(data: Condensed, objective: Objective) -> np.ndarray:
+    """The intercept and weights that minimise an objective. A constant feature gets weight 0."""
+    means = data.factor[0] / data.factor[0, 0]
+    centred, labels = data.factor[1:, 1:-1], data.factor[1:, -1]
+    varies = np.linalg.norm(centred, axis=0) > _NEGLIGIBLE * np.abs(data.factor[0, 1:-1])
+    per_error = data.rows / objective.mse_weight(data)
+
+    # The squared penalty is the error of one more row per weight, which pulls it to zero.
+    pulls = np.sqrt(objective.l2 * per_error) * np.eye(varies.sum())
+    design, target = np.vstack([centred[:, varies], pulls]), np.pad(labels, (0, len(pulls)))
+    lengths = np.linalg.norm(design, axis=0)
+    if objective.l1:
+        scaled = _shrunk_weights(design / lengths, target, objective.l1 * per_error / 2 / lengths)
+    else:
+        scaled = np.linalg.lstsq(design / lengths, target, rcond=_NEGLIGIBLE)[0]
+    weights = np.zeros(len(FEATURES))
+    weights[varies] = scaled / lengths
+    return np.append(means[-1] - means[1:-1] @ weights, weights)
 
 
 def linear_coefficients(train: DataFrame, objective: Objective) -> DataFrame:
-    """The intercept and weights that minimise an objective on a labelled model matrix."""
-    with cached(with_vectors(train.select("y", "features"))) as vectors:
-        labels = _label_stats(vectors)
-        if labels.rows == 0:
-            return empty_table(train.sparkSession, _FIT_SCHEMA)
-        model = _fit(vectors, objective, labels)
-        (mse,) = _mean_squared_errors([model], vectors)
-    weights = model.coefficients.toArray()
-    reached = objective.value(mse, weights, labels.rows)
-    terms = zip(["intercept", *FEATURES], [model.intercept, *weights.tolist()], strict=True)
-    rows = [(term, coefficient, labels.rows, reached) for term, coefficient in terms]
-    return small_table(train.sparkSession, rows, _FIT_SCHEMA)
+    """One row per term of the fit on a labelled model matrix; none if the matrix is empty."""
+    report = []
+    for data in condense(train, F.lit(True)).values():
+        coefficients = fit_linear(data, objective)
+        reached = objective.value(data, coefficients)
+        for term, coefficient in zip(["intercept", *FEATURES], coefficients, strict=True):
+            report.append((term, coefficient, data.rows, reached))
+    return small_table(train.sparkSession, report, _FIT_SCHEMA)
 
 
 def compare_linear_models(train: DataFrame) -> DataFrame:
     """Fit all four objectives without the held-out users, and measure their error on those."""
-    spark = train.sparkSession
-    with cached(with_vectors(train.select("user_id", "y", "features"))) as vectors:
-        fit, valid = vectors.where(~is_held_out()), vectors.where(is_held_out())
-        seen, unseen = _label_stats(fit), _label_stats(valid)
-        if seen.rows == 0 or unseen.rows == 0:
-            return empty_table(spark, _COMPARISON_SCHEMA)
-        models = run_concurrently(spark, lambda goal: _fit(fit, goal, seen), OBJECTIVES.values())
-        errors = _mean_squared_errors(models, valid)
-    rows = [
-        (name, seen.rows, unseen.rows, mse, 1 - mse / unseen.spread**2 if unseen.spread else None)
-        for name, mse in zip(OBJECTIVES, errors, strict=True)
-    ]
-    return small_table(spark, rows, _COMPARISON_SCHEMA)
+    sides, report = condense(train, is_held_out()), []
+    if len(sides) == 2:
+        fit, valid = sides[False], sides[True]
+        for name, objective in OBJECTIVES.items():
+            fitted = fit_linear(fit, objective)
+            report.append((name, fit.rows, valid.rows, valid.mse(fitted), valid.r2(fitted)))
+    return small_table(train.sparkSession, report, _COMPARISON_SCHEMA)

@@ -4,6 +4,9 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +14,13 @@ from pyspark.sql import functions as F
 from cartcast.operators.features import FEATURES
 from cartcast.operators.relational import LINE_KEY
 from cartcast.session import cached
-from cartcast.sources.folders import materialize
 
 # Stand-ins for missing values, chosen outside what each feature can really be.
 MISSING_STREAK = 0.0
 MISSING_VALUE = -1.0
 
 # Smaller tasks cost more to schedule than to run; larger ones make unwieldy cache blocks.
-MIN_TASK_ROWS = 40_000
+MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 1_000_000
 
 
@@ -38,21 +40,26 @@ def with_vectors(matrix: DataFrame) -> DataFrame:
     return matrix.withColumn("features", array_to_vector(F.col("features")))
 
 
+def feature_array(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Inside a task: a column of feature arrays as a matrix with one row each."""
+    return pc.list_flatten(features).to_numpy().reshape(len(features), -1)
+
+
 @contextmanager
 def training_rows(matrix: DataFrame) -> Iterator[DataFrame]:
-    """Labelled rows as cached vectors, laid out for the many short passes of a tree learner.
+    """Labelled rows, cached and laid out for the many short passes of a tree learner.
 
     The layout depends only on the rows themselves, so a seeded fit does not change with the order
-    or the partitioning in which they arrive.
+    or the partitioning in which they arrive. The matrix is read twice, so pass a stored one.
     """
     spark = matrix.sparkSession
-    stored = materialize(matrix.select(*LINE_KEY, "y", "features"))
-    rows = stored.count()
+    rows = matrix.count()
     if rows == 0:
         raise ValueError("There are no labelled candidates to fit on")
     tasks = min(math.ceil(rows / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     tasks = max(tasks, math.ceil(rows / MAX_TASK_ROWS))
-    laid_out = stored.repartition(tasks, *LINE_KEY).sortWithinPartitions(*LINE_KEY)
-    with cached(with_vectors(laid_out)) as vectors:
-        vectors.count()
-        yield vectors
+    needed = matrix.select(*LINE_KEY, "y", "features")
+    laid_out = needed.repartition(tasks, *LINE_KEY).sortWithinPartitions(*LINE_KEY)
+    with cached(laid_out):
+        laid_out.count()
+        yield laid_out

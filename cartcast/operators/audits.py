@@ -91,9 +91,10 @@ def reordered_flag_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     firsts = history.groupBy(*PAIR_KEY).agg(F.min("order_number").alias("first_order_number"))
     expected = (F.col("order_number") > F.col("first_order_number")).cast("int")
+    # A plain != would push null checks into one branch, which could then not share its shuffles.
     return (
         history.join(lookup(firsts), PAIR_KEY)
-        .where(F.col("reordered") != expected)
+        .where(~expected.eqNullSafe(F.col("reordered")))
         .select(
             *LINE_KEY,
             "user_id",
@@ -102,7 +103,7 @@ def reordered_flag_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
             "reordered",
             expected.alias("expected_flag"),
         )
-        .distinct()
+        .dropDuplicates(LINE_KEY)
     )
 
 

@@ -66,10 +66,12 @@ def recent_order_lines(
     orders: DataFrame, lines: DataFrame, window: int = RECENT_WINDOW
 ) -> DataFrame:
     """The distinct lines of each user's latest orders."""
-    history = purchase_history(recent_orders(orders, window), lines)
-    return history.select(
-        "user_id", "recency", "order_id", "order_number", "product_id", "add_to_cart_order"
-    ).distinct()
+    # Keyed by order id, the aggregate would lean on the join's partitions and bar splitting them.
+    return (
+        purchase_history(recent_orders(orders, window), lines)
+        .dropDuplicates(["user_id", "recency", "product_id"])
+        .select("user_id", "recency", "order_id", "order_number", "product_id", "add_to_cart_order")
+    )
 
 
 def recent_baskets(orders: DataFrame, lines: DataFrame, window: int = RECENT_WINDOW) -> DataFrame:

@@ -33,11 +33,11 @@ def first_per_group(
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
-def shared(aggregate: DataFrame) -> DataFrame:
-    """Let several branches of one plan read the same shuffle of an aggregate.
+def shared(frame: DataFrame) -> DataFrame:
+    """Let several branches of one plan read the same shuffles below a frame.
 
     Catalyst prunes each branch to the columns it needs, after which the branches differ and each
     repeats the scans and joins below. A filter that names every column, and that a keyed row always
     passes, keeps them alike.
     """
-    return aggregate.dropna(how="all")
+    return frame.dropna(how="all")

@@ -22,12 +22,10 @@ def labelled_scores(
 ) -> DataFrame:
     """The distinct score rows of train orders, with ``y``. Unusable scores become null."""
     train = orders_in_split(orders, "train").select("order_id")
-    distinct = (
-        scores.join(train, "order_id")
-        .groupBy(*LINE_KEY)
-        .agg(*(F.max(usable(F.col(column))).alias(column) for column in columns))
+    distinct = scores.groupBy(*LINE_KEY).agg(
+        *(F.max(usable(F.col(column))).alias(column) for column in columns)
     )
-    return with_label(distinct, train_lines)
+    return with_label(distinct, train_lines).join(train, "order_id")
 
 
 def score_quality(labelled: DataFrame, scorers: Sequence[str]) -> DataFrame:

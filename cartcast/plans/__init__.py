@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and the folder that holds the input tables.
 
-Queries that store something do so in a scratch folder that lasts as long as the application. To
-keep their tables, call the job or the stream behind them with a folder of your own.
+Loads, refreshes and streams also take a ``store`` folder, in which they keep their tables and carry
+on from their last run. Without one they start afresh in a scratch folder.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs.exports import export_f1_baskets, export_threshold_baskets
 from cartcast.operators import baskets, demand, expected_f1, predictions
+from cartcast.plans.inputs import read_predictions
 from cartcast.sources.folders import scratch_folder
 from cartcast.sources.tables import read_history, read_table
 
@@ -11,11 +12,6 @@ from cartcast.sources.tables import read_history, read_table
 APPROXIMATE_F1_TOLERANCE = 1e-3
 
 
-def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The supplied scores with their median as ``prediction``."""
-    return predictions.with_blend(read_table(spark, folder, "model_scores"))
-
-
 def blend_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The median of each order and product's usable scores."""
     return predictions.blend_scores(read_table(spark, folder, "model_scores"))

@@ -9,24 +9,25 @@ from cartcast.sources.folders import scratch_folder
 from cartcast.sources.tables import read_table, read_tables
 
 
-def _load(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+def _load(spark: SparkSession, folder: str, kind: str, store: str | None) -> DataFrame:
     files = read_table(spark, folder, "csv_files")
-    return load_deliveries(files, kind, scratch_folder(spark, "load")).accepted.drop("exported_at")
+    loaded = load_deliveries(files, kind, store or scratch_folder(spark, "load"))
+    return loaded.accepted.drop("exported_at")
 
 
-def orders_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+def orders_csv_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The well-formed records of the delivered order files."""
-    return _load(spark, folder, "orders")
+    return _load(spark, folder, "orders", store)
 
 
-def order_lines_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+def order_lines_csv_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The well-formed records of the delivered order-line files."""
-    return _load(spark, folder, "order_lines")
+    return _load(spark, folder, "order_lines", store)
 
 
-def products_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+def products_csv_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The well-formed records of the delivered catalogue files."""
-    return _load(spark, folder, "products")
+    return _load(spark, folder, "products", store)
 
 
 def csv_load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,19 +35,21 @@ def csv_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return load_audit(read_table(spark, folder, "csv_files"))
 
 
-def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def orders_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The orders after all deliveries, each marked as kept, updated or inserted."""
     tables = read_tables(spark, folder, "user_orders", "csv_files")
-    return refresh.upsert_orders(*tables, scratch_folder(spark, "orders"))
+    return refresh.upsert_orders(*tables, store or scratch_folder(spark, "orders"))
 
 
-def product_features_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def product_features_refresh(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
     """The product features after all deliveries, with how far their counts moved."""
     tables = read_tables(spark, folder, "products", "prior_lines", "csv_files")
-    return refresh.refresh_product_features(*tables, scratch_folder(spark, "products"))
+    return refresh.refresh_product_features(*tables, store or scratch_folder(spark, "products"))
 
 
-def order_streak_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def order_streak_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The streaks that the deliveries insert, update or delete."""
     tables = read_tables(spark, folder, "user_orders", "prior_lines", "csv_files")
-    return refresh.refresh_streaks(*tables, scratch_folder(spark, "streaks"))
+    return refresh.refresh_streaks(*tables, store or scratch_folder(spark, "streaks"))

@@ -1,21 +1,13 @@
-"""How good the supplied probabilities, and the baskets chosen from them, are on the train orders."""
+"""How well the supplied probabilities, and the baskets chosen from them, do on train orders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.models.blend_weights import fit_blend_weights
 from cartcast.operators import basket_metrics, baskets, score_metrics, thresholds
 from cartcast.operators.predictions import SCORE_COLUMNS, with_blend
-from cartcast.plans.baskets import f1_basket_items, read_predictions
-from cartcast.sources.tables import read_table, read_tables
-
-
-def _read_outcomes(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return read_tables(spark, folder, "user_orders", "train_lines")
-
-
-def _read_labelled_scores(spark: SparkSession, folder: str) -> DataFrame:
-    scores = read_table(spark, folder, "model_scores")
-    return score_metrics.labelled_scores(scores, *_read_outcomes(spark, folder))
+from cartcast.plans.baskets import f1_basket_items
+from cartcast.plans.inputs import read_labelled_scores, read_outcomes, read_predictions
+from cartcast.sources.tables import read_tables
 
 
 def actual_reorder_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +19,14 @@ def actual_reorder_baskets(spark: SparkSession, folder: str) -> DataFrame:
 def basket_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and F1 of each train order's best basket."""
     chosen = f1_basket_items(spark, folder)
-    return basket_metrics.score_baskets(chosen, *_read_outcomes(spark, folder), {"f1": 1.0})
+    return basket_metrics.score_baskets(chosen, *read_outcomes(spark, folder), {"f1": 1.0})
 
 
 def basket_fbeta(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and three F-scores of each train order's fixed-threshold basket."""
     chosen = baskets.threshold_items(read_predictions(spark, folder))
     betas = {"f_half": 0.5, "f1": 1.0, "f2": 2.0}
-    return basket_metrics.score_baskets(chosen, *_read_outcomes(spark, folder), betas)
+    return basket_metrics.score_baskets(chosen, *read_outcomes(spark, folder), betas)
 
 
 def basket_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,27 +38,27 @@ def basket_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The mean F1 of the threshold rule at every whole percentage."""
     supplied = read_predictions(spark, folder)
-    return thresholds.threshold_sweep(supplied, *_read_outcomes(spark, folder))
+    return thresholds.threshold_sweep(supplied, *read_outcomes(spark, folder))
 
 
 def threshold_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The threshold tuned on nine tenths of the users, and its F1 on each remaining tenth."""
     supplied = read_predictions(spark, folder)
-    return thresholds.threshold_cross_validation(supplied, *_read_outcomes(spark, folder))
+    return thresholds.threshold_cross_validation(supplied, *read_outcomes(spark, folder))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Log loss, squared error and AUC of each recommender and of their median."""
-    blended = with_blend(_read_labelled_scores(spark, folder))
+    blended = with_blend(read_labelled_scores(spark, folder))
     scorers = [*SCORE_COLUMNS, "median"]
     return score_metrics.score_quality(blended.withColumnRenamed("prediction", "median"), scorers)
 
 
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the blended probabilities match the rates at which products were bought."""
-    return score_metrics.score_calibration(with_blend(_read_labelled_scores(spark, folder)))
+    return score_metrics.score_calibration(with_blend(read_labelled_scores(spark, folder)))
 
 
 def blend_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The weights for averaging the recommenders that give the lowest log loss."""
-    return fit_blend_weights(_read_labelled_scores(spark, folder))
+    return fit_blend_weights(read_labelled_scores(spark, folder))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.jobs.submission import evaluate_on_holdout
-from cartcast.jobs.training import train_models, write_scores
+from cartcast.jobs.training import run_scoring, run_training
 from cartcast.models import boosting, forest, linear, neighbours
 from cartcast.models.boosting import BOOSTING_ROUNDS
-from cartcast.models.store import ModelStore
 from cartcast.operators.relational import LINE_KEY
 from cartcast.operators.splits import is_held_out, rows_of_split
 from cartcast.plans.candidates import candidate_features, model_matrix
+from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.folders import materialize, scratch_folder
 from cartcast.sources.tables import read_shop
 
@@ -59,7 +59,7 @@ def boosted_feature_importance(
     spark: SparkSession, folder: str, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """How much each booster relies on each feature."""
-    fitted = boosting.fit_boosters(_train_matrix(spark, folder), rounds=rounds)
+    fitted = boosting.fit_boosters(materialize(_train_matrix(spark, folder)), rounds=rounds)
     return boosting.feature_importance(spark, fitted)
 
 
@@ -68,9 +68,9 @@ def stored_model_scoring(
 ) -> DataFrame:
     """The test candidates' scores from both boosters, after storing and loading them."""
     output = scratch_folder(spark, "scoring")
-    features, store = materialize(candidate_features(spark, folder)), f"{output}/models"
-    train_models(rows_of_split(features, "train"), ModelStore(spark, store), rounds)
-    return write_scores(rows_of_split(features, "test"), ModelStore(spark, store), output)
+    FeatureStore(spark, output).write(candidate_features(spark, folder))
+    run_training(spark, output, rounds)
+    return run_scoring(spark, output)
 
 
 def holdout_basket_evaluation(

@@ -19,7 +19,11 @@ SELECT
     try_cast(t.add_to_cart_order AS INT) AS add_to_cart_order,
     try_cast(t.reordered AS INT) AS reordered
 FROM texts t
-WHERE t.order_id ~ '[0-9]+' AND try_cast(t.order_id AS BIGINT) IS NOT NULL
-    AND t.product_id ~ '[0-9]+' AND try_cast(t.product_id AS BIGINT) IS NOT NULL
-    AND t.add_to_cart_order ~ '[0-9]+' AND try_cast(t.add_to_cart_order AS INT) IS NOT NULL
-    AND t.reordered ~ '[0-9]+' AND try_cast(t.reordered AS INT) IS NOT NULL
+WHERE regexp_full_match(t.order_id, '[0-9]+')
+    AND try_cast(t.order_id AS BIGINT) IS NOT NULL
+    AND regexp_full_match(t.product_id, '[0-9]+')
+    AND try_cast(t.product_id AS BIGINT) IS NOT NULL
+    AND regexp_full_match(t.add_to_cart_order, '[0-9]+')
+    AND try_cast(t.add_to_cart_order AS INT) IS NOT NULL
+    AND regexp_full_match(t.reordered, '[0-9]+')
+    AND try_cast(t.reordered AS INT) IS NOT NULL

@@ -25,10 +25,15 @@ SELECT
     try_cast(t.order_hour_of_day AS INT) AS order_hour_of_day,
     try_cast(t.days_since_prior_order AS DOUBLE) AS days_since_prior_order
 FROM texts t
-WHERE t.order_id ~ '[0-9]+' AND try_cast(t.order_id AS BIGINT) IS NOT NULL
-    AND t.user_id ~ '[0-9]+' AND try_cast(t.user_id AS BIGINT) IS NOT NULL
+WHERE regexp_full_match(t.order_id, '[0-9]+')
+    AND try_cast(t.order_id AS BIGINT) IS NOT NULL
+    AND regexp_full_match(t.user_id, '[0-9]+')
+    AND try_cast(t.user_id AS BIGINT) IS NOT NULL
     AND t.eval_set != ''
-    AND t.order_number ~ '[0-9]+' AND try_cast(t.order_number AS INT) IS NOT NULL
-    AND t.order_dow ~ '[0-9]+' AND try_cast(t.order_dow AS INT) IS NOT NULL
-    AND t.order_hour_of_day ~ '[0-9]+' AND try_cast(t.order_hour_of_day AS INT) IS NOT NULL
-    AND t.days_since_prior_order ~ '([0-9]+(\.[0-9]+)?)?'
+    AND regexp_full_match(t.order_number, '[0-9]+')
+    AND try_cast(t.order_number AS INT) IS NOT NULL
+    AND regexp_full_match(t.order_dow, '[0-9]+')
+    AND try_cast(t.order_dow AS INT) IS NOT NULL
+    AND regexp_full_match(t.order_hour_of_day, '[0-9]+')
+    AND try_cast(t.order_hour_of_day AS INT) IS NOT NULL
+    AND regexp_full_match(t.days_since_prior_order, '([0-9]+(\.[0-9]+)?)?')

@@ -19,7 +19,10 @@ SELECT
     try_cast(t.aisle_id AS BIGINT) AS aisle_id,
     try_cast(t.department_id AS BIGINT) AS department_id
 FROM texts t
-WHERE t.product_id ~ '[0-9]+' AND try_cast(t.product_id AS BIGINT) IS NOT NULL
+WHERE regexp_full_match(t.product_id, '[0-9]+')
+    AND try_cast(t.product_id AS BIGINT) IS NOT NULL
     AND t.product_name IS NOT NULL
-    AND t.aisle_id ~ '[0-9]*' AND try_cast('0' || t.aisle_id AS BIGINT) IS NOT NULL
-    AND t.department_id ~ '[0-9]*' AND try_cast('0' || t.department_id AS BIGINT) IS NOT NULL
+    AND regexp_full_match(t.aisle_id, '[0-9]*')
+    AND try_cast('0' || t.aisle_id AS BIGINT) IS NOT NULL
+    AND regexp_full_match(t.department_id, '[0-9]*')
+    AND try_cast('0' || t.department_id AS BIGINT) IS NOT NULL

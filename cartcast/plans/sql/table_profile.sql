@@ -23,7 +23,10 @@ WITH declared(table_name, column_name, column_position, data_type) AS (
 ),
 -- NaN counts as missing, and adding zero makes the two zeros of a double one value.
 plain_orders AS (
-    SELECT * REPLACE (nullif(days_since_prior_order, 'NaN') + 0.0 AS days_since_prior_order)
+    SELECT * REPLACE (
+        CASE WHEN NOT isnan(days_since_prior_order) THEN days_since_prior_order + 0.0 END
+            AS days_since_prior_order
+    )
     FROM user_orders
 ),
 texts AS (

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,7 +58,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_concurrently[Item, Result](
+def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one Spark action per item side by side, so that short stages share the cluster.

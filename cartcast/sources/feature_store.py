@@ -1,4 +1,4 @@
-"""The stored train and test matrices, as ``<path>/split=train`` and ``<path>/split=test``."""
+"""The stored matrices: ``features/split=train`` and ``features/split=test`` in a job's folder."""
 
 from dataclasses import dataclass
 
@@ -11,10 +11,15 @@ from cartcast.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """A folder of features. It counts only if the whole and both splits are marked complete."""
+    """A store counts only if the whole and both splits are marked complete."""
 
     spark: SparkSession
-    path: str
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """The store's own folder, which is all that a build replaces."""
+        return f"{self.folder}/features"
 
     def is_complete(self) -> bool:
         """Whether one and the same build finished writing both splits."""
@@ -36,6 +41,8 @@ class FeatureStore:
 
     def read(self, *splits: str) -> DataFrame:
         """The rows of the given splits, or of both."""
+        if not self.is_complete():
+            raise FileNotFoundError(f"{self.path} holds no complete feature store")
         folders = map(self.split_folder, splits or TARGET_SPLITS)
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)
         return rows.select("split", *(name for name in rows.columns if name != "split"))

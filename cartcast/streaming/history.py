@@ -18,12 +18,28 @@ from cartcast.streaming.runner import CATCH_UP, LiveTable, Trigger, start_batche
 _HEADER = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day"]
 
 
+def _first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """In update mode, one row per key, in the first batch that brings it.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. The current time is
+    fixed for each batch, so a key is new exactly while it has been seen at one time only.
+    """
+    values = [F.max(name).alias(name) for name in stream.columns if name not in keys]
+    return (
+        stream.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(*values, (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def maintain_history_lines(
     orders: DataFrame, lines: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
     """Append each distinct line once, in the batch in which both it and its order have come.
 
-    Both inputs are streams. The state store remembers keys only; headers, and lines that came ahead
+    Both inputs are streams. The state store weeds out repeats; headers, and lines that came ahead
     of theirs, wait in tables.
     """
     spark, orders = lines.sparkSession, orders.select(*_HEADER)
@@ -41,8 +57,9 @@ def maintain_history_lines(
             released = purchase_history(new_headers, early_lines.read(before=batch_id))
             history.write(purchase_history(all_headers, new_lines).unionByName(released), batch_id)
 
-    arrivals = lines.unionByName(orders, allowMissingColumns=True).dropDuplicates(LINE_KEY)
-    return LiveTable(history, [start_batches(arrivals, match, f"{folder}/checkpoint", trigger)])
+    arrivals = _first_arrivals(lines.unionByName(orders, allowMissingColumns=True), LINE_KEY)
+    query = start_batches(arrivals, match, f"{folder}/checkpoint", trigger, "update")
+    return LiveTable(history, [query])
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
