@@ -10,18 +10,19 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_LINE_END = r"\r?\n"
 _WHOLE_NUMBER = r"\A[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[0-9]++(?:\.[0-9]++)?\z"
 
 
 def split_lines(text: Column) -> Column:
     """The lines of a text, without their LF or CRLF endings."""
-    return F.split(text, r"\r?\n")
+    return F.split(text, _LINE_END)
 
 
-def without_byte_order_mark(line: Column) -> Column:
-    """The first line of a file, without the mark that some editors put before it."""
-    return F.regexp_replace(line, r"\A\x{FEFF}", "")
+def header_line(text: Column) -> Column:
+    """The first line of a text, without the byte order mark that some editors put before it."""
+    return F.regexp_replace(F.split(text, _LINE_END, 2)[0], r"\A\x{FEFF}", "")
 
 
 def _unquote(field: Column) -> Column:

@@ -64,7 +64,7 @@ def _expectations(log_g: np.ndarray, hits: np.ndarray, first_k: int, terms: Expo
     sizes = first_k + np.arange(hits.shape[-2])
     scale = 2 * terms.weights * np.exp(log_g)
     scales = np.stack([scale, scale * np.exp(-terms.rates)], axis=-1)
-    return (hits * np.exp(-np.outer(sizes, terms.rates))) @ scales
+    return np.minimum((hits * np.exp(-np.outer(sizes, terms.rates))) @ scales, 1.0)
 
 
 def _curves_array(offsets: np.ndarray, values: np.ndarray, log_none: np.ndarray) -> pa.Array:

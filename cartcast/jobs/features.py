@@ -12,7 +12,7 @@ from cartcast.operators.relational import union_all
 from cartcast.session import run_concurrently
 from cartcast.sources.csv_tables import read_csv_table
 from cartcast.sources.feature_store import FeatureStore
-from cartcast.sources.folders import materialize
+from cartcast.sources.folders import materialize, scratch_scope
 from cartcast.sources.tables import Shop
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ def ensure_features(
         logger.info("Reusing the features in %s", store.path)
         return True
     logger.info("Building the features in %s", store.path)
-    store.write(candidate_features(load_shop()))
+    with scratch_scope(store.spark):
+        store.write(candidate_features(load_shop()))
     return False
 
 

@@ -49,8 +49,8 @@ def feature_array(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def training_rows(matrix: DataFrame) -> Iterator[DataFrame]:
     """Labelled rows, cached and laid out for the many short passes of a tree learner.
 
-    The layout depends only on the rows themselves, so a seeded fit does not change with the order
-    or the partitioning in which they arrive. The matrix is read twice, so pass a stored one.
+    Rows are placed by their key, so a partition that is lost comes back the same, and a seeded fit
+    does not change with the order in which they arrive. Pass a stored matrix: it is read twice.
     """
     spark = matrix.sparkSession
     rows = matrix.count()

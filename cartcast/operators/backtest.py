@@ -1,11 +1,11 @@
 """More labelled candidates, made by replaying past orders as if they were still to come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.streak_bits import order_bit, signed_streak
 from cartcast.operators.history import RECENT_WINDOW, newest_first, purchase_history
-from cartcast.operators.relational import top_per_group
+from cartcast.operators.relational import PAIR_KEY, top_per_group
 from cartcast.operators.skew import hot_keys, lookup, ordered_groups
 from cartcast.sources.folders import materialize
 
@@ -23,49 +23,43 @@ def _filled_sequence(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _as_of(steps_back: int) -> Column:
+    """Aggregate a pair's lines into its label and features for one replayed order."""
+    target = F.get("targets", steps_back - 1)
+    orders_ago = target.place - F.col("place")
+    bit = order_bit(target.filled_place - F.col("filled_place"))
+    bought = F.bit_or(F.when(orders_ago.between(1, RECENT_WINDOW - 1), bit))
+    last_order_number = F.max(F.when(orders_ago > 0, F.col("order_number")))
+    return F.struct(
+        F.max(target.order_id).alias("order_id"),
+        "product_id",
+        "user_id",
+        F.lit(steps_back).alias("steps_back"),
+        F.max((orders_ago == 0).cast("int")).alias("y"),
+        F.max(target.place).alias("user_total_orders"),
+        F.count_if(orders_ago > 0).alias("up_orders"),
+        (F.max(target.place) - last_order_number).alias("up_orders_since_last"),
+        signed_streak(bought, filled=F.lit(2**RECENT_WINDOW - 1)).alias("order_streak"),
+    )
+
+
 def backtest_candidates(orders: DataFrame, lines: DataFrame, steps: int = 3) -> DataFrame:
     """Candidates for each user's last ``steps`` filled orders, with the features they had then.
 
     The replayed order's own lines give ``y`` and nothing else; later orders are not seen at all.
+    All replays of a pair come from one aggregation, so no line is copied.
     """
     sequence = materialize(_filled_sequence(orders, lines))
-    target = F.struct("order_id", "steps_back", "place", "filled_place")
+    target = F.struct("steps_back", "order_id", "place", "filled_place")
     replays = (
         top_per_group(sequence, ["user_id"], newest_first(), steps, "steps_back")
         .groupBy("user_id")
-        .agg(F.collect_list(target).alias("targets"))
+        .agg(F.sort_array(F.collect_list(target)).alias("targets"))
     )
-    history = purchase_history(sequence.join(lookup(replays), "user_id"), lines)
-
-    orders_ago = F.col("target.place") - F.col("place")
-    filled_orders_ago = F.col("target.filled_place") - F.col("filled_place")
-    in_window = orders_ago.between(1, RECENT_WINDOW - 1)
-    pairs = (
-        history.withColumn("target", F.explode("targets"))
-        .where(orders_ago >= 0)
-        .groupBy(
-            F.col("target.order_id").alias("replayed_order_id"),
-            "product_id",
-            "user_id",
-            F.col("target.steps_back").alias("steps_back"),
-            F.col("target.place").alias("user_total_orders"),
-        )
-        .agg(
-            F.max((orders_ago == 0).cast("int")).alias("y"),
-            F.count_if(orders_ago > 0).alias("up_orders"),
-            F.max(F.when(orders_ago > 0, F.col("order_number"))).alias("last_order_number"),
-            F.bit_or(F.when(in_window, order_bit(filled_orders_ago))).alias("bought"),
-        )
-    )
-    every_order = F.lit(2**RECENT_WINDOW - 1)
-    return pairs.where(F.col("up_orders") > 0).select(
-        F.col("replayed_order_id").alias("order_id"),
-        "product_id",
-        "user_id",
-        "steps_back",
-        "y",
-        "user_total_orders",
-        "up_orders",
-        (F.col("user_total_orders") - F.col("last_order_number")).alias("up_orders_since_last"),
-        signed_streak(F.col("bought"), every_order).alias("order_streak"),
+    return (
+        purchase_history(sequence.join(lookup(replays), "user_id"), lines)
+        .groupBy(*PAIR_KEY)
+        .agg(F.array(*map(_as_of, range(1, steps + 1))).alias("replays"))
+        .select(F.inline("replays"))
+        .where(F.col("up_orders") > 0)
     )

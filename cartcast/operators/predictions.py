@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.scores import count_present, row_median, usable
-from cartcast.operators.relational import LINE_KEY
+from cartcast.operators.relational import LINE_KEY, with_computed
 from cartcast.operators.skew import OrderedGroups, hot_keys, ordered_groups
 
 SCORE_COLUMNS = ("score_a", "score_b", "score_c")
@@ -20,11 +20,7 @@ PROBABILITY_FLOOR = 0.01
 def with_blend(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """Add ``prediction``, the median of a row's usable scores, and their number ``scores_used``."""
     values = [usable(F.col(column)) for column in columns]
-    blend = F.struct(
-        count_present(values).alias("scores_used"), row_median(values).alias("prediction")
-    )
-    # Passing through a generator stops Catalyst from copying the median into every later filter.
-    return scores.select("*", F.inline(F.array(blend)))
+    return with_computed(scores, scores_used=count_present(values), prediction=row_median(values))
 
 
 def blend_scores(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> DataFrame:

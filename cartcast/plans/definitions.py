@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that defines what the exact queries return.
 
 The files in ``sql/`` say what a result is in the most direct way, with no thought for scale. A file
-names the other definitions that it builds on in a line starting with ``-- uses:``.
+names the other definitions that it builds on in lines starting with ``-- uses:``.
 """
 
 import re
@@ -13,8 +13,8 @@ def _text(name: str) -> str:
 
 
 def _with_dependencies(name: str) -> list[str]:
-    uses = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
-    direct = uses[1].split(", ") if uses else []
+    uses = re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
+    direct = [other for line in uses for other in line.split(", ")]
     return [*(needed for other in direct for needed in _with_dependencies(other)), name]
 
 

@@ -1,5 +1,6 @@
 -- All candidates with their label and their 21 features.
--- uses: labelled_candidates, candidate_pair_features, user_features, product_features, order_streaks
+-- uses: labelled_candidates, candidate_pair_features
+-- uses: user_features, product_features, order_streaks
 SELECT
     split,
     order_id,

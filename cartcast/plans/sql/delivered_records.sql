@@ -1,4 +1,4 @@
--- Every record of every delivered file. Its fields are null if its quoting or their number is wrong.
+-- Every delivered record. Its fields are null if their quoting or their number is wrong.
 WITH lines AS (
     SELECT
         * EXCLUDE (texts),

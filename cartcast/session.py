@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,11 +64,14 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit one Spark action per item side by side, so that short stages share the cluster.
 
-    Results come in the order of the items. Every action inherits the caller's job group and
-    scheduler pool.
+    Results come in the order of the items. Every action inherits the caller's job group, scheduler
+    pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in pending]
         finally:

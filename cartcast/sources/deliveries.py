@@ -4,21 +4,15 @@ A table of delivered files has one row per file: ``file_id``, ``file_kind``, ``e
 whole ``csv_text``. Everything here except :func:`newest_records` also works on a stream of them.
 """
 
-import operator
-from functools import reduce
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartcast.functions.csv_text import (
-    split_fields,
-    split_lines,
-    typed_field,
-    without_byte_order_mark,
-)
-from cartcast.operators.relational import LINE_KEY, first_per_group
+from cartcast.functions.csv_text import header_line, split_fields, split_lines, typed_field
+from cartcast.operators.relational import LINE_KEY, first_per_group, with_computed
 from cartcast.sources import schemas
 
 ORIGIN = schemas.RECORD_ORIGIN.names
@@ -41,23 +35,50 @@ LAYOUTS = {
 }
 
 
+def _by_kind(expression: Callable[[RecordLayout], Column]) -> Column:
+    """The expression for the layout of the row's file; null for a file of unknown kind."""
+    kind = F.col("file_kind")
+    return F.coalesce(*(F.when(kind == name, expression(LAYOUTS[name])) for name in LAYOUTS))
+
+
 def _raw_records(files: DataFrame) -> DataFrame:
-    """Every non-empty line after the first, with its file's ``header`` and its own ``fields``.
+    """Every non-empty line after the first, with its ``texts`` in the order of its file's layout.
 
     Lines are dealt out over the cluster before they are split into fields, so that one very large
-    file is not parsed by one task. Both splits pass through a generator, which stops Catalyst from
-    repeating them wherever their result is used.
+    file is not parsed by one task.
     """
-    header = split_fields(without_byte_order_mark(F.split("csv_text", r"\r?\n", 2)[0]))
-    return (
-        files.withColumn("header", F.explode(F.array(header)))
-        .select("*", F.posexplode(split_lines(F.col("csv_text"))).alias("offset", "raw_text"))
+    names = _by_kind(lambda layout: F.lit(layout.schema.names))
+    headed = with_computed(files, header=split_fields(header_line(F.col("csv_text"))))
+    bound = with_computed(
+        headed,
+        width=F.size("header"),
+        places=F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1),
+    )
+    lines = (
+        bound.select("*", F.posexplode(split_lines(F.col("csv_text"))).alias("offset", "raw_text"))
         .where((F.col("offset") > 0) & (F.col("raw_text") != ""))
         .withColumn("line_no", F.col("offset") + 1)
-        .select(*ORIGIN, "header", "raw_text")
+        .select(*ORIGIN, "file_kind", "width", "places", "raw_text")
         .repartition("file_id", "line_no")
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("raw_text")))))
     )
+    split = with_computed(lines, fields=split_fields(F.col("raw_text")))
+    texts = F.transform("places", lambda place: F.get("fields", place))
+    return with_computed(split, texts=F.when(F.size("fields") == F.col("width"), texts))
+
+
+def _values(layout: RecordLayout) -> dict[str, Column]:
+    return {
+        column.name: typed_field(F.get("texts", place), column.dataType)
+        for place, column in enumerate(layout.schema)
+    }
+
+
+def _is_accepted(layout: RecordLayout, values: Mapping[str, Column]) -> Column:
+    accepted = F.lit(True)
+    for place, name in enumerate(layout.schema.names):
+        left_empty = F.get("texts", place).eqNullSafe("") if name in layout.optional else False
+        accepted &= values[name].isNotNull() | left_empty
+    return accepted
 
 
 def parse_records(files: DataFrame, kind: str) -> DataFrame:
@@ -68,22 +89,9 @@ def parse_records(files: DataFrame, kind: str) -> DataFrame:
     header lacks a column, a required field is empty, or a number is not digits that fit its type.
     """
     layout = LAYOUTS[kind]
-    texts, checks = {}, [F.size("fields") == F.size("header")]
-    for name in layout.schema.names:
-        texts[f"{name}_text"] = F.get("fields", F.array_position("header", name).cast("int") - 1)
-        left_empty = F.col(f"{name}_text") == ""
-        checks.append(F.col(name).isNotNull() | (left_empty & (name in layout.optional)))
-    values = {
-        column.name: typed_field(F.col(f"{column.name}_text"), column.dataType)
-        for column in layout.schema
-    }
-    accepted = F.coalesce(reduce(operator.and_, checks), F.lit(False))
-    return (
-        _raw_records(files.where(F.col("file_kind") == kind))
-        .withColumns(texts)
-        .withColumns(values)
-        .select(*ORIGIN, "raw_text", *values, accepted.alias("accepted"))
-    )
+    typed = with_computed(_raw_records(files.where(F.col("file_kind") == kind)), **_values(layout))
+    accepted = _is_accepted(layout, {name: F.col(name) for name in layout.schema.names})
+    return typed.select(*ORIGIN, "raw_text", *layout.schema.names, accepted.alias("accepted"))
 
 
 def accepted_schema(kind: str) -> StructType:
@@ -108,11 +116,8 @@ def newest_records(accepted: DataFrame, kind: str) -> DataFrame:
 
 def load_audit(files: DataFrame) -> DataFrame:
     """Per file: its records, and how many are accepted. A file of unknown kind has none."""
-    verdicts = _raw_records(files.where(~F.col("file_kind").isin(*LAYOUTS))).select(
-        "file_id", "line_no", F.lit(False).alias("accepted")
-    )
-    for kind in LAYOUTS:
-        verdicts = verdicts.unionByName(parse_records(files, kind).select(*verdicts.columns))
+    accepted = _by_kind(lambda layout: _is_accepted(layout, _values(layout))).eqNullSafe(True)
+    verdicts = with_computed(_raw_records(files), accepted=accepted)
     is_rejected = ~F.col("accepted")
     counts = verdicts.groupBy("file_id").agg(
         F.count("*").alias("record_count"),

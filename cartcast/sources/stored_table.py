@@ -17,37 +17,32 @@ from cartcast.operators.relational import first_per_group, union_all
 from cartcast.sources.folders import is_complete, list_names
 from cartcast.sources.tables import empty_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-
 
 class _Write(NamedTuple):
+    """One folder, which holds the changes of all versions from ``since`` to ``version``."""
+
     version: int
     attempt: int
-    kind: str
-
-    @classmethod
-    def from_name(cls, name: str) -> "_Write":
-        _, version, attempt, kind = name.split("-")
-        return cls(int(version), int(attempt), kind)
+    since: int
 
     @property
     def name(self) -> str:
-        return f"v-{self.version:010d}-{self.attempt:03d}-{self.kind}"
+        return f"v-{self.version:010d}-{self.attempt:03d}-{self.since:010d}"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with one writer at a time. With ``keys`` a write upserts, and without it appends.
 
-    Once ``max_changes`` upserts have piled up they are folded into a snapshot, which bounds the
-    work of a read.
+    Every ``merge_every`` versions are merged into one folder, as many of those into a larger one,
+    and so on. A read thus opens few folders, and a row is rewritten only a few times in its life.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
-    max_changes: int = 20
+    merge_every: int = 16
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -60,12 +55,9 @@ class StoredTable:
             return empty_table(self.spark, self.schema)
         if not self.keys or len(live) == 1:
             return self._present(self._scan(*live))
-        changes = union_all(
-            self._scan(write).withColumn("_version", F.lit(write.version)) for write in live[1:]
-        )
-        untouched = self._scan(live[0]).join(changes, list(self.keys), "left_anti")
-        latest = first_per_group(changes, self.keys, [F.desc("_version")])
-        return self._present(untouched).unionByName(self._present(latest))
+        # The oldest folder is usually the bulk of the table, and is kept out of the window.
+        untouched = self._scan(live[0]).join(self._scan(*live[1:]), list(self.keys), "left_anti")
+        return self._present(untouched.unionByName(self._merged(live[1:])))
 
     def write(
         self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
@@ -75,43 +67,54 @@ class StoredTable:
         Rows must have distinct keys. One for which ``deleted`` holds removes its key instead.
         """
         if version is None:
-            version = max((write.version + 1 for write in self._started()), default=0)
-        stored = self._store(rows.withColumn("_deleted", F.lit(deleted)), version, _CHANGES)
-        if self.keys and len(self._live(version + 1)) > self.max_changes:
-            whole = self.read(version + 1).withColumn("_deleted", F.lit(False))
-            self._store(whole, version, _SNAPSHOT)
-        return stored
+            version = max((write.version + 1 for write in self._live()), default=0)
+        stored = self._store(rows.withColumn("_deleted", F.lit(deleted)), version, since=version)
+        span = 1
+        while (version + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        due = [write for write in self._live(version + 1) if write.since > version - span]
+        if len(due) > 1:
+            self._store(self._merged(due), version, since=due[0].since)
+        return self._present(stored)
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a read nor a repeat of the last write needs; safe to archive."""
-        live = self._live()
-        needed = self._live(before=live[-1].version) if live else []
-        return [f"{self.path}/{w.name}" for w in self._started() if needed and w < needed[0]]
+        last = max((write.version for write in self._live()), default=0)
+        needed = self._live(before=last)
+        old = (write for write in self._started() if write.version < last and write not in needed)
+        return [f"{self.path}/{write.name}" for write in old]
 
     def _started(self) -> list[_Write]:
-        names = list_names(self.spark, self.path)
-        return sorted(_Write.from_name(name) for name in names if name.startswith("v-"))
+        names = (name for name in list_names(self.spark, self.path) if name.startswith("v-"))
+        return sorted(_Write(*map(int, name.split("-")[1:])) for name in names)
 
     def _live(self, before: int | None = None) -> list[_Write]:
-        """The last finished attempt of each version since the last snapshot, oldest first."""
-        live: dict[int, _Write] = {}
+        """The finished folders that together hold each version once, oldest first."""
+        live = []
         for write in reversed(self._started()):
-            wanted = write.version not in live and (before is None or write.version < before)
+            wanted = before is None or write.version < before
             if wanted and is_complete(self.spark, f"{self.path}/{write.name}"):
-                live[write.version] = write
-                if write.kind == _SNAPSHOT:
-                    break
-        return sorted(live.values())
+                live.append(write)
+                before = write.since
+        return live[::-1]
 
-    def _store(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+    def _store(self, rows: DataFrame, version: int, since: int) -> DataFrame:
         attempts = [write.attempt for write in self._started() if write.version == version]
-        write = _Write(version, max(attempts, default=-1) + 1, kind)
+        write = _Write(version, max(attempts, default=-1) + 1, since)
+        if since == 0:
+            rows = rows.where(~F.col("_deleted"))
         rows.select(*self.schema.names, "_deleted").write.parquet(f"{self.path}/{write.name}")
-        return self._present(self._scan(write))
+        return self._scan(write)
 
     def _scan(self, *writes: _Write) -> DataFrame:
         schema = StructType([*self.schema, StructField("_deleted", BooleanType())])
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.name}" for w in writes))
 
+    def _merged(self, writes: Sequence[_Write]) -> DataFrame:
+        if not self.keys or len(writes) == 1:
+            return self._scan(*writes)
+        changes = union_all(self._scan(w).withColumn("_version", F.lit(w.version)) for w in writes)
+        return first_per_group(changes, self.keys, [F.desc("_version")]).drop("_version")
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self.schema.names)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.session import sql_settings
+from cartcast.sources.folders import scratch_scope
 from cartcast.sources.schemas import TABLE_SCHEMAS
 from cartcast.sources.stored_table import StoredTable
 
@@ -72,18 +73,19 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch of a stream and its number."""
+    spark = stream.sparkSession
 
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
         # Streams turn adaptive execution off, but a batch's joins need it to split hot keys.
-        with sql_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = sql_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, scratch_scope(spark):
             handle(batch, batch_id)
 
-    spark = stream.sparkSession
     state_settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     with sql_settings(spark, state_settings):
         return (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(handle_adaptively)
+            .foreachBatch(run_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()

@@ -55,7 +55,8 @@ def test_malformed_records_are_rejected(spark):
 def test_each_file_is_bound_by_its_own_header(spark):
     assert accepted(
         spark,
-        '\ufeffaisle_id,note,"product_id",department_id,product_name,aisle_id\r\n\r\n2,x,1,3,a,9\r\n',
+        '\ufeffaisle_id,note,"product_id",department_id,product_name,aisle_id\r\n'
+        "\r\n2,x,1,3,a,9\r\n",
         "product_id,product_name,aisle_id\n1,a,2",
         "Product_Id,product_name,aisle_id,department_id\n1,a,2,3",
         f"\n{HEADER}\n1,a,2,3",

@@ -108,7 +108,8 @@ def test_the_packed_key_is_null_where_it_would_not_be_unique(spark, user, produc
 
 
 def test_scalar_helpers(spark):
-    distances = [clock_distance(F.lit(a), F.lit(b)) for a, b in [(1, 23), (23, 1), (0, 12), (0, 24)]]
+    hours = [(1, 23), (23, 1), (0, 12), (0, 24)]
+    distances = [clock_distance(F.lit(hour), F.lit(other)) for hour, other in hours]
     gaps = [finite(F.lit(value)) for value in (math.nan, math.inf, -math.inf, 2.5)]
     assert rows(spark.range(1).select(*distances, *gaps)) == [(2, 2, 12, 0, None, None, None, 2.5)]
 

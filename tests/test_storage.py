@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from cartcast.sources.folders import ensure_shared_folder, materialize
+from cartcast.session import run_concurrently
+from cartcast.sources.folders import ensure_shared_folder, exists, materialize, scratch_scope
 from cartcast.sources.schemas import BASKETS
 from cartcast.sources.stored_table import StoredTable
 from cartcast.sources.tables import small_table
@@ -16,7 +17,7 @@ from tests.compare import rows
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), BASKETS, ["order_id"], max_changes=3)
+    return StoredTable(spark, str(tmp_path), BASKETS, ["order_id"], merge_every=3)
 
 
 def write(table, baskets, version=None):
@@ -25,19 +26,19 @@ def write(table, baskets, version=None):
     table.write(changes, version, deleted=F.col("products").isNull())
 
 
-def test_upserts_and_deletes_apply_in_order_across_snapshots(table):
+def test_upserts_and_deletes_apply_in_order_across_merges(table):
     assert not table.exists() and rows(table.read()) == []
     expected = {}
-    for step in range(9):
+    for step in range(14):
         before = sorted(expected.items())
         changes = {step % 4: str(step), (step + 2) % 5: None, 10 + step: "new"}
         write(table, changes)
         expected = {key: text for key, text in (expected | changes).items() if text}
         assert rows(table.read()) == sorted(expected.items())
-    assert rows(table.read(before=8)) == before
+    assert rows(table.read(before=13)) == before
 
-    in_use = table.read().inputFiles() + table.read(before=8).inputFiles()
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    in_use = table.read().inputFiles() + table.read(before=13).inputFiles()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == len([9, 3, 1, 1])
     assert table.expired_folders()
     assert not any(folder in file for folder in table.expired_folders() for file in in_use)
 
@@ -56,10 +57,10 @@ def test_a_failed_write_leaves_the_earlier_table(spark, table):
 
 
 def test_a_repeated_version_replaces_its_first_attempt(spark, tmp_path):
-    log = StoredTable(spark, str(tmp_path), BASKETS)
-    for version, text in [(0, "a"), (1, "b"), (1, "c")]:
+    log = StoredTable(spark, str(tmp_path), BASKETS, merge_every=2)
+    for version, text in [(0, "a"), (1, "b"), (1, "c"), (2, "d"), (2, "e")]:
         write(log, {1: text}, version)
-    assert rows(log.read()) == [(1, "a"), (1, "c")]
+    assert rows(log.read()) == [(1, "a"), (1, "c"), (1, "e")]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -68,6 +69,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def table_file(_=None):
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    outside = table_file()
+    with scratch_scope(spark):
+        inside = [table_file(), *run_concurrently(spark, table_file, range(2))]
+        assert all(exists(spark, file) for file in inside)
+    assert exists(spark, outside) and not any(exists(spark, file) for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
