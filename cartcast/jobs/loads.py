@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 from cartcast.session import cached
 from cartcast.sources.deliveries import (
     accepted_records,
@@ -24,7 +24,7 @@ class LoadedRecords(NamedTuple):
 
 
 def _from_new_files(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return rows.join(lookup(table.read().select("file_id").distinct()), "file_id", "left_anti")
+    return rows.join(scattered(table.read().select("file_id").distinct()), "file_id", "left_anti")
 
 
 def load_deliveries(files: DataFrame, kind: str, output_folder: str) -> LoadedRecords:

@@ -8,19 +8,19 @@ any number of runs, and applying a file again changes nothing.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.jobs.loads import load_deliveries
 from cartcast.operators.history import with_finite_gap
 from cartcast.operators.products import product_stats, with_reorder_rate
 from cartcast.operators.relational import LINE_KEY, PAIR_KEY, union_all
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 from cartcast.operators.streaks import order_streaks, streak_changes
 from cartcast.session import run_concurrently
 from cartcast.sources.deliveries import ORIGIN, newest_records
 from cartcast.sources.folders import materialize
-from cartcast.sources.schemas import ORDERS, RECORD_ORIGIN
+from cartcast.sources.schemas import RECORD_ORIGIN
 from cartcast.sources.stored_table import StoredTable
 
 
@@ -69,7 +69,7 @@ def upsert_orders(orders: DataFrame, files: DataFrame, folder: str) -> DataFrame
 def _line_changes(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per product: the delivered lines and reorders, less the original ones that they replace."""
     winners = newest_records(delivered, "order_lines")
-    replaced = lines.join(lookup(delivered.select(*LINE_KEY).distinct()), LINE_KEY)
+    replaced = lines.join(scattered(delivered.select(*LINE_KEY).distinct()), LINE_KEY)
     signed = union_all(
         rows.select("product_id", "reordered", F.lit(sign).cast("long").alias("sign"))
         for rows, sign in [(winners, 1), (replaced, -1)]
@@ -85,6 +85,34 @@ def _shelves(products: DataFrame) -> DataFrame:
     return shelves.withColumn("catalogued", F.lit(True))
 
 
+def _revised_products(stored: DataFrame, shelves: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that differ from the stored ones, given all shelves and line changes delivered."""
+    before = F.col("before")
+
+    def newest(name: str, default: int | bool) -> Column:
+        return F.coalesce(name, before[name], F.lit(default))
+
+    def recounted(count: str, change: str) -> Column:
+        return F.zeroifnull(before[count] - before[change]) + F.zeroifnull(change)
+
+    revisions = {
+        "aisle_id": newest("aisle_id", 0),
+        "department_id": newest("department_id", 0),
+        "catalogued": newest("catalogued", False),
+        "product_orders": recounted("product_orders", "orders_change"),
+        "product_reorders": recounted("product_reorders", "reorders_change"),
+        "orders_change": F.zeroifnull("orders_change"),
+        "reorders_change": F.zeroifnull("reorders_change"),
+    }
+    row = F.struct(*stored.columns)
+    revised = (
+        shelves.join(changes, "product_id", "full")
+        .join(stored.select("product_id", row.alias("before")), "product_id", "left")
+        .withColumns(revisions)
+    )
+    return with_reorder_rate(revised).where(~row.eqNullSafe(before))
+
+
 def refresh_product_features(
     products: DataFrame, lines: DataFrame, files: DataFrame, folder: str
 ) -> DataFrame:
@@ -93,30 +121,19 @@ def refresh_product_features(
     ``orders_change`` and ``reorders_change`` compare with the original lines. Counts are stored for
     uncatalogued products too, so that they are right once such a product is delivered.
     """
+    unchanged = F.lit(0).cast("long")
     original = (
         _shelves(products)
         .join(product_stats(lines), "product_id", "full")
         .fillna(0)
-        .fillna(False)
-        .withColumns(dict.fromkeys(["orders_change", "reorders_change"], F.lit(0).cast("long")))
+        .fillna(False, "catalogued")
+        .withColumns({"orders_change": unchanged, "reorders_change": unchanged})
     )
     table, (new_products, new_lines) = _prepare(
         original, ["product_id"], files, ["products", "order_lines"], folder
     )
-    news = _shelves(newest_records(new_products, "products")).join(
-        _line_changes(lines, new_lines), "product_id", "full"
-    )
-    stored = table.read().select("product_id", F.struct(*original.columns).alias("stored"))
-    merged = news.join(stored, "product_id", "left").withColumns(
-        {name: F.coalesce(name, f"stored.{name}") for name in news.columns}
-    )
-    counts = {
-        f"product_{name}": F.col(f"{name}_change")
-        + F.zeroifnull(F.col(f"stored.product_{name}") - F.col(f"stored.{name}_change"))
-        for name in ("orders", "reorders")
-    }
-    revised = with_reorder_rate(merged.fillna(0).fillna(False).withColumns(counts))
-    table.write(revised.where(~F.struct(*original.columns).eqNullSafe(F.col("stored"))))
+    shelves = _shelves(newest_records(new_products, "products"))
+    table.write(_revised_products(table.read(), shelves, _line_changes(lines, new_lines)))
     return table.read().where("catalogued").drop("catalogued")
 
 
@@ -141,15 +158,16 @@ def refresh_streaks(
     named = union_all(_of_files(rows, files).select("order_id") for rows in (new_orders, new_lines))
     owners = union_all(rows.select("order_id", "user_id") for rows in (orders, new_orders))
     touched = materialize(
-        owners.join(lookup(named.distinct()), "order_id").select("user_id").distinct()
+        owners.join(scattered(named.distinct()), "order_id").select("user_id").distinct()
     )
 
-    winners = newest_records(new_orders, "orders").select(*ORDERS.names)
-    replaced = new_orders.select("order_id").distinct()
-    merged_orders = orders.join(replaced, "order_id", "left_anti").unionByName(winners)
+    kept = orders.join(new_orders.select("order_id").distinct(), "order_id", "left_anti")
+    merged_orders = union_all(
+        rows.select("user_id", "order_id", "order_number")
+        for rows in (kept, newest_records(new_orders, "orders"))
+    )
     merged_lines = union_all(rows.select(*LINE_KEY) for rows in (lines, new_lines))
-    # The rebalance keeps the window by user from leaning on this join, so a hot user can be split.
-    their_orders = merged_orders.join(touched, "user_id", "left_semi").hint("rebalance")
+    their_orders = scattered(merged_orders.join(touched, "user_id", "left_semi"))
     old = table.read().join(touched, "user_id", "left_semi")
     changes = materialize(streak_changes(old, order_streaks(their_orders, merged_lines)))
     store_streak_changes(table, changes)

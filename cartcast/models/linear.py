@@ -107,8 +107,8 @@ def condense(train: DataFrame, side: Column) -> dict[bool, Condensed]:
         F.concat(F.array(F.lit(1.0)), "features", F.array("y")).alias("factor"),
     )
     per_task = rows.mapInArrow(_condense_partition, rows.schema)
-    merged = per_task.repartition(_MERGE_TASKS).mapInArrow(_condense_partition, rows.schema)
-    return _combine(merged.toArrow().to_batches())
+    gathered = per_task.repartition(_MERGE_TASKS, F.spark_partition_id())
+    return _combine(gathered.mapInArrow(_condense_partition, rows.schema).toArrow().to_batches())
 
 
 def _shrunk_weights(design: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ MISSING_STREAK = 0.0
 MISSING_VALUE = -1.0
 
 # Smaller tasks cost more to schedule than to run; larger ones make unwieldy cache blocks.
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 60_000
 MAX_TASK_ROWS = 1_000_000
 
 
@@ -46,7 +46,7 @@ def feature_array(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 @contextmanager
-def training_rows(matrix: DataFrame) -> Iterator[DataFrame]:
+def training_rows(matrix: DataFrame, min_task_rows: int = MIN_TASK_ROWS) -> Iterator[DataFrame]:
     """Labelled rows, cached and laid out for the many short passes of a tree learner.
 
     Rows are placed by their key, so a partition that is lost comes back the same, and a seeded fit
@@ -56,7 +56,7 @@ def training_rows(matrix: DataFrame) -> Iterator[DataFrame]:
     rows = matrix.count()
     if rows == 0:
         raise ValueError("There are no labelled candidates to fit on")
-    tasks = min(math.ceil(rows / MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    tasks = min(math.ceil(rows / min_task_rows), spark.sparkContext.defaultParallelism)
     tasks = max(tasks, math.ceil(rows / MAX_TASK_ROWS))
     needed = matrix.select(*LINE_KEY, "y", "features")
     laid_out = needed.repartition(tasks, *LINE_KEY).sortWithinPartitions(*LINE_KEY)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.numeric import finite
 from cartcast.operators.history import TARGET_SPLITS, orders_in_split, purchase_history
 from cartcast.operators.relational import LINE_KEY, PAIR_KEY, shared, union_all
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 from cartcast.operators.users import bought_pairs
 from cartcast.sources.tables import Shop
 
@@ -93,7 +93,7 @@ def reordered_flag_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
     expected = (F.col("order_number") > F.col("first_order_number")).cast("int")
     # A plain != would push null checks into one branch, which could then not share its shuffles.
     return (
-        history.join(lookup(firsts), PAIR_KEY)
+        history.join(scattered(firsts), PAIR_KEY)
         .where(~expected.eqNullSafe(F.col("reordered")))
         .select(
             *LINE_KEY,
@@ -114,7 +114,7 @@ def submission_template_check(
     per_user = bought_pairs(orders, lines).groupBy("user_id").agg(F.count("*").alias("candidates"))
     tests = (
         orders_in_split(orders, "test")
-        .join(lookup(per_user), "user_id", "left")
+        .join(scattered(per_user), "user_id", "left")
         .select("order_id", F.zeroifnull("candidates").alias("candidates"))
     )
     status = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.streak_bits import order_bit, signed_streak
 from cartcast.operators.history import RECENT_WINDOW, newest_first, purchase_history
 from cartcast.operators.relational import PAIR_KEY, top_per_group
-from cartcast.operators.skew import hot_keys, lookup, ordered_groups
+from cartcast.operators.skew import hot_keys, ordered_groups, scattered
 from cartcast.sources.folders import materialize
 
 
@@ -57,7 +57,7 @@ def backtest_candidates(orders: DataFrame, lines: DataFrame, steps: int = 3) ->
         .agg(F.sort_array(F.collect_list(target)).alias("targets"))
     )
     return (
-        purchase_history(sequence.join(lookup(replays), "user_id"), lines)
+        purchase_history(sequence.join(scattered(replays), "user_id"), lines)
         .groupBy(*PAIR_KEY)
         .agg(F.array(*map(_as_of, range(1, steps + 1))).alias("replays"))
         .select(F.inline("replays"))

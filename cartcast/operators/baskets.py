@@ -12,7 +12,7 @@ from cartcast.operators.expected_f1 import f1_basket_items
 from cartcast.operators.history import filled_orders, newest_first, orders_in_split
 from cartcast.operators.predictions import PROBABILITY_FLOOR, above
 from cartcast.operators.relational import LINE_KEY, PAIR_KEY, first_per_group
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 from cartcast.operators.users import bought_pairs
 
 NONE = "None"
@@ -78,7 +78,7 @@ def actual_reorder_baskets(
     carts = train_lines.select(*LINE_KEY).distinct().join(train, "order_id")
     known = bought_pairs(orders, lines).join(carts.select(*PAIR_KEY).distinct(), PAIR_KEY)
     reach = (
-        carts.join(lookup(known.withColumn("is_candidate", F.lit(True))), PAIR_KEY, "left")
+        carts.join(scattered(known.withColumn("is_candidate", F.lit(True))), PAIR_KEY, "left")
         .groupBy("order_id")
         .agg(F.count("*").alias("bought"), F.count("is_candidate").alias("reachable"))
     )

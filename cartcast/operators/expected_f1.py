@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.f1_curves import EXACT, list_curves, slice_curves, slice_summary
 from cartcast.operators.history import cart_totals
 from cartcast.operators.predictions import PROBABILITY_FLOOR, ranked_lists
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 from cartcast.sources.folders import materialize
 
 # Choices this close to the best one count as equal to it, so that rounding never decides.
@@ -120,11 +120,11 @@ def _cut_lists(
     slices = materialize(_with_choices(_sliced_list_curves(ranked.sliced, tolerance), none_chances))
     peaks = slices.groupBy("order_id").agg(F.max(F.array_max("choices")).alias("peak"))
     cuts = (
-        slices.join(lookup(peaks), "order_id")
+        slices.join(scattered(peaks), "order_id")
         .groupBy("order_id")
         .agg(F.min(_first_choice_reaching(F.col("peak"))).alias("cut"))
     )
-    return lists.unionByName(slices.join(lookup(cuts), "order_id"))
+    return lists.unionByName(slices.join(scattered(cuts), "order_id"))
 
 
 def expected_f1_curve(
@@ -200,4 +200,4 @@ def own_none_chances(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.avg((~F.col("has_reorder")).cast("int")).alias("p_none"))
     )
-    return orders.join(lookup(shares), "user_id").select("order_id", "p_none")
+    return orders.join(scattered(shares), "user_id").select("order_id", "p_none")

@@ -9,7 +9,7 @@ from cartcast.operators.candidates import with_label, with_train_label
 from cartcast.operators.history import purchase_history, target_orders
 from cartcast.operators.products import product_features
 from cartcast.operators.relational import LINE_KEY, shared
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 from cartcast.operators.splits import rows_of_split
 from cartcast.operators.streaks import recent_order_bits
 from cartcast.operators.users import pair_totals, user_totals
@@ -56,8 +56,8 @@ def _pair_features() -> dict[str, Column]:
 def candidate_pair_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How often and how lately each candidate was bought, and how its timing compares."""
     order_counts = orders.groupBy("user_id").agg(F.count("*").alias("user_total_orders"))
-    targets = target_orders(orders).join(lookup(order_counts), "user_id")
-    candidates = pair_totals(purchase_history(orders, lines)).join(lookup(targets), "user_id")
+    targets = target_orders(orders).join(scattered(order_counts), "user_id")
+    candidates = pair_totals(purchase_history(orders, lines)).join(scattered(targets), "user_id")
     features = [feature.alias(name) for name, feature in _pair_features().items()]
     return candidates.select(*LINE_KEY, "user_id", *features)
 
@@ -75,8 +75,8 @@ def _candidate_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
         pair_totals(purchase_history(headers, lines), F.bit_or("order_bit").alias("bought"))
     )
     users = user_totals(orders, pairs, F.bit_or("bought").alias("filled"))
-    targets = target_orders(orders).join(lookup(users), "user_id")
-    return pairs.join(lookup(targets), "user_id").withColumn(
+    targets = target_orders(orders).join(scattered(users), "user_id")
+    return pairs.join(scattered(targets), "user_id").withColumn(
         "order_streak", signed_streak(F.col("bought"), F.col("filled"))
     )
 
@@ -91,7 +91,7 @@ def candidate_features(shop: Shop) -> DataFrame:
     gap_ratio = F.try_divide("days_since_prior_order", "user_average_days_between_orders")
     return (
         with_train_label(candidates, shop.train_lines)
-        .join(lookup(product_features(shop.products, shop.prior_lines)), "product_id", "left")
+        .join(scattered(product_features(shop.products, shop.prior_lines)), "product_id", "left")
         .withColumns({**_pair_features(), "days_since_ratio": gap_ratio, "dow": F.col("order_dow")})
         .select("split", *LINE_KEY, "user_id", "y", *FEATURES)
     )

@@ -66,7 +66,7 @@ def recent_order_lines(
     orders: DataFrame, lines: DataFrame, window: int = RECENT_WINDOW
 ) -> DataFrame:
     """The distinct lines of each user's latest orders."""
-    # Keyed by order id, the aggregate would lean on the join's partitions and bar splitting them.
+    # Dropping repeats by order id would reuse the join's partitions, so none could be split.
     return (
         purchase_history(recent_orders(orders, window), lines)
         .dropDuplicates(["user_id", "recency", "product_id"])

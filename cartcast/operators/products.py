@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.numeric import rate
 from cartcast.operators.relational import shared, top_per_group
-from cartcast.operators.skew import lookup
+from cartcast.operators.skew import scattered
 
 
 def with_reorder_rate(counts: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def aisle_reorder_rates(products: DataFrame, lines: DataFrame) -> DataFrame:
         rate(F.sum("reorders"), F.sum("line_count")).alias("department_reorder_rate")
     )
     rated = aisles.withColumn("reorder_rate", rate("reorders", "line_count"))
-    return rated.join(lookup(departments), "department_id")
+    return rated.join(scattered(departments), "department_id")
 
 
 def top_reordered_products(products: DataFrame, lines: DataFrame, places: int = 10) -> DataFrame:

@@ -24,14 +24,18 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def lookup(frame: DataFrame) -> DataFrame:
-    """Prepare a per-key summary for a join to rows that may be skewed on that key.
+def scattered(frame: DataFrame) -> DataFrame:
+    """Deal rows out anew, so that a hot key can be split in the join next to them.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle, which a summary already grouped by the key does not. Rebalancing restores that. It
-    also shows Spark the summary's true size, so that a small one is broadcast instead.
+    Adaptive execution splits a partition only if both sides of the join come straight from a
+    shuffle and nothing after it relies on its partitions. A summary grouped by the join key breaks
+    the first rule. Scattering it also shows Spark its true size, so a small one is broadcast.
+
+    Rows are placed by their exact columns. Round robin would depend on the last bits of float sums,
+    which may differ when a lost task runs again.
     """
-    return frame.hint("rebalance")
+    exact = [name for name, data_type in frame.dtypes if data_type in ("bigint", "int", "string")]
+    return frame.repartition(F.xxhash64(*exact))
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows: Column | int = 1) -> DataFrame | None:

@@ -16,7 +16,7 @@ from cartcast.operators.history import (
     recent_orders,
 )
 from cartcast.operators.relational import PAIR_KEY, shared
-from cartcast.operators.skew import hot_keys, lookup, ordered_groups
+from cartcast.operators.skew import hot_keys, ordered_groups, scattered
 
 
 def recent_order_bits(orders: DataFrame, window: int = RECENT_WINDOW) -> DataFrame:
@@ -40,7 +40,7 @@ def order_streaks(orders: DataFrame, lines: DataFrame, window: int = RECENT_WIND
     )
     users = pairs.groupBy("user_id").agg(F.bit_or("bought").alias("filled"))
     streak = signed_streak(F.col("bought"), F.col("filled"))
-    return pairs.join(lookup(users), "user_id").select(*PAIR_KEY, streak.alias("order_streak"))
+    return pairs.join(scattered(users), "user_id").select(*PAIR_KEY, streak.alias("order_streak"))
 
 
 def first_streaks(streaks: DataFrame, rows: int = 10) -> DataFrame:

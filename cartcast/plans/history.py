@@ -83,11 +83,6 @@ def order_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return streaks.order_streaks(*read_history(spark, folder))
 
 
-def order_streak_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ten streaks, by user and product."""
-    return streaks.first_streaks(order_streaks(spark, folder))
-
-
 def presence_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Which of a user's recent orders held each product."""
     return streaks.presence_grid(*read_history(spark, folder))

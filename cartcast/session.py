@@ -1,5 +1,6 @@
 """Spark sessions, and helpers for running several actions in one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,10 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Without this a cached frame keeps every shuffle partition, and is written as that many files.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_settings_lock = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,7 +57,8 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions inside the block. Lost blocks are rebuilt from lineage."""
-    frame.persist()
+    with _settings_lock, sql_settings(frame.sparkSession, _COALESCE_CACHED):
+        frame.persist()
     try:
         yield frame
     finally:
