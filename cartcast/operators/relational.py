@@ -34,13 +34,14 @@ def first_per_group(
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add or replace costly columns so that each is computed once per row.
 
     Catalyst copies a projected expression into every later filter that names it. It cannot see
     through a generator, even one that yields a single row.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
+    kept = [name for name in frame.columns if name not in columns]
+    return frame.select(*kept, F.inline(F.array(row)))
 
 
 def shared(frame: DataFrame) -> DataFrame:

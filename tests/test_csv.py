@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from cartcast.jobs.loads import load_deliveries
 from cartcast.sources.csv_tables import read_csv, read_csv_table, write_csv
 from cartcast.sources.deliveries import accepted_records, load_audit, parse_records
-from cartcast.sources.schemas import BASKETS, DELIVERED_FILES, PRODUCTS
+from cartcast.sources.schemas import BASKETS, DELIVERED_FILES, ORDERS, PRODUCTS
 from cartcast.sources.stored_table import StoredTable
 from cartcast.sources.tables import read_table, small_table
 from tests.compare import assert_same_table, rows
@@ -122,6 +122,13 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/a.csv", PRODUCTS)
 
 
+def test_gaps_are_read_as_other_tools_spell_them(spark, tmp_path):
+    lines = [f"1,1,prior,1,0,08,{gap}" for gap in ("", "nan", "NaN", "-inf", "7.0")]
+    (tmp_path / "user_orders.csv").write_text("\r\n".join([",".join(ORDERS.names), *lines]))
+    orders = read_csv_table(spark, str(tmp_path), "user_orders").collect()
+    assert [str(order[-1]) for order in orders] == ["None", "nan", "nan", "-inf", "7.0"]
+
+
 @pytest.mark.parametrize("second", ["order_id,products\nfive,1\n", "products,order_id\n1,5\n"])
 def test_a_wrong_value_or_a_differing_header_is_an_error(spark, tmp_path, second):
     (tmp_path / "a.csv").write_text("order_id,products\n5,1\n")

@@ -1,6 +1,5 @@
 """The batch jobs from folder to folder, mostly through the command line."""
 
-import logging
 from unittest.mock import Mock
 
 import pandas as pd
@@ -31,6 +30,10 @@ def csv_rows(folder):
     return pd.concat(parts)
 
 
+def submitted(folder):
+    return sorted(csv_rows(folder / "submission.csv").values.tolist())
+
+
 def assert_csv_as_defined(folder, definition, tables):
     expected = run_sql(sql_definition(definition), tables).to_pandas().astype(str)
     written = csv_rows(folder)
@@ -89,11 +92,10 @@ def test_the_basket_exports_replace_each_other(spark, odd_folder, tmp_path):
 def test_the_submission_answers_every_test_order_from_its_candidates(
     spark, odd_folder, csv_folder, tmp_path, caplog
 ):
-    caplog.set_level(logging.INFO, "cartcast")
     runs = []
     for _ in range(2):
         main(["submit", csv_folder, str(tmp_path), "--rounds", "10"])
-        runs.append(sorted(csv_rows(tmp_path / "submission.csv").values.tolist()))
+        runs.append(submitted(tmp_path))
     assert runs[0] == runs[1]
     assert caplog.text.count("Reusing the features") == 1
     assert caplog.text.count("Training log loss after 10 trees") == 2
@@ -110,6 +112,19 @@ def test_the_submission_answers_every_test_order_from_its_candidates(
     assert all(basket for _, basket in runs[0])
 
 
+def test_the_steps_one_by_one_give_the_baskets_of_the_whole_job(csv_folder, tmp_path):
+    whole, steps = f"{tmp_path}/whole", f"{tmp_path}/steps"
+    main(["submit", csv_folder, whole, "--rounds", "3"])
+    main(["features", csv_folder, steps])
+    main(["train", steps, "--rounds", "3"])
+    main(["score", steps])
+    main(["f1-baskets", f"{steps}/scores", steps, "--columns", "plain_score", "subsampled_score"])
+    stepwise = dict(submitted(tmp_path / "steps"))
+    for order, basket in submitted(tmp_path / "whole"):
+        assert stepwise.pop(order, "None") == basket
+    assert not stepwise
+
+
 def test_the_template_check_tells_every_mismatch(spark, worked_folder, tmp_path):
     history = read_history(spark, worked_folder)
     template = tmp_path / "submission_template.csv"
