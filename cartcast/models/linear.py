@@ -67,6 +67,7 @@ class Objective(NamedTuple):
         return float(self.mse_weight(data) * data.mse(coefficients) + penalty)
 
 
+# The four models, all penalised ones at strength 0.005.
 OBJECTIVES = {
     "linear": Objective(),
     "ridge": Objective(l2=0.005, summed=True),

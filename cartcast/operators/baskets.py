@@ -16,6 +16,8 @@ from cartcast.operators.skew import scattered
 from cartcast.operators.users import bought_pairs
 
 NONE = "None"
+
+# The simple rule predicts every product above this chance.
 BASKET_THRESHOLD = 0.22
 
 

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.numeric import clock_distance
 from cartcast.functions.streak_bits import signed_streak
-from cartcast.operators.candidates import with_label, with_train_label
+from cartcast.operators.candidates import with_train_label
 from cartcast.operators.history import purchase_history, target_orders
 from cartcast.operators.products import product_features
 from cartcast.operators.relational import LINE_KEY, shared
 from cartcast.operators.skew import scattered
-from cartcast.operators.splits import rows_of_split
-from cartcast.operators.streaks import recent_order_bits
+from cartcast.operators.streaks import with_order_bits
 from cartcast.operators.users import pair_totals, user_totals
 from cartcast.sources.tables import Shop
 
@@ -62,49 +61,31 @@ def candidate_pair_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return candidates.select(*LINE_KEY, "user_id", *features)
 
 
-def _candidate_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every candidate with its target order, its pair and user totals, and its streak.
-
-    Recent orders get their bits before the join to the lines, so that the lines are read and
-    shuffled once for all of these.
-    """
-    headers = orders.join(
-        recent_order_bits(orders), ["user_id", "order_id", "order_number"], "left"
-    )
-    pairs = shared(
-        pair_totals(purchase_history(headers, lines), F.bit_or("order_bit").alias("bought"))
-    )
-    users = user_totals(orders, pairs, F.bit_or("bought").alias("filled"))
-    targets = target_orders(orders).join(scattered(users), "user_id")
-    return pairs.join(scattered(targets), "user_id").withColumn(
-        "order_streak", signed_streak(F.col("bought"), F.col("filled"))
-    )
-
-
 def candidate_features(shop: Shop) -> DataFrame:
     """All train and test candidates, with their label and their features.
 
     Features may be null: the gap of a first order, the columns of an uncatalogued product, or the
     streak of a product not bought lately. The train lines supply ``y`` and nothing else.
+
+    Recent orders get their bits before the join to the lines, so that one join and one aggregate
+    of the lines serve the user features, the pair features and the streak.
     """
-    candidates = _candidate_histories(shop.user_orders, shop.prior_lines)
-    gap_ratio = F.try_divide("days_since_prior_order", "user_average_days_between_orders")
+    orders, lines = shop.user_orders, shop.prior_lines
+    history = purchase_history(with_order_bits(orders), lines)
+    pairs = shared(pair_totals(history, F.bit_or("order_bit").alias("bought")))
+    users = user_totals(orders, pairs, F.bit_or("bought").alias("filled"))
+    targets = target_orders(orders).join(scattered(users), "user_id")
+    derived = {
+        **_pair_features(),
+        "days_since_ratio": F.try_divide(
+            "days_since_prior_order", "user_average_days_between_orders"
+        ),
+        "dow": F.col("order_dow"),
+        "order_streak": signed_streak(F.col("bought"), F.col("filled")),
+    }
     return (
-        with_train_label(candidates, shop.train_lines)
-        .join(scattered(product_features(shop.products, shop.prior_lines)), "product_id", "left")
-        .withColumns({**_pair_features(), "days_since_ratio": gap_ratio, "dow": F.col("order_dow")})
+        with_train_label(pairs.join(scattered(targets), "user_id"), shop.train_lines)
+        .join(scattered(product_features(shop.products, lines)), "product_id", "left")
+        .withColumns(derived)
         .select("split", *LINE_KEY, "user_id", "y", *FEATURES)
     )
-
-
-def reorder_rate_by_streak(
-    orders: DataFrame, lines: DataFrame, train_lines: DataFrame
-) -> DataFrame:
-    """The share of train candidates bought at each streak value; 0 stands for no streak."""
-    train = rows_of_split(_candidate_histories(orders, lines), "train")
-    return (
-        with_label(train, train_lines)
-        .groupBy(F.zeroifnull("order_streak").alias("order_streak"))
-        .agg(F.count("*").alias("candidates"), F.sum("y").alias("positives"))
-        .withColumn("positive_rate", F.col("positives") / F.col("candidates"))
-    )

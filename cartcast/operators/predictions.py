@@ -14,13 +14,16 @@ from cartcast.operators.relational import LINE_KEY, with_computed
 from cartcast.operators.skew import OrderedGroups, hot_keys, ordered_groups
 
 SCORE_COLUMNS = ("score_a", "score_b", "score_c")
+
+# Products with at most this chance are left out before a basket is chosen.
 PROBABILITY_FLOOR = 0.01
 
 
 def with_blend(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """Add ``prediction``, the median of a row's usable scores, and their number ``scores_used``."""
     values = [usable(F.col(column)) for column in columns]
-    return with_computed(scores, scores_used=count_present(values), prediction=row_median(values))
+    blend = {"scores_used": count_present(values), "prediction": row_median(values)}
+    return scores.withColumns(blend)
 
 
 def blend_scores(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
@@ -30,7 +33,9 @@ def blend_scores(scores: DataFrame, columns: Sequence[str] = SCORE_COLUMNS) -> D
 
 def above(predictions: DataFrame, floor: float) -> DataFrame:
     """The predictions that are probabilities and lie strictly above the floor."""
-    return predictions.where(usable(F.col("prediction")) > floor).select(*LINE_KEY, "prediction")
+    prediction = F.col("prediction")
+    computed = with_computed(predictions.select(*LINE_KEY, prediction), prediction=prediction)
+    return computed.where(usable(prediction) > floor)
 
 
 def ranked_lists(predictions: DataFrame, floor: float) -> OrderedGroups:

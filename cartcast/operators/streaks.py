@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.streak_bits import MAX_WINDOW, holds, order_bit, signed_streak
+from cartcast.operators.candidates import with_label
 from cartcast.operators.history import (
     RECENT_WINDOW,
     filled_orders,
     newest_first,
+    orders_in_split,
     purchase_history,
     recent_orders,
 )
@@ -28,21 +30,44 @@ def recent_order_bits(orders: DataFrame, window: int = RECENT_WINDOW) -> DataFra
     )
 
 
+def with_order_bits(orders: DataFrame) -> DataFrame:
+    """All orders, with an ``order_bit`` that is null for those before the recent ones."""
+    return orders.join(recent_order_bits(orders), ["user_id", "order_id", "order_number"], "left")
+
+
+def _order_sets(headers: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The recent orders in which each pair was ``bought``, and those that each user ``filled``."""
+    history = purchase_history(headers, lines)
+    pairs = shared(history.groupBy(*PAIR_KEY).agg(F.bit_or("order_bit").alias("bought")))
+    return pairs, pairs.groupBy("user_id").agg(F.bit_or("bought").alias("filled"))
+
+
 def order_streaks(orders: DataFrame, lines: DataFrame, window: int = RECENT_WINDOW) -> DataFrame:
     """The signed streak of every product that a user bought within their latest orders.
 
     +3 means that the last three orders held the product, and -2 that the last two did not.
     """
-    pairs = shared(
-        purchase_history(recent_order_bits(orders, window), lines)
-        .groupBy(*PAIR_KEY)
-        .agg(F.bit_or("order_bit").alias("bought"))
-    )
-    users = pairs.groupBy("user_id").agg(F.bit_or("bought").alias("filled"))
+    pairs, users = _order_sets(recent_order_bits(orders, window), lines)
     streak = signed_streak(F.col("bought"), F.col("filled"))
     return pairs.join(scattered(users), "user_id").select(*PAIR_KEY, streak.alias("order_streak"))
 
 
+def reorder_rate_by_streak(
+    orders: DataFrame, lines: DataFrame, train_lines: DataFrame
+) -> DataFrame:
+    """The share of train candidates bought at each streak value; 0 stands for no streak."""
+    pairs, users = _order_sets(with_order_bits(orders), lines)
+    train = orders_in_split(orders, "train").select("order_id", "user_id")
+    candidates = pairs.join(scattered(train.join(scattered(users), "user_id")), "user_id")
+    streak = signed_streak(F.col("bought"), F.col("filled"))
+    return (
+        with_label(candidates, train_lines)
+        .groupBy(F.zeroifnull(streak).alias("order_streak"))
+        .agg(F.count("*").alias("candidates"), F.sum("y").alias("positives"))
+        .withColumn("positive_rate", F.col("positives") / F.col("candidates"))
+    )
+
+
 def first_streaks(streaks: DataFrame, rows: int = 10) -> DataFrame:
     """A preview of a streak table: the rows with the lowest user and product ids."""
     return streaks.orderBy(*PAIR_KEY).limit(rows)

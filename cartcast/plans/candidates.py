@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.models import matrix
-from cartcast.operators import backtest, candidates, features, history, splits
+from cartcast.operators import backtest, candidates, features, history, splits, streaks
 from cartcast.sources.tables import read_history, read_shop, read_table
 
 
@@ -53,4 +53,4 @@ def backtest_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_rate_by_streak(spark: SparkSession, folder: str) -> DataFrame:
     """How often a candidate is bought at each value of its streak."""
     train_lines = read_table(spark, folder, "train_lines")
-    return features.reorder_rate_by_streak(*read_history(spark, folder), train_lines)
+    return streaks.reorder_rate_by_streak(*read_history(spark, folder), train_lines)

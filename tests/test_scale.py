@@ -86,7 +86,12 @@ def test_the_feature_build_splits_a_hot_order_a_hot_user_and_a_hot_product(spark
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("candidate_features", 2), ("order_streaks", 1), ("reordered_flag_audit", 1)],
+    [
+        ("candidate_features", 2),
+        ("order_streaks", 1),
+        ("reorder_rate_by_streak", 1),
+        ("reordered_flag_audit", 1),
+    ],
 )
 def test_past_lines_are_joined_once_and_inside_the_jvm(spark, small_folder, capsys, name, scans):
     with sql_settings(spark, NO_BROADCASTS):
