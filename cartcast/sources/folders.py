@@ -47,7 +47,7 @@ def ensure_shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="cartcast-")
     if context.getCheckpointDir() is None:

@@ -96,6 +96,8 @@ def maintain_user_product_stats(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with cached(_as_pair_stats(orders, batch)) as arrived:
+            # Once its size is known a small batch is broadcast, and the table is not shuffled.
+            arrived.count()
             earlier = table.read(before=batch_id).join(arrived, PAIR_KEY, "left_semi")
             table.write(_add_up(arrived.unionByName(earlier)), batch_id)
 
