@@ -111,6 +111,19 @@ def test_the_whole_method_beats_repeating_the_last_cart(spark, medium_folder):
     assert judged.f1.mean() > judged.last_order_f1.mean()
 
 
+def test_the_queries_on_all_train_rows_cope_with_odd_rows(spark, odd_folder):
+    splits = candidate_features(spark, odd_folder).toPandas().split.value_counts()
+    scores = learning.stored_model_scoring(spark, odd_folder, rounds=2).toPandas()
+    assert len(scores) == splits["test"]
+    assert scores.eval("prediction == (plain_score + subsampled_score) / 2").all()
+
+    (point,) = learning.training_logloss_curve(spark, odd_folder, rounds=10).collect()
+    assert point.row_count == splits["train"] and point.logloss < point.base_logloss
+
+    importance = learning.boosted_feature_importance(spark, odd_folder, rounds=2).toPandas()
+    assert importance.groupby("model").importance.sum().tolist() == pytest.approx([1, 1])
+
+
 def test_fitting_on_nothing_is_an_error(spark, empty_folder):
     with pytest.raises(ValueError, match="no labelled candidates"):
         learning.boosted_plain_scores(spark, empty_folder, ROUNDS)
