@@ -18,6 +18,8 @@ GROUP_LIMIT_SETTING = "spark.cartcast.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 MAX_BROADCAST_KEYS = 100_000
 
+_EXACT_TYPES = ("bigint", "int", "string", "binary")
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a task is asked to handle together."""
@@ -34,7 +36,7 @@ def scattered(frame: DataFrame) -> DataFrame:
     Rows are placed by their exact columns. Round robin would depend on the last bits of float sums,
     which may differ when a lost task runs again.
     """
-    exact = [name for name, data_type in frame.dtypes if data_type in ("bigint", "int", "string")]
+    exact = [name for name, data_type in frame.dtypes if data_type in _EXACT_TYPES]
     return frame.repartition(F.xxhash64(*exact))
 
 
