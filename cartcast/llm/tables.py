@@ -37,8 +37,8 @@ def row_key() -> list[Column]:
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``ROW_KEY`` in ``keys``, the same one in every run."""
-    columns = [docs[place] for place in range(len(docs.columns))]
-    details = [column.cast("string") for name, column in zip(docs.columns, columns) if name != "text"]
+    quoted = ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]
+    details = [F.col(name).cast("string") for name in quoted]
     rows = docs.select(*row_key(), F.xxhash64(*details).alias("tie"), F.struct("*").alias("row"))
     unique = first_per_group(rows, ROW_KEY, ["tie"])
     return unique.join(keys.select(*ROW_KEY), ROW_KEY, "left_semi").select("row.*")
