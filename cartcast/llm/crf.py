@@ -1,4 +1,9 @@
-"""A conditional random field over any graph of tokens, solved by loopy belief propagation."""
+"""A conditional random field over any graph of tokens, solved by loopy belief propagation.
+
+Label 0 is the background. Edges can only penalise disagreement, and only a feature that nearly
+always came with another label in training can speak for it. Without such evidence a text is all
+background, however often it repeats a token.
+"""
 
 from typing import NamedTuple
 
@@ -7,6 +12,11 @@ import numpy as np
 from cartcast.llm.optimizer import Adam
 
 PASSES = 5
+MIN_EVIDENCE_COUNT = 6
+MIN_EVIDENCE_PURITY = 0.9
+
+# Every other feature weighs at least this much against a label, so that ties go to the background.
+MIN_DOUBT = 0.02
 
 
 class Graph(NamedTuple):
@@ -71,16 +81,31 @@ class Crf(NamedTuple):
         return propagate(np.where(graph.allowed, scores, -np.inf), graph, self.pairwise)[0]
 
 
+def _evidence(places: np.ndarray, truth: np.ndarray, keys: int) -> np.ndarray:
+    """Which of the keys at these places may speak for which label."""
+    counts = _totals(places.ravel(), np.tile(truth, len(places)), keys)
+    return counts >= np.maximum(MIN_EVIDENCE_PURITY * counts.sum(axis=0), MIN_EVIDENCE_COUNT)
+
+
 def fit_crf(
-    graph: Graph, labels: np.ndarray, edge_kinds: int, steps: int = 70, l2: float = 0.3
+    graph: Graph,
+    labels: np.ndarray,
+    edge_kinds: int,
+    cue_features: int,
+    steps: int = 60,
+    l2: float = 0.03,
 ) -> Crf:
-    """Maximise the likelihood of the labels, with belief propagation for the expected counts."""
+    """Maximise the likelihood of the labels, with belief propagation for the expected counts.
+
+    Only the first ``cue_features`` features of a node can be evidence for a label.
+    """
     size = len(graph.allowed)
     keys, places = np.unique(graph.features, return_inverse=True)
     weights, pairwise = np.zeros((size, len(keys))), np.zeros((edge_kinds, size, size))
     observed = np.zeros_like(pairwise)
     np.add.at(observed, (graph.edge_kinds, *labels[graph.ends]), 1)
     truth = np.arange(size)[:, None] == labels
+    ceiling = np.where(_evidence(places[:cue_features], truth, len(keys)), np.inf, -MIN_DOUBT)
 
     optimizer = Adam([weights, pairwise])
     for step in range(steps):
@@ -89,4 +114,7 @@ def fit_crf(
         errors = _totals(places.ravel(), np.tile(marginals - truth, len(places)), len(keys))
         gradients = [errors + l2 * weights, expected - observed + l2 * pairwise]
         optimizer.step(gradients, 0.3 * min(1, 2 * (1 - step / steps)))
+        np.minimum(weights, ceiling, out=weights)
+        weights[0] = 0
+        pairwise *= (pairwise < 0) & ~np.eye(size, dtype=bool)
     return Crf(keys, weights, pairwise)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.crf import Crf, fit_crf
 from cartcast.llm.pii_examples import Example, planted_examples
-from cartcast.llm.pii_graph import EDGE_KINDS, build_graph
+from cartcast.llm.pii_graph import CUE_FEATURES, EDGE_KINDS, build_graph
 from cartcast.llm.pii_patterns import Span, pattern_spans
 from cartcast.llm.tables import bounded_sample, excerpt
 from cartcast.llm.tasks import text_column
 
-MAX_TRAINING_DOCS = 1_200
-EXCERPT_CHARACTERS = 300
+MAX_TRAINING_DOCS = 2_000
+TRAINING_EXAMPLES = 2_000
+EXCERPT_CHARACTERS = 150
 MIN_CONFIDENCE = 0.6
 
 
@@ -27,14 +28,14 @@ def fit_on_examples(examples: Sequence[Example]) -> Crf:
     """Train on texts whose ``name``, ``secret`` and ``account`` spans are all given."""
     texts, spans = map(list, zip(*examples))
     tokens = build_graph(texts, [pattern_spans(text) for text in texts])
-    return fit_crf(tokens.graph, tokens.labels_of(spans), len(EDGE_KINDS))
+    return fit_crf(tokens.graph, tokens.labels_of(spans), len(EDGE_KINDS), CUE_FEATURES)
 
 
 def fit_pii_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Crf:
     """Train without labels, on invented entities in passages of at most ``max_docs`` documents."""
     passages = docs.select("doc_id", excerpt(EXCERPT_CHARACTERS).alias("text"))
     sample = [row.text for row in bounded_sample(passages, max_docs).collect() if row.text]
-    return fit_on_examples(planted_examples(sample, max_docs))
+    return fit_on_examples(planted_examples(sample, TRAINING_EXAMPLES))
 
 
 def text_spans(texts: list[str], model: Crf, min_confidence: float) -> list[list[Span]]:

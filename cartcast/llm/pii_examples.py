@@ -26,7 +26,7 @@ CUES = {
 }
 ASSIGNMENTS = ("={}", " = {}", ' = "{}"', '="{}"', ": {}", ': "{}"', " = '{}'")
 BARE_MENTIONS = ("{}", "{}", "{},", "{}.", "\n{}", ". {}", "({})")
-DECOY_MENTIONS = (*BARE_MENTIONS, "in {}", "is {}", "by {}", "number {}", "note: {}", "size = {}")
+DECOY_MENTIONS = (*BARE_MENTIONS, "is {}", "ist {}", "by {}", "number {}", "note: {}", "size = {}")
 
 # Capitals and numbers that are not personal, for corpora too small to show any.
 PLAIN_PASSAGES = (
@@ -74,8 +74,11 @@ def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:
 
 def _plant(passage: str, random: Random) -> Example:
     parts: list[tuple[str, str, str | None]] = [("{}", word, None) for word in passage.split(" ")]
-    for phrase in _phrases(random):
-        parts.insert(random.randint(0, len(parts)), phrase)
+    small_words = [word for word in passage.split() if word.isalpha() and word.islower()] or ["and"]
+    for frame, value, kind in _phrases(random):
+        # A word after the value keeps it from running into a capital or another phrase.
+        frame += f" {random.choice(small_words)}" if frame.endswith("{}") else ""
+        parts.insert(random.randint(0, len(parts)), (frame, value, kind))
     text, spans = "", []
     for frame, value, kind in parts:
         text += " " if text and frame[0] not in ".\n" else ""

@@ -1,9 +1,10 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004).
 
-A token is a run of letters, digits and underscores. Chain edges join neighbouring tokens, and skip
-edges tie every repeat of a token, in any case, to its first occurrence in the document, so their
-number is linear in the text. An ordinary lower-case word can only be labelled ``other``; it gets no
-node and acts through the features of its neighbours instead.
+A token is a run of letters, digits, underscores and inner hyphens. Chain edges join neighbouring
+tokens, tightly if they have one shape and one space between them. Skip edges tie every repeat of a
+token, in any case, to its first occurrence in the document, so their number is linear in the text.
+An ordinary lower-case word can only be labelled ``other``; it gets no node and acts through the
+features of its neighbours instead.
 """
 
 from typing import NamedTuple
@@ -18,8 +19,11 @@ LABELS = ("other", "pattern", "name", "secret", "account")
 EDGE_KINDS = TIGHT_CHAIN, LOOSE_CHAIN, SAME_TOKEN, SIMILAR_TOKEN = range(4)
 MIN_SKIP_LENGTH = 4
 
-_LOWER, _UPPER, _DIGIT, _UNDERSCORE, _ASSIGNS = 1, 2, 4, 8, 16
-_IN_TOKEN = _LOWER | _UPPER | _DIGIT | _UNDERSCORE
+# So many of a node's features, the first ones, describe the words that introduce it.
+CUE_FEATURES = 3
+
+_LOWER, _UPPER, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
+_IN_TOKEN = _LOWER | _UPPER | _DIGIT | _JOINER
 _LENGTH_STEPS = (3, 5, 8, 16, 32)
 
 # Two tokens between texts, so that no feature sees into another document.
@@ -29,7 +33,7 @@ _BORDER = "\n_\n_\n"
 def _character_class(character: str) -> int:
     if character.isalpha():
         return _UPPER if character.isupper() else _LOWER
-    others = {"_": _UNDERSCORE, "=": _ASSIGNS, ":": _ASSIGNS}
+    others = {"_": _JOINER, "=": _ASSIGNS, ":": _ASSIGNS}
     return _DIGIT if character.isdigit() else others.get(character, 0)
 
 
@@ -39,7 +43,11 @@ def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     classes, folded = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint32)
     classes[present] = [_character_class(chr(code)) for code in present]
     folded[present] = [ord(chr(code).lower()[0]) for code in present]
-    return classes.take(codes), folded.take(codes)
+    classes = classes.take(codes)
+    hyphens = np.flatnonzero(codes == ord("-"))
+    joins = (classes[hyphens - 1] & _IN_TOKEN > 0) & (classes[hyphens + 1] & _IN_TOKEN > 0)
+    classes[hyphens[joins]] = _JOINER
+    return classes, folded.take(codes)
 
 
 class TokenGraph(NamedTuple):
@@ -86,7 +94,7 @@ def _touched(
 
 
 def build_graph(texts: list[str], patterns: list[list[Span]]) -> TokenGraph:
-    """The graph of whole texts. Tokens in the given pattern spans are fixed to ``pattern``."""
+    """The graph of whole texts. Tokens in pattern spans are fixed, and have skip edges only."""
     codes = np.frombuffer(_BORDER.join(["", *texts, ""]).encode("utf-32-le"), "<u4")
     offsets = np.cumsum([len(_BORDER) + len(text) for text in ["", *texts[:-1]]])
     classes, folded = _character_tables(codes)
@@ -98,7 +106,7 @@ def build_graph(texts: list[str], patterns: list[list[Span]]) -> TokenGraph:
 
     fixed = _touched(starts, ends, offsets, patterns)
     mixed_case = inside & (_LOWER | _UPPER) == _LOWER | _UPPER
-    assigned = np.roll(behind & _ASSIGNS > 0, 1) & (inside != _UNDERSCORE)
+    assigned = np.roll(behind & _ASSIGNS > 0, 1) & (inside != _JOINER)
     notable = fixed | mixed_case | assigned | (inside & _DIGIT > 0)
     linkable = ends - starts >= MIN_SKIP_LENGTH
     identities = combine(0, np.searchsorted(offsets, starts, "right"), words)
@@ -108,21 +116,22 @@ def build_graph(texts: list[str], patterns: list[list[Span]]) -> TokenGraph:
     length = np.searchsorted(_LENGTH_STEPS, ends[nodes] - starts[nodes], "right")
     gap, previous = gaps[nodes], words[nodes - 1]
     templates = [
+        (shape, gap, previous),
+        (shape, gap, previous, words[nodes - 2]),
+        (inside[nodes] & _DIGIT, previous * assigned[nodes]),
         (shape,),
         (shape, length),
         (shape, gap),
-        (shape, gap, previous),
-        (shape, gap, previous, words[nodes - 2]),
         (shape, gaps[nodes + 1], words[nodes + 1]),
-        (assigned[nodes], inside[nodes] & _DIGIT, previous),
         (words[nodes],),
     ]
     features = np.stack([combine(number, *parts) for number, parts in enumerate(templates)])
     allowed = (np.array(LABELS) == "pattern")[:, None] == fixed[nodes]
 
-    later = np.flatnonzero(np.diff(nodes) == 1) + 1
+    later = np.flatnonzero((np.diff(nodes) == 1) & ~fixed[nodes[1:]] & ~fixed[nodes[:-1]]) + 1
     gap_starts = ends[nodes[later - 1]]
-    tight = (starts[nodes[later]] - gap_starts == 1) & np.isin(codes[gap_starts], list(b" -'"))
+    spaced = (starts[nodes[later]] - gap_starts == 1) & (codes[gap_starts] == ord(" "))
+    tight = spaced & (shape[later - 1] == shape[later])
     linked = np.flatnonzero(linkable[nodes])
     _, firsts, groups = np.unique(identities[nodes[linked]], return_index=True, return_inverse=True)
     skips = np.stack([linked[firsts][groups], linked])
