@@ -7,35 +7,23 @@ back, and its state stays small however long a text or a single word is.
 
 import codecs
 import json
-import re
-from array import array
 from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from cartcast.llm.tokens import WordCache
+from cartcast.llm.tokens import id_bytes
+from cartcast.llm.words import WordCache, WordSplitter, byte_alphabet
 
-# The word pattern that a byte-level pre-tokenizer applies when the definition names none.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# Latin letters and common punctuation are composed already and alike in all Unicode versions. Other
-# text is normalized and split with the tokenizer library's own character tables.
-_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2010-\u205e]")
+# Marks, and the Hangul vowels and finals, compose with the character before them.
 _COMBINING = regex.compile(r"[\p{M}\u1160-\u11ff]")
 
 _MAX_HELD, _STEM, _TAIL = 64, 3, 2
 
 
-def byte_alphabet() -> list[str]:
-    """The character that stands for each byte: itself if it is visible, else one from U+0100 on."""
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if chr(b).isprintable() and b != 0x20 else next(spare)) for b in range(0x100)]
-
-
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     """How many bytes must follow a token before no continuation can change it.
 
@@ -53,10 +41,6 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     return max(reach.values(), default=0) + 1
 
 
-def _steps(component: dict | None, key: str) -> dict[str, dict]:
-    return {step["type"]: step for step in component.get(key, [component])} if component else {}
-
-
 class MergeTable:
     """The merges of a byte-level vocabulary, applied to a bounded window of bytes at a time."""
 
@@ -105,62 +89,26 @@ class BpeModel:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model, splits = spec["model"], _steps(spec["pre_tokenizer"], "pretokenizers")
-        changes = _steps(spec["normalizer"], "normalizers")
-        if (
-            model["type"] != "BPE"
-            or model.get("ignore_merges")
-            or splits.get("ByteLevel", {}).get("add_prefix_space", True)
-            or changes.keys() - {"NFC", "Lowercase", "Replace"}
-        ):
-            raise ValueError("Only byte-level BPE with NFC and lower-casing at most is supported")
-        pattern = splits["Split"]["pattern"]["Regex"] if "Split" in splits else BYTE_LEVEL_PATTERN
-        self._words = regex.compile(pattern)
-        if "Replace" in changes and (
-            changes["Replace"]["pattern"] != {"Regex": r"\s+"} or self._words.search(" ")
-        ):
-            raise ValueError("A replacement may only touch white space that the split drops")
-        self._lowers = "Lowercase" in changes
-        self._normalizer = Tokenizer.from_str(definition).normalizer
-        self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+        model = spec["model"]
+        if model["type"] != "BPE" or model.get("ignore_merges") or model["continuing_subword_prefix"]:
+            raise NotImplementedError("The tokenizer's model is not plain BPE")
+        self.words = WordSplitter(spec, Tokenizer.from_str(definition).normalizer)
+        self.longest_special = max(map(len, self.words.special_ids), default=1)
 
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = MergeTable(model["vocab"], pairs, model["end_of_word_suffix"] or "")
-        self.word_ids = WordCache(lambda word: _packed(self.merges.finish(word.encode())))
-        self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.specials = re.compile(f"({'|'.join(map(re.escape, self.special_ids)) or '(?!)'})")
-        self.longest_special = max(map(len, self.special_ids), default=1)
+        self.word_ids = WordCache(lambda word: id_bytes(self.merges.finish(word.encode())))
 
         # Without a decoder, a tokenizer shows its tokens as they are, with a space between them.
         self.separator = b"" if spec["decoder"] else b" "
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}
-        spelled = {token_id: token.encode() for token, token_id in self.special_ids.items()}
+        spelled = {token_id: token.encode() for token, token_id in self.words.special_ids.items()}
         for token, token_id in model["vocab"].items():
             spelled[token_id] = bytes(map(byte_of.get, token)) if spec["decoder"] else token.encode()
         self.spellings = pa.array(
             [self.separator + spelled[n] if n in spelled else b"" for n in range(max(spelled) + 1)]
         )
 
-    def normalize(self, text: str) -> str:
-        """The text as the tokenizer's normalizer leaves it, but for space that is dropped anyway."""
-        if self._normalizer is None or _is_latin(text):
-            return text.lower() if self._lowers else text
-        return self._normalizer.normalize_str(text)
-
-    def split(self, text: str) -> list[str]:
-        """The words of a normalized text. No merge crosses from one to the next."""
-        if _is_latin(text):
-            return self._words.findall(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
-
-
-def _is_latin(text: str) -> bool:
-    return text.isascii() or not _BEYOND_LATIN.search(text)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
-
 
 class StreamEncoder:
     """Takes a text in chunks cut anywhere and returns each id as soon as it is certain.
@@ -180,21 +128,21 @@ class StreamEncoder:
 
     def feed(self, chunk: str, final: bool = False) -> np.ndarray:
         """The ids that this chunk settles. ``final`` ends the text and readies the next."""
-        *closed, raw = self._model.specials.split(self._raw + chunk)
+        *closed, raw = self._model.words.specials.split(self._raw + chunk)
         parts = []
         for text, special in zip(closed[::2], closed[1::2]):
-            parts += [*self._push(text, True), _packed([self._model.special_ids[special]])]
+            parts += [*self._push(text, True), id_bytes([self._model.words.special_ids[special]])]
         cut = len(raw) if final else max(len(raw) - self._model.longest_special, 0)
         while cut and _COMBINING.match(raw, cut):
             cut -= 1
         parts += self._push(raw[:cut], final)
         self._raw = raw[cut:]
-        return np.frombuffer(b"".join(parts), np.int32)
+        return np.frombuffer(b"".join(parts), "<i4")
 
     def _push(self, raw: str, final: bool) -> list[bytes]:
         model, parts = self._model, []
-        text = self._text + model.normalize(raw)
-        words = model.split(text)
+        text = self._text + model.words.normalize(raw)
+        words = model.words.split(text)
         self._text = ""
         if not final and words and text.endswith(words[-1]):
             self._text = words.pop()
@@ -202,7 +150,7 @@ class StreamEncoder:
             if words and text[-2:] == words[-1] + self._text:
                 self._text = words.pop() + self._text
         if self._word and words:
-            parts.append(_packed(model.merges.finish(self._word + words.pop(0)[_STEM:].encode())))
+            parts.append(id_bytes(model.merges.finish(self._word + words.pop(0)[_STEM:].encode())))
             self._word = b""
         parts += map(model.word_ids.__getitem__, words)
 
@@ -211,7 +159,7 @@ class StreamEncoder:
             middle = self._text[_STEM if self._word else 0 : -_TAIL]
             stable, self._word = model.merges.stable_prefix(self._word + middle.encode())
             self._text = self._text[:_STEM] + self._text[-_TAIL:]
-            parts.append(_packed(stable))
+            parts.append(id_bytes(stable))
         return parts
 
 

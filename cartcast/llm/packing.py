@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.tables import checkpointed
 from cartcast.llm.tasks import map_texts, utf8
-from cartcast.llm.tokens import ID_TYPE, shared_encoder
+from cartcast.llm.tokens import ID_TYPE, id_bytes, shared_encoder
 from cartcast.operators.relational import union_all
 from cartcast.sources.tables import small_table
 
@@ -36,7 +36,7 @@ def cut_pieces(
     integers. A null or empty text is one piece of the end id alone; repeated rows repeat theirs.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
-    ending = np.array(end_id, ID_TYPE).tobytes()
+    ending = id_bytes([end_id])
 
     def cut(texts: list[bytes], doc_ids: list) -> Iterator[tuple]:
         encode = encoder.get().encode

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain, count
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 
 from cartcast.llm.packed_ids import PackedReader, PackedWriter, bits_needed
 from cartcast.llm.tasks import SLICE_BYTES, arrow_schema, record_batch, utf8
-from cartcast.llm.tokens import ID_TYPE, shared_encoder
+from cartcast.llm.tokens import id_bytes, shared_encoder
 from cartcast.sources.folders import qualified
 
 FILE_IDS = 1 << 27
@@ -42,7 +41,7 @@ def write_token_files(
     spark = docs.sparkSession
     encoder, target = shared_encoder(spark, tokenizer_file), qualified(spark, folder)
     bits = bits_needed(max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values()))
-    ending, schema = np.array(end_id, ID_TYPE).tobytes(), arrow_schema(_FILES)
+    ending, schema = id_bytes([end_id]), arrow_schema(_FILES)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(target)

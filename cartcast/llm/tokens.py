@@ -1,8 +1,8 @@
 """Token ids from the ``tokenizers`` library, with the ids of recent words remembered."""
 
+import json
 import os
-import re
-from collections.abc import Callable
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +10,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cartcast.llm.tasks import PerWorker
+from cartcast.llm.words import WordCache, WordSplitter, byte_alphabet
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
-MAX_CACHED_LENGTH = 32
-
-_BEFORE_SPACES = re.compile(rb"(?<=[!-~])(?= )")
-_PROBE = " It's  a\ttest,\n\n of 12 naïve Words! . x "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,52 +25,46 @@ def read_definition(tokenizer_file: str) -> str:
     return Path(tokenizer_file).read_text(encoding="utf-8")
 
 
-class WordCache(dict):
-    """Computes a word's value on first use and remembers a bounded number of short words.
-
-    When full it forgets the newest quarter, as the words seen first are mostly the common ones.
-    """
-
-    def __init__(self, compute: Callable, capacity: int = CACHED_WORDS):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, word):
-        value = self._compute(word)
-        if len(word) <= MAX_CACHED_LENGTH:
-            if len(self) >= self._capacity:
-                while len(self) > self._capacity * 3 // 4:
-                    self.popitem()
-            self[word] = value
-        return value
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as consecutive values of ``ID_TYPE``."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
-    """Encodes a text word by word, which gives the same ids faster and in bounded memory.
+    """Gives the library's ids without truncation, padding or added special tokens.
 
-    That holds for tokenizers that never join a word to the space after it. Any other is noticed on
-    a probe text and gets its texts whole.
+    A byte-level tokenizer merges inside words only, so its model is asked once per new word, which is
+    several times faster. Any other tokenizer gets its texts whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        tokenizer = self.tokenizer
+        try:
+            self._words = WordSplitter(json.loads(definition), self.tokenizer.normalizer)
+        except NotImplementedError:
+            self._words = None
+        tokenize, alphabet = self.tokenizer.model.tokenize, byte_alphabet()
 
-        def whole(text: bytes) -> bytes:
-            ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            return np.array(ids, ID_TYPE).tobytes()
+        def encode_word(word: str) -> bytes:
+            if not (word.isascii() and word.isalpha()):
+                word = word.encode().decode("latin-1").translate(alphabet)
+            return id_bytes([token.id for token in tokenize(word)])
 
-        self._cache = WordCache(whole)
-        probe = _PROBE.encode()
-        for self._split in (bytes.split, _BEFORE_SPACES.split, lambda text: [text]):
-            if self.encode(probe) == whole(probe):
-                break
+        self._word_ids = WordCache(encode_word)
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a text as ``ID_TYPE``, without added special tokens."""
-        return b"".join(map(self._cache.__getitem__, self._split(text)))
+        """The ids of a UTF-8 text as :func:`id_bytes`."""
+        words, decoded, parts = self._words, text.decode(errors="replace"), []
+        if words is None:
+            return id_bytes(self.tokenizer.encode(decoded, add_special_tokens=False).ids)
+        for part in words.specials.split(decoded):
+            if part in words.special_ids:
+                parts.append(id_bytes([words.special_ids[part]]))
+            else:
+                parts += map(self._word_ids.__getitem__, words.split(words.normalize(part)))
+        return b"".join(parts)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> PerWorker[TextEncoder]:
