@@ -5,13 +5,14 @@ item None, meaning "no reorder", is a null product. Baskets stay one row per ite
 spread over the cluster, until :func:`basket_text` spells them out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.scores import usable
 from cartcast.operators.expected_f1 import f1_basket_items
 from cartcast.operators.history import filled_orders, newest_first, orders_in_split
 from cartcast.operators.predictions import PROBABILITY_FLOOR, above
-from cartcast.operators.relational import LINE_KEY, PAIR_KEY, first_per_group
+from cartcast.operators.relational import LINE_KEY, PAIR_KEY, first_per_group, with_computed
 from cartcast.operators.skew import scattered
 from cartcast.operators.users import bought_pairs
 
@@ -46,14 +47,17 @@ def last_order_items(targets: DataFrame, orders: DataFrame, lines: DataFrame) ->
     return all_history_items(targets, latest, lines)
 
 
+def _spelled_out(item: Column) -> Column:
+    listed = F.sort_array(F.collect_set(item)).product_id
+    return F.array_join(listed.cast("array<string>"), " ", null_replacement=NONE).alias("products")
+
+
 def basket_text(items: DataFrame) -> DataFrame:
     """Each order's distinct items in the column ``products``, joined by single spaces.
 
     A task gathers nothing but the chosen items, which are the value that it returns.
     """
-    listed = F.sort_array(F.collect_set(F.struct("position", "product_id"))).product_id
-    text = F.array_join(listed.cast("array<string>"), " ", null_replacement=NONE)
-    return items.groupBy("order_id").agg(text.alias("products"))
+    return items.groupBy("order_id").agg(_spelled_out(F.struct("position", "product_id")))
 
 
 def fill_empty_baskets(baskets: DataFrame, targets: DataFrame) -> DataFrame:
@@ -68,8 +72,10 @@ def f1_optimal_baskets(predictions: DataFrame, floor: float = PROBABILITY_FLOOR)
 
 def threshold_baskets(predictions: DataFrame, threshold: float = BASKET_THRESHOLD) -> DataFrame:
     """For every scored order, its products above the threshold, or ``None``."""
-    baskets = basket_text(threshold_items(predictions, threshold))
-    return fill_empty_baskets(baskets, predictions.select("order_id").distinct())
+    prediction = F.col("prediction")
+    item = F.when(usable(prediction) > threshold, F.struct(-prediction, "product_id"))
+    computed = with_computed(predictions.select(*LINE_KEY, prediction), prediction=prediction)
+    return computed.groupBy("order_id").agg(_spelled_out(item)).replace("", NONE, "products")
 
 
 def actual_reorder_baskets(

@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.f1_curves import EXACT, list_curves, slice_curves, slice_summary
-from cartcast.operators.history import cart_totals
-from cartcast.operators.predictions import PROBABILITY_FLOOR, ranked_lists
-from cartcast.operators.skew import scattered
+from cartcast.operators.history import cart_totals, of_orders
+from cartcast.operators.predictions import (
+    PROBABILITY_FLOOR,
+    HotOrders,
+    find_hot_orders,
+    ranked_lists,
+)
+from cartcast.operators.skew import OrderedGroups, scattered
 from cartcast.sources.folders import materialize
 
 # Choices this close to the best one count as equal to it, so that rounding never decides.
@@ -107,11 +112,8 @@ def _first_choice_reaching(best: Column) -> Column:
     return F.transform(F.array(F.array_position(ties, True).cast("int") - 1), describe)[0]
 
 
-def _cut_lists(
-    predictions: DataFrame, floor: float, none_chances: DataFrame | None, tolerance: float
-) -> DataFrame:
+def _cut_lists(ranked: OrderedGroups, none_chances: DataFrame | None, tolerance: float) -> DataFrame:
     """Every list, or slice of a list, with its order's best choice in ``cut``."""
-    ranked = ranked_lists(predictions, floor)
     lists = _with_choices(_whole_list_curves(ranked.ordinary, tolerance), none_chances)
     lists = lists.withColumn("cut", _first_choice_reaching(F.array_max("choices")))
     if ranked.sliced is None:
@@ -128,10 +130,13 @@ def _cut_lists(
 
 
 def expected_f1_curve(
-    predictions: DataFrame, floor: float = PROBABILITY_FLOOR, none_chances: DataFrame | None = None
+    predictions: DataFrame,
+    floor: float = PROBABILITY_FLOOR,
+    none_chances: DataFrame | None = None,
+    hot: HotOrders | None = None,
 ) -> DataFrame:
     """The expected F1 of every choice of every order that has a product above the floor."""
-    ranked = ranked_lists(predictions, floor)
+    ranked = ranked_lists(predictions, floor, hot)
     lists = _whole_list_curves(ranked.ordinary, EXACT)
     if ranked.sliced is not None:
         lists = lists.unionByName(_sliced_list_curves(ranked.sliced, EXACT))
@@ -154,6 +159,7 @@ def best_f1_cuts(
     floor: float = PROBABILITY_FLOOR,
     none_chances: DataFrame | None = None,
     tolerance: float = EXACT,
+    hot: HotOrders | None = None,
 ) -> DataFrame:
     """Each order's best choice. Ties go to the choice with None, then to the smaller basket.
 
@@ -161,7 +167,8 @@ def best_f1_cuts(
     ``tolerance`` is the relative error allowed in each value. A looser one saves arithmetic, and
     the basket chosen is then at most twice that much worse than the best.
     """
-    first_slices = _cut_lists(predictions, floor, none_chances, tolerance).where("ahead = 0")
+    ranked = ranked_lists(predictions, floor, hot)
+    first_slices = _cut_lists(ranked, none_chances, tolerance).where("ahead = 0")
     return first_slices.select(
         "order_id",
         "kept_products",
@@ -173,12 +180,15 @@ def best_f1_cuts(
 
 
 def f1_basket_items(
-    predictions: DataFrame, floor: float = PROBABILITY_FLOOR, none_chances: DataFrame | None = None
+    predictions: DataFrame,
+    floor: float = PROBABILITY_FLOOR,
+    none_chances: DataFrame | None = None,
+    hot: HotOrders | None = None,
 ) -> DataFrame:
     """The items of each order's best basket. None is a null product at ``position`` 0."""
     taken = F.slice("product_ids", 1, F.greatest(F.col("cut.k") - F.col("ahead"), F.lit(0)))
     leads_with_none = ~F.col("cut.omits_none") & (F.col("ahead") == 0)
-    items = _cut_lists(predictions, floor, none_chances, EXACT).select(
+    items = _cut_lists(ranked_lists(predictions, floor, hot), none_chances, EXACT).select(
         "order_id",
         "ahead",
         F.when(leads_with_none, 0).otherwise(1).alias("first_step"),
@@ -189,6 +199,11 @@ def f1_basket_items(
     )
 
 
+def f1_items_of_orders(predictions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The best baskets of the given orders only. The other predictions are dropped first."""
+    return f1_basket_items(of_orders(predictions, orders), hot=find_hot_orders(predictions))
+
+
 def own_none_chances(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """For each order, the share of its user's past orders that held no reorder at all.
 

@@ -1,5 +1,7 @@
 """The 21 features that describe a candidate: its user, its order, its product and their past."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,27 +54,33 @@ def _pair_features() -> dict[str, Column]:
     }
 
 
+def _of_target_users(headers: DataFrame, orders: DataFrame) -> DataFrame:
+    return headers.join(target_orders(orders).select("user_id"), "user_id", "left_semi")
+
+
 def candidate_pair_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How often and how lately each candidate was bought, and how its timing compares."""
     order_counts = orders.groupBy("user_id").agg(F.count("*").alias("user_total_orders"))
     targets = target_orders(orders).join(scattered(order_counts), "user_id")
-    candidates = pair_totals(purchase_history(orders, lines)).join(scattered(targets), "user_id")
+    history = purchase_history(_of_target_users(orders, orders), lines)
+    candidates = pair_totals(history).join(scattered(targets), "user_id")
     features = [feature.alias(name) for name, feature in _pair_features().items()]
     return candidates.select(*LINE_KEY, "user_id", *features)
 
 
-def candidate_features(shop: Shop) -> DataFrame:
+def candidate_features(shop: Shop, sequence: Column | str = "order_number") -> DataFrame:
     """All train and test candidates, with their label and their features.
 
     Features may be null: the gap of a first order, the columns of an uncatalogued product, or the
     streak of a product not bought lately. The train lines supply ``y`` and nothing else.
 
     Recent orders get their bits before the join to the lines, so that one join and one aggregate
-    of the lines serve the user features, the pair features and the streak.
+    of the lines serve the user features, the pair features and the streak. Users without a target
+    are left out of both. ``sequence`` tells which of a user's orders is the later one.
     """
     orders, lines = shop.user_orders, shop.prior_lines
-    history = purchase_history(with_order_bits(orders), lines)
-    pairs = shared(pair_totals(history, F.bit_or("order_bit").alias("bought")))
+    history = purchase_history(_of_target_users(with_order_bits(orders), orders), lines)
+    pairs = shared(pair_totals(history, F.bit_or("order_bit").alias("bought"), sequence=sequence))
     users = user_totals(orders, pairs, F.bit_or("bought").alias("filled"))
     targets = target_orders(orders).join(scattered(users), "user_id")
     derived = {
@@ -89,3 +97,14 @@ def candidate_features(shop: Shop) -> DataFrame:
         .withColumns(derived)
         .select("split", *LINE_KEY, "user_id", "y", *FEATURES)
     )
+
+
+def with_extra_features(candidates: DataFrame, extras: Iterable[DataFrame]) -> DataFrame:
+    """Add the columns of tables with one row per user, product, order or a combination of these."""
+    for extra in extras:
+        keys = [name for name in ("user_id", *LINE_KEY) if name in extra.columns]
+        taken = set(extra.columns).intersection(candidates.columns).difference(keys)
+        if taken or not keys:
+            raise ValueError(f"Extra features need a key and new names, not {extra.columns}")
+        candidates = candidates.join(scattered(extra), keys, "left")
+    return candidates

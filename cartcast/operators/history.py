@@ -17,6 +17,16 @@ def newest_first() -> list[Column]:
     return [F.desc("order_number"), F.desc("order_id")]
 
 
+def strict_sequence() -> Column:
+    """One number that rises along a user's orders even where an order number occurs twice."""
+    return F.col("order_number").cast("decimal(10)") * (1 << 32) * (1 << 32) + F.col("order_id")
+
+
+def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows that belong to one of the orders."""
+    return rows.join(orders.select("order_id"), "order_id", "left_semi")
+
+
 def with_finite_gap(orders: DataFrame) -> DataFrame:
     """The orders, with a NaN or infinite ``days_since_prior_order`` turned into null."""
     return orders.withColumn("days_since_prior_order", finite(F.col("days_since_prior_order")))

@@ -5,6 +5,7 @@ exact repeats: each operator drops them inside a shuffle that it needs anyway.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +39,29 @@ def above(predictions: DataFrame, floor: float) -> DataFrame:
     return computed.where(usable(prediction) > floor)
 
 
-def ranked_lists(predictions: DataFrame, floor: float) -> OrderedGroups:
+class HotOrders(NamedTuple):
+    """The orders whose lists are too long for one task, if there are any."""
+
+    keys: DataFrame | None
+
+
+def find_hot_orders(predictions: DataFrame) -> HotOrders:
+    """One pass over the order ids. The answer serves every ranking of the table or a part of it."""
+    return HotOrders(hot_keys(predictions, ["order_id"]))
+
+
+def ranked_lists(
+    predictions: DataFrame, floor: float, hot: HotOrders | None = None
+) -> OrderedGroups:
     """Each order's distinct products above the floor, likeliest first, then by ascending id."""
     ranking = [F.desc("prediction"), "product_id"]
-    hot_orders = hot_keys(predictions, ["order_id"])
-    kept = above(predictions, floor)
-    return ordered_groups(kept, ["order_id"], ranking, hot_orders, distinct=True)
+    hot, kept = hot or find_hot_orders(predictions), above(predictions, floor)
+    return ordered_groups(kept, ["order_id"], ranking, hot.keys, distinct=True)
 
 
-def ranked_candidates(predictions: DataFrame, floor: float = PROBABILITY_FLOOR) -> DataFrame:
+def ranked_candidates(
+    predictions: DataFrame, floor: float = PROBABILITY_FLOOR, hot: HotOrders | None = None
+) -> DataFrame:
     """Each order's recommendation list, with ``place`` counting from 1. Lists have no limit."""
-    ranked = ranked_lists(predictions, floor).numbered("place")
+    ranked = ranked_lists(predictions, floor, hot).numbered("place")
     return ranked.withColumn("place", F.col("place").cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scores import clipped, log_loss, usable
 from cartcast.operators.candidates import with_label
-from cartcast.operators.history import orders_in_split
+from cartcast.operators.history import of_orders, orders_in_split
 from cartcast.operators.predictions import SCORE_COLUMNS
 from cartcast.operators.relational import LINE_KEY
 from cartcast.operators.skew import hot_keys, ordered_groups
@@ -21,11 +21,11 @@ def labelled_scores(
     columns: Sequence[str] = SCORE_COLUMNS,
 ) -> DataFrame:
     """The distinct score rows of train orders, with ``y``. Unusable scores become null."""
-    train = orders_in_split(orders, "train").select("order_id")
-    distinct = scores.groupBy(*LINE_KEY).agg(
+    of_train = of_orders(scores, orders_in_split(orders, "train"))
+    distinct = of_train.groupBy(*LINE_KEY).agg(
         *(F.max(usable(F.col(column))).alias(column) for column in columns)
     )
-    return with_label(distinct, train_lines).join(train, "order_id")
+    return with_label(distinct, train_lines)
 
 
 def score_quality(labelled: DataFrame, scorers: Sequence[str]) -> DataFrame:

@@ -31,7 +31,11 @@ def recent_order_bits(orders: DataFrame, window: int = RECENT_WINDOW) -> DataFra
 
 
 def with_order_bits(orders: DataFrame) -> DataFrame:
-    """All orders, with an ``order_bit`` that is null for those before the recent ones."""
+    """All orders, with an ``order_bit`` that is null for those before the recent ones.
+
+    The id alone would match, but a later join to the lines would then reuse this join's partitions,
+    and adaptive execution could no longer split a hot order there.
+    """
     return orders.join(recent_order_bits(orders), ["user_id", "order_id", "order_number"], "left")
 
 

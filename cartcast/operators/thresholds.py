@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.baskets import reordered_items
 from cartcast.operators.expected_f1 import TIE
-from cartcast.operators.history import orders_in_split
+from cartcast.operators.history import of_orders, orders_in_split
 from cartcast.operators.relational import LINE_KEY, first_per_group
 from cartcast.operators.splits import USER_FOLDS, user_fold
 
@@ -24,7 +24,7 @@ def _level_counts(predictions: DataFrame, train: DataFrame, train_lines: DataFra
 
     Every train order also has a row at the highest level, which carries its ``fold``.
     """
-    scored = predictions.select(
+    scored = of_orders(predictions, train).select(
         *LINE_KEY,
         _highest_threshold_passed(F.col("prediction")).alias("level"),
         F.lit(0).alias("reordered"),

@@ -23,17 +23,19 @@ def bought_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return purchase_history(orders, lines).select(*PAIR_KEY).distinct()
 
 
-def pair_totals(history: DataFrame, *more: Column) -> DataFrame:
+def pair_totals(
+    history: DataFrame, *more: Column, sequence: Column | str = "order_number"
+) -> DataFrame:
     """Per user and product: lines, summed cart positions, the last purchase, and ``more``.
 
-    The last purchase is the one with the highest ``order_number``, which no user has twice.
+    The last purchase is the one with the highest ``sequence``, which no user may have twice.
     """
     return history.groupBy(*PAIR_KEY).agg(
         F.count("*").alias("nb_orders"),
         F.sum("add_to_cart_order").alias("sum_pos_in_cart"),
         F.max("order_number").alias("last_order_number"),
-        F.max_by("order_hour_of_day", "order_number").alias("last_hour"),
-        F.max_by("order_dow", "order_number").alias("last_dow"),
+        F.max_by("order_hour_of_day", sequence).alias("last_hour"),
+        F.max_by("order_dow", sequence).alias("last_dow"),
         *more,
     )
 

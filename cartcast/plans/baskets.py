@@ -71,8 +71,8 @@ def threshold_basket_export(spark: SparkSession, folder: str) -> DataFrame:
 def template_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The best basket of exactly the orders in the submission template; ``None`` if unscored."""
     template = read_table(spark, folder, "submission_template").select("order_id")
-    best = baskets.f1_optimal_baskets(read_predictions(spark, folder))
-    return baskets.fill_empty_baskets(best, template)
+    best = expected_f1.f1_items_of_orders(read_predictions(spark, folder), template)
+    return baskets.fill_empty_baskets(baskets.basket_text(best), template)
 
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:

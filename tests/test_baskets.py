@@ -16,6 +16,7 @@ from cartcast.operators.baskets import f1_optimal_baskets, threshold_baskets
 from cartcast.operators.expected_f1 import best_f1_cuts, expected_f1_curve
 from cartcast.operators.predictions import blend_scores
 from cartcast.operators.skew import GROUP_LIMIT_SETTING
+from cartcast.plans import baskets as plans
 from cartcast.plans.baskets import APPROXIMATE_F1_TOLERANCE
 from cartcast.session import sql_settings
 from cartcast.sources.tables import small_table
@@ -156,3 +157,12 @@ def test_none_is_scored_like_any_item(spark):
 def test_f_beta(spark):
     counts = F.lit(2), F.lit(1), F.lit(3)
     assert rows(spark.range(1).select(f_beta(*counts), f_beta(*counts, 2.0))) == [(0.5, 10 / 23)]
+
+
+def test_the_approximate_query_chooses_nearly_as_well_as_the_exact_one(spark, small_folder):
+    curve = plans.expected_f1_curve(spark, small_folder).toPandas().rename(columns={"k": "chosen_k"})
+    cuts = plans.approx_f1_cut(spark, small_folder).toPandas()
+    assert list(cuts) == ["order_id", "kept_products", "chosen_k", "with_none", "estimated_f1"]
+    chosen = cuts.merge(curve).set_index("order_id")
+    assert (curve.groupby("order_id").expected_f1.max() - chosen.expected_f1).le(0.002).all()
+    assert (chosen.estimated_f1 - chosen.expected_f1).abs().le(0.001).all()

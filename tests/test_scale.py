@@ -8,9 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartcast.operators import skew
+from cartcast.operators.baskets import threshold_baskets
 from cartcast.operators.features import candidate_features
-from cartcast.operators.per_user import apply_per_user
+from cartcast.operators.per_user import apply_per_user, purchase_rhythms
 from cartcast.plans.catalog import all_queries
+from cartcast.plans.inputs import read_predictions
 from cartcast.session import sql_settings
 from cartcast.sources.tables import Shop, read_history
 from tests.compare import assert_same_table, rows
@@ -100,6 +102,30 @@ def test_past_lines_are_joined_once_and_inside_the_jvm(spark, small_folder, caps
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SortAggregate", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["basket_f1", "basket_rule_comparison", "threshold_sweep", "score_calibration", "template_baskets"],
+)
+def test_scores_of_other_orders_are_dropped_before_any_shuffle(spark, small_folder, capsys, name):
+    all_queries()[name](spark, small_folder).explain()
+    *above_scans, _ = re.split(r"FileScan.*score_a.*", capsys.readouterr().out)
+    assert above_scans
+    for above in above_scans:
+        assert "LeftSemi" in above.rpartition("Exchange")[2]
+
+
+def test_users_without_a_target_are_dropped_before_the_lines_are_joined(spark, small_folder, capsys):
+    with sql_settings(spark, NO_BROADCASTS):
+        plan = executed_plan(all_queries()["candidate_features"](spark, small_folder), capsys)
+    joins = re.findall(r"Join \[(\w+)#\w+\], \[.*\], (\w+)", plan)
+    assert joins[joins.index(("user_id", "LeftSemi")) - 1] == ("order_id", "Inner")
+
+
+def test_threshold_baskets_take_one_scan_and_one_shuffle(spark, small_folder, capsys):
+    plan = executed_plan(threshold_baskets(read_predictions(spark, small_folder)), capsys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_recent_orders_are_trimmed_before_the_shuffle(spark, small_folder, capsys):
     plan = executed_plan(all_queries()["order_streaks"](spark, small_folder), capsys)
     assert re.search(r"WindowGroupLimit .* 6, Partial", plan)
@@ -118,18 +144,34 @@ def test_a_user_function_sees_whole_sorted_histories_across_batches(spark, odd_f
     orders, lines = read_history(spark, odd_folder)
     sizes = orders.join(lines.distinct(), "order_id").groupBy("user_id").count()
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        seen = rows(apply_per_user(orders, lines, describe, "user_id long, n long, sorted boolean"))
+        schema = "user_id long, n long, sorted boolean"
+        seen = rows(apply_per_user(orders, lines, describe, schema, lambda slices: slices))
     assert seen == [(*size, True) for size in rows(sizes)]
 
 
-def test_a_user_function_gets_a_hot_history_in_slices_or_not_at_all(spark, odd_folder, tiny_groups):
+def test_a_user_function_gets_a_hot_history_in_slices(spark, odd_folder, tiny_groups):
     def size(history):
         return pd.DataFrame({"n": [len(history)]})
 
     orders, lines = read_history(spark, odd_folder)
     orders = orders.where(F.col("user_id") == GUEST)
-    with pytest.raises(ValueError, match="merge"):
-        apply_per_user(orders, lines, size, "n long")
     sizes = apply_per_user(orders, lines, size, "n long", merge=lambda parts: parts).toPandas().n
     assert sizes.max() == 7
     assert sizes.sum() == orders.join(lines.distinct(), "order_id").count()
+
+
+def line_counts(orders, lines):
+    def size(history):
+        return pd.DataFrame({"user_id": history.user_id[:1], "n": len(history)})
+
+    def total(slices):
+        return slices.groupBy("user_id").agg(F.sum("n").alias("lines"))
+
+    return apply_per_user(orders, lines, size, "user_id long, n long", total)
+
+
+@pytest.mark.parametrize("feature", [line_counts, purchase_rhythms])
+def test_a_user_function_gives_the_same_rows_at_any_group_limit(spark, odd_folder, feature):
+    whole = feature(*read_history(spark, odd_folder)).toArrow()
+    with sql_settings(spark, {skew.GROUP_LIMIT_SETTING: "7"}):
+        assert_same_table(feature(*read_history(spark, odd_folder)), whole)
