@@ -7,34 +7,68 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from cartcast.jobs.calibration import correct_scores
 from cartcast.jobs.exports import export_f1_baskets, export_streaks, export_threshold_baskets
 from cartcast.jobs.features import build_feature_store
 from cartcast.jobs.submission import run_submission
 from cartcast.jobs.training import run_scoring, run_training
-from cartcast.models.boosting import BOOSTING_ROUNDS
+from cartcast.jobs.trials import search_settings
+from cartcast.models.recipes import Recipe
 from cartcast.operators.baskets import BASKET_THRESHOLD
 from cartcast.operators.history import RECENT_WINDOW
 from cartcast.operators.predictions import PROBABILITY_FLOOR, SCORE_COLUMNS
 from cartcast.plans.catalog import all_queries
 from cartcast.session import build_session
+from cartcast.sources.csv_tables import csv_paths
+from cartcast.sources.folders import read_text
+from cartcast.sources.schemas import TABLE_SCHEMAS
+from cartcast.streaming.runner import CATCH_UP, FILES_PER_BATCH, Pace
+
+
+def _table_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in TABLE_SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(TABLE_SCHEMAS)}")
+    return name, path
+
 
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-    "input_folder": {"help": "the folder of the input tables"},
+    "inputs": {"help": "the folder of the input tables"},
     "scores": {"help": "a Parquet table of order_id, product_id and scores"},
     "output_folder": {"help": "the folder that the job keeps its results in"},
-    "--rounds": {"type": int, "default": BOOSTING_ROUNDS, "help": "trees per booster"},
-    "--rebuild": {"action": "store_true", "help": "build the features even if they are stored"},
+    "--table": {
+        "type": _table_path,
+        "action": "append",
+        "metavar": "NAME=PATH",
+        "help": "read this table from elsewhere than <inputs>/NAME.csv",
+    },
+    "--recipe": {"help": "a JSON file of features and booster settings, or a job's recipe folder"},
+    "--rounds": {"type": int, "help": "trees per booster, instead of the recipe's"},
+    "--rebuild": {"action": "store_true", "help": "start anew even if features are stored"},
     "--refit": {"action": "store_true", "help": "fit the boosters even if they are stored"},
+    "--models": {"help": "another job's folder to take the boosters from"},
     "--window": {"type": int, "default": RECENT_WINDOW, "help": "recent orders per user"},
     "--floor": {"type": float, "default": PROBABILITY_FLOOR, "help": "ignore chances up to this"},
     "--threshold": {"type": float, "default": BASKET_THRESHOLD, "help": "predict above this"},
     "--columns": {"nargs": "+", "default": SCORE_COLUMNS, "help": "the score columns to blend"},
-    "--store": {"help": "where a load, refresh or stream keeps its tables between runs"},
+    "--store": {"help": "where a load, refresh, fit or stream keeps its tables between runs"},
+    "--files-per-batch": {"type": int, "help": f"a stream's largest batch, else {FILES_PER_BATCH}"},
+    "--every": {"help": "keep a stream running, with a batch this often, such as '1 minute'"},
     "--save": {"help": "a new Parquet folder for the result, which is otherwise shown"},
 }
 
 
+def _search(spark: SparkSession, output_folder: str, recipe: Recipe) -> None:
+    """Try each booster of a recipe on held-out users, and keep the best."""
+    search_settings(spark, output_folder, list(recipe.boosters.values()), recipe.features)
+
+
+def _correct(spark: SparkSession, scores: str, **options) -> None:
+    """Apply the folder's stored correction to new scores."""
+    correct_scores(spark.read.parquet(scores), **options)
+
+
 def _f1_baskets(spark: SparkSession, scores: str, **options) -> None:
     """Write each order's basket of highest expected F1."""
     export_f1_baskets(spark.read.parquet(scores), **options)
@@ -45,33 +79,44 @@ def _threshold_baskets(spark: SparkSession, scores: str, **options) -> None:
     export_threshold_baskets(spark.read.parquet(scores), **options)
 
 
-def _query(
-    spark: SparkSession, name: str, input_folder: str, store: str | None, save: str | None
-) -> None:
+def _query(spark: SparkSession, name: str, inputs: str, save: str | None, **options) -> None:
     """Run a ready-made query over Parquet tables."""
     query = all_queries()[name]
-    if store and "store" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{name} keeps no tables, so it takes no --store")
-    result = query(spark, input_folder, store) if store else query(spark, input_folder)
+    files, every = options.pop("files_per_batch"), options.pop("every")
+    if files or every:
+        trigger = {"processingTime": every} if every else CATCH_UP
+        options["pace"] = Pace(files or FILES_PER_BATCH, trigger)
+    given = {option: value for option, value in options.items() if value}
+    for option in sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        flag = "--files-per-batch or --every" if option == "pace" else f"--{option}"
+        raise SystemExit(f"{name} takes no {flag}")
+    result = query(spark, inputs, **given)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=60)
 
 
+_FROM_CSV = ["inputs", "output_folder", "--table"]
+
 # Each command's job, and the arguments that are passed to it by name.
 _COMMANDS: dict[str, tuple[Callable[..., object], list[str]]] = {
-    "submit": (run_submission, ["input_folder", "output_folder", "--rounds", "--rebuild"]),
-    "features": (build_feature_store, ["input_folder", "output_folder", "--rebuild"]),
-    "train": (run_training, ["output_folder", "--rounds", "--refit"]),
-    "score": (run_scoring, ["output_folder"]),
-    "streaks": (export_streaks, ["input_folder", "output_folder", "--window"]),
+    "submit": (run_submission, [*_FROM_CSV, "--recipe", "--rounds", "--rebuild"]),
+    "features": (build_feature_store, [*_FROM_CSV, "--rebuild"]),
+    "search": (_search, ["output_folder", "--recipe", "--rounds"]),
+    "train": (run_training, ["output_folder", "--recipe", "--rounds", "--refit"]),
+    "score": (run_scoring, ["output_folder", "--models"]),
+    "correct": (_correct, ["scores", "output_folder", "--columns"]),
+    "streaks": (export_streaks, [*_FROM_CSV, "--window"]),
     "f1-baskets": (_f1_baskets, ["scores", "output_folder", "--floor", "--columns"]),
     "threshold-baskets": (
         _threshold_baskets,
         ["scores", "output_folder", "--threshold", "--columns"],
     ),
-    "query": (_query, ["name", "input_folder", "--store", "--save"]),
+    "query": (
+        _query,
+        ["name", "inputs", "--store", "--rounds", "--files-per-batch", "--every", "--save"],
+    ),
 }
 
 
@@ -87,10 +132,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _recipe(spark: SparkSession, path: str | None, rounds: int | None) -> Recipe:
+    recipe = Recipe.from_json(read_text(spark, path)) if path else Recipe()
+    return recipe.with_rounds(rounds) if rounds else recipe
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, with the jobs' reports going to standard error."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cartcast").setLevel(logging.INFO)
-    job = arguments.pop("job")
-    job(build_session(), **arguments)
+    spark, job = build_session(), arguments.pop("job")
+    if tables := arguments.pop("table", None):
+        arguments["inputs"] = csv_paths(arguments["inputs"]) | dict(tables)
+    if "recipe" in arguments:
+        arguments["recipe"] = _recipe(spark, arguments["recipe"], arguments.pop("rounds"))
+    job(spark, **arguments)

@@ -1,28 +1,31 @@
 """Build the feature store from CSV tables, or reuse a complete one."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators.features import candidate_features
+from cartcast.operators.features import candidate_features, with_extra_features
 from cartcast.operators.history import TARGET_SPLITS
 from cartcast.operators.relational import union_all
 from cartcast.session import run_concurrently
-from cartcast.sources.csv_tables import read_csv_table
+from cartcast.sources.csv_tables import Inputs, read_csv_table
 from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.folders import materialize, scratch_scope
 from cartcast.sources.tables import Shop
 
 logger = logging.getLogger(__name__)
 
+# Makes a table of a caller's own features, keyed by any of user_id, product_id and order_id.
+ExtraFeatures = Callable[[Shop], DataFrame]
 
-def load_csv_shop(spark: SparkSession, input_folder: str) -> Shop:
+
+def load_csv_shop(spark: SparkSession, inputs: Inputs) -> Shop:
     """Parse the four CSV tables once into columnar scratch tables, and report their sizes."""
 
     def load(name: str) -> DataFrame:
-        table = materialize(read_csv_table(spark, input_folder, name))
+        table = materialize(read_csv_table(spark, inputs, name))
         logger.info("%s: %d rows of %s", name, table.count(), ", ".join(table.columns))
         return table
 
@@ -30,28 +33,37 @@ def load_csv_shop(spark: SparkSession, input_folder: str) -> Shop:
 
 
 def ensure_features(
-    store: FeatureStore, load_shop: Callable[[], Shop], rebuild: bool = False
+    store: FeatureStore,
+    load_shop: Callable[[], Shop],
+    rebuild: bool = False,
+    extra_features: Sequence[ExtraFeatures] = (),
 ) -> bool:
     """Make the store complete, and return whether it was reused as it stood.
 
     ``load_shop`` is called only for a build, so a complete store needs no inputs. Changed inputs
-    are not noticed either: pass ``rebuild`` for those.
+    or extra features are not noticed either: pass ``rebuild`` for those.
     """
     if store.is_complete() and not rebuild:
         logger.info("Reusing the features in %s", store.path)
         return True
     logger.info("Building the features in %s", store.path)
     with scratch_scope(store.spark):
-        store.write(candidate_features(load_shop()))
+        shop = load_shop()
+        extras = [make(shop) for make in extra_features]
+        store.write(with_extra_features(candidate_features(shop), extras))
     return False
 
 
 def build_feature_store(
-    spark: SparkSession, input_folder: str, output_folder: str, rebuild: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    output_folder: str,
+    rebuild: bool = False,
+    extra_features: Sequence[ExtraFeatures] = (),
 ) -> FeatureStore:
     """Build the train and test features from CSV tables, unless they are stored already."""
     store = FeatureStore(spark, output_folder)
-    ensure_features(store, lambda: load_csv_shop(spark, input_folder), rebuild)
+    ensure_features(store, lambda: load_csv_shop(spark, inputs), rebuild, extra_features)
     return store
 
 

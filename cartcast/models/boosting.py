@@ -1,96 +1,143 @@
-"""The two boosted tree classifiers whose blend is the prediction."""
+"""The boosted tree classifiers whose blend is the prediction."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.models.matrix import training_rows, with_vectors
+from cartcast.functions.scores import clipped, log_loss
+from cartcast.models.matrix import NOTHING_TO_FIT, training_rows, with_vectors
+from cartcast.models.recipes import BOOSTERS, BoosterSettings
 from cartcast.operators.features import FEATURES
 from cartcast.operators.predictions import with_blend
+from cartcast.operators.relational import with_computed
 from cartcast.operators.splits import SEED
 from cartcast.session import run_concurrently
 from cartcast.sources.folders import ensure_shared_folder
 from cartcast.sources.tables import small_table
 
-Boosters = Mapping[str, GBTClassificationModel]
+# ``None`` is the booster that had no rows to learn from. It can score an empty table only.
+Booster = GBTClassificationModel | None
+Boosters = Mapping[str, Booster]
 
-BOOSTING_ROUNDS = 300
 LOSS_REPORT_INTERVAL = 10
 
-# Settings of each booster, by the name that its scores and stored model go under.
-BOOSTER_SETTINGS = {
-    "plain": {"stepSize": 0.08, "maxDepth": 6},
-    "subsampled": {
-        "stepSize": 0.1,
-        "maxDepth": 6,
-        "subsamplingRate": 0.76,
-        "featureSubsetStrategy": "0.95",
-        "minInstancesPerNode": 40,
-    },
-}
-
-
-def fit_booster(
-    rows: DataFrame, name: str, rounds: int = BOOSTING_ROUNDS
-) -> GBTClassificationModel:
+
+def fit_booster(rows: DataFrame, settings: BoosterSettings) -> GBTClassificationModel:
     """Fit one booster with logistic loss on rows from :func:`training_rows`.
 
     Spark ML checkpoints the running predictions to the shared folder as it goes, so losing an
     executor repeats a few trees' worth of work and not the whole fit.
     """
     ensure_shared_folder(rows.sparkSession)
-    booster = GBTClassifier(labelCol="y", maxIter=rounds, seed=SEED, **BOOSTER_SETTINGS[name])
+    booster = GBTClassifier(
+        labelCol="y",
+        seed=SEED,
+        maxIter=settings.rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+    )
     return booster.fit(with_vectors(rows))
 
 
 def fit_boosters(
-    train: DataFrame, names: Sequence[str] = tuple(BOOSTER_SETTINGS), rounds: int = BOOSTING_ROUNDS
+    train: DataFrame,
+    settings: Mapping[str, BoosterSettings] = BOOSTERS,
+    on_fitted: Callable[[str, Booster], None] = lambda name, model: None,
 ) -> Boosters:
     """Fit boosters side by side on one cached copy of a labelled model matrix."""
+
+    def fit(name: str, rows: DataFrame | None) -> Booster:
+        model = None if rows is None else fit_booster(rows, settings[name])
+        on_fitted(name, model)
+        return model
+
+    if train.isEmpty():
+        return {name: fit(name, None) for name in settings}
     with training_rows(train) as rows:
-        models = run_concurrently(
-            train.sparkSession, lambda name: fit_booster(rows, name, rounds), names
-        )
-    return dict(zip(names, models, strict=True))
+        models = run_concurrently(train.sparkSession, lambda name: fit(name, rows), settings)
+    return dict(zip(settings, models, strict=True))
 
 
 def score_candidates(boosters: Boosters, matrix: DataFrame) -> DataFrame:
     """Replace ``features`` by each booster's ``<name>_score`` and their median ``prediction``."""
-    scored = with_vectors(matrix)
-    for name, model in boosters.items():
-        outputs = {model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: name}
-        scored = model.transform(scored, outputs)
-        scored = scored.withColumn(f"{name}_score", vector_to_array(F.col(name))[1]).drop(name)
-    columns = [f"{name}_score" for name in boosters]
+    scored, columns = with_vectors(matrix), [f"{name}_score" for name in boosters]
+    for column, model in zip(columns, boosters.values()):
+        if model is None:
+            scored = scored.withColumn(column, F.raise_error(NOTHING_TO_FIT).cast("double"))
+            continue
+        outputs = {model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: column}
+        scored = model.transform(scored, outputs).withColumn(column, vector_to_array(column)[1])
     return with_blend(scored.drop("features"), columns).drop("scores_used")
 
 
+def tree_range(model: GBTClassificationModel, start: int, stop: int) -> GBTClassificationModel:
+    """A booster of some of a model's trees. From 0, it is the model that fewer rounds had given."""
+    trees, weights = model._java_obj.trees()[start:stop], model._java_obj.treeWeights()[start:stop]
+    build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(build(model.uid, trees, weights, model.numFeatures, 2))
+
+
+def staged_log_losses(
+    model: GBTClassificationModel, labelled: DataFrame, side: Column
+) -> dict[bool, dict[int, float]]:
+    """For each side, the log loss of clipped probabilities after every ten trees and the last.
+
+    Each tree is walked once per row, in one pass over the rows.
+    """
+    bounds = [*range(0, model.getNumTrees, LOSS_REPORT_INTERVAL), model.getNumTrees]
+    scored = with_vectors(labelled).select(side.alias("side"), "y", "features")
+    for start, stop in pairwise(bounds):
+        part = tree_range(model, start, stop).setPredictionCol("").setProbabilityCol("")
+        scored = part.setRawPredictionCol(f"to_{stop}").transform(scored)
+    steps = {f"to_{stop}": vector_to_array(f"to_{stop}")[1] for stop in bounds[1:]}
+    chances = [1 / (1 + F.exp(-2 * margin)) for margin in accumulate(map(F.col, steps))]
+    means = (
+        with_computed(scored.drop("features"), **steps)
+        .select("side", "y", F.posexplode(F.array(*chances)).alias("stage", "chance"))
+        .groupBy("side", "stage")
+        .agg(F.avg(log_loss(clipped(F.col("chance")), F.col("y"))))
+    )
+    losses: dict[bool, dict[int, float]] = {}
+    for own_side, stage, loss in sorted(means.collect()):
+        losses.setdefault(own_side, {})[bounds[stage + 1]] = loss
+    return losses
+
+
 def logloss_curve(
-    model: GBTClassificationModel, labelled: DataFrame, interval: int = LOSS_REPORT_INTERVAL
+    model: Booster, labelled: DataFrame, interval: int = LOSS_REPORT_INTERVAL
 ) -> DataFrame:
     """The log loss after every ``interval`` trees, beside that of always predicting the mean."""
     # Spark ML's logistic loss is twice the log loss.
-    losses = [loss / 2 for loss in model.evaluateEachIteration(with_vectors(labelled))]
+    doubled = model.evaluateEachIteration(with_vectors(labelled)) if model else []
+    losses = F.lit([loss / 2 for loss in doubled]).cast("array<double>")
     share = F.avg("y")
     entropy = F.zeroifnull(-share * F.log(share) - (1 - share) * F.log(1 - share))
     return (
         labelled.agg(F.count("*").alias("row_count"), entropy.alias("base_logloss"))
-        .select("*", F.posexplode(F.lit(losses)).alias("tree", "logloss"))
+        .select("*", F.posexplode(losses).alias("tree", "logloss"))
         .select((F.col("tree") + 1).alias("rounds"), "logloss", "row_count", "base_logloss")
         .where(F.col("rounds") % interval == 0)
     )
 
 
-def feature_importance(spark: SparkSession, boosters: Boosters) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, boosters: Boosters, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Each feature's share of the gain of all splits in each booster, and its ``place`` by that."""
     shares = [
         (name, feature, share)
         for name, model in boosters.items()
+        if model is not None
         for feature, share in zip(
-            FEATURES, model.featureImportances.toArray().tolist(), strict=True
+            features, model.featureImportances.toArray().tolist(), strict=True
         )
     ]
     ranking = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")

@@ -1,7 +1,7 @@
 """Feature tables as numeric vectors without gaps."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -23,16 +23,26 @@ MISSING_VALUE = -1.0
 MIN_TASK_ROWS = 60_000
 MAX_TASK_ROWS = 1_000_000
 
+NO_ROWS = "0 rows"
+NOTHING_TO_FIT = "There are no labelled candidates to fit on"
+
 
 def _filled(feature: str) -> Column:
     stand_in = MISSING_STREAK if feature == "order_streak" else MISSING_VALUE
     return F.coalesce(F.col(feature).cast("double"), F.lit(stand_in))
 
 
-def model_matrix(candidates: DataFrame) -> DataFrame:
-    """Gather a feature table's 21 columns, unscaled, into the array ``features``."""
-    features = F.array(*map(_filled, FEATURES))
-    return candidates.select(*LINE_KEY, "user_id", "split", "y", features.alias("features"))
+def model_matrix(candidates: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Gather columns of a feature table, unscaled, into the array ``features``."""
+    values = F.array(*map(_filled, features))
+    return candidates.select(*LINE_KEY, "user_id", "split", "y", values.alias("features"))
+
+
+def fingerprint(matrix: DataFrame) -> str:
+    """A text that changes with any key, label or feature of a matrix, but not with its row order."""
+    hashes = F.xxhash64(*LINE_KEY, "y", "features").cast("decimal(38)")
+    rows, total = matrix.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{rows} rows with hash sum {total}" if rows else NO_ROWS
 
 
 def with_vectors(matrix: DataFrame) -> DataFrame:
@@ -55,7 +65,7 @@ def training_rows(matrix: DataFrame, min_task_rows: int = MIN_TASK_ROWS) -> Iter
     spark = matrix.sparkSession
     rows = matrix.count()
     if rows == 0:
-        raise ValueError("There are no labelled candidates to fit on")
+        raise ValueError(NOTHING_TO_FIT)
     tasks = min(math.ceil(rows / min_task_rows), spark.sparkContext.defaultParallelism)
     tasks = max(tasks, math.ceil(rows / MAX_TASK_ROWS))
     needed = matrix.select(*LINE_KEY, "y", "features")

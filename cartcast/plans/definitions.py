@@ -23,3 +23,11 @@ def sql_definition(name: str) -> str:
     needed = dict.fromkeys(_with_dependencies(name))
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in needed)
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def sql_after_deliveries(name: str) -> str:
+    """A definition over the orders, lines and catalogue as they are with all deliveries merged in."""
+    merged = {"user_orders": "merged_orders", "prior_lines": "merged_lines", "products": "merged_products"}
+    steps = [f"{step} AS MATERIALIZED ({sql_definition(step)})" for step in merged.values()]
+    renamed = [f"{table} AS (FROM {step})" for table, step in merged.items()]
+    return f"WITH {', '.join(steps)} FROM (WITH {', '.join(renamed)} FROM ({sql_definition(name)}))"

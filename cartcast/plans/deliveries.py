@@ -6,7 +6,7 @@ from cartcast.jobs import refresh
 from cartcast.jobs.loads import load_deliveries
 from cartcast.sources.deliveries import load_audit
 from cartcast.sources.folders import scratch_folder
-from cartcast.sources.tables import read_table, read_tables
+from cartcast.sources.tables import read_shop, read_table, read_tables
 
 
 def _load(spark: SparkSession, folder: str, kind: str, store: str | None) -> DataFrame:
@@ -53,3 +53,9 @@ def order_streak_refresh(spark: SparkSession, folder: str, store: str | None = N
     """The streaks that the deliveries insert, update or delete."""
     tables = read_tables(spark, folder, "user_orders", "prior_lines", "csv_files")
     return refresh.refresh_streaks(*tables, store or scratch_folder(spark, "streaks"))
+
+
+def feature_store_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The stored train and test features after all deliveries."""
+    shop, files = read_shop(spark, folder), read_table(spark, folder, "csv_files")
+    return refresh.refresh_features(shop, files, store or scratch_folder(spark, "features"))

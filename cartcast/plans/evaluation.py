@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.jobs.calibration import correct_scores, learn_correction
 from cartcast.models.blend_weights import fit_blend_weights
 from cartcast.operators import basket_metrics, baskets, score_metrics, thresholds
+from cartcast.operators.expected_f1 import f1_items_of_orders
+from cartcast.operators.history import of_orders, orders_in_split
 from cartcast.operators.predictions import SCORE_COLUMNS, with_blend
-from cartcast.plans.baskets import f1_basket_items
 from cartcast.plans.inputs import read_labelled_scores, read_outcomes, read_predictions
-from cartcast.sources.tables import read_tables
+from cartcast.sources.folders import scratch_folder
+from cartcast.sources.tables import read_table, read_tables
 
 
 def actual_reorder_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,15 +21,18 @@ def actual_reorder_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and F1 of each train order's best basket."""
-    chosen = f1_basket_items(spark, folder)
-    return basket_metrics.score_baskets(chosen, *read_outcomes(spark, folder), {"f1": 1.0})
+    orders, train_lines = read_outcomes(spark, folder)
+    chosen = f1_items_of_orders(read_predictions(spark, folder), orders_in_split(orders, "train"))
+    return basket_metrics.score_baskets(chosen, orders, train_lines, {"f1": 1.0})
 
 
 def basket_fbeta(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and three F-scores of each train order's fixed-threshold basket."""
-    chosen = baskets.threshold_items(read_predictions(spark, folder))
+    orders, train_lines = read_outcomes(spark, folder)
+    supplied = of_orders(read_predictions(spark, folder), orders_in_split(orders, "train"))
+    chosen = baskets.threshold_items(supplied)
     betas = {"f_half": 0.5, "f1": 1.0, "f2": 2.0}
-    return basket_metrics.score_baskets(chosen, *read_outcomes(spark, folder), betas)
+    return basket_metrics.score_baskets(chosen, orders, train_lines, betas)
 
 
 def basket_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +65,13 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return score_metrics.score_calibration(with_blend(read_labelled_scores(spark, folder)))
 
 
+def recalibrated_scores(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every blended probability, corrected by what the train orders turned out to hold."""
+    store = store or scratch_folder(spark, "calibration")
+    learn_correction(read_labelled_scores(spark, folder), store)
+    return correct_scores(read_table(spark, folder, "model_scores"), store)
+
+
 def blend_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The weights for averaging the recommenders that give the lowest log loss."""
     return fit_blend_weights(read_labelled_scores(spark, folder))

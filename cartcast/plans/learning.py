@@ -1,17 +1,20 @@
 """Models fitted on the candidate features."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.jobs.features import ensure_features
 from cartcast.jobs.submission import evaluate_on_holdout
 from cartcast.jobs.training import run_scoring, run_training
+from cartcast.jobs.trials import search_settings
 from cartcast.models import boosting, forest, linear, neighbours
-from cartcast.models.boosting import BOOSTING_ROUNDS
+from cartcast.models.recipes import BOOSTERS, BOOSTING_ROUNDS, Recipe
 from cartcast.operators.relational import LINE_KEY
 from cartcast.operators.splits import is_held_out, rows_of_split
-from cartcast.plans.candidates import candidate_features, model_matrix
+from cartcast.plans.candidates import model_matrix
 from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.folders import materialize, scratch_folder
 from cartcast.sources.tables import read_shop
@@ -23,10 +26,15 @@ def _train_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return rows_of_split(model_matrix(spark, folder), "train")
 
 
+def _fit(train: DataFrame, rounds: int, *names: str) -> boosting.Boosters:
+    settings = {name: replace(BOOSTERS[name], rounds=rounds) for name in names}
+    return boosting.fit_boosters(train, settings)
+
+
 def _held_out_scores(spark: SparkSession, folder: str, booster: str, rounds: int) -> DataFrame:
     matrix = materialize(model_matrix(spark, folder))
     is_fitted = (F.col("split") == "train") & ~is_held_out()
-    fitted = boosting.fit_boosters(matrix.where(is_fitted), [booster], rounds)
+    fitted = _fit(matrix.where(is_fitted), rounds, booster)
     scores = boosting.score_candidates(fitted, matrix.where(~is_fitted))
     probability = F.col(f"{booster}_score").alias("probability")
     return scores.select(*LINE_KEY, "split", "y", probability).replace("train", "valid", "split")
@@ -51,7 +59,7 @@ def training_logloss_curve(
 ) -> DataFrame:
     """The subsampled booster's loss on its own training rows, after every ten trees."""
     train = materialize(_train_matrix(spark, folder))
-    fitted = boosting.fit_boosters(train, ["subsampled"], rounds)
+    fitted = _fit(train, rounds, "subsampled")
     return boosting.logloss_curve(fitted["subsampled"], train)
 
 
@@ -59,25 +67,42 @@ def boosted_feature_importance(
     spark: SparkSession, folder: str, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """How much each booster relies on each feature."""
-    fitted = boosting.fit_boosters(materialize(_train_matrix(spark, folder)), rounds=rounds)
+    fitted = _fit(materialize(_train_matrix(spark, folder)), rounds, *BOOSTERS)
     return boosting.feature_importance(spark, fitted)
 
 
 def stored_model_scoring(
-    spark: SparkSession, folder: str, rounds: int = BOOSTING_ROUNDS
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """The test candidates' scores from both boosters, after storing and loading them."""
-    output = scratch_folder(spark, "scoring")
-    FeatureStore(spark, output).write(candidate_features(spark, folder))
-    run_training(spark, output, rounds)
-    return run_scoring(spark, output)
+    store = store or scratch_folder(spark, "scoring")
+    ensure_features(FeatureStore(spark, store), lambda: read_shop(spark, folder))
+    run_training(spark, store, Recipe().with_rounds(rounds))
+    return run_scoring(spark, store)
+
+
+def booster_settings_search(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """The subsampled booster's held-out loss by depth, bins and rounds, with the best ``chosen``."""
+    store = store or scratch_folder(spark, "search")
+    ensure_features(FeatureStore(spark, store), lambda: read_shop(spark, folder))
+    grid = [
+        replace(BOOSTERS["subsampled"], rounds=rounds, max_depth=depth, max_bins=bins)
+        for depth in (3, 6)
+        for bins in (32, 256)
+    ]
+    losses = ["fit_logloss", "valid_logloss", "base_logloss"]
+    return search_settings(spark, store, grid).select(
+        "max_depth", "max_bins", "rounds", "fit_rows", "valid_rows", *losses, "chosen"
+    )
 
 
 def holdout_basket_evaluation(
     spark: SparkSession, folder: str, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """The F1 that the whole method reaches for users it was not fitted on."""
-    return evaluate_on_holdout(read_shop(spark, folder), rounds)
+    return evaluate_on_holdout(read_shop(spark, folder), Recipe().with_rounds(rounds))
 
 
 def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +134,8 @@ def linear_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def forest_oob_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A regression forest's score for every candidate, out of bag for the train rows."""
     matrix = materialize(model_matrix(spark, folder))
-    trees = forest.fit_forest(rows_of_split(matrix, "train"))
+    train = rows_of_split(matrix, "train")
+    trees = forest.NO_TREES if matrix.isEmpty() else forest.fit_forest(train)
     scores = materialize(forest.out_of_bag_scores(trees, matrix))
     logger.info("Out-of-bag R squared: %s", forest.out_of_bag_r2(scores))
     return scores

@@ -1,30 +1,14 @@
 -- The product features rebuilt from the tables merged with all deliveries.
--- uses: delivered_products, delivered_lines, product_stats
-WITH catalogue AS (
-    SELECT * FROM products ANTI JOIN delivered_products USING (product_id)
-    UNION ALL BY NAME
-    SELECT * FROM delivered_products
-    QUALIFY row_number() OVER (
-        PARTITION BY product_id ORDER BY exported_at DESC, file_id DESC, line_no DESC
-    ) = 1
-),
-lines AS (
-    SELECT * FROM prior_lines ANTI JOIN delivered_lines USING (order_id, product_id)
-    UNION ALL BY NAME
-    SELECT * FROM delivered_lines
-    QUALIFY row_number() OVER (
-        PARTITION BY order_id, product_id ORDER BY exported_at DESC, file_id DESC, line_no DESC
-    ) = 1
-),
-rebuilt AS (
+-- uses: merged_products, merged_lines, product_stats
+WITH rebuilt AS (
     SELECT
         product_id,
         coalesce(c.aisle_id, 0) AS aisle_id,
         coalesce(c.department_id, 0) AS department_id,
         count(order_id) AS product_orders,
         coalesce(sum(reordered), 0)::BIGINT AS product_reorders
-    FROM catalogue c
-    LEFT JOIN lines USING (product_id)
+    FROM merged_products c
+    LEFT JOIN merged_lines USING (product_id)
     GROUP BY ALL
 )
 SELECT

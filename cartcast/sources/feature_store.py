@@ -1,48 +1,73 @@
-"""The stored matrices: ``features/split=train`` and ``features/split=test`` in a job's folder."""
+"""The stored matrices: ``features/split=train`` and ``features/split=test`` in a job's folder.
 
+A complete build is never overwritten. The next goes to ``features-1``, then ``features-2``, and counts
+once it is complete, so a stop leaves both splits old or both new. Older builds may be deleted.
+"""
+
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators.history import TARGET_SPLITS
-from cartcast.sources.folders import is_complete
+from cartcast.sources.folders import exists, is_complete, list_names, read_text, write_text
 from cartcast.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """A store counts only if the whole and both splits are marked complete."""
+    """A build counts only if the whole and both splits are marked complete."""
 
     spark: SparkSession
     folder: str
 
     @property
     def path(self) -> str:
-        """The store's own folder, which is all that a build replaces."""
-        return f"{self.folder}/features"
+        """The folder of the latest complete build, or of the first if there is none."""
+        return self._build_folder(self._latest() or 0)
 
     def is_complete(self) -> bool:
         """Whether one and the same build finished writing both splits."""
-        folders = [self.path, *map(self.split_folder, TARGET_SPLITS)]
-        return all(is_complete(self.spark, folder) for folder in folders)
+        return self._latest() is not None
 
     def split_folder(self, split: str) -> str:
         """The plain Parquet folder of one split."""
         return f"{self.path}/split={split}"
 
-    def write(self, candidates: DataFrame) -> None:
-        """Store both splits in one pass, in place of whatever an earlier build left."""
+    def note(self) -> str:
+        """What the latest build said about its inputs."""
+        path = f"{self.path}/_about/note"
+        return read_text(self.spark, path) if exists(self.spark, path) else ""
+
+    def write(self, candidates: DataFrame, note: str = "") -> None:
+        """Store both splits in one pass as the next build, in place of any unfinished one."""
+        latest = self._latest()
+        path = self._build_folder(0 if latest is None else latest + 1)
         writer = candidates.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="split")
+        writer.parquet(path, mode="overwrite", partitionBy="split")
+        if note:
+            write_text(self.spark, f"{path}/_about/note", note)
         # An empty append gives each split its own marker, and a schema even if it has no rows.
         nothing = empty_table(self.spark, candidates.drop("split").schema)
         for split in TARGET_SPLITS:
-            nothing.write.parquet(self.split_folder(split), mode="append")
+            nothing.write.parquet(f"{path}/split={split}", mode="append")
 
     def read(self, *splits: str) -> DataFrame:
         """The rows of the given splits, or of both."""
-        if not self.is_complete():
-            raise FileNotFoundError(f"{self.path} holds no complete feature store")
-        folders = map(self.split_folder, splits or TARGET_SPLITS)
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        if (latest := self._latest()) is None:
+            raise FileNotFoundError(f"{self.folder} holds no complete feature store")
+        path = self._build_folder(latest)
+        folders = [f"{path}/split={split}" for split in splits or TARGET_SPLITS]
+        rows = self.spark.read.option("basePath", path).parquet(*folders)
         return rows.select("split", *(name for name in rows.columns if name != "split"))
+
+    def _build_folder(self, build: int) -> str:
+        return f"{self.folder}/features-{build}" if build else f"{self.folder}/features"
+
+    def _latest(self) -> int | None:
+        names = (re.fullmatch(r"features-(\d+)", name) for name in list_names(self.spark, self.folder))
+        parts = ["", *(f"/split={split}" for split in TARGET_SPLITS)]
+        for build in sorted([0, *(int(name[1]) for name in names if name)], reverse=True):
+            if all(is_complete(self.spark, self._build_folder(build) + part) for part in parts):
+                return build
+        return None

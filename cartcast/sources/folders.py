@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach, and scratch space shared by the cluster."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +39,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths cross from the JVM as one string; asking for each name is many times slower.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, folder: str, text: str) -> None:
+    """Store a short text as the one file of a folder, in place of an earlier one."""
+    spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(folder)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short text file, or the text of a folder from :func:`write_text`."""
+    return spark.read.text(path, wholetext=True).first().value.removesuffix("\n")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -44,6 +66,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+class OwnFolders:
+    """Remembers the folders that one writer made in this run, so that it can remove no others."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Note a folder that did not exist until the writer made it."""
+        self._made.add(folder)
+
+    def remove(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        """Remove those of the folders that were noted."""
+        for folder in self._made.intersection(folders):
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
+
+
 def ensure_shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, which is also made the home of checkpoints.
 
@@ -56,6 +96,7 @@ def ensure_shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="cartcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

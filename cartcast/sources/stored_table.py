@@ -2,11 +2,12 @@
 
 Every write goes to a new folder and counts once Spark has marked it complete. A stop therefore
 leaves the earlier table readable, and a write that is repeated under the same version number takes
-the place of its first attempt. Nothing is ever removed.
+the place of its first attempt.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cartcast.operators.relational import first_per_group, union_all
-from cartcast.sources.folders import is_complete, list_names
+from cartcast.operators.skew import scattered
+from cartcast.sources.buckets import bucket_count, key_hashes, parts_holding, write_buckets
+from cartcast.sources.folders import OwnFolders, is_complete, list_names
 from cartcast.sources.tables import empty_table
 
 
@@ -36,13 +39,18 @@ class StoredTable:
 
     Every ``merge_every`` versions are merged into one folder, as many of those into a larger one,
     and so on. A read thus opens few folders, and a row is rewritten only a few times in its life.
+    The writer removes its own merged folders after ``retained`` more versions, which is how long a
+    reader may take. Large folders are cut into buckets of ``lookup_by`` for :meth:`lookup`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    lookup_by: str | None = None
     merge_every: int = 16
+    retained: int = 16
+    _own: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -50,14 +58,15 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version was written."""
-        live = self._live(before)
-        if not live:
-            return empty_table(self.spark, self.schema)
-        if not self.keys or len(live) == 1:
-            return self._present(self._scan(*live))
-        # The oldest folder is usually the bulk of the table, and is kept out of the window.
-        untouched = self._scan(live[0]).join(self._scan(*live[1:]), list(self.keys), "left_anti")
-        return self._present(untouched.unionByName(self._merged(live[1:])))
+        return self._current([[self._folder(write)] for write in self._live(before)])
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose ``lookup_by`` is wanted. Other buckets are not opened."""
+        hashes = cache(lambda: key_hashes(wanted, self.lookup_by))
+        parts = [parts_holding(self.spark, self._folder(w), hashes) for w in self._live(before)]
+        values = scattered(wanted.select(self.lookup_by).distinct())
+        rows = self._current([*filter(None, parts)]).join(values, self.lookup_by, "left_semi")
+        return rows.select(*self.schema.names)
 
     def write(
         self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
@@ -73,16 +82,21 @@ class StoredTable:
         while (version + 1) % (span * self.merge_every) == 0:
             span *= self.merge_every
         due = [write for write in self._live(version + 1) if write.since > version - span]
-        if len(due) > 1:
-            self._store(self._merged(due), version, since=due[0].since)
-        return self._present(stored)
+        folders = [self._folder(write) for write in due]
+        buckets = bucket_count(self.spark, folders) if self.lookup_by else 1
+        if len(due) > 1 or buckets > 1:
+            self._store(self._merged([[folder] for folder in folders]), version, due[0].since, buckets)
+            self._own.remove(self.spark, self.expired_folders())
+        return self._current([[stored]])
 
     def expired_folders(self) -> list[str]:
-        """Folders that neither a read nor a repeat of the last write needs; safe to archive."""
-        last = max((write.version for write in self._live()), default=0)
-        needed = self._live(before=last)
-        old = (write for write in self._started() if write.version < last and write not in needed)
-        return [f"{self.path}/{write.name}" for write in old]
+        """Folders that no retained version needs. Those of earlier runs are left to the owner."""
+        oldest = max((write.version for write in self._live()), default=0) - self.retained
+        needed = self._live(before=oldest)
+        return [self._folder(w) for w in self._started() if w.version < oldest and w not in needed]
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
 
     def _started(self) -> list[_Write]:
         names = (name for name in list_names(self.spark, self.path) if name.startswith("v-"))
@@ -93,28 +107,43 @@ class StoredTable:
         live = []
         for write in reversed(self._started()):
             wanted = before is None or write.version < before
-            if wanted and is_complete(self.spark, f"{self.path}/{write.name}"):
+            if wanted and is_complete(self.spark, self._folder(write)):
                 live.append(write)
                 before = write.since
         return live[::-1]
 
-    def _store(self, rows: DataFrame, version: int, since: int) -> DataFrame:
+    def _store(self, rows: DataFrame, version: int, since: int, buckets: int = 1) -> str:
         attempts = [write.attempt for write in self._started() if write.version == version]
-        write = _Write(version, max(attempts, default=-1) + 1, since)
+        folder = self._folder(_Write(version, max(attempts, default=-1) + 1, since))
         if since == 0:
             rows = rows.where(~F.col("_deleted"))
-        rows.select(*self.schema.names, "_deleted").write.parquet(f"{self.path}/{write.name}")
-        return self._scan(write)
-
-    def _scan(self, *writes: _Write) -> DataFrame:
+        rows = rows.select(*self.schema.names, "_deleted")
+        if buckets > 1:
+            write_buckets(rows, folder, self.lookup_by, buckets)
+        else:
+            rows.write.parquet(folder)
+        self._own.add(folder)
+        return folder
+
+    def _scan(self, writes: Sequence[list[str]]) -> DataFrame:
         schema = StructType([*self.schema, StructField("_deleted", BooleanType())])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.name}" for w in writes))
+        paths = [path for parts in writes for path in parts]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _merged(self, writes: Sequence[_Write]) -> DataFrame:
+    def _merged(self, writes: Sequence[list[str]]) -> DataFrame:
         if not self.keys or len(writes) == 1:
-            return self._scan(*writes)
-        changes = union_all(self._scan(w).withColumn("_version", F.lit(w.version)) for w in writes)
-        return first_per_group(changes, self.keys, [F.desc("_version")]).drop("_version")
+            return self._scan(writes)
+        changes = union_all(self._scan([w]).withColumn("_age", F.lit(-n)) for n, w in enumerate(writes))
+        return first_per_group(changes, self.keys, ["_age"]).drop("_age")
 
-    def _present(self, rows: DataFrame) -> DataFrame:
+    def _current(self, writes: Sequence[list[str]]) -> DataFrame:
+        """The rows that result from the given parts of each write, oldest write first."""
+        if not writes:
+            return empty_table(self.spark, self.schema)
+        if not self.keys or len(writes) == 1:
+            rows = self._scan(writes)
+        else:
+            # The oldest folder is usually the bulk of the table, and is kept out of the window.
+            untouched = self._scan(writes[:1]).join(self._scan(writes[1:]), [*self.keys], "left_anti")
+            rows = untouched.unionByName(self._merged(writes[1:]))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)

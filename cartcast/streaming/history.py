@@ -5,12 +5,15 @@ lines of an order to one task, whereas here adaptive execution splits a hot orde
 small batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.history import purchase_history
 from cartcast.operators.relational import LINE_KEY, PAIR_KEY
 from cartcast.session import cached
+from cartcast.sources.folders import materialize
 from cartcast.sources.schemas import ORDER_LINES
 from cartcast.sources.stored_table import StoredTable
 from cartcast.streaming.runner import CATCH_UP, LiveTable, Trigger, start_batches
@@ -18,48 +21,41 @@ from cartcast.streaming.runner import CATCH_UP, LiveTable, Trigger, start_batche
 _HEADER = ["order_id", "user_id", "order_number", "order_dow", "order_hour_of_day"]
 
 
-def _first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """In update mode, one row per key, in the first batch that brings it.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. The current time is
-    fixed for each batch, so a key is new exactly while it has been seen at one time only.
-    """
-    values = [F.max(name).alias(name) for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(*values, (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def maintain_history_lines(
     orders: DataFrame, lines: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
     """Append each distinct line once, in the batch in which both it and its order have come.
 
-    Both inputs are streams. The state store weeds out repeats; headers, and lines that came ahead
-    of theirs, wait in tables.
+    Both inputs are streams. A row is new if no earlier batch stored it. Headers are kept, and a line
+    that comes ahead of its header waits in ``early_lines`` until then.
     """
-    spark, orders = lines.sparkSession, orders.select(*_HEADER)
-    history = StoredTable(spark, f"{folder}/table", purchase_history(orders, lines).schema)
-    headers = StoredTable(spark, f"{folder}/headers", orders.schema)
-    early_lines = StoredTable(spark, f"{folder}/early_lines", ORDER_LINES)
+    orders = orders.select(*_HEADER)
+    by_order = partial(StoredTable, lines.sparkSession, lookup_by="order_id")
+    history = by_order(f"{folder}/table", purchase_history(orders, lines).schema)
+    headers = by_order(f"{folder}/headers", orders.schema)
+    early_lines = by_order(f"{folder}/early_lines", ORDER_LINES, LINE_KEY)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_lines = batch.where("product_id IS NOT NULL").select(*ORDER_LINES.names)
-            new_headers = headers.write(batch.where("product_id IS NULL"), batch_id)
-            all_headers = headers.read()
-            early_lines.write(new_lines.join(all_headers, "order_id", "left_anti"), batch_id)
-            # A header is new only once, so a waiting line is released only once.
-            released = purchase_history(new_headers, early_lines.read(before=batch_id))
-            history.write(purchase_history(all_headers, new_lines).unionByName(released), batch_id)
+        arrived = materialize(batch.dropDuplicates(LINE_KEY))
+        known = headers.lookup(arrived, before=batch_id)
+        unseen = arrived.where("product_id IS NULL").join(known, "order_id", "left_anti")
+        new_headers = headers.write(unseen, batch_id)
+        all_headers = known.unionByName(new_headers)
+
+        arrived_lines = arrived.where("product_id IS NOT NULL").select(*ORDER_LINES.names)
+        waiting = arrived_lines.join(all_headers, "order_id", "left_anti")
+        released = early_lines.lookup(new_headers, before=batch_id)
+        changes = waiting.withColumn("released", F.lit(False)).unionByName(
+            released.withColumn("released", F.lit(True))
+        )
+        early_lines.write(changes, batch_id, deleted=F.col("released"))
+
+        stored = history.lookup(arrived_lines, before=batch_id)
+        due = arrived_lines.join(stored, LINE_KEY, "left_anti").unionByName(released)
+        history.write(purchase_history(all_headers, due.dropDuplicates(LINE_KEY)), batch_id)
 
-    arrivals = _first_arrivals(lines.unionByName(orders, allowMissingColumns=True), LINE_KEY)
-    query = start_batches(arrivals, match, f"{folder}/checkpoint", trigger, "update")
-    return LiveTable(history, [query])
+    arrivals = lines.unionByName(orders, allowMissingColumns=True)
+    return LiveTable(history, [start_batches(arrivals, match, f"{folder}/checkpoint", trigger)])
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -84,21 +80,20 @@ def _as_pair_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def maintain_user_product_stats(
-    orders: DataFrame, lines: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+    orders: StoredTable, lines: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
     """Keep each pair's count, last order and summed cart positions current as lines arrive.
 
-    ``orders`` is a table and ``lines`` a stream. Each batch's totals are added to the stored rows
-    of the pairs that it names, and only those rows are written.
+    ``orders`` is a table for lookups by order and ``lines`` a stream. Each batch's totals are added
+    to the stored rows of the pairs that it names, and only those rows are written.
     """
-    schema = _as_pair_stats(orders, lines).schema
-    table = StoredTable(lines.sparkSession, f"{folder}/table", schema, PAIR_KEY)
+    schema = _as_pair_stats(orders.read(before=0), lines).schema
+    table = StoredTable(lines.sparkSession, f"{folder}/table", schema, PAIR_KEY, "user_id")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(_as_pair_stats(orders, batch)) as arrived:
-            # Once its size is known a small batch is broadcast, and the table is not shuffled.
-            arrived.count()
-            earlier = table.read(before=batch_id).join(arrived, PAIR_KEY, "left_semi")
-            table.write(_add_up(arrived.unionByName(earlier)), batch_id)
+        with cached(batch):
+            arrived = materialize(_as_pair_stats(orders.lookup(batch), batch))
+        earlier = table.lookup(arrived, before=batch_id).join(arrived, PAIR_KEY, "left_semi")
+        table.write(_add_up(arrived.unionByName(earlier)), batch_id)
 
     return LiveTable(table, [start_batches(lines, add, f"{folder}/checkpoint", trigger)])

@@ -3,11 +3,13 @@
 Every stream keeps its checkpoint and its tables in one folder, and resumes from there when it is
 started again. A batch is written under its own number, so one that Spark repeats after a stop takes
 the place of its first attempt. No stream has a watermark: a row counts however late it comes.
+Earlier rows are looked up by hash bucket, so a batch reads only the parts that its keys lie in.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,9 @@ Trigger = Mapping[str, str | bool]
 
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
+# A backlog is worked off in batches of at most so many files, and a stop loses only one of them.
+FILES_PER_BATCH = 1_000
+
 # State grows with the number of keys, so it goes to disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +37,13 @@ _STATE_DEFAULTS = {
 }
 
 
+class Pace(NamedTuple):
+    """How large a stream's batches may be, and when they run."""
+
+    files_per_batch: int = FILES_PER_BATCH
+    trigger: Trigger = CATCH_UP
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table, and the running queries that keep it current."""
@@ -55,12 +67,11 @@ class LiveTable:
 
 
 def read_table_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its Parquet files, present and future."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
@@ -99,3 +110,14 @@ def maintain_aggregate(
     table = StoredTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
     query = start_batches(aggregate, table.write, f"{folder}/checkpoint", trigger, "update")
     return LiveTable(table, [query])
+
+
+def lookup_table(stream: DataFrame, key: str, folder: str, unique: bool = False) -> StoredTable:
+    """Copy the files that a stream has now into a table for lookups. A later call adds new files.
+
+    If the key is ``unique``, its row in a later file replaces the earlier one.
+    """
+    keys = [key] if unique else []
+    table = StoredTable(stream.sparkSession, f"{folder}/rows", stream.schema, keys, lookup_by=key)
+    LiveTable(table, [start_batches(stream, table.write, f"{folder}/checkpoint", CATCH_UP)]).finish()
+    return table

@@ -1,11 +1,14 @@
 """Keep purchase streaks current as new orders push old ones out of each user's window."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cartcast.jobs.refresh import store_streak_changes
 from cartcast.operators.history import RECENT_WINDOW, recent_orders
 from cartcast.operators.relational import PAIR_KEY
 from cartcast.operators.streaks import order_streaks, streak_changes
+from cartcast.session import cached
 from cartcast.sources.schemas import STREAKS
 from cartcast.sources.stored_table import StoredTable
 from cartcast.streaming.runner import CATCH_UP, LiveTable, Trigger, start_batches
@@ -13,28 +16,27 @@ from cartcast.streaming.runner import CATCH_UP, LiveTable, Trigger, start_batche
 
 def maintain_order_streaks(
     orders: DataFrame,
-    lines: DataFrame,
+    lines: StoredTable,
     folder: str,
     trigger: Trigger = CATCH_UP,
     window: int = RECENT_WINDOW,
 ) -> LiveTable:
-    """After each batch of ``orders``, replace the streaks of its users; ``lines`` is a table.
+    """After each batch of ``orders``, replace the streaks of its users.
 
-    All that is remembered of a user is their latest ``window`` orders. A late order takes its place
-    among them by its number, or falls out at once.
+    ``lines`` is a table for lookups by order. All that is remembered of a user is their latest
+    ``window`` orders. A late order takes its place among them by its number, or falls out at once.
     """
-    spark, orders = lines.sparkSession, orders.select("user_id", "order_id", "order_number")
-    window_schema = recent_orders(orders, window).schema
-    windows = StoredTable(spark, f"{folder}/windows", window_schema, ["user_id", "recency"])
-    streaks = StoredTable(spark, f"{folder}/table", STREAKS, PAIR_KEY)
+    orders = orders.select("user_id", "order_id", "order_number")
+    by_user = partial(StoredTable, orders.sparkSession, lookup_by="user_id")
+    windows = by_user(f"{folder}/windows", recent_orders(orders).schema, ["user_id", "recency"])
+    streaks = by_user(f"{folder}/table", STREAKS, PAIR_KEY)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        users = batch.select("user_id").distinct()
-        earlier = windows.read(before=batch_id).join(users, "user_id", "left_semi")
-        recent = recent_orders(batch.unionByName(earlier.drop("recency")), window)
-        current = windows.write(recent, batch_id)
-        old = streaks.read(before=batch_id).join(current.where("recency = 1"), "user_id", "semi")
-        changes = streak_changes(old, order_streaks(current, lines, window))
+        with cached(batch):
+            earlier = windows.lookup(batch, before=batch_id).drop("recency")
+            current = windows.write(recent_orders(batch.unionByName(earlier), window), batch_id)
+        old = streaks.lookup(current, before=batch_id)
+        changes = streak_changes(old, order_streaks(current, lines.lookup(current), window))
         store_streak_changes(streaks, changes, batch_id)
 
     return LiveTable(streaks, [start_batches(orders, advance, f"{folder}/checkpoint", trigger)])

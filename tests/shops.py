@@ -152,3 +152,10 @@ def odd_shop(seed: int = 11) -> Tables:
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
+
+
+def without_held_out_labels(tables: Tables) -> Tables:
+    """The same shop, but for the train lines of users whose id is divisible by ten."""
+    held_out = {order[0] for order in tables["user_orders"] if order[1] % 10 == 0}
+    kept = [line for line in tables["train_lines"] if line[0] not in held_out]
+    return {**tables, "train_lines": kept}

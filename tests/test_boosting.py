@@ -1,21 +1,25 @@
-"""The boosters, with few trees so that the tests stay quick."""
+"""The boosters: with few trees so that the tests stay quick, and once with all of them."""
+
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.jobs.training import run_scoring, run_training
+from cartcast.jobs.training import ensure_boosters, run_scoring, run_training
 from cartcast.models import boosting
-from cartcast.models import store as model_store
-from cartcast.models.matrix import model_matrix
+from cartcast.models.matrix import fingerprint, model_matrix
+from cartcast.models.recipes import Recipe
 from cartcast.models.store import ModelStore
 from cartcast.operators.features import FEATURES
-from cartcast.plans import learning
+from cartcast.plans import learning, streams
 from cartcast.plans.candidates import candidate_features
 from cartcast.sources.feature_store import FeatureStore
 from tests import brute_force
 from tests.compare import assert_same_table, run_sql
+from tests.shops import odd_shop, without_held_out_labels, write_tables
 
 ROUNDS = 20
+RECIPE = Recipe().with_rounds(ROUNDS)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +31,7 @@ def features(spark, medium_folder, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def boosters(features):
-    return boosting.fit_boosters(model_matrix(features.read("train")), rounds=ROUNDS)
+    return boosting.fit_boosters(model_matrix(features.read("train")), RECIPE.boosters)
 
 
 @pytest.mark.parametrize(
@@ -63,7 +67,7 @@ def test_the_loss_curve_ends_at_the_loss_of_the_scores(features, boosters):
 def test_importances_find_the_features_that_decide_the_label(spark, features):
     label = ((F.col("dow") > 2) & (F.col("department_id") > 4)).cast("int")
     planted = model_matrix(features.read("train").fillna(0).withColumn("y", label))
-    fitted = boosting.fit_boosters(planted, rounds=2)
+    fitted = boosting.fit_boosters(planted, RECIPE.with_rounds(2).boosters)
     importance = boosting.feature_importance(spark, fitted).toPandas()
     leading = importance[importance.place <= 2]
     assert len(importance) == 2 * len(FEATURES)
@@ -72,22 +76,63 @@ def test_importances_find_the_features_that_decide_the_label(spark, features):
 
 
 def test_stored_models_score_as_before_and_only_unfinished_ones_are_refitted(
-    spark, features, boosters, monkeypatch
+    spark, features, boosters
 ):
     store = ModelStore(spark, features.folder)
-    store.save("plain", boosters["plain"])
+    store.set_recipe(RECIPE)
+    store.save("plain", boosters["plain"], RECIPE, fingerprint(model_matrix(features.read("train"))))
     boosters["subsampled"].save(f"{store.path}/subsampled")
     with pytest.raises(FileNotFoundError, match="subsampled"):
         run_scoring(spark, features.folder)
 
-    assert run_training(spark, features.folder, ROUNDS) == ["subsampled"]
-    assert run_training(spark, features.folder, ROUNDS) == []
+    assert run_training(spark, features.folder, RECIPE) == ["subsampled"]
+    assert run_training(spark, features.folder, RECIPE) == []
     expected = boosting.score_candidates(boosters, model_matrix(features.read("test")))
     assert_same_table(run_scoring(spark, features.folder), expected.drop("split", "y"))
 
-    monkeypatch.setattr(model_store, "FEATURES", FEATURES[::-1])
-    with pytest.raises(ValueError, match="other features"):
-        store.load("plain")
+
+def test_a_model_of_other_rounds_features_or_rows_is_never_reused(
+    spark, features, tmp_path, monkeypatch
+):
+    store, train = ModelStore(spark, str(tmp_path)), features.read("train").where("user_id % 9 = 0")
+    short, longer = (RECIPE.only("plain").with_rounds(rounds) for rounds in (2, 10))
+    assert ensure_boosters(store, train, short) == ["plain"]
+    assert ensure_boosters(store, train.repartition(3), short) == []
+    assert ensure_boosters(store, train.withColumn("y", 1 - F.col("y")), short) == ["plain"]
+    assert ensure_boosters(store, train, short) == ["plain"]
+    assert store.fitted_rows("plain", Recipe(short.boosters, FEATURES[::-1])) is None
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(boosting, "fit_booster", Mock(side_effect=InterruptedError))
+        ensure_boosters(store, train, longer)
+    with pytest.raises(FileNotFoundError, match="no current model plain"):
+        store.load_all()
+    assert ensure_boosters(store, train, longer) == ["plain"]
+    assert store.load_all()["plain"].getNumTrees == 10
+
+
+def test_a_recipe_file_changes_only_what_it_names():
+    recipe = Recipe.from_json('{"boosters": {"subsampled": {"max_bins": 256}}}')
+    settings = recipe.boosters["subsampled"]
+    assert (settings.max_bins, settings.row_share, recipe.features) == (256, 0.76, FEATURES)
+    assert Recipe.from_json(recipe.to_json()) == recipe
+    with pytest.raises(TypeError, match="depth"):
+        Recipe.from_json('{"boosters": {"plain": {"depth": 3}}}')
+
+
+@pytest.mark.parametrize(
+    ("query", "predicted"),
+    [
+        (learning.boosted_subsampled_scores, ["order_id", "product_id", "probability"]),
+        (learning.holdout_basket_evaluation, ["order_id", "products"]),
+    ],
+)
+def test_held_out_labels_never_reach_a_fit(spark, odd_folder, tmp_path, query, predicted):
+    other_labels = write_tables(tmp_path, without_held_out_labels(odd_shop()))
+    first, second = (query(spark, folder, 2).toArrow() for folder in (odd_folder, other_labels))
+    assert_same_table(first.select(predicted), second.select(predicted))
+    with pytest.raises(AssertionError):
+        assert_same_table(first, second)
 
 
 def test_the_whole_method_beats_repeating_the_last_cart(spark, medium_folder):
@@ -108,7 +153,7 @@ def test_the_whole_method_beats_repeating_the_last_cart(spark, medium_folder):
         actual = set(row.actual.split())
         assert row.f1 == brute_force.f1(set(row.products.split()), actual)
         assert row.last_order_f1 == brute_force.f1(set(carts[row.order_id] or []), actual)
-    assert judged.f1.mean() > judged.last_order_f1.mean()
+    assert judged.f1.mean() > judged.last_order_f1.mean() + 0.05
 
 
 def test_the_queries_on_all_train_rows_cope_with_odd_rows(spark, odd_folder):
@@ -124,6 +169,41 @@ def test_the_queries_on_all_train_rows_cope_with_odd_rows(spark, odd_folder):
     assert importance.groupby("model").importance.sum().tolist() == pytest.approx([1, 1])
 
 
-def test_fitting_on_nothing_is_an_error(spark, empty_folder):
-    with pytest.raises(ValueError, match="no labelled candidates"):
-        learning.boosted_plain_scores(spark, empty_folder, ROUNDS)
+@pytest.mark.parametrize(
+    ("query", "types"),
+    [
+        (learning.boosted_plain_scores, "bigint bigint string int double"),
+        (learning.training_logloss_curve, "int double bigint double"),
+        (learning.boosted_feature_importance, "string string double int"),
+        (learning.stored_model_scoring, "bigint bigint bigint double double double"),
+        (learning.holdout_basket_evaluation, "bigint string string double double"),
+        (learning.booster_settings_search, "int int int bigint bigint double double double boolean"),
+        (learning.forest_oob_scores, "bigint bigint string int int double"),
+        (streams.stream_basket_predictions, "bigint bigint string"),
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_folder, query, types):
+    result = query(spark, empty_folder)
+    assert result.collect() == []
+    assert [data_type for _, data_type in result.dtypes] == types.split()
+
+
+def test_candidates_cannot_be_scored_without_labels(features):
+    matrix = model_matrix(features.read("test"))
+    with pytest.raises(Exception, match="no labelled candidates"):
+        boosting.score_candidates(boosting.fit_boosters(matrix.limit(0)), matrix).collect()
+
+
+def test_the_full_fit_meets_its_quality_bounds(spark, medium_folder, tmp_path):
+    scores = learning.stored_model_scoring(spark, medium_folder, str(tmp_path)).toPandas()
+    store = FeatureStore(spark, str(tmp_path))
+    train, scores = store.read("train"), scores.merge(store.read("test").toPandas())
+    assert (scores.plain_score != scores.subsampled_score).any()
+    assert scores[["plain_score", "subsampled_score"]].corrwith(scores.up_orders_ratio).min() > 0.6
+    assert scores.prediction.mean() == pytest.approx(train.agg(F.avg("y")).first()[0], abs=0.04)
+
+    booster = ModelStore(spark, str(tmp_path)).load_all()["subsampled"]
+    curve = boosting.logloss_curve(booster, model_matrix(train)).orderBy("rounds").toPandas()
+    assert curve.rounds.tolist() == list(range(10, 301, 10))
+    assert curve.logloss.pct_change().max() <= 0.01
+    assert curve.logloss.iat[-1] < min(curve.logloss[0], 0.8 * curve.base_logloss[0])

@@ -129,9 +129,16 @@ def test_gaps_are_read_as_other_tools_spell_them(spark, tmp_path):
     assert [str(order[-1]) for order in orders] == ["None", "nan", "nan", "-inf", "7.0"]
 
 
-@pytest.mark.parametrize("second", ["order_id,products\nfive,1\n", "products,order_id\n1,5\n"])
-def test_a_wrong_value_or_a_differing_header_is_an_error(spark, tmp_path, second):
+def test_each_part_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("order_id,products\n5,order_id\n")
+    (tmp_path / "b [50%] {x}.csv").write_text("products,note,order_id\n1,x,6\n")
+    (tmp_path / "c.csv").write_text("")
+    assert rows(read_csv(spark, str(tmp_path), BASKETS)) == [(5, "order_id"), (6, "1")]
+
+
+@pytest.mark.parametrize("second", ["order_id,products\nfive,1\n", "products,number\n1,5\n"])
+def test_a_wrong_value_or_a_part_without_a_column_is_an_error(spark, tmp_path, second):
     (tmp_path / "a.csv").write_text("order_id,products\n5,1\n")
     (tmp_path / "b.csv").write_text(second)
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+    with pytest.raises((Py4JJavaError, ValueError), match="FAILED_READ_FILE|no column order_id"):
         read_csv(spark, str(tmp_path), BASKETS).collect()

@@ -37,11 +37,16 @@ def test_noise_is_memorised_in_the_bag_but_not_out_of_it(spark):
     assert out_of_bag_r2(out_of_bag_scores(forest, train)) < 0.01
 
 
-def test_each_tree_draws_its_own_bootstrap_and_the_forest_explains_reorders(spark, medium_folder):
-    scores = learning.forest_oob_scores(spark, medium_folder)
+def test_each_tree_draws_its_own_bootstrap_and_the_forest_explains_reorders(
+    spark, medium_folder, caplog
+):
+    with caplog.at_level("INFO", "cartcast"):
+        scores = learning.forest_oob_scores(spark, medium_folder)
     train = scores.where("split = 'train'").toPandas()
     left_out = np.exp(-1)
     assert train.trees_used.mean() == pytest.approx(100 * left_out, rel=0.01)
     assert train.trees_used.var() == pytest.approx(100 * left_out * (1 - left_out), rel=0.05)
     assert train.prediction.between(0, 1).all()
-    assert out_of_bag_r2(scores) > 0.25
+    r2 = 1 - ((train.prediction - train.y) ** 2).mean() / train.y.var(ddof=0)
+    assert r2 > 0.25
+    assert float(caplog.text.split("Out-of-bag R squared: ")[1].split()[0]) == pytest.approx(r2)

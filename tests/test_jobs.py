@@ -1,16 +1,24 @@
 """The batch jobs from folder to folder, mostly through the command line."""
 
+import re
 from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 
 from cartcast.cli import main
+from cartcast.jobs import submission
 from cartcast.jobs.features import ensure_features, store_summary
-from cartcast.jobs.submission import check_template
+from cartcast.jobs.history_table import write_order_history
+from cartcast.jobs.submission import check_template, run_submission
+from cartcast.models import boosting
+from cartcast.models.recipes import BoosterSettings, Recipe
+from cartcast.models.store import ModelStore
+from cartcast.operators.per_user import purchase_rhythms
 from cartcast.plans.definitions import sql_definition
 from cartcast.sources.csv_tables import write_csv
 from cartcast.sources.feature_store import FeatureStore
+from cartcast.sources.schemas import ORDERS
 from cartcast.sources.tables import Shop, read_history, read_shop, read_table
 from tests.compare import assert_same_table, rows, run_sql
 
@@ -98,7 +106,8 @@ def test_the_submission_answers_every_test_order_from_its_candidates(
         runs.append(submitted(tmp_path))
     assert runs[0] == runs[1]
     assert caplog.text.count("Reusing the features") == 1
-    assert caplog.text.count("Training log loss after 10 trees") == 2
+    assert caplog.text.count("Training log loss of subsampled after 10 trees") == 2
+    assert re.findall(r"Boosters to fit for .*: (.*)", caplog.text) == ["plain, subsampled", "none"]
 
     tests = read_table(spark, odd_folder, "user_orders").where("eval_set = 'test'")
     assert [(int(order),) for order, _ in runs[0]] == rows(tests, "order_id")
@@ -125,6 +134,60 @@ def test_the_steps_one_by_one_give_the_baskets_of_the_whole_job(csv_folder, tmp_
     assert not stepwise
 
 
+def test_a_stop_after_the_fits_repeats_none_but_a_rebuild_does(
+    spark, csv_folder, tmp_path, monkeypatch
+):
+    fit = Mock(wraps=boosting.fit_booster)
+    monkeypatch.setattr(boosting, "fit_booster", fit)
+    command = ["submit", csv_folder, str(tmp_path), "--rounds", "2"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(submission, "predict_baskets", Mock(side_effect=InterruptedError))
+        main(command)
+    main(command)
+    assert fit.call_count == 2 and submitted(tmp_path)
+    main([*command, "--rebuild"])
+    assert fit.call_count == 4
+
+
+def test_the_main_job_takes_any_file_names_layouts_features_and_settings(spark, odd_folder, tmp_path):
+    paths = {name: f"{tmp_path}/export of {name}" for name in Shop._fields}
+    for name, path in paths.items():
+        table = read_table(spark, odd_folder, name)
+        for half, columns in enumerate([table.columns, table.columns[::-1]]):
+            part = table.where(f"pmod({table.columns[0]}, 2) = {half}").select(*columns)
+            part.write.csv(path, mode="append", header=True, escape='"')
+
+    recipe = Recipe({"own": BoosterSettings(rounds=2, max_bins=128)}, ("aisle_id", "longest_pause"))
+    extras = [lambda shop: purchase_rhythms(shop.user_orders, shop.prior_lines)]
+    baskets = run_submission(spark, paths, f"{tmp_path}/out", recipe, extra_features=extras)
+    tests = read_table(spark, odd_folder, "user_orders").where("eval_set = 'test'")
+    assert rows(baskets, "order_id") == rows(tests, "order_id")
+
+    expected = run_sql(sql_definition("candidate_features"), odd_folder)
+    stored = FeatureStore(spark, f"{tmp_path}/out").read()
+    assert_same_table(stored.select(*expected.column_names), expected)
+    model = ModelStore(spark, f"{tmp_path}/out").load_all()["own"]
+    assert (model.numFeatures, model.getMaxBins(), model.getNumTrees) == (2, 128, 2)
+    assert model.featureImportances[1] > 0
+
+
+def test_test_orders_without_candidates_get_none_without_a_fit(csv_folder, tmp_path, monkeypatch):
+    monkeypatch.delattr(boosting, "fit_booster")
+    orders = tmp_path / "orders.txt"
+    orders.write_text(",".join(ORDERS.names) + "\n5,900,test,1,0,9,\n")
+    main(["submit", csv_folder, str(tmp_path), "--table", f"user_orders={orders}"])
+    assert submitted(tmp_path) == [["5", "None"]]
+
+
+def test_each_file_of_the_history_table_is_in_sequence(spark, odd_folder, tmp_path):
+    written = write_order_history(*read_history(spark, odd_folder), str(tmp_path))
+    sequence = ["user_id", "order_number", "add_to_cart_order"]
+    files = [pd.read_parquet(file, columns=sequence) for file in tmp_path.rglob("part-*.parquet")]
+    assert sum(map(len, files)) == written.count() > 0
+    for file in files:
+        assert file.equals(file.sort_values(sequence, na_position="first", ignore_index=True))
+
+
 def test_the_template_check_tells_every_mismatch(spark, worked_folder, tmp_path):
     history = read_history(spark, worked_folder)
     template = tmp_path / "submission_template.csv"

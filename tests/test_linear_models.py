@@ -55,10 +55,12 @@ def minimiser(name, x, y):
     return y.mean() - x.mean(axis=0) @ weights, weights
 
 
-def assert_all_reach_their_minimum(train):
+def assert_all_reach_their_minimum(train, fits=None):
     x, y = arrays(train)
-    for name, goal in OBJECTIVES.items():
-        fit = linear_coefficients(train, goal).toPandas().set_index("term")
+    fits = fits or {name: linear_coefficients(train, goal) for name, goal in OBJECTIVES.items()}
+    for name in FACTORS:
+        assert fits[name].columns == ["term", "coefficient", "row_count", "objective"]
+        fit = fits[name].toPandas().set_index("term")
         weights = fit.coefficient[list(FEATURES)].to_numpy()
         reached = objective(name, x, y, fit.coefficient["intercept"], weights)
         assert set(fit.row_count) == {len(y)}
@@ -71,6 +73,11 @@ def test_fits_reach_their_minimum(spark, request, folder):
     assert_all_reach_their_minimum(train_matrix(spark, request.getfixturevalue(folder)))
 
 
+def test_each_query_minimises_its_own_objective(spark, small_folder):
+    fits = {name: getattr(learning, f"{name}_fit")(spark, small_folder) for name in FACTORS}
+    assert_all_reach_their_minimum(train_matrix(spark, small_folder), fits)
+
+
 def test_constant_collinear_and_huge_features_do_no_harm(spark, small_folder):
     x = [F.col("features")[index] for index in range(len(FEATURES))]
     x[0], x[1], x[2], x[3] = F.lit(0.1), x[14], x[13] + 2 * x[14], F.lit(0.0)

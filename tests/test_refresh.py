@@ -1,14 +1,23 @@
 """Deliveries give the same stored tables in any order, and change nothing the second time."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from cartcast.jobs.refresh import refresh_product_features, refresh_streaks, upsert_orders
+from cartcast.jobs.refresh import (
+    refresh_features,
+    refresh_product_features,
+    refresh_streaks,
+    upsert_orders,
+)
 from cartcast.operators.relational import PAIR_KEY
 from cartcast.operators.streaks import order_streaks, streak_changes
-from cartcast.plans.definitions import sql_definition
+from cartcast.plans.definitions import sql_after_deliveries, sql_definition
+from cartcast.plans.deliveries import feature_store_refresh
+from cartcast.sources import feature_store
 from cartcast.sources.schemas import STREAKS
 from cartcast.sources.stored_table import StoredTable
-from cartcast.sources.tables import read_history, read_table, read_tables
+from cartcast.sources.tables import read_history, read_shop, read_table, read_tables
 from tests.compare import assert_same_table, run_sql
 
 
@@ -46,3 +55,26 @@ def test_stored_streaks_equal_a_rebuild(spark, odd_folder, batches, tmp_path):
     expected = run_sql(sql_definition("order_streak_refresh"), odd_folder)
     assert_same_table(streak_changes(order_streaks(*history), stored), expected)
     assert [count > 0 for count in changes] == [True, True, False]
+
+
+def test_stored_features_equal_a_rebuild_and_change_all_at_once(
+    spark, odd_folder, batches, tmp_path, monkeypatch
+):
+    shop, store = read_shop(spark, odd_folder), feature_store.FeatureStore(spark, str(tmp_path))
+    halfway = refresh_features(shop, batches[0], str(tmp_path)).toArrow()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(feature_store, "empty_table", Mock(side_effect=InterruptedError))
+        refresh_features(shop, batches[1], str(tmp_path))
+    assert_same_table(store.read(), halfway)
+
+    expected = run_sql(sql_after_deliveries("candidate_features"), odd_folder)
+    for files in batches[1:]:
+        assert_same_table(refresh_features(shop, files, str(tmp_path)), expected)
+        assert store.path.endswith("features-2")
+
+
+@pytest.mark.parametrize("folder", ["small_folder", "empty_folder"])
+def test_the_feature_refresh_query_matches_its_definition(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    expected = run_sql(sql_after_deliveries("candidate_features"), folder)
+    assert_same_table(feature_store_refresh(spark, folder), expected)

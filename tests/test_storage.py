@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from cartcast.session import run_concurrently
+from cartcast.session import run_concurrently, sql_settings
+from cartcast.sources.buckets import BUCKET_SIZE_SETTING
 from cartcast.sources.folders import ensure_shared_folder, exists, materialize, scratch_scope
 from cartcast.sources.schemas import BASKETS
 from cartcast.sources.stored_table import StoredTable
@@ -17,7 +19,7 @@ from tests.compare import rows
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), BASKETS, ["order_id"], merge_every=3)
+    return StoredTable(spark, str(tmp_path), BASKETS, ["order_id"], merge_every=3, retained=1)
 
 
 def write(table, baskets, version=None):
@@ -37,12 +39,48 @@ def test_upserts_and_deletes_apply_in_order_across_merges(table):
         assert rows(table.read()) == sorted(expected.items())
     assert rows(table.read(before=13)) == before
 
-    in_use = table.read().inputFiles() + table.read(before=13).inputFiles()
+    in_use = table.read().inputFiles() + table.read(before=12).inputFiles()
     assert len({Path(file).parent for file in table.read().inputFiles()}) == len([9, 3, 1, 1])
     assert table.expired_folders()
     assert not any(folder in file for folder in table.expired_folders() for file in in_use)
 
 
+def test_the_folders_stay_few_over_hundreds_of_writes(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), BASKETS, merge_every=6, retained=2)
+    row = spark.range(1, numPartitions=1).selectExpr("id AS order_id", "'x' AS products")
+    for version in [*range(216), 215]:
+        log.write(row, version)
+        assert len(list(tmp_path.iterdir())) < 30
+    assert (log.read().count(), log.read(before=215).count()) == (216, 215)
+
+
+def test_a_writer_removes_no_folder_of_an_earlier_run(table, tmp_path):
+    write(replace(table), {0: "earlier"})
+    (earlier,) = tmp_path.iterdir()
+    for step in range(1, 6):
+        write(table, {step: "later"})
+    assert table.expired_folders() == [str(earlier)]
+
+
+def test_a_stop_during_a_merge_loses_nothing(table, tmp_path):
+    for step in range(9):
+        write(table, {step: "kept"})
+    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+    assert rows(table.read()) == [(step, "kept") for step in range(9)]
+    write(replace(table), {8: "again"}, version=8)
+    assert rows(table.read()) == [*((step, "kept") for step in range(8)), (8, "again")]
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, table):
+    table = replace(table, lookup_by="order_id")
+    with sql_settings(spark, {BUCKET_SIZE_SETTING: "2000"}):
+        write(table, {key: f"first {key}" for key in range(3000)})
+        write(table, {key: None if key % 2 else f"second {key}" for key in range(0, 3000, 3)})
+    found = table.lookup(small_table(spark, [(3,), (4,), (6,), (6,), (-1,)], "order_id int"))
+    assert rows(found) == [(4, "first 4"), (6, "second 6")]
+    assert len(found.inputFiles()) < len(table.read().inputFiles()) / 3
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, table):
     write(table, {1: "kept"})
     failing = spark.range(4, numPartitions=2).select(
