@@ -1,11 +1,11 @@
 """Packing documents into sequences of bounded length by bulk-synchronous best fit.
 
-Each step range-sorts the waiting pieces together with the gaps of the open sequences, largest first.
-Read in that order the gaps form a stack, and a piece takes the top one: the smallest gap that fits it
-and that no higher-ranked piece took. A gap and its piece have the same *level*, the height of the
-stack, so the sweep needs only a count from each range and then runs in parallel by level. Pieces
-that find no gap open as many new sequences as are certainly needed, the gaps are updated, and the
-rest wait for the next step. Some five to ten steps place everything.
+Each step range-sorts the waiting pieces together with the gaps of the open sequences, largest
+first. Read in that order the gaps form a stack, and a piece takes the top one: the smallest gap
+that fits it and that no higher-ranked piece took. A gap and its piece have the same *level*, the
+height of the stack, so the sweep needs only a count from each range and then runs in parallel by
+level. Pieces that find no gap open as many new sequences as are certainly needed, the gaps are
+updated, and the rest wait for the next step. Some five to ten steps place everything.
 """
 
 from collections.abc import Iterator
@@ -32,8 +32,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Each row's ids and ``end_id``, cut only where they exceed ``capacity``.
 
-    The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian 32-bit
-    integers. A null or empty text is one piece of the end id alone; repeated rows repeat theirs.
+    The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian
+    32-bit integers. A null or empty text is one piece of the end id alone; repeated rows repeat
+    theirs.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
     ending = id_bytes([end_id])
@@ -132,7 +133,7 @@ def _gaps_left(gaps: DataFrame, placed: DataFrame, shortest: int) -> DataFrame:
 
 
 def _assign(entries: DataFrame, capacity: int) -> DataFrame:
-    """The ``sequence_id`` of each piece's ``key``."""
+    """The ``sequence_id`` and ``offset`` of each piece's ``key``."""
     steps, opened = [entries.limit(0).withColumn("sequence_id", F.col("key"))], 0
     while True:
         ranked, runs = _rank(entries)
@@ -149,7 +150,10 @@ def _assign(entries: DataFrame, capacity: int) -> DataFrame:
         waiting = matched.where(F.col("sequence_id").isNull()).drop("sequence_id")
         entries = waiting.unionByName(_gaps_left(gaps, steps[-1], sweep.shortest))
         opened += sweep.new_sequences
-    return union_all(steps).select("key", "sequence_id")
+
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "tie", "key")
+    offset = F.sum("size").over(in_sequence) - F.col("size")
+    return union_all(steps).select("key", "sequence_id", offset.alias("offset"))
 
 
 def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -171,10 +175,8 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             F.struct("*").alias("row"),
         )
     )
-    sequences = _assign(rows.drop("row").withColumn("is_piece", F.lit(True)), capacity)
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "tie", "key")
-    offset = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return rows.join(sequences, "key").select("row.*", "sequence_id", offset.alias("offset"))
+    places = _assign(rows.drop("row").withColumn("is_piece", F.lit(True)), capacity)
+    return rows.join(places, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -191,9 +193,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    with_ids: bool = True,
 ) -> DataFrame:
-    """Where each piece of each document goes, with a checksum ``ids_crc32`` in place of its ids."""
+    """Each piece of each document with its place, its checksum ``ids_crc32`` and maybe its ids."""
     pieces = cut_pieces(docs, tokenizer_file, end_id, capacity)
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    placed = best_fit(pieces if with_ids else pieces.drop("ids"), capacity)
+    return placed.select(*sorted(placed.columns, key=lambda name: name == "ids"))
