@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, with the operators of ``cartcast.llm``.
 
-Each stage takes the session, the documents that the stage before it kept and the folder of the input
-tables. All but the last return the columns that they were given, whatever their names. A null text
-counts as empty, null and repeated ids are allowed, and an empty table stays empty.
+Each stage takes the session, the documents that the stage before it kept and the folder of the
+input tables. All but the last return the columns that they were given, whatever their names. A null
+text counts as empty, null and repeated ids are allowed, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cartcast.llm import exact_dedup, packing, pii, quality, simhash
 from cartcast.llm.queries import PACKING_END_ID, TOKENIZER
 from cartcast.llm.tables import checkpointed, read_corpus_table
 from cartcast.llm.tokens import tokenizer_path
+from cartcast.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 4,096 tokens."""
-    return packing.packing_plan(docs, tokenizer_path(TOKENIZER), PACKING_END_ID)
+    """Each piece of each document with its ids and its place in a sequence of 4,096 tokens."""
+    return packing.pack_documents(docs, tokenizer_path(TOKENIZER), PACKING_END_ID)
 
 
 STAGES = [
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("inputs", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.inputs)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
