@@ -58,7 +58,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def round_trip_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Both steps in one pass: ``doc_id``, ``ids`` and the ``decoded`` text that a model would see."""
+    """Both steps in one pass: ``doc_id``, ``ids`` and the ``decoded`` text."""
     model = _shared_model(docs, tokenizer_file)
 
     def round_trip(texts: list[bytes], doc_ids: list) -> Iterator[tuple]:

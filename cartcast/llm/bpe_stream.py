@@ -27,9 +27,9 @@ _MAX_HELD, _STEM, _TAIL = 64, 3, 2
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     """How many bytes must follow a token before no continuation can change it.
 
-    Doubt about the token on the right of a merge spreads over the token on its left. Merges apply in
-    order, so doubt travels only along chains of rising rank, and this finds the widest. One byte is
-    added because the last one read may yet turn out to end the word.
+    Doubt about the token on the right of a merge spreads over the token on its left. Merges apply
+    in order, so doubt travels only along chains of rising rank, and this finds the widest. One byte
+    is added because the last one read may yet turn out to end the word.
     """
     reach: dict[str, int] = {}
     used: set[str] = set()
@@ -81,7 +81,9 @@ class MergeTable:
     def finish(self, word: bytes) -> list[int]:
         """The ids of a word that ends here."""
         stable, rest = self.stable_prefix(word)
-        return stable + self._merge([*map(self._inner.__getitem__, rest[:-1]), self._last[rest[-1]]])
+        return stable + self._merge(
+            [*map(self._inner.__getitem__, rest[:-1]), self._last[rest[-1]]]
+        )
 
 
 class BpeModel:
@@ -90,7 +92,9 @@ class BpeModel:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model = spec["model"]
-        if model["type"] != "BPE" or model.get("ignore_merges") or model["continuing_subword_prefix"]:
+        if model["type"] != "BPE" or model.get("ignore_merges") or model[
+            "continuing_subword_prefix"
+        ]:
             raise NotImplementedError("The tokenizer's model is not plain BPE")
         self.words = WordSplitter(spec, Tokenizer.from_str(definition).normalizer)
         self.longest_special = max(map(len, self.words.special_ids), default=1)
@@ -104,7 +108,8 @@ class BpeModel:
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_alphabet())}
         spelled = {token_id: token.encode() for token, token_id in self.words.special_ids.items()}
         for token, token_id in model["vocab"].items():
-            spelled[token_id] = bytes(map(byte_of.get, token)) if spec["decoder"] else token.encode()
+            spelling = map(byte_of.get, token) if spec["decoder"] else token.encode()
+            spelled[token_id] = bytes(spelling)
         self.spellings = pa.array(
             [self.separator + spelled[n] if n in spelled else b"" for n in range(max(spelled) + 1)]
         )
@@ -166,8 +171,8 @@ class StreamEncoder:
 class StreamDecoder:
     """Takes ids in chunks cut anywhere and returns each character as soon as it is whole.
 
-    Its state is the at most three bytes of an unfinished character, and whether a token came before.
-    Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    Its state is the at most three bytes of an unfinished character, and whether a token came
+    before. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
 
     def __init__(self, model: BpeModel):

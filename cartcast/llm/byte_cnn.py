@@ -1,4 +1,4 @@
-"""A convolutional classifier of byte windows: embeddings, filters of several widths, max, softmax."""
+"""A classifier of byte windows: embeddings, filters of several widths, max pooling and softmax."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,11 +29,13 @@ class CnnSettings:
 
 
 def cut_windows(texts: list[bytes], window: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Padded windows over all bytes of all texts, at least one each, and the text of each window."""
+    """Padded windows over all bytes of all texts, at least one each, and whose each is."""
     stride = window - overlap
     counts = np.array([max(-(-(len(text) - overlap) // stride), 1) for text in texts])
     pad = bytes([PADDING])
-    padded = b"".join(text.lower().ljust(n * stride + overlap, pad) for text, n in zip(texts, counts))
+    padded = b"".join(
+        text.lower().ljust(n * stride + overlap, pad) for text, n in zip(texts, counts)
+    )
     owners = np.repeat(np.arange(len(texts)), counts)
     starts = np.arange(len(owners)) * stride + owners * overlap
     return sliding_window_view(np.frombuffer(padded, np.uint8), window)[starts], owners
@@ -60,7 +62,9 @@ class ByteCnn(NamedTuple):
         return np.ascontiguousarray(patches[:, :: self.embeddings.shape[1]].swapaxes(0, 1))
 
     def _responses(self, patches: np.ndarray) -> np.ndarray:
-        return (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(*patches.shape[:2], -1)
+        return (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(
+            *patches.shape[:2], -1
+        )
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(peaks + self.filter_bias, 0)

@@ -22,6 +22,9 @@ from cartcast.llm.tokens import ID_TYPE, TextEncoder, read_definition
 from cartcast.operators.skew import OrderedGroups, hot_keys, ordered_groups
 
 _TURN_START, _PROMPT, _REPLY, _TURN_END = range(4)
+_READ_BACK = (
+    "conv_id long, place long, role string, text string, loss_text string, formatted string"
+)
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long"
@@ -105,7 +108,7 @@ def _by_conversation(turns: DataFrame, order: list) -> OrderedGroups:
 def format_conversations(
     conversations: DataFrame, tokenizer_file: str, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """One row per input row: ``conv_id``, its ``place`` from 1, its ``ids`` and their ``loss_mask``.
+    """One row per input row: ``conv_id``, ``place`` from 1, ``ids`` and their ``loss_mask``.
 
     A conversation is the ids of its rows in order of place. Rows are ordered by ``turn`` with nulls
     last, then by role and text; repeated rows all stay. A null role or text is empty, and the rows
@@ -151,7 +154,7 @@ def training_sequences(turns: DataFrame, max_tokens: int) -> DataFrame:
 def read_turns(
     turns: DataFrame, tokenizer_file: str, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """From ids and mask alone, each turn's ``role``, ``text``, ``loss_text`` and ``formatted`` text."""
+    """Decode each turn's ids and mask into ``role``, ``text``, ``loss_text`` and ``formatted``."""
     shared = _shared_codec(turns, tokenizer_file, template)
 
     def read(*columns: list) -> Iterator[tuple]:
@@ -161,8 +164,7 @@ def read_turns(
             escaped = segments[0][1], segments[1][1], codec.decode(ids[mask])
             yield conv_id, place, *map(codec.unescape, escaped), "".join(map("".join, segments))
 
-    schema = "conv_id long, place long, role string, text string, loss_text string, formatted string"
-    return map_texts(turns.select("ids", "loss_mask", "conv_id", "place"), read, schema)
+    return map_texts(turns.select("ids", "loss_mask", "conv_id", "place"), read, _READ_BACK)
 
 
 def _digest(conv_id: int | None, turns: Iterator[dict]) -> tuple:

@@ -45,8 +45,9 @@ def propagate(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing on log potentials, with labels along the first axis.
 
-    Returns each node's marginals and, for each kind of edge, its expected counts of label pairs. All
-    messages move at once for a fixed number of passes, so unconnected parts never affect each other.
+    Returns each node's marginals and, for each kind of edge, its expected counts of label pairs.
+    All messages move at once for a fixed number of passes, so unconnected parts never affect each
+    other.
     """
     edges, nodes = graph.ends.shape[1], unary.shape[1]
     senders, receivers = graph.ends.ravel(), graph.ends[::-1].ravel()
@@ -68,14 +69,14 @@ def propagate(
 
 
 class Crf(NamedTuple):
-    """Sorted feature ``keys``, their ``weights`` by label, and ``pairwise`` tables by kind of edge."""
+    """Sorted feature ``keys``, their ``weights`` by label, and the edges' ``pairwise`` tables."""
 
     keys: np.ndarray
     weights: np.ndarray
     pairwise: np.ndarray
 
     def marginals(self, graph: Graph) -> np.ndarray:
-        """The chance of each label at each node. Features not seen in training count for nothing."""
+        """The chance of each label at each node. Unknown features count for nothing."""
         places = np.minimum(np.searchsorted(self.keys, graph.features), len(self.keys) - 1)
         scores = (self.weights[:, places] * (self.keys[places] == graph.features)).sum(axis=1)
         return propagate(np.where(graph.allowed, scores, -np.inf), graph, self.pairwise)[0]

@@ -51,7 +51,7 @@ def _has_letter(text: bytes) -> bool:
 
 
 def _balanced_sample(docs: DataFrame, max_docs: int) -> list[Row]:
-    """Passages of at most ``max_docs`` labelled documents, as many for each language as it allows."""
+    """Passages of at most ``max_docs`` labelled documents, shared evenly among the languages."""
     labelled = docs.select("doc_id", "text", "lang").dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().limit(max_docs + 1).collect()
     if len(sizes) > max_docs:
@@ -63,7 +63,9 @@ def _balanced_sample(docs: DataFrame, max_docs: int) -> list[Row]:
         labelled.dropna(subset="text")
         .join(quotas, "lang")
         .where(draw < 1)
-        .select(draw.alias("draw"), "lang", excerpt(EXCERPT_CHARACTERS).cast("binary").alias("text"))
+        .select(
+            draw.alias("draw"), "lang", excerpt(EXCERPT_CHARACTERS).cast("binary").alias("text")
+        )
         .orderBy("draw", "lang", "text")
         .limit(max_docs)
         .collect()

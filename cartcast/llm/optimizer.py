@@ -11,7 +11,9 @@ class Adam:
     """Updates arrays in place by the rule of Kingma and Ba (2015)."""
 
     def __init__(self, parameters: Sequence[np.ndarray]):
-        self._moments = [(value, np.zeros_like(value), np.zeros_like(value)) for value in parameters]
+        self._moments = [
+            (value, np.zeros_like(value), np.zeros_like(value)) for value in parameters
+        ]
         self._steps = 0
 
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:

@@ -115,7 +115,7 @@ class PackedReader:
         return map(self.document, range(len(self)))
 
     def document(self, place: int) -> tuple[int | None, int, np.ndarray]:
-        """The id of the document at a place in the file, the count of ids before it, and its ids."""
+        """The id of the document at a place, the count of ids before it, and its ids."""
         _, doc_id, has_id = self._documents[place].tolist()
         start, stop = self._bounds[place : place + 2]
         return doc_id if has_id else None, start, self.ids(start, stop)

@@ -48,7 +48,7 @@ def text_spans(texts: list[str], model: Crf, min_confidence: float) -> list[list
 
 
 def redacted(text: str, spans: Sequence[Span]) -> str:
-    """The text with a tag such as ``[EMAIL]`` for each span. Overlapping spans share the first's."""
+    """The text with a tag such as ``[EMAIL]`` for each span. Overlapping spans share one."""
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:
@@ -67,7 +67,8 @@ def find_personal_data(
     """One row per input row: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     Places count code points and ends are exclusive. Pattern spans of different kinds may overlap; a
-    learned span never overlaps another. A null or empty text has none, and repeated rows get the same.
+    learned span never overlaps another. A null or empty text has none, and repeated rows get the
+    same.
     """
     spans = text_column(
         lambda texts: text_spans(_decoded(texts), model, min_confidence),
@@ -79,7 +80,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame, model: Crf, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """All rows and columns, with a tag in ``text`` for each span. Other texts, null too, are kept."""
+    """All rows and columns, with a tag in ``text`` for each span. A null text stays null."""
 
     def redact(encoded: list[bytes]) -> list[str | None]:
         texts = _decoded(encoded)

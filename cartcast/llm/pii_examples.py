@@ -21,7 +21,7 @@ CUES = {
         "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dear|my name is|signed by|written by|Name:|Author:|Regards,|"
         "Herr|Frau|mein Name ist|Monsieur|Madame|Mme|je m'appelle|Sr.|Sra.|Señor|Señora|me llamo"
     ).split("|"),
-    "secret": "password|passwd|token|secret|api_key|apikey|access_key|Passwort|contraseña".split("|"),
+    "secret": "password passwd token secret api_key apikey access_key Passwort contraseña".split(),
     "account": "account number|account no.|passport number|SSN|IBAN|Kontonummer|DNI".split("|"),
 }
 ASSIGNMENTS = ("={}", " = {}", ' = "{}"', '="{}"', ": {}", ': "{}"', " = '{}'")
@@ -51,7 +51,9 @@ def _invent(kind: str, random: Random) -> str:
         alphabet = random.choice(["0123456789abcdef", string.ascii_letters + string.digits])
         return drawn(alphabet, *random.choice([(7, 20), (20, 48)])) + drawn(string.digits, 1, 1)
     groups = "-".join(drawn(string.digits, 2, 4) for _ in range(3))
-    return random.choice([groups, drawn(string.ascii_uppercase, 0, 2) + drawn(string.digits, 7, 20)])
+    return random.choice(
+        [groups, drawn(string.ascii_uppercase, 0, 2) + drawn(string.digits, 7, 20)]
+    )
 
 
 def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:

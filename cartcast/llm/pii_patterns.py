@@ -62,5 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
     if any(digit in text for digit in string.digits):
         numbers = ("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
         for kind, pattern, check in numbers:
-            spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
+            spans += [
+                Span(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])
+            ]
     return spans

@@ -1,4 +1,4 @@
-"""Each text operator as a function of (session, folder), reporting digests in place of long values."""
+"""Each text operator as a function of (session, folder), with digests in place of long values."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +44,15 @@ WITH split AS MATERIALIZED (
 SELECT doc_id,
        count(word) AS n_words,
        count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN covered USING (line)
 GROUP BY line, doc_id
 """
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's statistics, and whether the rules and the trees fitted to ``labels`` keep it."""
+    """Each document's statistics, and whether the rules and trees fitted to ``labels`` keep it."""
     docs = read_corpus_table(spark, folder)
     model = quality.fit_quality_model(docs, read_corpus_table(spark, folder, "labels"))
     return quality.judge_quality(docs, model)
@@ -85,7 +86,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of at most 4,096 tokens."""
     docs = read_corpus_table(spark, folder)
-    return packing.packing_plan(docs, tokenizer_path(TOKENIZER), PACKING_END_ID)
+    return packing.pack_documents(docs, tokenizer_path(TOKENIZER), PACKING_END_ID, with_ids=False)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ search tallies the bytes that a pair shares, keeps the pairs that reach this min
 their bit distance.
 
 A single byte's posting list would hold 1/256 of the corpus, so the index is sharded: half of the
-minimum must fall into one half of the fingerprint, and each such choice of bytes keys a shard (eight
-choices of three bytes for ``d = 3``). No pair is lost. Only distinct fingerprints are indexed, a
-crowded shard is cut into tiles, and a task returns a spanning forest rather than its pairs.
+minimum must fall into one half of the fingerprint, and each such choice of bytes keys a shard
+(eight choices of three bytes for ``d = 3``). No pair is lost. Only distinct fingerprints are
+indexed, a crowded shard is cut into tiles, and a task returns a spanning forest rather than its
+pairs.
 """
 
 from collections.abc import Iterator

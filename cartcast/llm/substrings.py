@@ -98,7 +98,9 @@ def _expand(texts: DataFrame, function: Callable[..., tuple], **columns: str) ->
 
     arrays = ", ".join(f"{name} array<{data_type}>" for name, data_type in columns.items())
     arguments = [name for name in texts.columns if name not in ROW_KEY]
-    rows = map_texts(texts.select(*arguments, *ROW_KEY), apply, f"row_id long, row_hash long, {arrays}")
+    rows = map_texts(
+        texts.select(*arguments, *ROW_KEY), apply, f"row_id long, row_hash long, {arrays}"
+    )
     return checkpointed(rows.select(*ROW_KEY, F.inline(F.arrays_zip(*columns))))
 
 
@@ -110,7 +112,7 @@ def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str = "inner") -> Dat
 
 
 def _repeated(occurrences: DataFrame, key: str, **varying: str) -> DataFrame:
-    """The occurrences of keys that have several, each flag telling if a column varies among them."""
+    """The occurrences of keys that have several, with flags for columns that vary among them."""
     flags = [(F.min(column) != F.max(column)).alias(flag) for flag, column in varying.items()]
     keys = occurrences.groupBy(key).agg(F.count("*").alias("count"), *flags)
     repeated = scattered(keys.where(F.col("count") > 1).drop("count"))
@@ -203,5 +205,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
 
     texts = docs.select(utf8(), _doc_id(), *row_key())
     marked = _with_ranges(texts, _verified_paths(docs, window), "left").drop(*ROW_KEY)
-    cleaned = map_texts(marked, remove, "doc_id long, n_words long, n_removed long, kept_text binary")
+    cleaned = map_texts(
+        marked, remove, "doc_id long, n_words long, n_removed long, kept_text binary"
+    )
     return cleaned.withColumn("kept_text", F.col("kept_text").cast("string"))

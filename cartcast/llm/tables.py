@@ -45,7 +45,7 @@ def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def uniform(*columns: Column | str) -> Column:
-    """A number in [0, 1) that depends only on the columns, so that a retried task draws it again."""
+    """A number in [0, 1) that depends only on the columns, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 

@@ -49,8 +49,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 def map_texts(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that a function makes of a frame whose first column holds texts or token ids.
 
-    For each slice of rows the function gets one list per column, with arrays as NumPy arrays. It may
-    return any number of rows.
+    For each slice of rows the function gets one list per column, with arrays as NumPy arrays. It
+    may return any number of rows.
     """
     result = arrow_schema(schema)
 
@@ -63,7 +63,7 @@ def map_texts(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema
 
 
 def text_column(function: Callable[[list[bytes]], Iterable], data_type: str) -> Column:
-    """One value per ``text``, from a function of a slice of texts. Other columns stay in the JVM."""
+    """One value per ``text``, from a function of several texts. Other columns stay in the JVM."""
     result = to_arrow_type(DataType.fromDDL(data_type))
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -25,7 +25,9 @@ _BYTE_CLASSES = np.array(
     [[byte in members for byte in range(256)] for members in _BYTES_COUNTED.values()], np.int64
 )
 
-COUNTS = ("n_words", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines", *_BYTES_COUNTED)
+COUNTS = (
+    "n_words", "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines", *_BYTES_COUNTED
+)
 
 # Each feature's numerator and denominator.
 FEATURES = {
@@ -48,7 +50,9 @@ def _repeat_words(codes: np.ndarray) -> int:
     """How many words lie in a three-word window that occurs at least twice."""
     size = len(codes)
     _, pairs = np.unique(codes[:-2] * size + codes[1:-1], return_inverse=True)
-    _, triples, counts = np.unique(pairs * size + codes[2:], return_inverse=True, return_counts=True)
+    _, triples, counts = np.unique(
+        pairs * size + codes[2:], return_inverse=True, return_counts=True
+    )
     starts = np.flatnonzero(counts[triples] > 1)
     return int(np.minimum(np.diff(starts, append=size), 3).sum())
 
@@ -60,7 +64,9 @@ def _count(text: bytes) -> list[int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     classes = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     repeated_lines = len(lines) - len(set(lines))
-    return [len(words), len(first_places), _repeat_words(codes), len(lines), repeated_lines, *classes]
+    return [
+        len(words), len(first_places), _repeat_words(codes), len(lines), repeated_lines, *classes
+    ]
 
 
 def count_texts(texts: list[bytes]) -> dict[str, np.ndarray]:

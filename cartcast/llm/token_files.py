@@ -1,8 +1,8 @@
 """Writing a corpus as bit-packed token files in the order of its ids, and reading it back.
 
 Tasks stream their files straight to the target, which may be any file system that PyArrow reaches.
-Each attempt uses new file names, and Spark commits the table ``manifest`` that lists the files of the
-attempts that finished. A lost executor can thus leave a stray file, but never one that is read.
+Each attempt uses new file names, and Spark commits the table ``manifest`` that lists the files of
+the attempts that finished. A lost executor can thus leave a stray file, but never one that is read.
 """
 
 import uuid
@@ -34,9 +34,9 @@ def write_token_files(
 ) -> None:
     """Write every row's ids and ``end_id`` in ascending ``doc_id`` order into a new folder.
 
-    A null or empty text is the end id alone. Null ids come last, and rows with one id are ordered by
-    a hash of their text. A file ends with the document that brings it to ``file_ids``. A folder that
-    already has a manifest is an error; an empty table gives an empty manifest.
+    A null or empty text is the end id alone. Null ids come last, and rows with one id are ordered
+    by a hash of their text. A file ends with the document that brings it to ``file_ids``. A folder
+    that already has a manifest is an error; an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     encoder, target = shared_encoder(spark, tokenizer_file), qualified(spark, folder)
@@ -57,7 +57,9 @@ def write_token_files(
                     if writer.n_ids >= file_ids or writer.n_documents >= FILE_DOCUMENTS:
                         break
                 writer.finish()
-            yield record_batch([(own_range, number, name, writer.n_documents, writer.n_ids)], schema)
+            yield record_batch(
+                [(own_range, number, name, writer.n_documents, writer.n_ids)], schema
+            )
 
     # The scan's partition tells identical rows apart, so that the sort can spread many of them.
     rows = docs.select("doc_id", utf8(), F.spark_partition_id().alias("copy"))

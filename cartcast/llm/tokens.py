@@ -33,8 +33,8 @@ def id_bytes(ids: list[int]) -> bytes:
 class TextEncoder:
     """Gives the library's ids without truncation, padding or added special tokens.
 
-    A byte-level tokenizer merges inside words only, so its model is asked once per new word, which is
-    several times faster. Any other tokenizer gets its texts whole.
+    A byte-level tokenizer merges inside words only, so its model is asked once per new word, which
+    is several times faster. Any other tokenizer gets its texts whole.
     """
 
     def __init__(self, definition: str):

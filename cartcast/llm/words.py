@@ -60,7 +60,7 @@ def _word_pattern(pre_tokenizer: dict | None) -> str:
 
 
 class WordSplitter:
-    """Finds the special tokens and the normalized words of a text as a tokenizer's ``spec`` says."""
+    """Finds a text's special tokens and normalized words as a tokenizer's ``spec`` says."""
 
     def __init__(self, spec: dict, normalizer: Normalizer | None):
         pattern = _word_pattern(spec["pre_tokenizer"])

@@ -15,7 +15,9 @@ WORD_TOKENIZER = tokenizer_path("word_bpe_49k.json")
 BYTE_TOKENIZER = tokenizer_path("byte_bpe_50k.json")
 
 # Extra columns named like the operators' own.
-CLASHING = "kept score row tie salt digest row_id row_hash print root start ids length spans a.b".split()
+CLASHING = (
+    "kept score row tie salt digest row_id row_hash print root start ids length spans a.b".split()
+)
 
 
 def prose(seed: int, length: int) -> str:

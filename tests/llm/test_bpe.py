@@ -22,7 +22,14 @@ from cartcast.llm.tokens import ID_TYPE, TextEncoder, read_definition
 from cartcast.llm.words import WordCache, byte_alphabet
 from cartcast.sources.tables import small_table
 from tests.compare import rows
-from tests.llm.corpus import BYTE_TOKENIZER, ODD_ROWS, WORD_TOKENIZER, documents, in_order, read_rows
+from tests.llm.corpus import (
+    BYTE_TOKENIZER,
+    ODD_ROWS,
+    WORD_TOKENIZER,
+    documents,
+    in_order,
+    read_rows,
+)
 
 AWKWARD = [
     *"'rvelsS1 \n\x1c\xa0\x85!<|Σİé🙂",

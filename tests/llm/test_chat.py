@@ -70,7 +70,9 @@ def test_segments_are_encoded_apart_and_only_replies_are_masked(codec):
 def test_conversations_are_read_back_whole(spark, request, turns, sliced):
     if sliced:
         request.getfixturevalue("tiny_groups")
-    table = small_table(spark, turns, SCHEMA).selectExpr("*", "1 AS place", "2 AS ids", "3 AS slice")
+    table = small_table(spark, turns, SCHEMA).selectExpr(
+        "*", "1 AS place", "2 AS ids", "3 AS slice"
+    )
     read = chat.read_turns(chat.format_conversations(table, BYTE_TOKENIZER), BYTE_TOKENIZER)
     assert [row[:-1] for row in rows(chat.conversation_digests(read))] == list(plain_digests(turns))
 

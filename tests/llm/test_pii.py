@@ -58,7 +58,9 @@ def redact(model, text):
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.+- (é1", "b.c", "0255.", "256", "1.2.", "4111 1111", "1111"])))
+@given(
+    st.lists(st.sampled_from([*"a_@.+- (é1", "b.c", "0255.", "256", "1.2.", "4111 1111", "1111"]))
+)
 def test_linear_searches_equal_the_plain_patterns(parts):
     text = "".join(parts) * 2
     assert pattern_spans(text) == plain_spans(text)
@@ -108,8 +110,8 @@ def test_skip_edges_carry_a_label_to_distant_mentions(model):
 
 
 def test_secrets_and_accounts_need_their_context(model):
-    text = 'api_key = "9f8e7d6c5b4a3f2e" so send 9f8e7d6c5b4a3f2e not 0a1b2c3d4e5f, SSN 123-45-6789 ok'
-    expected = 'api_key = "[SECRET]" so send [SECRET] not 0a1b2c3d4e5f, SSN [ACCOUNT] ok'
+    text = 'api_key = "9f8e7d6c5b4a3f2e" so send 9f8e7d6c5b4a3f2e not 0a1b2c3d4e5f, SSN 123-45-6789'
+    expected = 'api_key = "[SECRET]" so send [SECRET] not 0a1b2c3d4e5f, SSN [ACCOUNT]'
     assert redact(model, text) == expected
 
 

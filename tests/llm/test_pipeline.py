@@ -28,9 +28,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.dtypes == first.dtypes
         dropped.append([n for (n,) in rows(before.join(docs, "doc_id", "left_anti"), "doc_id")])
     assert dropped == [[*range(100, 110), 200], [1], [202], []]
-    assert rows(docs.exceptAll(first), "doc_id", "text") == [(203, prose(203, 400) + " mail [EMAIL]")]
+    assert rows(docs.exceptAll(first), "doc_id", "text") == [
+        (203, prose(203, 400) + " mail [EMAIL]")
+    ]
     assert docs.where(F.length("text") != F.col("n_chars")).isEmpty()
-    assert rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id") == rows(docs, "doc_id")
+    _, pack = corpus_pipeline.STAGES[-1]
+    assert rows(pack(spark, docs, folder), "doc_id") == rows(docs, "doc_id")
 
 
 def test_odd_rows_pass_through(spark, odd_corpus):

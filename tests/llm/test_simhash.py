@@ -33,7 +33,9 @@ def groups_of(nodes, links):
 
 def close_groups(prints, distance):
     pairs = combinations(set(prints), 2)
-    return groups_of(prints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance])
+    return groups_of(
+        prints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    )
 
 
 def test_the_query_matches_brute_force(spark, corpus):
