@@ -28,7 +28,9 @@ from cartcast.streaming.runner import CATCH_UP, FILES_PER_BATCH, Pace
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in TABLE_SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH for one of {', '.join(TABLE_SCHEMAS)}")
+        raise argparse.ArgumentTypeError(
+            f"expected NAME=PATH for one of {', '.join(TABLE_SCHEMAS)}"
+        )
     return name, path
 
 

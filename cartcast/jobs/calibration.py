@@ -26,7 +26,9 @@ def learn_correction(
     Rows are counted per distinct probability, and ranges of these are pooled in parallel; only the
     steps that remain are brought together.
     """
-    spark, blended = labelled.sparkSession, with_blend(labelled, columns).dropna(subset="prediction")
+    spark, blended = labelled.sparkSession, with_blend(labelled, columns).dropna(
+        subset="prediction"
+    )
     regression = IsotonicRegression(
         featuresCol="prediction", labelCol="rate", weightCol="rows", predictionCol="calibrated"
     )
@@ -42,13 +44,15 @@ def learn_correction(
 def correct_scores(
     scores: DataFrame, output_folder: str, columns: Sequence[str] = SCORE_COLUMNS
 ) -> DataFrame:
-    """Write each usable blended ``prediction`` and its ``calibrated`` value to ``calibrated_scores``.
+    """Write each blended ``prediction`` and its ``calibrated`` value to ``calibrated_scores``.
 
-    The mapping is linear between the probabilities that it was fitted on, and level beyond them. The
-    basket jobs take the table with ``calibrated`` as their score column.
+    The mapping is linear between the probabilities that it was fitted on, and level beyond them.
+    The basket jobs take the table with ``calibrated`` as their score column.
     """
     correction = IsotonicRegressionModel.load(f"{output_folder}/calibration")
-    blended = blend_scores(scores, columns).select(*LINE_KEY, "prediction").dropna(subset="prediction")
+    blended = blend_scores(scores, columns).select(*LINE_KEY, "prediction").dropna(
+        subset="prediction"
+    )
     corrected, path = correction.transform(blended), f"{output_folder}/calibrated_scores"
     corrected.write.parquet(path, mode="overwrite")
     return scores.sparkSession.read.schema(corrected.schema).parquet(path)

@@ -191,8 +191,8 @@ def _merged(original: DataFrame, delivered: DataFrame, kind: str) -> DataFrame:
 def refresh_features(shop: Shop, files: DataFrame, folder: str) -> DataFrame:
     """Make the folder's feature store equal a build on the merged tables, and return its rows.
 
-    Only users whose orders were delivered are built anew; the others keep their rows and get the new
-    product figures. Both splits change at once, and only if there are new records.
+    Only users whose orders were delivered are built anew; the others keep their rows and get the
+    new product figures. Both splits change at once, and only if there are new records.
     """
     spark, kinds = files.sparkSession, ("orders", "order_lines", "products")
     store = FeatureStore(spark, folder)

@@ -73,7 +73,9 @@ def score_candidates(boosters: Boosters, matrix: DataFrame) -> DataFrame:
         if model is None:
             scored = scored.withColumn(column, F.raise_error(NOTHING_TO_FIT).cast("double"))
             continue
-        outputs = {model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: column}
+        outputs = {
+            model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: column
+        }
         scored = model.transform(scored, outputs).withColumn(column, vector_to_array(column)[1])
     return with_blend(scored.drop("features"), columns).drop("scores_used")
 

@@ -39,7 +39,7 @@ def model_matrix(candidates: DataFrame, features: Sequence[str] = FEATURES) -> D
 
 
 def fingerprint(matrix: DataFrame) -> str:
-    """A text that changes with any key, label or feature of a matrix, but not with its row order."""
+    """A text that changes with any key, label or feature of a matrix, not with its row order."""
     hashes = F.xxhash64(*LINE_KEY, "y", "features").cast("decimal(38)")
     rows, total = matrix.agg(F.count("*"), F.sum(hashes)).first()
     return f"{rows} rows with hash sum {total}" if rows else NO_ROWS

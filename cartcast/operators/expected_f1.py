@@ -112,7 +112,9 @@ def _first_choice_reaching(best: Column) -> Column:
     return F.transform(F.array(F.array_position(ties, True).cast("int") - 1), describe)[0]
 
 
-def _cut_lists(ranked: OrderedGroups, none_chances: DataFrame | None, tolerance: float) -> DataFrame:
+def _cut_lists(
+    ranked: OrderedGroups, none_chances: DataFrame | None, tolerance: float
+) -> DataFrame:
     """Every list, or slice of a list, with its order's best choice in ``cut``."""
     lists = _with_choices(_whole_list_curves(ranked.ordinary, tolerance), none_chances)
     lists = lists.withColumn("cut", _first_choice_reaching(F.array_max("choices")))

@@ -84,7 +84,7 @@ def stored_model_scoring(
 def booster_settings_search(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
-    """The subsampled booster's held-out loss by depth, bins and rounds, with the best ``chosen``."""
+    """The subsampled booster's held-out loss by depth, bins and rounds; the best is kept."""
     store = store or scratch_folder(spark, "search")
     ensure_features(FeatureStore(spark, store), lambda: read_shop(spark, folder))
     grid = [

@@ -1,7 +1,7 @@
 """Folders cut into hash buckets of about one size, so that a lookup reads only a few of them.
 
-A folder has a power of two of buckets, named ``_bucket=<number>-of-<count>``. All use the low bits of
-one hash, so the hashes of the wanted keys pick the buckets in folders of any size.
+A folder has a power of two of buckets, named ``_bucket=<number>-of-<count>``. All use the low bits
+of one hash, so the hashes of the wanted keys pick the buckets in folders of any size.
 """
 
 from collections.abc import Callable

@@ -1,7 +1,8 @@
 """The stored matrices: ``features/split=train`` and ``features/split=test`` in a job's folder.
 
-A complete build is never overwritten. The next goes to ``features-1``, then ``features-2``, and counts
-once it is complete, so a stop leaves both splits old or both new. Older builds may be deleted.
+A complete build is never overwritten. The next goes to ``features-1``, then ``features-2``, and
+counts once it is complete, so a stop leaves both splits old or both new. Older builds may be
+deleted.
 """
 
 import re
@@ -65,7 +66,9 @@ class FeatureStore:
         return f"{self.folder}/features-{build}" if build else f"{self.folder}/features"
 
     def _latest(self) -> int | None:
-        names = (re.fullmatch(r"features-(\d+)", name) for name in list_names(self.spark, self.folder))
+        names = (
+            re.fullmatch(r"features-(\d+)", name) for name in list_names(self.spark, self.folder)
+        )
         parts = ["", *(f"/split={split}" for split in TARGET_SPLITS)]
         for build in sorted([0, *(int(name[1]) for name in names if name)], reverse=True):
             if all(is_complete(self.spark, self._build_folder(build) + part) for part in parts):

@@ -85,7 +85,9 @@ class StoredTable:
         folders = [self._folder(write) for write in due]
         buckets = bucket_count(self.spark, folders) if self.lookup_by else 1
         if len(due) > 1 or buckets > 1:
-            self._store(self._merged([[folder] for folder in folders]), version, due[0].since, buckets)
+            self._store(
+                self._merged([[folder] for folder in folders]), version, due[0].since, buckets
+            )
             self._own.remove(self.spark, self.expired_folders())
         return self._current([[stored]])
 
@@ -133,7 +135,9 @@ class StoredTable:
     def _merged(self, writes: Sequence[list[str]]) -> DataFrame:
         if not self.keys or len(writes) == 1:
             return self._scan(writes)
-        changes = union_all(self._scan([w]).withColumn("_age", F.lit(-n)) for n, w in enumerate(writes))
+        changes = union_all(
+            self._scan([w]).withColumn("_age", F.lit(-n)) for n, w in enumerate(writes)
+        )
         return first_per_group(changes, self.keys, ["_age"]).drop("_age")
 
     def _current(self, writes: Sequence[list[str]]) -> DataFrame:
@@ -144,6 +148,8 @@ class StoredTable:
             rows = self._scan(writes)
         else:
             # The oldest folder is usually the bulk of the table, and is kept out of the window.
-            untouched = self._scan(writes[:1]).join(self._scan(writes[1:]), [*self.keys], "left_anti")
+            untouched = self._scan(writes[:1]).join(
+                self._scan(writes[1:]), [*self.keys], "left_anti"
+            )
             rows = untouched.unionByName(self._merged(writes[1:]))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)

@@ -26,8 +26,8 @@ def maintain_history_lines(
 ) -> LiveTable:
     """Append each distinct line once, in the batch in which both it and its order have come.
 
-    Both inputs are streams. A row is new if no earlier batch stored it. Headers are kept, and a line
-    that comes ahead of its header waits in ``early_lines`` until then.
+    Both inputs are streams. A row is new if no earlier batch stored it. Headers are kept, and a
+    line that comes ahead of its header waits in ``early_lines`` until then.
     """
     orders = orders.select(*_HEADER)
     by_order = partial(StoredTable, lines.sparkSession, lookup_by="order_id")

@@ -119,5 +119,6 @@ def lookup_table(stream: DataFrame, key: str, folder: str, unique: bool = False)
     """
     keys = [key] if unique else []
     table = StoredTable(stream.sparkSession, f"{folder}/rows", stream.schema, keys, lookup_by=key)
-    LiveTable(table, [start_batches(stream, table.write, f"{folder}/checkpoint", CATCH_UP)]).finish()
+    copying = start_batches(stream, table.write, f"{folder}/checkpoint", CATCH_UP)
+    LiveTable(table, [copying]).finish()
     return table

@@ -80,7 +80,9 @@ def test_stored_models_score_as_before_and_only_unfinished_ones_are_refitted(
 ):
     store = ModelStore(spark, features.folder)
     store.set_recipe(RECIPE)
-    store.save("plain", boosters["plain"], RECIPE, fingerprint(model_matrix(features.read("train"))))
+    store.save(
+        "plain", boosters["plain"], RECIPE, fingerprint(model_matrix(features.read("train")))
+    )
     boosters["subsampled"].save(f"{store.path}/subsampled")
     with pytest.raises(FileNotFoundError, match="subsampled"):
         run_scoring(spark, features.folder)
@@ -177,7 +179,10 @@ def test_the_queries_on_all_train_rows_cope_with_odd_rows(spark, odd_folder):
         (learning.boosted_feature_importance, "string string double int"),
         (learning.stored_model_scoring, "bigint bigint bigint double double double"),
         (learning.holdout_basket_evaluation, "bigint string string double double"),
-        (learning.booster_settings_search, "int int int bigint bigint double double double boolean"),
+        (
+            learning.booster_settings_search,
+            "int int int bigint bigint double double double boolean",
+        ),
         (learning.forest_oob_scores, "bigint bigint string int int double"),
         (streams.stream_basket_predictions, "bigint bigint string"),
     ],

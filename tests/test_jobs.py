@@ -149,7 +149,9 @@ def test_a_stop_after_the_fits_repeats_none_but_a_rebuild_does(
     assert fit.call_count == 4
 
 
-def test_the_main_job_takes_any_file_names_layouts_features_and_settings(spark, odd_folder, tmp_path):
+def test_the_main_job_takes_any_file_names_layouts_features_and_settings(
+    spark, odd_folder, tmp_path
+):
     paths = {name: f"{tmp_path}/export of {name}" for name in Shop._fields}
     for name, path in paths.items():
         table = read_table(spark, odd_folder, name)

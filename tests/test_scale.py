@@ -104,7 +104,7 @@ def test_past_lines_are_joined_once_and_inside_the_jvm(spark, small_folder, caps
 
 @pytest.mark.parametrize(
     "name",
-    ["basket_f1", "basket_rule_comparison", "threshold_sweep", "score_calibration", "template_baskets"],
+    "basket_f1 basket_rule_comparison threshold_sweep score_calibration template_baskets".split(),
 )
 def test_scores_of_other_orders_are_dropped_before_any_shuffle(spark, small_folder, capsys, name):
     all_queries()[name](spark, small_folder).explain()
@@ -114,7 +114,9 @@ def test_scores_of_other_orders_are_dropped_before_any_shuffle(spark, small_fold
         assert "LeftSemi" in above.rpartition("Exchange")[2]
 
 
-def test_users_without_a_target_are_dropped_before_the_lines_are_joined(spark, small_folder, capsys):
+def test_users_without_a_target_are_dropped_before_the_lines_are_joined(
+    spark, small_folder, capsys
+):
     with sql_settings(spark, NO_BROADCASTS):
         plan = executed_plan(all_queries()["candidate_features"](spark, small_folder), capsys)
     joins = re.findall(r"Join \[(\w+)#\w+\], \[.*\], (\w+)", plan)

@@ -25,7 +25,9 @@ from tests import brute_force
 from tests.compare import assert_same_table, rows, run_sql
 
 
-def test_the_search_keeps_the_model_and_settings_with_the_lowest_loss(spark, small_folder, tmp_path):
+def test_the_search_keeps_the_model_and_settings_with_the_lowest_loss(
+    spark, small_folder, tmp_path
+):
     folder = str(tmp_path)
     report = learning.booster_settings_search(spark, small_folder, folder, rounds=20).toPandas()
     tried = set(zip(report.max_depth, report.max_bins, report.rounds))
@@ -34,7 +36,9 @@ def test_the_search_keeps_the_model_and_settings_with_the_lowest_loss(spark, sma
     (best,) = report[report.chosen].itertuples()
     assert best.valid_logloss == report.valid_logloss.min() < best.base_logloss
 
-    models, train = ModelStore(spark, folder), model_matrix(FeatureStore(spark, folder).read("train"))
+    models, train = ModelStore(spark, folder), model_matrix(
+        FeatureStore(spark, folder).read("train")
+    )
     chosen = {name: getattr(best, name) for name in ("rounds", "max_depth", "max_bins")}
     assert models.recipe().boosters == {"chosen": replace(BOOSTERS["subsampled"], **chosen)}
     stored = score_candidates(models.load_all(), train).toArrow()
@@ -68,9 +72,11 @@ def test_each_feature_list_gets_its_own_model_and_report(spark, small_folder, tm
         own = report.where(report.feature_set == name)
         table = own.toPandas()
         losses[name] = brute_force.log_loss(table.y, table.probability)
-        assert rows(own, "order_id", "product_id", "y") == rows(held_out, "order_id", "product_id", "y")
+        assert rows(own, "order_id", "product_id", "y") == rows(
+            held_out, "order_id", "product_id", "y"
+        )
         assert table.logloss.tolist() == pytest.approx([losses[name]] * len(table))
-        assert f"Features {name}: held-out log loss {losses[name]:.6f}, mean basket F1" in caplog.text
+        assert f"{name}: held-out log loss {losses[name]:.6f}, mean basket F1" in caplog.text
         best = f1_basket_items(own.withColumnRenamed("probability", "prediction")).dropna()
         picked = own.where("in_basket")
         assert rows(picked, "order_id", "product_id") == rows(best, "order_id", "product_id")
@@ -100,7 +106,9 @@ def test_the_correction_is_the_best_rising_mapping(spark, request, tmp_path, fol
     assert_same_table(corrected, blended.append_column("calibrated", [mapped]))
 
 
-def test_a_correction_learned_from_nothing_changes_nothing(spark, empty_folder, odd_folder, tmp_path):
+def test_a_correction_learned_from_nothing_changes_nothing(
+    spark, empty_folder, odd_folder, tmp_path
+):
     assert evaluation.recalibrated_scores(spark, empty_folder, str(tmp_path)).isEmpty()
     main(["correct", f"{odd_folder}/model_scores.parquet", str(tmp_path)])
     main(["f1-baskets", f"{tmp_path}/calibrated_scores", str(tmp_path), "--columns", "calibrated"])
