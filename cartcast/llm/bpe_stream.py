@@ -16,7 +16,13 @@ import regex
 from tokenizers import Tokenizer
 
 from cartcast.llm.tokens import id_bytes
-from cartcast.llm.words import WordCache, WordSplitter, byte_alphabet
+from cartcast.llm.words import BYTE_LEVEL_PATTERN, WordCache, WordSplitter, byte_alphabet
+
+# The word patterns whose matches are known to be settled by the two characters that follow.
+_STREAMABLE_PATTERNS = (
+    BYTE_LEVEL_PATTERN,
+    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",
+)
 
 # Marks, and the Hangul vowels and finals, compose with the character before them.
 _COMBINING = regex.compile(r"[\p{M}\u1160-\u11ff]")
@@ -97,6 +103,8 @@ class BpeModel:
         ]:
             raise NotImplementedError("The tokenizer's model is not plain BPE")
         self.words = WordSplitter(spec, Tokenizer.from_str(definition).normalizer)
+        if self.words.pattern not in _STREAMABLE_PATTERNS:
+            raise NotImplementedError("The tokenizer's word pattern may need unbounded lookahead")
         self.longest_special = max(map(len, self.words.special_ids), default=1)
 
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]

@@ -63,7 +63,7 @@ class WordSplitter:
     """Finds a text's special tokens and normalized words as a tokenizer's ``spec`` says."""
 
     def __init__(self, spec: dict, normalizer: Normalizer | None):
-        pattern = _word_pattern(spec["pre_tokenizer"])
+        self.pattern = pattern = _word_pattern(spec["pre_tokenizer"])
         self._latin_words, self._normalizer = _latin_pattern(pattern), normalizer
         self._any_words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
