@@ -87,9 +87,8 @@ class MergeTable:
     def finish(self, word: bytes) -> list[int]:
         """The ids of a word that ends here."""
         stable, rest = self.stable_prefix(word)
-        return stable + self._merge(
-            [*map(self._inner.__getitem__, rest[:-1]), self._last[rest[-1]]]
-        )
+        symbols = [*map(self._inner.__getitem__, rest[:-1]), self._last[rest[-1]]]
+        return stable + self._merge(symbols)
 
 
 class BpeModel:
@@ -98,9 +97,8 @@ class BpeModel:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model = spec["model"]
-        if model["type"] != "BPE" or model.get("ignore_merges") or model[
-            "continuing_subword_prefix"
-        ]:
+        variations = ("dropout", "ignore_merges", "continuing_subword_prefix")
+        if model["type"] != "BPE" or any(map(model.get, variations)):
             raise NotImplementedError("The tokenizer's model is not plain BPE")
         self.words = WordSplitter(spec, Tokenizer.from_str(definition).normalizer)
         if self.words.pattern not in _STREAMABLE_PATTERNS:

@@ -62,9 +62,7 @@ class ByteCnn(NamedTuple):
         return np.ascontiguousarray(patches[:, :: self.embeddings.shape[1]].swapaxes(0, 1))
 
     def _responses(self, patches: np.ndarray) -> np.ndarray:
-        return (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(
-            *patches.shape[:2], -1
-        )
+        return np.tensordot(patches, self.filters, axes=1)
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(peaks + self.filter_bias, 0)

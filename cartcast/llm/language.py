@@ -59,13 +59,12 @@ def _balanced_sample(docs: DataFrame, max_docs: int) -> list[Row]:
     shares = [(lang, max_docs / len(sizes) / size) for lang, size in sizes]
     quotas = F.broadcast(small_table(docs.sparkSession, shares, "lang string, share double"))
     draw = uniform("doc_id", "text") / F.col("share")
+    passage = excerpt(EXCERPT_CHARACTERS).cast("binary")
     return (
         labelled.dropna(subset="text")
         .join(quotas, "lang")
         .where(draw < 1)
-        .select(
-            draw.alias("draw"), "lang", excerpt(EXCERPT_CHARACTERS).cast("binary").alias("text")
-        )
+        .select(draw.alias("draw"), "lang", passage.alias("text"))
         .orderBy("draw", "lang", "text")
         .limit(max_docs)
         .collect()

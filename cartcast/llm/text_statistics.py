@@ -50,10 +50,8 @@ def _repeat_words(codes: np.ndarray) -> int:
     """How many words lie in a three-word window that occurs at least twice."""
     size = len(codes)
     _, pairs = np.unique(codes[:-2] * size + codes[1:-1], return_inverse=True)
-    _, triples, counts = np.unique(
-        pairs * size + codes[2:], return_inverse=True, return_counts=True
-    )
-    starts = np.flatnonzero(counts[triples] > 1)
+    _, triples = np.unique(pairs * size + codes[2:], return_inverse=True)
+    starts = np.flatnonzero(np.bincount(triples)[triples] > 1)
     return int(np.minimum(np.diff(starts, append=size), 3).sum())
 
 

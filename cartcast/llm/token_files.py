@@ -57,9 +57,8 @@ def write_token_files(
                     if writer.n_ids >= file_ids or writer.n_documents >= FILE_DOCUMENTS:
                         break
                 writer.finish()
-            yield record_batch(
-                [(own_range, number, name, writer.n_documents, writer.n_ids)], schema
-            )
+            written = own_range, number, name, writer.n_documents, writer.n_ids
+            yield record_batch([written], schema)
 
     # The scan's partition tells identical rows apart, so that the sort can spread many of them.
     rows = docs.select("doc_id", utf8(), F.spark_partition_id().alias("copy"))
