@@ -26,9 +26,8 @@ def learn_correction(
     Rows are counted per distinct probability, and ranges of these are pooled in parallel; only the
     steps that remain are brought together.
     """
-    spark, blended = labelled.sparkSession, with_blend(labelled, columns).dropna(
-        subset="prediction"
-    )
+    spark = labelled.sparkSession
+    blended = with_blend(labelled, columns).dropna(subset="prediction")
     regression = IsotonicRegression(
         featuresCol="prediction", labelCol="rate", weightCol="rows", predictionCol="calibrated"
     )
@@ -50,9 +49,7 @@ def correct_scores(
     The basket jobs take the table with ``calibrated`` as their score column.
     """
     correction = IsotonicRegressionModel.load(f"{output_folder}/calibration")
-    blended = blend_scores(scores, columns).select(*LINE_KEY, "prediction").dropna(
-        subset="prediction"
-    )
+    blended = blend_scores(scores, columns).select(*LINE_KEY, "prediction").dropna()
     corrected, path = correction.transform(blended), f"{output_folder}/calibrated_scores"
     corrected.write.parquet(path, mode="overwrite")
     return scores.sparkSession.read.schema(corrected.schema).parquet(path)

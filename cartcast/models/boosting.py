@@ -73,15 +73,14 @@ def score_candidates(boosters: Boosters, matrix: DataFrame) -> DataFrame:
         if model is None:
             scored = scored.withColumn(column, F.raise_error(NOTHING_TO_FIT).cast("double"))
             continue
-        outputs = {
-            model.rawPredictionCol: "", model.predictionCol: "", model.probabilityCol: column
-        }
-        scored = model.transform(scored, outputs).withColumn(column, vector_to_array(column)[1])
+        unwanted = {model.rawPredictionCol: "", model.predictionCol: ""}
+        scored = model.transform(scored, {**unwanted, model.probabilityCol: column})
+        scored = scored.withColumn(column, vector_to_array(column)[1])
     return with_blend(scored.drop("features"), columns).drop("scores_used")
 
 
 def tree_range(model: GBTClassificationModel, start: int, stop: int) -> GBTClassificationModel:
-    """A booster of some of a model's trees. From 0, it is the model that fewer rounds had given."""
+    """A booster of some of a model's trees. From 0, it equals a fit with fewer rounds."""
     trees, weights = model._java_obj.trees()[start:stop], model._java_obj.treeWeights()[start:stop]
     build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     return GBTClassificationModel(build(model.uid, trees, weights, model.numFeatures, 2))

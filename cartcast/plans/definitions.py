@@ -28,7 +28,9 @@ def sql_definition(name: str) -> str:
 def sql_after_deliveries(name: str) -> str:
     """A definition over the orders, lines and catalogue with all deliveries merged in."""
     merged = {
-        "user_orders": "merged_orders", "prior_lines": "merged_lines", "products": "merged_products"
+        "user_orders": "merged_orders",
+        "prior_lines": "merged_lines",
+        "products": "merged_products",
     }
     steps = [f"{step} AS MATERIALIZED ({sql_definition(step)})" for step in merged.values()]
     renamed = [f"{table} AS (FROM {step})" for table, step in merged.items()]

@@ -66,11 +66,10 @@ class FeatureStore:
         return f"{self.folder}/features-{build}" if build else f"{self.folder}/features"
 
     def _latest(self) -> int | None:
-        names = (
-            re.fullmatch(r"features-(\d+)", name) for name in list_names(self.spark, self.folder)
-        )
+        names = list_names(self.spark, self.folder)
+        later = [int(match[1]) for name in names if (match := re.match(r"features-(\d+)$", name))]
         parts = ["", *(f"/split={split}" for split in TARGET_SPLITS)]
-        for build in sorted([0, *(int(name[1]) for name in names if name)], reverse=True):
+        for build in sorted([0, *later], reverse=True):
             if all(is_complete(self.spark, self._build_folder(build) + part) for part in parts):
                 return build
         return None

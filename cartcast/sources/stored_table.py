@@ -85,9 +85,8 @@ class StoredTable:
         folders = [self._folder(write) for write in due]
         buckets = bucket_count(self.spark, folders) if self.lookup_by else 1
         if len(due) > 1 or buckets > 1:
-            self._store(
-                self._merged([[folder] for folder in folders]), version, due[0].since, buckets
-            )
+            merged = self._merged([[folder] for folder in folders])
+            self._store(merged, version, due[0].since, buckets)
             self._own.remove(self.spark, self.expired_folders())
         return self._current([[stored]])
 
@@ -148,8 +147,7 @@ class StoredTable:
             rows = self._scan(writes)
         else:
             # The oldest folder is usually the bulk of the table, and is kept out of the window.
-            untouched = self._scan(writes[:1]).join(
-                self._scan(writes[1:]), [*self.keys], "left_anti"
-            )
+            bulk, changed = self._scan(writes[:1]), self._scan(writes[1:])
+            untouched = bulk.join(changed, list(self.keys), "left_anti")
             rows = untouched.unionByName(self._merged(writes[1:]))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
