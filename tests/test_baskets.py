@@ -160,11 +160,9 @@ def test_f_beta(spark):
 
 
 def test_the_approximate_query_chooses_nearly_as_well_as_the_exact_one(spark, small_folder):
-    curve = plans.expected_f1_curve(spark, small_folder).toPandas().rename(
-        columns={"k": "chosen_k"}
-    )
+    curve = plans.expected_f1_curve(spark, small_folder).toPandas()
     cuts = plans.approx_f1_cut(spark, small_folder).toPandas()
     assert list(cuts) == ["order_id", "kept_products", "chosen_k", "with_none", "estimated_f1"]
-    chosen = cuts.merge(curve).set_index("order_id")
+    chosen = cuts.merge(curve.rename(columns={"k": "chosen_k"})).set_index("order_id")
     assert (curve.groupby("order_id").expected_f1.max() - chosen.expected_f1).le(0.002).all()
     assert (chosen.estimated_f1 - chosen.expected_f1).abs().le(0.001).all()

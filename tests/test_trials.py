@@ -14,6 +14,7 @@ from cartcast.models.recipes import BOOSTERS
 from cartcast.models.store import ModelStore
 from cartcast.operators.expected_f1 import f1_basket_items
 from cartcast.operators.per_user import purchase_rhythms
+from cartcast.operators.relational import LINE_KEY
 from cartcast.plans import evaluation, learning
 from cartcast.plans.definitions import sql_definition
 from cartcast.session import sql_settings
@@ -36,9 +37,8 @@ def test_the_search_keeps_the_model_and_settings_with_the_lowest_loss(
     (best,) = report[report.chosen].itertuples()
     assert best.valid_logloss == report.valid_logloss.min() < best.base_logloss
 
-    models, train = ModelStore(spark, folder), model_matrix(
-        FeatureStore(spark, folder).read("train")
-    )
+    models = ModelStore(spark, folder)
+    train = model_matrix(FeatureStore(spark, folder).read("train"))
     chosen = {name: getattr(best, name) for name in ("rounds", "max_depth", "max_bins")}
     assert models.recipe().boosters == {"chosen": replace(BOOSTERS["subsampled"], **chosen)}
     stored = score_candidates(models.load_all(), train).toArrow()
@@ -72,14 +72,11 @@ def test_each_feature_list_gets_its_own_model_and_report(spark, small_folder, tm
         own = report.where(report.feature_set == name)
         table = own.toPandas()
         losses[name] = brute_force.log_loss(table.y, table.probability)
-        assert rows(own, "order_id", "product_id", "y") == rows(
-            held_out, "order_id", "product_id", "y"
-        )
+        assert rows(own, *LINE_KEY, "y") == rows(held_out, *LINE_KEY, "y")
         assert table.logloss.tolist() == pytest.approx([losses[name]] * len(table))
         assert f"{name}: held-out log loss {losses[name]:.6f}, mean basket F1" in caplog.text
         best = f1_basket_items(own.withColumnRenamed("probability", "prediction")).dropna()
-        picked = own.where("in_basket")
-        assert rows(picked, "order_id", "product_id") == rows(best, "order_id", "product_id")
+        assert rows(own.where("in_basket"), *LINE_KEY) == rows(best, *LINE_KEY)
     assert losses["own"] < 0.92 * losses["bare"]
     assert not run_scoring(spark, str(tmp_path), f"{tmp_path}/trials/own").isEmpty()
 
