@@ -6,10 +6,11 @@ is a path of edges that occur more than once.
 1. Consecutive windows that share their lowest-hashed shorter run of words, the *anchor*, travel as
    one *segment*. Equal windows have equal anchors, so a segment whose anchor occurs once holds no
    repeated edge, and one whose anchor always occurs amid the same words is a nonbranching path.
-2. The remaining segments are where copies begin, end or differ. They are spelled out as single
-   edges, which are counted and tested for branches on either side.
+2. The remaining segments are where copies begin, end or differ. Each may recur whole, and so is a
+   candidate path. One copy of each is spelled out as single edges, which are counted and tested for
+   branches on either side, to find what different segments share.
 3. A join of arriving and leaving edges removes every node without a branch. What is left cuts the
-   repeated edges into maximal nonbranching paths, each with its coordinates in its document.
+   repeated edges into long nonbranching paths, each with its coordinates in its document.
 4. The words at these coordinates are read again. A path counts only if the same words stand at
    other coordinates too, so a collision of the 64-bit edge hashes removes nothing.
 
@@ -23,16 +24,18 @@ from itertools import compress
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.hashing import SpanHashes, mix
 from cartcast.llm.tables import ROW_KEY, checkpointed, row_key
 from cartcast.llm.tasks import map_texts, utf8
+from cartcast.operators.relational import first_per_group
 from cartcast.operators.skew import scattered
 
 WINDOW_WORDS = 35
 
+_RANGE = [*ROW_KEY, "start", "stop"]
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -70,12 +73,16 @@ def _segments(text: bytes, window: int) -> tuple:
 
 
 def _edges(text: bytes, starts: np.ndarray, stops: np.ndarray, window: int) -> tuple:
-    """The place, hash and neighbouring words of each window in the given ranges."""
+    """The place and hash of each window in the given segments, and what is before and after it.
+
+    Beyond its ends a segment has its own content hash for a neighbour, so that no path leaves it.
+    """
     hashes = _word_hashes(text)
-    places = np.flatnonzero(_covered(len(hashes), starts, stops)).astype(np.int32)
-    edges = SpanHashes(hashes).of(places + 1, places + 1 + window)
-    words = hashes.view(np.int64)
-    return places, edges.view(np.int64), words[places], words[places + window + 1]
+    spans, places = SpanHashes(hashes), np.flatnonzero(_covered(len(hashes), starts, stops))
+    before, after = hashes.copy(), hashes[window + 1 :].copy()
+    before[starts] = after[stops - 1] = spans.of(starts, stops + window + 1)
+    columns = spans.of(places + 1, places + 1 + window), before[places], after[places]
+    return places.astype(np.int32), *(column.view(np.int64) for column in columns)
 
 
 def _path_digests(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple:
@@ -116,76 +123,76 @@ def _repeated(occurrences: DataFrame, key: str, **varying: str) -> DataFrame:
     flags = [(F.min(column) != F.max(column)).alias(flag) for flag, column in varying.items()]
     keys = occurrences.groupBy(key).agg(F.count("*").alias("count"), *flags)
     repeated = scattered(keys.where(F.col("count") > 1).drop("count"))
-    return occurrences.drop(*varying.values()).join(repeated, key).drop(key)
-
-
-def _repeated_steps(texts: DataFrame, window: int) -> DataFrame:
-    """Every repeated edge, alone or in a segment, and whether the graph branches at its ends."""
-    segments = _expand(
-        texts,
-        partial(_segments, window=window),
-        start="int",
-        stop="int",
-        anchor="long",
-        content="long",
-    )
-    segments = checkpointed(_repeated(segments, "anchor", branches="content"))
-    edges = _expand(
-        _with_ranges(texts, segments.where("branches")),
-        partial(_edges, window=window),
-        start="int",
-        edge="long",
-        word_before="long",
-        word_after="long",
-    )
-    edges = _repeated(edges, "edge", merges="word_before", forks="word_after")
-    straight = segments.where(~F.col("branches")).drop("branches")
-    return checkpointed(
-        straight.withColumns({"merges": F.lit(False), "forks": F.lit(False)}).unionByName(
-            edges.withColumn("stop", F.col("start") + 1)
-        )
-    )
+    return occurrences.join(repeated, key)
+
 
+def _repeated_segments(texts: DataFrame, window: int) -> DataFrame:
+    """The segments whose anchor occurs again, and whether the graph ``branches`` around it."""
+    columns = {"start": "int", "stop": "int", "anchor": "long", "content": "long"}
+    segments = _expand(texts, partial(_segments, window=window), **columns)
+    return checkpointed(_repeated(segments, "anchor", branches="content"))
 
-def _compact(steps: DataFrame, window: int) -> DataFrame:
-    """The maximal nonbranching paths, as ranges of words in their documents."""
 
-    def at_node(place: str, flag: str) -> DataFrame:
-        return steps.groupBy(*ROW_KEY, F.col(place).alias("node")).agg(F.max(flag).alias(flag))
+def _shared_edges(texts: DataFrame, branching: DataFrame, window: int) -> DataFrame:
+    """The edges that different segments share, and whether the graph branches at their ends."""
+    variants = first_per_group(branching, ["anchor", "content"], _RANGE)
+    columns = {"start": "int", "edge": "long", "before": "long", "after": "long"}
+    sources = _with_ranges(texts.dropDuplicates(ROW_KEY), variants)
+    edges = _expand(sources, partial(_edges, window=window), **columns)
+    shared = _repeated(edges, "edge", merges="before", forks="after")
+    return shared.withColumn("stop", F.col("start") + 1).select(*_RANGE, "merges", "forks")
 
-    nodes = at_node("stop", "forks").join(at_node("start", "merges"), [*ROW_KEY, "node"], "full")
+
+def _compact(steps: DataFrame) -> DataFrame:
+    """Join runs of edges end to start wherever the graph does not branch."""
+    arriving = steps.select(*ROW_KEY, F.col("stop").alias("node"), "forks")
+    leaving = steps.select(*ROW_KEY, F.col("start").alias("node"), "merges")
+    nodes = arriving.join(leaving, [*ROW_KEY, "node"], "full")
     junctions = nodes.where(F.coalesce(F.col("forks") | F.col("merges"), F.lit(True)))
     next_junction = F.lead("node").over(Window.partitionBy(*ROW_KEY).orderBy("node"))
     return (
-        junctions.withColumn("stop", next_junction + window - 1)
+        junctions.withColumns({"start": F.col("node"), "stop": next_junction})
         .where(F.col("merges").isNotNull())
-        .select(*ROW_KEY, F.col("node").alias("start"), "stop")
+        .select(*_RANGE)
     )
 
 
 def _verified_paths(docs: DataFrame, window: int) -> DataFrame:
+    """The paths whose words stand elsewhere too, as ranges of words in their documents."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = docs.select(utf8(), *row_key())
-    paths = checkpointed(_compact(_repeated_steps(texts, window), window))
-    read = _expand(
-        _with_ranges(texts, paths), _path_digests, start="int", stop="int", digest="binary"
-    )
-    return _repeated(read, "digest")
-
+    segments = _repeated_segments(texts, window)
+    branching = segments.where("branches")
+    straight = segments.where(~F.col("branches")).select(*_RANGE).distinct()
+    straight = straight.withColumns({"merges": F.lit(False), "forks": F.lit(False)})
+    steps = checkpointed(straight.unionByName(_shared_edges(texts, branching, window)))
 
-def _doc_id() -> Column:
-    return F.col("doc_id").cast("long")
+    paths = _compact(steps).unionByName(branching.select(*_RANGE))
+    in_words = _with_ranges(texts, paths.withColumn("stop", F.col("stop") + window - 1))
+    read = _expand(in_words, _path_digests, start="int", stop="int", digest="binary")
+    return _repeated(read, "digest").select(*_RANGE)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Each occurrence of each repeated path: ``doc_id`` and the words from ``start`` to ``stop``.
+    """The stretches that repeated windows cover: ``doc_id``, ``start``, ``stop`` and ``n_paths``.
 
-    Words count from 0 and ``stop`` is exclusive. Spans have at least ``window`` words and may
-    overlap where copies part ways.
+    Words count from 0 and ``stop`` is exclusive. Overlapping paths make one stretch, and identical
+    rows are reported once.
     """
-    ids = docs.select(_doc_id(), *row_key()).distinct()
-    return _verified_paths(docs, window).join(ids, ROW_KEY).select("doc_id", "start", "stop")
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = F.min("start").alias("start"), F.max("stop").alias("stop")
+    return (
+        _verified_paths(docs, window)
+        .distinct()
+        .withColumn("begins", F.col("start") >= reached)
+        .withColumn("stretch", F.count_if("begins").over(in_order))
+        .groupBy(*ROW_KEY, "stretch")
+        .agg(*bounds, F.count("*").alias("n_paths"))
+        .join(docs.select("doc_id", *row_key()).distinct(), ROW_KEY)
+        .select("doc_id", "start", "stop", "n_paths")
+    )
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -203,7 +210,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
                 kept = list(compress(words, (~_covered(len(words), starts, stops)).tolist()))
             yield doc_id, len(words), len(words) - len(kept), b" ".join(kept)
 
-    texts = docs.select(utf8(), _doc_id(), *row_key())
+    texts = docs.select(utf8(), "doc_id", *row_key())
     marked = _with_ranges(texts, _verified_paths(docs, window), "left").drop(*ROW_KEY)
     cleaned = map_texts(
         marked, remove, "doc_id long, n_words long, n_removed long, kept_text binary"

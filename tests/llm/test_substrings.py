@@ -49,11 +49,29 @@ def test_a_passage_needs_a_whole_window(spark, tmp_path):
     assert found[0][3] == sha256(f"a {short} b c".encode()).hexdigest()
 
 
-def test_paths_are_maximal_and_end_at_branches(spark):
-    words = prose(3, 300).split()
+def test_a_long_copy_compacts_into_a_few_paths(spark):
+    words = prose(3, 5000).split()
     given = [(1, ["a", *words, "b"]), (2, ["c", "d", *words]), (3, [*words[:100], "e"])]
+    given += [(n, prose(4, 3000).split()) for n in (4, 5)]
     spans = substrings.repeated_spans(documents(spark, [(n, " ".join(text)) for n, text in given]))
-    assert rows(spans) == [(1, 1, 101), (1, 67, 301), (2, 2, 102), (2, 68, 302), (3, 0, 100)]
+    *partial, fourth, fifth = rows(spans)
+    assert [span[:3] for span in partial] == [(1, 1, 5001), (2, 2, 5002), (3, 0, 100)]
+    assert max(span[3] for span in partial) < 20
+    assert (fourth, fifth) == ((4, 0, 3000, 1), (5, 0, 3000, 1))
+
+
+def test_edited_copies_and_repeated_rows(spark):
+    random, words, given = Random(5), prose(5, 200).split(), []
+    for n in range(150):
+        edited = words[random.randrange(40) :]
+        for _ in range(random.randrange(6)):
+            edited[random.randrange(len(edited))] = f"edit{random.randrange(3)}"
+        given.append((n, " ".join(edited)))
+    for n in range(200, 260, 3):
+        text = prose(n, 150)
+        given += [(n, text), (n, text), (n + 1, text), (n + 2, " ".join(text.split()[60:90] * 2))]
+    found = substrings.remove_repeated_spans(documents(spark, given))
+    assert rows(found) == in_order(plain_removal(given, 35))
 
 
 def test_a_path_made_by_colliding_hashes_removes_nothing(spark, monkeypatch):
