@@ -46,11 +46,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
+def _key_byte_count(max_distance: int) -> int:
+    return (8 - max_distance + 1) // 2
+
+
 def _shard_masks(max_distance: int) -> list[int]:
     """Masks of byte positions, of which two close fingerprints agree under at least one."""
-    if not 0 <= max_distance < 8:
-        raise ValueError("Eight bytes guarantee a match only for distances from 0 to 7")
-    needed = (8 - max_distance + 1) // 2
+    if not 0 <= max_distance <= 6:
+        raise ValueError("Counting shared bytes needs a distance from 0 to 6 bits")
+    needed = _key_byte_count(max_distance)
     choices = [*combinations(range(4), needed), *combinations(range(4, 8), needed)]
     masks = [bytes(0xFF * (place in choice) for place in range(8)) for choice in choices]
     return [int.from_bytes(mask, "little", signed=True) for mask in masks]
@@ -77,8 +81,8 @@ def _index_cells(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFr
     )
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cell numbers and fingerprints from sorted rows, a few complete cells at a time."""
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cell numbers, key bytes and fingerprints from sorted rows, a few whole cells at a time."""
     held = np.empty((0, len(_CELL) + 1), np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
@@ -86,9 +90,9 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
         firsts, cells = np.flatnonzero(begins), np.cumsum(begins)
         cuts = np.union1d(firsts[np.diff(firsts // TILE_ROWS, prepend=-1) > 0], firsts[-1:])
         for first, last in pairwise(cuts):
-            yield cells[first:last], rows[first:last, -1]
+            yield cells[first:last], rows[first:last, 0], rows[first:last, -1]
         held = rows[firsts[-1] :]
-    yield np.zeros(len(held), np.int64), held[:, -1]
+    yield np.zeros(len(held), np.int64), held[:, 0], held[:, -1]
 
 
 def _posting_pairs(keys: np.ndarray) -> np.ndarray:
@@ -101,13 +105,20 @@ def _posting_pairs(keys: np.ndarray) -> np.ndarray:
     return order[earlier] * len(keys) + np.repeat(order, ahead)
 
 
-def _close_pairs(cells: np.ndarray, prints: np.ndarray, max_distance: int) -> list[np.ndarray]:
-    bits = prints.astype(np.uint64)
-    keys = [cells * 256 + (prints >> 8 * place & 0xFF) for place in range(8)]
-    pairs, shared = np.unique(np.concatenate([*map(_posting_pairs, keys)]), return_counts=True)
-    first, second = np.divmod(pairs[shared >= 8 - max_distance], max(len(prints), 1))
-    close = np.bitwise_count(bits[first] ^ bits[second]) <= max_distance
-    return [first[close], second[close]]
+def _close_pairs(
+    cells: np.ndarray, key_bytes: np.ndarray, prints: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Tally, filter and verify. The bytes that key a shard are counted without being listed."""
+    alone = -1 - np.arange(len(prints))
+    keys = [
+        np.where(key_bytes >> shift & 1, alone, cells * 256 + (prints >> shift & 0xFF))
+        for shift in range(0, 64, 8)
+    ]
+    pairs, tally = np.unique(np.concatenate([*map(_posting_pairs, keys)]), return_counts=True)
+    enough = tally + _key_byte_count(max_distance) >= 8 - max_distance
+    first, second = np.divmod(pairs[enough], max(len(prints), 1))
+    close = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
+    return first[close], second[close]
 
 
 def _local_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -127,8 +138,9 @@ def link_fingerprints(
     """Links among the distinct values of ``print`` that connect just what all close pairs would."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, values in _whole_cells(batches):
-            roots = values[_local_roots(len(values), *_close_pairs(cells, values, max_distance))]
+        for cells, key_bytes, values in _whole_cells(batches):
+            pairs = _close_pairs(cells, key_bytes, values, max_distance)
+            roots = values[_local_roots(len(values), *pairs)]
             linked = roots != values
             yield pa.record_batch({"print": values[linked], "other": roots[linked]})
 
