@@ -2,11 +2,11 @@
 
 The squared error of any weights depends on the rows only through the triangular factor of their QR
 decomposition, and the factors of two sets of rows combine into that of both. One uncached pass thus
-condenses any number of rows into 23, from which every model is fitted and judged. Unlike the normal
-equations of Spark ML, this stays exact when features are constant, collinear or huge.
+condenses any number of rows into one small square, from which every model is fitted and judged.
+Unlike Spark ML's normal equations, this stays exact when features are constant, collinear or huge.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,6 @@ from cartcast.operators.features import FEATURES
 from cartcast.operators.splits import is_held_out
 from cartcast.sources.tables import small_table
 
-# A row is a 1 for the intercept, the features, and the label.
-_WIDTH = len(FEATURES) + 2
 _MERGE_TASKS = 8
 _NEGLIGIBLE = 1e-11
 
@@ -29,7 +27,10 @@ _COMPARISON_SCHEMA = "model string, fit_rows long, valid_rows long, mse double,
 
 
 class Condensed(NamedTuple):
-    """A set of labelled rows: their number, their positives and their triangular factor."""
+    """A set of labelled rows: their number, their positives and their triangular factor.
+
+    A row is a 1 for the intercept, the features, and the label.
+    """
 
     rows: int
     positives: int
@@ -82,8 +83,9 @@ def _combine(batches: Iterable[pa.RecordBatch]) -> dict[bool, Condensed]:
     for batch in batches:
         for side in pc.unique(batch["side"]).to_pylist():
             part = batch.filter(pc.equal(batch["side"], side))
-            seen = sides.get(side, Condensed(0, 0, np.zeros((_WIDTH, _WIDTH))))
-            added = part["factor"].flatten().to_numpy().reshape(-1, _WIDTH)
+            width = part["width"][0].as_py()
+            seen = sides.get(side, Condensed(0, 0, np.zeros((width, width))))
+            added = part["factor"].flatten().to_numpy().reshape(-1, width)
             sides[side] = Condensed(
                 seen.rows + pc.sum(part["rows"]).as_py(),
                 seen.positives + pc.sum(part["positives"]).as_py(),
@@ -94,9 +96,8 @@ def _combine(batches: Iterable[pa.RecordBatch]) -> dict[bool, Condensed]:
 
 def _condense_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for side, (rows, positives, factor) in _combine(batches).items():
-        yield pa.record_batch(
-            {"side": [side], "rows": [rows], "positives": [positives], "factor": [factor.ravel()]}
-        )
+        counts = {"rows": [rows], "positives": [positives], "width": [len(factor)]}
+        yield pa.record_batch({"side": [side], **counts, "factor": [factor.ravel()]})
 
 
 def condense(train: DataFrame, side: Column) -> dict[bool, Condensed]:
@@ -105,6 +106,7 @@ def condense(train: DataFrame, side: Column) -> dict[bool, Condensed]:
         side.alias("side"),
         F.lit(1).cast("long").alias("rows"),
         F.col("y").cast("long").alias("positives"),
+        (F.size("features") + 2).cast("long").alias("width"),
         F.concat(F.array(F.lit(1.0)), "features", F.array("y")).alias("factor"),
     )
     per_task = rows.mapInArrow(_condense_partition, rows.schema)
@@ -154,18 +156,20 @@ def fit_linear(data: Condensed, objective: Objective) -> np.ndarray:
         scaled = _shrunk_weights(design / lengths, target, objective.l1 * per_error / 2 / lengths)
     else:
         scaled = np.linalg.lstsq(design / lengths, target, rcond=_NEGLIGIBLE)[0]
-    weights = np.zeros(len(FEATURES))
+    weights = np.zeros(len(varies))
     weights[varies] = scaled / lengths
     return np.append(means[-1] - means[1:-1] @ weights, weights)
 
 
-def linear_coefficients(train: DataFrame, objective: Objective) -> DataFrame:
-    """One row per term of the fit on a labelled model matrix; none if the matrix is empty."""
+def linear_coefficients(
+    train: DataFrame, objective: Objective, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """One row per term of the fit on a labelled matrix of ``features``; none if it is empty."""
     report = []
     for data in condense(train, F.lit(True)).values():
         coefficients = fit_linear(data, objective)
         reached = objective.value(data, coefficients)
-        for term, coefficient in zip(["intercept", *FEATURES], coefficients, strict=True):
+        for term, coefficient in zip(["intercept", *features], coefficients, strict=True):
             report.append((term, coefficient, data.rows, reached))
     return small_table(train.sparkSession, report, _FIT_SCHEMA)
 

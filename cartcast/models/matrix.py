@@ -38,6 +38,12 @@ def model_matrix(candidates: DataFrame, features: Sequence[str] = FEATURES) -> D
     return candidates.select(*LINE_KEY, "user_id", "split", "y", values.alias("features"))
 
 
+def feature_columns(matrix: DataFrame) -> list[Column]:
+    """Each feature of a matrix as a column of its own; none if the matrix is empty."""
+    first = matrix.select(F.size("features").alias("width")).first()
+    return [F.col("features")[axis] for axis in range(first.width if first else 0)]
+
+
 def fingerprint(matrix: DataFrame) -> str:
     """A text that changes with any key, label or feature of a matrix, not with its row order."""
     hashes = F.xxhash64(*LINE_KEY, "y", "features").cast("decimal(38)")

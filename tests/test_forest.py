@@ -9,9 +9,9 @@ from cartcast.operators.features import FEATURES
 from cartcast.plans import learning
 
 
-def planted(spark, label):
+def planted(spark, label, features=FEATURES):
     """Rows of random digits, a quarter of them for testing, with a label computed from them."""
-    digits = [F.pmod(F.hash("id", F.lit(name)), F.lit(10)).cast("double") for name in FEATURES]
+    digits = [F.pmod(F.hash("id", F.lit(name)), F.lit(10)).cast("double") for name in features]
     return spark.range(4000).select(
         F.col("id").alias("order_id"),
         F.lit(1).alias("product_id"),
@@ -21,8 +21,9 @@ def planted(spark, label):
     )
 
 
-def test_a_planted_rule_is_learned_exactly(spark):
-    matrix = planted(spark, lambda x: (x[3] > 4) & (x[20] <= 6) | (x[0] == 0))
+@pytest.mark.parametrize("features", [FEATURES, FEATURES[:5], (*FEATURES, "own")], ids=len)
+def test_a_planted_rule_is_learned_exactly(spark, features):
+    matrix = planted(spark, lambda x: (x[3] > 4) & (x[-1] <= 6) | (x[0] == 0), features)
     scores = out_of_bag_scores(fit_forest(matrix.where("split = 'train'"), 5, 4), matrix).toPandas()
     assert set(scores[scores.split == "test"].trees_used) == {5}
     assert scores.prediction.isna().eq(scores.trees_used == 0).all()

@@ -55,16 +55,19 @@ def minimiser(name, x, y):
     return y.mean() - x.mean(axis=0) @ weights, weights
 
 
-def assert_all_reach_their_minimum(train, fits=None):
+def assert_all_reach_their_minimum(train, fits=None, features=FEATURES):
     x, y = arrays(train)
-    fits = fits or {name: linear_coefficients(train, goal) for name, goal in OBJECTIVES.items()}
+    fits = fits or {
+        name: linear_coefficients(train, goal, features) for name, goal in OBJECTIVES.items()
+    }
     for name in FACTORS:
         assert fits[name].columns == ["term", "coefficient", "row_count", "objective"]
         fit = fits[name].toPandas().set_index("term")
-        weights = fit.coefficient[list(FEATURES)].to_numpy()
+        weights = fit.coefficient[list(features)].to_numpy()
         reached = objective(name, x, y, fit.coefficient["intercept"], weights)
         assert set(fit.row_count) == {len(y)}
-        assert fit.objective.tolist() == pytest.approx([reached] * 22, rel=1e-9, abs=1e-12), name
+        per_term = [reached] * (len(features) + 1)
+        assert fit.objective.tolist() == pytest.approx(per_term, rel=1e-9, abs=1e-12), name
         assert reached <= objective(name, x, y, *minimiser(name, x, y)) * (1 + 1e-6) + 1e-12, name
 
 
@@ -86,6 +89,11 @@ def test_constant_collinear_and_huge_features_do_no_harm(spark, small_folder):
     assert_all_reach_their_minimum(awkward)
 
 
+def test_any_list_of_features_can_be_fitted(spark, odd_folder):
+    narrow = train_matrix(spark, odd_folder).withColumn("features", F.slice("features", -3, 3))
+    assert_all_reach_their_minimum(narrow, features=FEATURES[-3:])
+
+
 def test_a_constant_label_is_all_intercept(spark, odd_folder):
     assert_all_reach_their_minimum(train_matrix(spark, odd_folder).withColumn("y", F.lit(1)))
 
