@@ -6,9 +6,12 @@ their bit distance.
 
 A single byte's posting list would hold 1/256 of the corpus, so the index is sharded: half of the
 minimum must fall into one half of the fingerprint, and each such choice of bytes keys a shard
-(eight choices of three bytes for ``d = 3``). No pair is lost. Only distinct fingerprints are
-indexed, a crowded shard is cut into tiles, and a task returns a spanning forest rather than its
-pairs.
+(eight choices of three bytes for ``d = 3``). Only distinct fingerprints are indexed.
+
+A huge corpus or a huge group of near copies still crowds a shard. The bits that vary within it are
+then dealt into ``d + 1`` hands. Close fingerprints agree on a whole hand, so each hand keys smaller
+shards, and so on until none is crowded. No pair is lost. Shards are tallied in tiles of bounded
+size, and a task returns a spanning forest rather than its pairs.
 """
 
 from collections.abc import Iterator
@@ -17,20 +20,23 @@ from itertools import combinations, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.components import component_roots
 from cartcast.llm.tables import ROW_KEY, checkpointed, one_row_per_key, row_key
 from cartcast.llm.tasks import map_texts, utf8
+from cartcast.operators.relational import union_all
 from cartcast.operators.skew import scattered
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 TILE_ROWS = 512
+MAX_SHARD_PARTS = 3
 
-_CELL = ["key_bytes", "shard", "tile"]
+_SHARD = ["key_bytes", "shard"]
+_CELL = [*_SHARD, "tile"]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -60,20 +66,63 @@ def _shard_masks(max_distance: int) -> list[int]:
     return [int.from_bytes(mask, "little", signed=True) for mask in masks]
 
 
-def _index_cells(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each fingerprint in each of its shards, unless it is alone there.
+def _hands(bits: Column, count: int) -> Column:
+    """The set bits of a number, dealt in turn into ``count`` masks."""
+    singles = F.transform(
+        F.sequence(F.lit(0), F.lit(63)),
+        lambda place: bits.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), place)),
+    )
+
+    def hand(number: Column) -> Column:
+        dealt = F.filter(F.array_remove(singles, 0), lambda _, turn: turn % count == number)
+        return F.reduce(dealt, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), hand)
+
+
+def _shard_sizes(postings: DataFrame) -> DataFrame:
+    """The ``count`` of each shard with several members, and the bits ``varying`` among them."""
+    varying = F.bit_or("print").bitwiseXOR(F.bit_and("print"))
+    sizes = postings.groupBy(*_SHARD).agg(F.count("*").alias("count"), varying.alias("varying"))
+    return checkpointed(sizes.where(F.col("count") > 1))
+
 
-    A shard of n parts has a tile for every two of them, so any two members meet in some tile.
+def _split_shards(postings: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """The members of crowded shards, each in one smaller shard per hand of the varying bits."""
+    dealt = crowded.select(*_SHARD, _hands(F.col("varying"), max_distance + 1).alias("hands"))
+    smaller = F.xxhash64("shard", "hand", F.col("print").bitwiseAND(F.col("hand")))
+    return checkpointed(
+        postings.join(dealt, _SHARD)
+        .withColumn("hand", F.explode("hands"))
+        .select("print", "key_bytes", smaller.alias("shard"))
+    )
+
+
+def index_shards(prints: DataFrame, max_distance: int, max_rows: int) -> DataFrame:
+    """Distinct values of ``print`` in shards of a ``count`` from 2 to ``max_rows``.
+
+    Any two close ones share a shard. The limit is raised to ``2 ** max_distance`` if need be, as
+    only a larger shard is sure to have a varying bit for every hand.
     """
     masks = F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(max_distance)))
     postings = prints.select("print", F.explode(masks).alias("key_bytes")).withColumn(
         "shard", F.col("print").bitwiseAND(F.col("key_bytes"))
     )
-    sizes = postings.groupBy("key_bytes", "shard").count().where(F.col("count") > 1)
+    fits, settled = F.col("count") <= max(max_rows, 2**max_distance), []
+    while True:
+        sizes = _shard_sizes(postings)
+        settled.append(postings.join(sizes.where(fits).drop("varying"), _SHARD))
+        if sizes.where(~fits).isEmpty():
+            return union_all(settled)
+        postings = _split_shards(postings, sizes.where(~fits), max_distance)
+
+
+def _index_cells(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """The shards in tiles: one for every two parts of a shard, so that any two members meet."""
     parts = F.ceil(F.col("count") / tile_rows)
     own, other = F.pmod(F.xxhash64("print"), parts), F.col("other")
     return (
-        postings.join(scattered(sizes), ["key_bytes", "shard"])
+        index_shards(prints, max_distance, MAX_SHARD_PARTS * tile_rows)
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .where((own != other) | (parts == 1))
         .withColumn("tile", F.least(own, other) * parts + F.greatest(own, other))
@@ -114,9 +163,9 @@ def _close_pairs(
         np.where(key_bytes >> shift & 1, alone, cells * 256 + (prints >> shift & 0xFF))
         for shift in range(0, 64, 8)
     ]
-    pairs, tally = np.unique(np.concatenate([*map(_posting_pairs, keys)]), return_counts=True)
-    enough = tally + _key_byte_count(max_distance) >= 8 - max_distance
-    first, second = np.divmod(pairs[enough], max(len(prints), 1))
+    tally = np.bincount(np.concatenate([*map(_posting_pairs, keys)]))
+    enough = tally >= 8 - max_distance - _key_byte_count(max_distance)
+    first, second = np.divmod(np.flatnonzero(enough), max(len(prints), 1))
     close = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
     return first[close], second[close]
 
@@ -158,7 +207,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     texts = docs.select(utf8(), *row_key(), "doc_id")
     schema = "row_id long, row_hash long, doc_id long, print long"
     rows = checkpointed(map_texts(texts, add_prints, schema))
-    roots = component_roots(link_fingerprints(rows.select("print").distinct(), max_distance))
+    prints = checkpointed(rows.select("print").distinct())
+    roots = component_roots(link_fingerprints(prints, max_distance))
     return checkpointed(
         rows.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
             "root", F.coalesce("root", "print")

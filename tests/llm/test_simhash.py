@@ -8,7 +8,7 @@ import xxhash
 
 from cartcast.llm import queries
 from cartcast.llm.components import component_roots
-from cartcast.llm.simhash import drop_near_duplicates, link_fingerprints
+from cartcast.llm.simhash import drop_near_duplicates, index_shards, link_fingerprints
 from cartcast.session import sql_settings
 from cartcast.sources.tables import small_table
 from tests.compare import rows
@@ -63,6 +63,19 @@ def test_shards_and_tiles_lose_no_link(spark, distance, tile_rows):
     assert groups_of(prints, links) == close_groups(prints, distance)
 
 
+def test_a_crowd_is_split_into_small_shards_that_part_no_close_pair(spark):
+    random = Random(2)
+    unsteady = [*range(0, 63, 3), 63]
+    prints = {sum(1 << bit for bit in random.sample(unsteady, n % 5)) - 2**63 for n in range(1500)}
+    table = small_table(spark, [(value,) for value in prints], "print long")
+    shards = index_shards(table, 3, max_rows=30).toPandas().groupby(["key_bytes", "shard"])
+    assert shards.size().between(2, 30).all()
+    met = {pair for _, members in shards["print"] for pair in combinations(sorted(members), 2)}
+    pairs = list(combinations(sorted(prints), 2))
+    assert met >= {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= 3}
+    assert len(met) < len(pairs) / 2
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(200, 400)), (7, 7), (500, 500)]
