@@ -26,6 +26,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def write_table(frame: DataFrame, path: str) -> None:
+    """Write a frame to a new folder and let Spark free the shuffles that led to it."""
+    with sql_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
+
+
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` of a document: never null, and the same in every scan of the table.
 

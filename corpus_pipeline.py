@@ -6,15 +6,18 @@ text counts as empty, null and repeated ids are allowed, and an empty table stay
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.llm import exact_dedup, packing, pii, quality, simhash
 from cartcast.llm.queries import PACKING_END_ID, TOKENIZER
-from cartcast.llm.tables import checkpointed, read_corpus_table
+from cartcast.llm.stages import run_stages
+from cartcast.llm.tables import read_corpus_table
 from cartcast.llm.tokens import tokenizer_path
 from cartcast.session import build_session
+from cartcast.sources.folders import exists
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,21 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and reread.
 
+    With a ``work_folder`` the results stay there, and a run that was stopped resumes from them.
+    """
+    return run_stages(spark, sf_dir, STAGES, work_folder)
 
-def main() -> None:
+
+def main(command_line: list[str] | None = None) -> None:
     """Run the pipeline from the command line and write one row per training sequence."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("inputs", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new Parquet folder for the sequences")
-    arguments = parser.parse_args()
-    pieces = run(build_session(), arguments.inputs)
+    parser.add_argument("--work", help="a folder that keeps each stage's result, for resuming")
+    arguments = parser.parse_args(command_line)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("cartcast").setLevel(logging.INFO)
+    spark = build_session()
+    if exists(spark, arguments.output):
+        parser.error(f"{arguments.output} already exists")
+    pieces = run(spark, arguments.inputs, arguments.work)
     packing.assemble_sequences(pieces).write.parquet(arguments.output)
 
 

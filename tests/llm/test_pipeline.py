@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage and whole."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,3 +44,10 @@ def test_odd_rows_pass_through(spark, odd_corpus):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+def test_an_existing_output_is_refused_before_any_stage_runs(spark, odd_corpus, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([odd_corpus, str(tmp_path), "--work", str(tmp_path / "work")])
+    assert "already exists" in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())
