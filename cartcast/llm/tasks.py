@@ -26,7 +26,7 @@ def _values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def _slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
+def text_slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
     """The columns as Python lists, cut so that the first holds about ``SLICE_BYTES`` at a time."""
     length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
     sizes = length(columns[0]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -56,7 +56,7 @@ def map_texts(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in _slices(batch.columns):
+            for columns in text_slices(batch.columns):
                 yield record_batch(list(function(*columns)), result)
 
     return frame.mapInArrow(apply, schema)
@@ -67,7 +67,7 @@ def text_column(function: Callable[[list[bytes]], Iterable], data_type: str) ->
     result = to_arrow_type(DataType.fromDDL(data_type))
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(list(function(*columns)), result) for columns in _slices([texts])]
+        parts = [pa.array(list(function(*columns)), result) for columns in text_slices([texts])]
         return pa.chunked_array(parts, result).combine_chunks()
 
     return F.arrow_udf(apply, data_type)(utf8())
