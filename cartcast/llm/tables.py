@@ -1,5 +1,7 @@
 """The corpus tables, intermediate tables, row identity and bounded samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ _SAMPLE_MARGIN = 1.25
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """The ``documents``, ``labels`` or ``conversations`` of a folder, with all their columns."""
+    """The ``documents`` of a folder, or another of its tables, with all their columns."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -55,10 +57,15 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def bounded_sample(frame: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, drawn by ``doc_id``. Only about that many leave the scan."""
-    share = _SAMPLE_MARGIN * limit / max(frame.count(), 1)
-    draw = uniform("doc_id")
+def bounded_sample(
+    frame: DataFrame, limit: int, by: Sequence[str] = ("doc_id",), rows: int | None = None
+) -> DataFrame:
+    """At most ``limit`` rows, drawn ``by`` some columns. Only about that many leave the scan.
+
+    The frame's ``rows`` are counted unless their number is given.
+    """
+    share = _SAMPLE_MARGIN * limit / max(frame.count() if rows is None else rows, 1)
+    draw = uniform(*by)
     return frame.where(draw < share).orderBy(draw, *frame.columns).limit(limit)
 
 
