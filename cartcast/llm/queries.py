@@ -1,20 +1,35 @@
-"""Each text operator as a function of (session, folder), with digests in place of long values."""
+"""Each operator over the tables of a folder or a given one, with digests for long values."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import bpe, exact_dedup, language, packing, pii, quality, simhash, substrings
+from cartcast.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    language,
+    packing,
+    pii,
+    quality,
+    simhash,
+    substrings,
+)
+from cartcast.llm.lexical_search import search_documents
+from cartcast.llm.periodic_runs import most_repeated, periodic_runs
 from cartcast.llm.pii_patterns import PATTERN_KINDS
 from cartcast.llm.tables import read_corpus_table
 from cartcast.llm.token_files import read_token_files, write_token_files
 from cartcast.llm.tokens import tokenizer_path
+from cartcast.llm.vector_search import build_vector_index, search_vectors
 from cartcast.sources.folders import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
+LOSSLESS_TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 1
 FILE_END_ID = 2
+QUERY_VECTOR_INTERVAL = 100
 
-# What two of the queries return, in plain DuckDB SQL over a view named documents.
+# What three of the queries return, in plain DuckDB SQL over views named like the tables.
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER copies AS keep_id,
@@ -49,6 +64,44 @@ SELECT doc_id,
 FROM split LEFT JOIN covered USING (line)
 GROUP BY line, doc_id
 """
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, row_number() OVER () AS line, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT true, 0, item_id, text FROM benchmark
+), counted AS MATERIALIZED (
+    SELECT is_item, line, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, line, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT line, id AS doc_id, term, tf,
+           sum(tf) OVER (PARTITION BY line) AS length,
+           count(*) OVER (PARTITION BY term) AS df,
+           (SELECT count(DISTINCT line) FROM counted WHERE NOT is_item) AS documents,
+           sum(tf) OVER () AS total_terms
+    FROM counted
+    WHERE NOT is_item
+), scores AS (
+    SELECT item.id AS item_id, doc_id, sum(
+               item.tf * floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf
+                  // (1000 * p.tf + 8 * (25 + 75 * length * documents // total_terms)))
+           )::BIGINT AS score
+    FROM counted item JOIN postings p USING (term)
+    WHERE is_item
+    GROUP BY item.id, p.line, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +136,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Digests of each conversation, read back from its token ids and loss mask."""
+    tokenizer = tokenizer_path(LOSSLESS_TOKENIZER)
+    turns = chat.format_conversations(conversations, tokenizer)
+    return chat.conversation_digests(chat.read_turns(turns, tokenizer))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of at most 4,096 tokens."""
     docs = read_corpus_table(spark, folder)
@@ -126,3 +186,34 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     guesses = language.identify_languages(docs, model)
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is divisible by a hundred."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_VECTOR_INTERVAL == 0)
+    return search_vectors(build_vector_index(embeddings), asked)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated one, and digests of all and of the rest."""
+    lines = F.transform("runs", lambda run: F.concat(F.to_csv(run), F.lit("\n")))
+    exponent = F.call_function("div", 1000 * F.col("top.length"), F.col("top.period"))
+    return (
+        periodic_runs(docs)
+        .withColumn("top", most_repeated(F.col("runs")))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "top.*",
+            exponent.alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    items = read_corpus_table(spark, folder, "benchmark")
+    return search_documents(read_corpus_table(spark, folder), items)
