@@ -1,18 +1,23 @@
 """Folders on any file system that Spark can reach, and scratch space shared by the cluster."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Hadoop's names of the file systems that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
@@ -28,6 +33,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_url(url: str) -> str:
+    """A URL of Spark's as PyArrow spells it."""
+    scheme, colon, rest = url.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def arrow_file_system(url: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path behind a full URL, for use inside a task."""
+    return FileSystem.from_uri(arrow_url(url))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -45,6 +61,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def numbered_folders(spark: SparkSession, folder: str, stem: str) -> list[int]:
+    """The ascending numbers of the names ``<stem>-<number>`` inside a folder."""
+    matches = (re.fullmatch(rf"{stem}-(\d+)", name) for name in list_names(spark, folder))
+    return sorted(int(match[1]) for match in matches if match)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     file_system, location = _locate(spark, folder)
@@ -56,6 +78,18 @@ def write_text(spark: SparkSession, folder: str, text: str) -> None:
     spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(folder)
 
 
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file without running a job. It appears under its name only once it is whole."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _, hidden = _locate(spark, f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}")
+    with closing(file_system.create(hidden, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(hidden, location):
+        raise OSError(f"Could not finish writing {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A short text file, or the text of a folder from :func:`write_text`."""
     return spark.read.text(path, wholetext=True).first().value.removesuffix("\n")

@@ -1,11 +1,18 @@
 """CSV tables and delivered CSV files. All malformed text here is made up for the tests."""
 
+import gzip
+import zlib
+from unittest.mock import Mock
+from uuid import uuid4
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from cartcast.jobs.loads import load_deliveries
+from cartcast.sources import file_heads
 from cartcast.sources.csv_tables import read_csv, read_csv_table, write_csv
 from cartcast.sources.deliveries import accepted_records, load_audit, parse_records
+from cartcast.sources.folders import arrow_url
 from cartcast.sources.schemas import BASKETS, DELIVERED_FILES, ORDERS, PRODUCTS
 from cartcast.sources.stored_table import StoredTable
 from cartcast.sources.tables import read_table, small_table
@@ -129,7 +136,9 @@ def test_gaps_are_read_as_other_tools_spell_them(spark, tmp_path):
     assert [str(order[-1]) for order in orders] == ["None", "nan", "nan", "-inf", "7.0"]
 
 
-def test_each_part_file_is_bound_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("few_files", [0, 8], ids=["in_tasks", "job_per_file"])
+def test_each_part_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(file_heads, "FEW_FILES", few_files)
     (tmp_path / "a.csv").write_text("order_id,products\n5,order_id\n")
     (tmp_path / "b [50%] {x}.csv").write_text("products,note,order_id\n1,x,6\n")
     (tmp_path / "c.csv").write_text("")
@@ -142,3 +151,43 @@ def test_a_wrong_value_or_a_part_without_a_column_is_an_error(spark, tmp_path, s
     (tmp_path / "b.csv").write_text(second)
     with pytest.raises((Py4JJavaError, ValueError), match="FAILED_READ_FILE|no column order_id"):
         read_csv(spark, str(tmp_path), BASKETS).collect()
+
+
+def records_read(spark, action):
+    """How many input records the tasks of an action read."""
+    context = spark.sparkContext
+    context.setJobGroup(group := str(uuid4()), "")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (scala.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds)
+    return sum(stage.inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("files", [4, 20])
+def test_planning_reads_about_one_line_per_file(spark, tmp_path, files):
+    for part in range(files):
+        header = "order_id,products" if part % 2 else "products,order_id"
+        (tmp_path / f"{part}.csv").write_text(header + "\n7,7" * 20_000)
+    assert records_read(spark, lambda: read_csv(spark, str(tmp_path), BASKETS)) <= files + 2
+    assert records_read(spark, read_csv(spark, str(tmp_path), BASKETS).count) == 20_000 * files
+
+
+def test_spark_reads_the_heads_that_pyarrow_cannot(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("\ufefforder_id,products\r\n1,a\r\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"\nproducts,order_id\nb,2\n"))
+    (tmp_path / "c.csv.deflate").write_bytes(zlib.compress(b"note,products,order_id\nx,c,3\n"))
+    monkeypatch.setattr(file_heads, "FEW_FILES", 0)
+    with_spark = Mock(wraps=file_heads._read_with_spark)
+    monkeypatch.setattr(file_heads, "_read_with_spark", with_spark)
+    assert rows(read_csv(spark, str(tmp_path), BASKETS)) == [(1, "a"), (2, "b"), (3, "c")]
+    assert [call.args[1].rpartition("/")[2] for call in with_spark.mock_calls] == ["c.csv.deflate"]
+
+
+def test_hadoops_names_of_file_systems_are_translated():
+    urls = ["s3a://shop/a:b", "s3n://shop/c", "hdfs://shop/s3a:", "file:/shop"]
+    assert list(map(arrow_url, urls)) == ["s3://shop/a:b", "s3://shop/c", *urls[2:]]
