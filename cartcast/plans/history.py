@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs.history_table import write_order_history
-from cartcast.operators import demand, history, per_user, products, streaks, users
+from cartcast.operators import demand, grouped, history, per_user, products, streaks, users
 from cartcast.sources.folders import scratch_folder
 from cartcast.sources.tables import read_history, read_table, read_tables
 
@@ -58,6 +58,11 @@ def purchase_rhythms(spark: SparkSession, folder: str) -> DataFrame:
     return per_user.purchase_rhythms(*read_history(spark, folder))
 
 
+def smoothed_reorder_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's place and running reorder rate by user, order and product, from one function."""
+    return grouped.smoothed_reorder_rates(*read_history(spark, folder))
+
+
 def order_history_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every past line with its order's header, written in sorted files and read back."""
     return write_order_history(*read_history(spark, folder), scratch_folder(spark, "history"))
