@@ -1,132 +1,194 @@
-"""The boosted tree classifiers whose blend is the prediction."""
-
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate, pairwise
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+"""The boosted tree classifiers whose blend is the prediction.
+
+Both kinds minimise the logistic loss by Newton steps on histograms that are counted across the
+cluster. A tree depends only on the rows, the settings, its number and the trees before it, so a fit
+that goes on from stored trees ends in the same model as one that was never stopped.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import replace
+from functools import cache, partial
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.scores import clipped, log_loss
-from cartcast.models.matrix import NOTHING_TO_FIT, training_rows, with_vectors
+from cartcast.functions.scores import LOG_LOSS_RANGE
+from cartcast.models.bins import Bins, fit_bins
+from cartcast.models.gradient_passes import GradientPasses, logistic, summed_log_loss
+from cartcast.models.matrix import NOTHING_TO_FIT, feature_array, training_rows
 from cartcast.models.recipes import BOOSTERS, BoosterSettings
+from cartcast.models.tree_growth import grow_depthwise, grow_symmetric
+from cartcast.models.trees import Tree
 from cartcast.operators.features import FEATURES
 from cartcast.operators.predictions import with_blend
-from cartcast.operators.relational import with_computed
 from cartcast.operators.splits import SEED
 from cartcast.session import run_concurrently
-from cartcast.sources.folders import ensure_shared_folder
 from cartcast.sources.tables import small_table
 
+# After so many trees a fit checkpoints its margins, measures its loss and can be stored.
+STAGE_TREES = 10
+
+
+class Booster(NamedTuple):
+    """The trees fitted so far, and the mean training log loss after each."""
+
+    settings: BoosterSettings
+    bins: Bins
+    row_count: int
+    positive_share: float
+    trees: tuple[Tree, ...] = ()
+    losses: tuple[float, ...] = ()
+
+    @property
+    def base_margin(self) -> float:
+        """Every row's margin before the first tree."""
+        share = float(np.clip(self.positive_share, *LOG_LOSS_RANGE))
+        return math.log(share / (1 - share)) if self.settings.start_at_mean else 0.0
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether it has all the trees that its settings ask for."""
+        return len(self.trees) == self.settings.rounds
+
+    def stage_ends(self) -> list[int]:
+        """The number of trees after each stage."""
+        return [*range(STAGE_TREES, len(self.trees), STAGE_TREES), len(self.trees)]
+
+    def with_rounds(self, rounds: int) -> Self:
+        """What a fit of fewer rounds gives, or the start of a fit of more."""
+        settings = replace(self.settings, rounds=rounds)
+        return self._replace(
+            settings=settings, trees=self.trees[:rounds], losses=self.losses[:rounds]
+        )
+
+    def margins(self, codes: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
+        """What some of the trees, or all, add up to for each binned row.
+
+        The base margin counts with the first tree.
+        """
+        margins = np.full(codes.shape[1], 0.0 if trees.start else self.base_margin)
+        for tree in self.trees[trees]:
+            margins += tree.values.take(tree.leaves(codes))
+        return margins
+
+
 # ``None`` is the booster that had no rows to learn from. It can score an empty table only.
-Booster = GBTClassificationModel | None
-Boosters = Mapping[str, Booster]
+Boosters = Mapping[str, Booster | None]
 
-LOSS_REPORT_INTERVAL = 10
 
+def _grow(passes: GradientPasses, booster: Booster, number: int) -> Tree:
+    settings, cuts = booster.settings, booster.bins.cuts()
+    shuffled = np.random.default_rng([SEED, number]).permutation(len(cuts))
+    cuts[shuffled[max(1, round(settings.feature_share * len(cuts))) :]] = False
+    count = partial(passes.histograms, seed=number, row_share=settings.row_share)
+    return (grow_symmetric if settings.symmetric else grow_depthwise)(count, cuts, settings)
 
-def fit_booster(rows: DataFrame, settings: BoosterSettings) -> GBTClassificationModel:
-    """Fit one booster with logistic loss on rows from :func:`training_rows`.
 
-    Spark ML checkpoints the running predictions to the shared folder as it goes, so losing an
-    executor repeats a few trees' worth of work and not the whole fit.
-    """
-    ensure_shared_folder(rows.sparkSession)
-    booster = GBTClassifier(
-        labelCol="y",
-        seed=SEED,
-        maxIter=settings.rounds,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-    )
-    return booster.fit(with_vectors(rows))
+def _add_stage(passes: GradientPasses, booster: Booster) -> Booster:
+    grown, trees, losses = [], [*booster.trees], [*booster.losses]
+    for number in range(len(trees), booster.settings.rounds):
+        grown.append(_grow(passes, booster, number))
+        passes.add(grown[-1])
+        if (number + 1) % STAGE_TREES == 0:
+            break
+    for tree, (loss, leaf_rows) in zip(grown, passes.settle(), strict=True):
+        if booster.settings.symmetric:
+            tree = tree._replace(values=np.where(leaf_rows, tree.values, 0), leaf_rows=leaf_rows)
+        trees.append(tree)
+        losses.append(loss / booster.row_count)
+    return booster._replace(trees=tuple(trees), losses=tuple(losses))
+
+
+def fit_booster(rows: DataFrame, booster: Booster, on_stage: Callable[[Booster], None]) -> Booster:
+    """Add the trees that a booster lacks, from rows of :func:`training_rows`."""
+    with closing(GradientPasses(rows, booster.bins, booster.margins)) as passes:
+        while not booster.is_complete:
+            booster = _add_stage(passes, booster)
+            on_stage(booster)
+    return booster
 
 
 def fit_boosters(
     train: DataFrame,
-    settings: Mapping[str, BoosterSettings] = BOOSTERS,
-    on_fitted: Callable[[str, Booster], None] = lambda name, model: None,
+    wanted: Mapping[str, BoosterSettings | Booster] = BOOSTERS,
+    on_stage: Callable[[str, Booster], None] = lambda name, booster: None,
 ) -> Boosters:
-    """Fit boosters side by side on one cached copy of a labelled model matrix."""
-
-    def fit(name: str, rows: DataFrame | None) -> Booster:
-        model = None if rows is None else fit_booster(rows, settings[name])
-        on_fitted(name, model)
-        return model
+    """Fit boosters side by side on one cached copy of a labelled model matrix.
 
+    Each is given by its settings, or as an unfinished booster of the same rows to go on from.
+    """
     if train.isEmpty():
-        return {name: fit(name, None) for name in settings}
+        return dict.fromkeys(wanted)
     with training_rows(train) as rows:
-        models = run_concurrently(train.sparkSession, lambda name: fit(name, rows), settings)
-    return dict(zip(settings, models, strict=True))
+        bins, labels = cache(partial(fit_bins, rows)), rows.agg(F.count("*"), F.avg("y")).first()
+        starts = {
+            name: own if isinstance(own, Booster) else Booster(own, bins(own.max_bins), *labels)
+            for name, own in wanted.items()
+        }
+
+        def fit(name: str) -> Booster:
+            return fit_booster(rows, starts[name], partial(on_stage, name))
+
+        return dict(zip(wanted, run_concurrently(train.sparkSession, fit, wanted), strict=True))
+
+
+def _probability(booster: Booster | None) -> Column:
+    if booster is None:
+        return F.raise_error(NOTHING_TO_FIT).cast("double")
+
+    @F.arrow_udf("double")
+    def probability(features: pa.Array) -> pa.Array:
+        return pa.array(logistic(booster.margins(booster.bins.codes(feature_array(features)))))
+
+    return probability("features")
 
 
 def score_candidates(boosters: Boosters, matrix: DataFrame) -> DataFrame:
     """Replace ``features`` by each booster's ``<name>_score`` and their median ``prediction``."""
-    scored, columns = with_vectors(matrix), [f"{name}_score" for name in boosters]
-    for column, model in zip(columns, boosters.values()):
-        if model is None:
-            scored = scored.withColumn(column, F.raise_error(NOTHING_TO_FIT).cast("double"))
-            continue
-        unwanted = {model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(scored, {**unwanted, model.probabilityCol: column})
-        scored = scored.withColumn(column, vector_to_array(column)[1])
-    return with_blend(scored.drop("features"), columns).drop("scores_used")
-
-
-def tree_range(model: GBTClassificationModel, start: int, stop: int) -> GBTClassificationModel:
-    """A booster of some of a model's trees. From 0, it equals a fit with fewer rounds."""
-    trees, weights = model._java_obj.trees()[start:stop], model._java_obj.treeWeights()[start:stop]
-    build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(build(model.uid, trees, weights, model.numFeatures, 2))
-
-
-def staged_log_losses(
-    model: GBTClassificationModel, labelled: DataFrame, side: Column
-) -> dict[bool, dict[int, float]]:
-    """For each side, the log loss of clipped probabilities after every ten trees and the last.
-
-    Each tree is walked once per row, in one pass over the rows.
-    """
-    bounds = [*range(0, model.getNumTrees, LOSS_REPORT_INTERVAL), model.getNumTrees]
-    scored = with_vectors(labelled).select(side.alias("side"), "y", "features")
-    for start, stop in pairwise(bounds):
-        part = tree_range(model, start, stop).setPredictionCol("").setProbabilityCol("")
-        scored = part.setRawPredictionCol(f"to_{stop}").transform(scored)
-    steps = {f"to_{stop}": vector_to_array(f"to_{stop}")[1] for stop in bounds[1:]}
-    chances = [1 / (1 + F.exp(-2 * margin)) for margin in accumulate(map(F.col, steps))]
-    means = (
-        with_computed(scored.drop("features"), **steps)
-        .select("side", "y", F.posexplode(F.array(*chances)).alias("stage", "chance"))
-        .groupBy("side", "stage")
-        .agg(F.avg(log_loss(clipped(F.col("chance")), F.col("y"))))
-    )
-    losses: dict[bool, dict[int, float]] = {}
-    for own_side, stage, loss in sorted(means.collect()):
-        losses.setdefault(own_side, {})[bounds[stage + 1]] = loss
-    return losses
-
-
-def logloss_curve(
-    model: Booster, labelled: DataFrame, interval: int = LOSS_REPORT_INTERVAL
-) -> DataFrame:
-    """The log loss after every ``interval`` trees, beside that of always predicting the mean."""
-    # Spark ML's logistic loss is twice the log loss.
-    doubled = model.evaluateEachIteration(with_vectors(labelled)) if model else []
-    losses = F.lit([loss / 2 for loss in doubled]).cast("array<double>")
-    share = F.avg("y")
-    entropy = F.zeroifnull(-share * F.log(share) - (1 - share) * F.log(1 - share))
-    return (
-        labelled.agg(F.count("*").alias("row_count"), entropy.alias("base_logloss"))
-        .select("*", F.posexplode(losses).alias("tree", "logloss"))
-        .select((F.col("tree") + 1).alias("rounds"), "logloss", "row_count", "base_logloss")
-        .where(F.col("rounds") % interval == 0)
-    )
+    scores = {f"{name}_score": _probability(booster) for name, booster in boosters.items()}
+    return with_blend(matrix.withColumns(scores).drop("features"), list(scores)).drop("scores_used")
+
+
+def staged_log_losses(booster: Booster, labelled: DataFrame) -> dict[int, float]:
+    """The log loss of other rows after every ten trees and the last, in one pass over them."""
+    ends = booster.stage_ends()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, margins, losses = booster.bins.codes(feature_array(batch["features"])), 0, []
+            for stage in map(slice, [0, *ends], ends):
+                margins = margins + booster.margins(codes, stage)
+                losses.append(summed_log_loss(margins, batch["y"].to_numpy()))
+            yield pa.record_batch({"trees": ends, "loss": losses, "rows": [len(batch)] * len(ends)})
+
+    sums = labelled.select("y", "features").mapInArrow(measure, "trees long, loss double, rows long")
+    return dict(sorted(sums.groupBy("trees").agg(F.sum("loss") / F.sum("rows")).collect()))
+
+
+def logloss_curve(spark: SparkSession, booster: Booster | None) -> DataFrame:
+    """The training loss after every ten trees, beside that of always predicting the mean."""
+    points = []
+    if booster is not None:
+        shares = booster.positive_share, 1 - booster.positive_share
+        entropy = sum(-share * math.log(share) for share in shares if share)
+        points = [
+            (rounds, booster.losses[rounds - 1], booster.row_count, entropy)
+            for rounds in range(STAGE_TREES, len(booster.trees) + 1, STAGE_TREES)
+        ]
+    schema = "rounds int, logloss double, row_count long, base_logloss double"
+    return small_table(spark, points, schema)
+
+
+def _gain_shares(booster: Booster) -> list[float]:
+    gains = np.zeros(len(booster.bins.thresholds))
+    for tree in booster.trees:
+        gains += np.bincount(tree.feature, np.maximum(tree.gain, 0), len(gains))
+    return (gains / (gains.sum() or 1)).tolist()
 
 
 def feature_importance(
@@ -135,11 +197,9 @@ def feature_importance(
     """Each feature's share of the gain of all splits in each booster, and its ``place`` by that."""
     shares = [
         (name, feature, share)
-        for name, model in boosters.items()
-        if model is not None
-        for feature, share in zip(
-            features, model.featureImportances.toArray().tolist(), strict=True
-        )
+        for name, booster in boosters.items()
+        if booster is not None
+        for feature, share in zip(features, _gain_shares(booster), strict=True)
     ]
     ranking = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
     table = small_table(spark, shares, "model string, feature string, importance double")

@@ -1,18 +1,19 @@
-"""Feature tables as numeric vectors without gaps."""
+"""Feature tables as numeric vectors, laid out for the models."""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.features import FEATURES
 from cartcast.operators.relational import LINE_KEY
+from cartcast.operators.splits import SEED
 from cartcast.session import cached
 
 # Stand-ins for missing values, chosen outside what each feature can really be.
@@ -27,14 +28,19 @@ NO_ROWS = "0 rows"
 NOTHING_TO_FIT = "There are no labelled candidates to fit on"
 
 
-def _filled(feature: str) -> Column:
+def _filled(feature: str, keep_missing: bool) -> Column:
     stand_in = MISSING_STREAK if feature == "order_streak" else MISSING_VALUE
-    return F.coalesce(F.col(feature).cast("double"), F.lit(stand_in))
+    return F.coalesce(F.col(feature).cast("double"), F.lit(math.nan if keep_missing else stand_in))
 
 
-def model_matrix(candidates: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Gather columns of a feature table, unscaled, into the array ``features``."""
-    values = F.array(*map(_filled, features))
+def model_matrix(
+    candidates: DataFrame, features: Sequence[str] = FEATURES, keep_missing: bool = False
+) -> DataFrame:
+    """Gather columns of a feature table, unscaled, into the array ``features``.
+
+    A null becomes a stand-in number, or with ``keep_missing`` NaN, which only the trees can read.
+    """
+    values = F.array(*(_filled(feature, keep_missing) for feature in features))
     return candidates.select(*LINE_KEY, "user_id", "split", "y", values.alias("features"))
 
 
@@ -51,9 +57,14 @@ def fingerprint(matrix: DataFrame) -> str:
     return f"{rows} rows with hash sum {total}" if rows else NO_ROWS
 
 
-def with_vectors(matrix: DataFrame) -> DataFrame:
-    """The matrix with ``features`` as the vector type that Spark ML reads."""
-    return matrix.withColumn("features", array_to_vector(F.col("features")))
+def row_hash() -> Column:
+    """A hash of the candidate's key, from which :func:`row_draws` samples."""
+    return F.xxhash64(F.lit(SEED), *(F.col(name).cast("long") for name in LINE_KEY))
+
+
+def row_draws(row_hashes: np.ndarray, tree: int) -> np.ndarray:
+    """Inside a task: a uniform number per row and tree, which a retried task draws again."""
+    return pd.util.hash_array(row_hashes + tree) / 2.0**64
 
 
 def feature_array(features: pa.Array | pa.ChunkedArray) -> np.ndarray:

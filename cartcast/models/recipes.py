@@ -5,14 +5,27 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
+from pyspark.sql import DataFrame
+
+from cartcast.models.matrix import model_matrix
 from cartcast.operators.features import FEATURES
 
 BOOSTING_ROUNDS = 300
 
+# A level's histograms double in size with each level.
+MAX_DEPTH = 12
+
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """One booster. ``max_bins`` is the most value ranges that a feature is cut into."""
+    """One booster.
+
+    ``max_bins`` is the most value ranges that a feature is cut into, and each tree draws its own
+    ``row_share`` of the rows and ``feature_share`` of the features. ``l1`` and ``l2`` shrink the
+    leaf values. A node is split only for a gain of ``split_penalty``, and into children whose
+    Hessians sum to ``min_leaf_weight``; ``symmetric`` trees split all nodes alike and ignore these
+    two. The first tree starts from the mean label, or without ``start_at_mean`` from one half.
+    """
 
     rounds: int = BOOSTING_ROUNDS
     learning_rate: float = 0.1
@@ -20,22 +33,54 @@ class BoosterSettings:
     max_bins: int = 32
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_leaf_rows: int = 1
+    min_leaf_weight: float = 1.0
+    split_penalty: float = 0.0
+    l1: float = 0.0
+    l2: float = 1.0
+    symmetric: bool = False
+    start_at_mean: bool = True
+
+    def __post_init__(self) -> None:
+        penalties = self.min_leaf_weight, self.split_penalty, self.l1, self.l2
+        shares = self.row_share, self.feature_share
+        rules = {
+            "rounds and max_bins must be positive": min(self.rounds, self.max_bins) > 0,
+            f"max_depth must be from 1 to {MAX_DEPTH}": 1 <= self.max_depth <= MAX_DEPTH,
+            "shares must be above 0 and at most 1": 0 < min(shares) and max(shares) <= 1,
+            "penalties and the leaf weight must not be negative": min(penalties) >= 0,
+        }
+        if broken := [rule for rule, holds in rules.items() if not holds]:
+            raise ValueError(f"A booster's {'; '.join(broken)}")
 
 
 # The standard boosters, by the name that their scores and stored models go under.
 BOOSTERS = {
-    "plain": BoosterSettings(learning_rate=0.08),
-    "subsampled": BoosterSettings(row_share=0.76, feature_share=0.95, min_leaf_rows=40),
+    "plain": BoosterSettings(learning_rate=0.08, l2=3.0, symmetric=True),
+    "subsampled": BoosterSettings(
+        row_share=0.76,
+        feature_share=0.95,
+        min_leaf_weight=10.0,
+        split_penalty=0.7,
+        l1=0.00002,
+        l2=10.0,
+    ),
 }
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The boosters whose median is the prediction, and the features that they read, in order."""
+    """The boosters whose median is the prediction, and the features that they read, in order.
+
+    With ``keep_missing`` the trees see which values are missing, and else a stand-in for them.
+    """
 
     boosters: Mapping[str, BoosterSettings] = field(default_factory=BOOSTERS.copy)
     features: tuple[str, ...] = FEATURES
+    keep_missing: bool = True
+
+    def matrix(self, candidates: DataFrame) -> DataFrame:
+        """A feature table as the boosters read it."""
+        return model_matrix(candidates, self.features, self.keep_missing)
 
     def only(self, name: str) -> Self:
         """The recipe of one of the boosters."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cartcast.jobs.features import ensure_features
 from cartcast.jobs.submission import evaluate_on_holdout
-from cartcast.jobs.training import run_scoring, run_training
-from cartcast.jobs.trials import search_settings
+from cartcast.jobs.training import run_scoring, run_training, train_booster
+from cartcast.jobs.trials import compare_with_blend, search_settings
 from cartcast.models import boosting, forest, linear, neighbours
 from cartcast.models.recipes import BOOSTERS, BOOSTING_ROUNDS, Recipe
 from cartcast.operators.relational import LINE_KEY
@@ -31,6 +31,22 @@ def _fit(train: DataFrame, rounds: int, *names: str) -> boosting.Boosters:
     return boosting.fit_boosters(train, settings)
 
 
+def _with_features(spark: SparkSession, folder: str, store: str | None) -> str:
+    """The given job folder or a scratch one, once it holds the features of the tables."""
+    store = store or scratch_folder(spark, "learning")
+    ensure_features(FeatureStore(spark, store), lambda: read_shop(spark, folder))
+    return store
+
+
+def _listed_trees(spark: SparkSession, store: str, booster: str, rounds: int) -> DataFrame:
+    """Fit from even odds, so that the listed leaf values alone make up each probability."""
+    settings = replace(BOOSTERS[booster], rounds=rounds, start_at_mean=False)
+    trees = train_booster(FeatureStore(spark, store).read("train"), settings, store, booster)
+    if not trees.isEmpty():
+        run_scoring(spark, store)
+    return trees.drop("gains")
+
+
 def _held_out_scores(spark: SparkSession, folder: str, booster: str, rounds: int) -> DataFrame:
     matrix = materialize(model_matrix(spark, folder))
     is_fitted = (F.col("split") == "train") & ~is_held_out()
@@ -58,9 +74,8 @@ def training_logloss_curve(
     spark: SparkSession, folder: str, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """The subsampled booster's loss on its own training rows, after every ten trees."""
-    train = materialize(_train_matrix(spark, folder))
-    fitted = _fit(train, rounds, "subsampled")
-    return boosting.logloss_curve(fitted["subsampled"], train)
+    fitted = _fit(materialize(_train_matrix(spark, folder)), rounds, "subsampled")
+    return boosting.logloss_curve(spark, fitted["subsampled"])
 
 
 def boosted_feature_importance(
@@ -75,25 +90,45 @@ def stored_model_scoring(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """The test candidates' scores from both boosters, after storing and loading them."""
-    store = store or scratch_folder(spark, "scoring")
-    ensure_features(FeatureStore(spark, store), lambda: read_shop(spark, folder))
-    run_training(spark, store, Recipe().with_rounds(rounds))
+    store = _with_features(spark, folder, store)
+    run_training(spark, store, Recipe(keep_missing=False).with_rounds(rounds))
     return run_scoring(spark, store)
 
 
+def penalised_booster_trees(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """Every node of the subsampled booster, which is stored and scores the test candidates."""
+    return _listed_trees(spark, _with_features(spark, folder, store), "subsampled", rounds)
+
+
+def symmetric_booster_trees(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """Every test and leaf of the plain booster, which is stored and scores the test candidates."""
+    return _listed_trees(spark, _with_features(spark, folder, store), "plain", rounds)
+
+
+def booster_blend_comparison(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """The held-out loss of the two kinds of booster, of their blend and of a constant."""
+    store = _with_features(spark, folder, store)
+    return compare_with_blend(spark, store, Recipe().with_rounds(rounds))
+
+
 def booster_settings_search(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
     """The subsampled booster's held-out loss by depth, bins and rounds; the best is kept."""
-    store = store or scratch_folder(spark, "search")
-    ensure_features(FeatureStore(spark, store), lambda: read_shop(spark, folder))
+    store = _with_features(spark, folder, store)
     grid = [
         replace(BOOSTERS["subsampled"], rounds=rounds, max_depth=depth, max_bins=bins)
         for depth in (3, 6)
         for bins in (32, 256)
     ]
     losses = ["fit_logloss", "valid_logloss", "base_logloss"]
-    return search_settings(spark, store, grid).select(
+    return search_settings(spark, store, grid, keep_missing=False).select(
         "max_depth", "max_bins", "rounds", "fit_rows", "valid_rows", *losses, "chosen"
     )
 
@@ -135,7 +170,7 @@ def forest_oob_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A regression forest's score for every candidate, out of bag for the train rows."""
     matrix = materialize(model_matrix(spark, folder))
     train = rows_of_split(matrix, "train")
-    trees = forest.NO_TREES if matrix.isEmpty() else forest.fit_forest(train)
+    trees = forest.no_trees(spark) if matrix.isEmpty() else forest.fit_forest(train)
     scores = materialize(forest.out_of_bag_scores(trees, matrix))
     logger.info("Out-of-bag R squared: %s", forest.out_of_bag_r2(scores))
     return scores

@@ -11,7 +11,7 @@ from cartcast.models.matrix import fingerprint, model_matrix
 from cartcast.models.recipes import Recipe
 from cartcast.models.store import ModelStore
 from cartcast.operators.features import FEATURES
-from cartcast.plans import learning, streams
+from cartcast.plans import deliveries, learning, streams
 from cartcast.plans.candidates import candidate_features
 from cartcast.sources.feature_store import FeatureStore
 from tests import brute_force
@@ -31,7 +31,7 @@ def features(spark, medium_folder, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def boosters(features):
-    return boosting.fit_boosters(model_matrix(features.read("train")), RECIPE.boosters)
+    return boosting.fit_boosters(RECIPE.matrix(features.read("train")), RECIPE.boosters)
 
 
 @pytest.mark.parametrize(
@@ -54,10 +54,10 @@ def test_held_out_users_are_ranked_better_than_by_purchase_share(
     assert brute_force.log_loss(valid.y, valid.probability) < 0.9 * baseline_loss
 
 
-def test_the_loss_curve_ends_at_the_loss_of_the_scores(features, boosters):
-    train = model_matrix(features.read("train"))
+def test_the_loss_curve_ends_at_the_loss_of_the_scores(spark, features, boosters):
+    train = RECIPE.matrix(features.read("train"))
     scores = boosting.score_candidates(boosters, train).toPandas()
-    early, last = sorted(boosting.logloss_curve(boosters["subsampled"], train).collect())
+    early, last = sorted(boosting.logloss_curve(spark, boosters["subsampled"]).collect())
     assert (early.rounds, last.rounds, last.row_count) == (10, 20, len(scores))
     assert last.logloss == pytest.approx(brute_force.log_loss(scores.y, scores.subsampled_score))
     assert last.base_logloss == pytest.approx(brute_force.log_loss(scores.y, scores.y.mean()))
@@ -80,16 +80,15 @@ def test_stored_models_score_as_before_and_only_unfinished_ones_are_refitted(
 ):
     store = ModelStore(spark, features.folder)
     store.set_recipe(RECIPE)
-    store.save(
-        "plain", boosters["plain"], RECIPE, fingerprint(model_matrix(features.read("train")))
-    )
-    boosters["subsampled"].save(f"{store.path}/subsampled")
+    fitted_rows = fingerprint(RECIPE.matrix(features.read("train")))
+    store.save("plain", boosters["plain"], RECIPE, fitted_rows)
+    store.save("subsampled", boosters["subsampled"].with_rounds(7), RECIPE, fitted_rows)
     with pytest.raises(FileNotFoundError, match="subsampled"):
         run_scoring(spark, features.folder)
 
     assert run_training(spark, features.folder, RECIPE) == ["subsampled"]
     assert run_training(spark, features.folder, RECIPE) == []
-    expected = boosting.score_candidates(boosters, model_matrix(features.read("test")))
+    expected = boosting.score_candidates(boosters, RECIPE.matrix(features.read("test")))
     assert_same_table(run_scoring(spark, features.folder), expected.drop("split", "y"))
 
 
@@ -102,7 +101,9 @@ def test_a_model_of_other_rounds_features_or_rows_is_never_reused(
     assert ensure_boosters(store, train.repartition(3), short) == []
     assert ensure_boosters(store, train.withColumn("y", 1 - F.col("y")), short) == ["plain"]
     assert ensure_boosters(store, train, short) == ["plain"]
-    assert store.fitted_rows("plain", Recipe(short.boosters, FEATURES[::-1])) is None
+    assert store.latest_fit("plain", Recipe(short.boosters, FEATURES[::-1])) is None
+    assert store.latest_fit("plain", Recipe(short.boosters, keep_missing=False)) is None
+    assert store.latest_fit("plain", Recipe.from_json('{"boosters": {"plain": {"l2": 4}}}')) is None
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(boosting, "fit_booster", Mock(side_effect=InterruptedError))
@@ -110,7 +111,7 @@ def test_a_model_of_other_rounds_features_or_rows_is_never_reused(
     with pytest.raises(FileNotFoundError, match="no current model plain"):
         store.load_all()
     assert ensure_boosters(store, train, longer) == ["plain"]
-    assert store.load_all()["plain"].getNumTrees == 10
+    assert len(store.load_all()["plain"].trees) == 10
 
 
 def test_a_recipe_file_changes_only_what_it_names():
@@ -183,6 +184,20 @@ def test_the_queries_on_all_train_rows_cope_with_odd_rows(spark, odd_folder):
             learning.booster_settings_search,
             "int int int bigint bigint double double double boolean",
         ),
+        (
+            learning.penalised_booster_trees,
+            "int array<int> array<string> array<double> array<boolean> array<double> array<double> "
+            "array<double> bigint double",
+        ),
+        (
+            learning.symmetric_booster_trees,
+            "int array<string> array<double> array<bigint> array<double> bigint double",
+        ),
+        (learning.booster_blend_comparison, "string bigint double double"),
+        (
+            deliveries.refreshed_store_submission,
+            "bigint bigint bigint array<bigint> array<double> string",
+        ),
         (learning.forest_oob_scores, "bigint bigint string int int double"),
         (streams.stream_basket_predictions, "bigint bigint string"),
     ],
@@ -208,7 +223,7 @@ def test_the_full_fit_meets_its_quality_bounds(spark, medium_folder, tmp_path):
     assert scores.prediction.mean() == pytest.approx(train.agg(F.avg("y")).first()[0], abs=0.04)
 
     booster = ModelStore(spark, str(tmp_path)).load_all()["subsampled"]
-    curve = boosting.logloss_curve(booster, model_matrix(train)).orderBy("rounds").toPandas()
+    curve = boosting.logloss_curve(spark, booster).orderBy("rounds").toPandas()
     assert curve.rounds.tolist() == list(range(10, 301, 10))
     assert curve.logloss.pct_change().max() <= 0.01
     assert curve.logloss.iat[-1] < min(curve.logloss[0], 0.8 * curve.base_logloss[0])

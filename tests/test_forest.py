@@ -1,12 +1,19 @@
 """The forest learns what is there, and its out-of-bag scores do not flatter it."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast.models import forest as forests
+from cartcast.models import node_tables
 from cartcast.models.forest import fit_forest, out_of_bag_r2, out_of_bag_scores
 from cartcast.operators.features import FEATURES
+from cartcast.operators.skew import GROUP_LIMIT_SETTING
 from cartcast.plans import learning
+from cartcast.session import sql_settings
+from tests.compare import assert_same_table
 
 
 def planted(spark, label, features=FEATURES):
@@ -38,6 +45,43 @@ def test_noise_is_memorised_in_the_bag_but_not_out_of_it(spark):
     assert out_of_bag_r2(out_of_bag_scores(forest, train)) < 0.01
 
 
+def test_trees_are_the_same_wherever_their_nodes_are_grown(spark, monkeypatch):
+    matrix = planted(spark, lambda x: (x[0] > 7) | (F.xxhash64("id") % 3 == 0), FEATURES[:6])
+    train = matrix.where("split = 'train'")
+    in_tasks = fit_forest(train, trees=4, min_leaf_rows=1)
+    monkeypatch.setattr(node_tables, "OPEN_NODES", 7)
+    with sql_settings(spark, {GROUP_LIMIT_SETTING: "500"}):
+        in_passes = fit_forest(train, trees=4, min_leaf_rows=1)
+    assert_same_table(out_of_bag_scores(in_passes, matrix), out_of_bag_scores(in_tasks, matrix))
+
+    subtrees = [np.frombuffer(row.nodes, node_tables.NODE) for row in in_passes.subtrees.collect()]
+    assert max(map(len, in_tasks.crowns)) == 1 and min(map(len, in_passes.crowns)) > 10
+    assert max(nodes["rows"][0] for nodes in subtrees) <= 500
+    assert max(nodes["depth"].max() for nodes in subtrees) > 20
+
+
+def test_full_crowns_stop_growing_and_still_score_every_row(spark, monkeypatch, caplog):
+    monkeypatch.setattr(forests, "MAX_CROWN_NODES", 5)
+    matrix = planted(spark, lambda x: x[0] + x[1] > 9)
+    with sql_settings(spark, {GROUP_LIMIT_SETTING: "100"}):
+        forest = fit_forest(matrix.where("split = 'train'"), trees=2)
+    tests = out_of_bag_scores(forest, matrix).where("split = 'test'").toPandas()
+    assert set(tests.trees_used) == {2} and "The crowns are full" in caplog.text
+
+
+def test_a_fully_grown_tree_fits_every_row_in_memory_that_ignores_its_depth():
+    random = np.random.default_rng(0)
+    codes, labels = random.integers(1, 33, (30_000, 8), np.uint8), random.integers(0, 2, 30_000)
+    bag = node_tables.Bag(codes, labels, np.ones(30_000, np.uint8))
+    tracemalloc.start()
+    nodes = node_tables.grow_tree(bag, 0, 33, node_tables.Limits(1, np.inf))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    reached = nodes[node_tables.leaves(nodes, codes)]
+    assert (reached["positives"] / reached["rows"] == labels).all()
+    assert nodes["depth"].max() > 35 and peak < 40_000_000
+
+
 def test_each_tree_draws_its_own_bootstrap_and_the_forest_explains_reorders(
     spark, medium_folder, caplog
 ):

@@ -53,7 +53,7 @@ def test_the_search_keeps_the_model_and_settings_with_the_lowest_loss(
     assert best.base_logloss == pytest.approx(brute_force.log_loss(valid.y, fit.y.mean()))
 
     main(["train", folder, "--recipe", models.recipe_path, "--rounds", "1"])
-    assert models.load_all()["chosen"].getMaxBins() == best.max_bins
+    assert models.load_all()["chosen"].settings.max_bins == best.max_bins
 
 
 def test_each_feature_list_gets_its_own_model_and_report(spark, small_folder, tmp_path, caplog):
