@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from cartcast.jobs.calibration import correct_scores
 from cartcast.jobs.exports import export_f1_baskets, export_streaks, export_threshold_baskets
-from cartcast.jobs.features import build_feature_store
-from cartcast.jobs.submission import run_submission
+from cartcast.jobs.feature_refresh import refresh_features
+from cartcast.jobs.features import build_feature_store, load_csv_shop
+from cartcast.jobs.submission import run_submission, submit_from_store
 from cartcast.jobs.training import run_scoring, run_training
 from cartcast.jobs.trials import search_settings
 from cartcast.models.recipes import Recipe
@@ -19,7 +20,7 @@ from cartcast.operators.history import RECENT_WINDOW
 from cartcast.operators.predictions import PROBABILITY_FLOOR, SCORE_COLUMNS
 from cartcast.plans.catalog import all_queries
 from cartcast.session import build_session
-from cartcast.sources.csv_tables import csv_paths
+from cartcast.sources.csv_tables import Inputs, csv_paths
 from cartcast.sources.folders import read_text
 from cartcast.sources.schemas import TABLE_SCHEMAS
 from cartcast.streaming.runner import CATCH_UP, FILES_PER_BATCH, Pace
@@ -39,6 +40,8 @@ _ARGUMENTS = {
     "inputs": {"help": "the folder of the input tables"},
     "scores": {"help": "a Parquet table of order_id, product_id and scores"},
     "output_folder": {"help": "the folder that the job keeps its results in"},
+    "store_folder": {"help": "the folder of a job that built or refreshed the features"},
+    "deliveries": {"help": "a Parquet table of delivered files, laid out like csv_files"},
     "--table": {
         "type": _table_path,
         "action": "append",
@@ -48,6 +51,7 @@ _ARGUMENTS = {
     "--recipe": {"help": "a JSON file of features and booster settings, or a job's recipe folder"},
     "--rounds": {"type": int, "help": "trees per booster, instead of the recipe's"},
     "--rebuild": {"action": "store_true", "help": "start anew even if features are stored"},
+    "--check-inputs": {"action": "store_true", "help": "rebuild if the input files have changed"},
     "--refit": {"action": "store_true", "help": "fit the boosters even if they are stored"},
     "--models": {"help": "another job's folder to take the boosters from"},
     "--window": {"type": int, "default": RECENT_WINDOW, "help": "recent orders per user"},
@@ -63,7 +67,14 @@ _ARGUMENTS = {
 
 def _search(spark: SparkSession, output_folder: str, recipe: Recipe) -> None:
     """Try each booster of a recipe on held-out users, and keep the best."""
-    search_settings(spark, output_folder, list(recipe.boosters.values()), recipe.features)
+    candidates = list(recipe.boosters.values())
+    search_settings(spark, output_folder, candidates, recipe.features, recipe.keep_missing)
+
+
+def _refresh(spark: SparkSession, inputs: Inputs, output_folder: str, deliveries: str) -> None:
+    """Bring the stored features of CSV tables up to date with delivered files."""
+    build_feature_store(spark, inputs, output_folder)
+    refresh_features(load_csv_shop(spark, inputs), spark.read.parquet(deliveries), output_folder)
 
 
 def _correct(spark: SparkSession, scores: str, **options) -> None:
@@ -100,13 +111,17 @@ def _query(spark: SparkSession, name: str, inputs: str, save: str | None, **opti
 
 
 _FROM_CSV = ["inputs", "output_folder", "--table"]
+_FITTING = ["--recipe", "--rounds"]
+_REUSE = ["--rebuild", "--check-inputs"]
 
 # Each command's job, and the arguments that are passed to it by name.
 _COMMANDS: dict[str, tuple[Callable[..., object], list[str]]] = {
-    "submit": (run_submission, [*_FROM_CSV, "--recipe", "--rounds", "--rebuild"]),
-    "features": (build_feature_store, [*_FROM_CSV, "--rebuild"]),
-    "search": (_search, ["output_folder", "--recipe", "--rounds"]),
-    "train": (run_training, ["output_folder", "--recipe", "--rounds", "--refit"]),
+    "submit": (run_submission, [*_FROM_CSV, *_FITTING, *_REUSE]),
+    "submit-stored": (submit_from_store, ["store_folder", "output_folder", *_FITTING, "--refit"]),
+    "features": (build_feature_store, [*_FROM_CSV, *_REUSE]),
+    "refresh": (_refresh, [*_FROM_CSV, "deliveries"]),
+    "search": (_search, ["output_folder", *_FITTING]),
+    "train": (run_training, ["output_folder", *_FITTING, "--refit"]),
     "score": (run_scoring, ["output_folder", "--models"]),
     "correct": (_correct, ["scores", "output_folder", "--columns"]),
     "streaks": (export_streaks, [*_FROM_CSV, "--window"]),

@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.operators.features import candidate_features, with_extra_features
-from cartcast.operators.history import TARGET_SPLITS
+from cartcast.operators.history import TARGET_SPLITS, target_orders
 from cartcast.operators.relational import union_all
 from cartcast.session import run_concurrently
-from cartcast.sources.csv_tables import Inputs, read_csv_table
+from cartcast.sources.csv_tables import Inputs, csv_paths, read_csv_table
 from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.folders import materialize, scratch_scope
+from cartcast.sources.origins import describe_files, describe_function
 from cartcast.sources.tables import Shop
 
 logger = logging.getLogger(__name__)
@@ -32,38 +34,79 @@ def load_csv_shop(spark: SparkSession, inputs: Inputs) -> Shop:
     return Shop(*run_concurrently(spark, load, Shop._fields))
 
 
+def listed_targets(orders: DataFrame) -> DataFrame:
+    """What a feature store keeps of each target order."""
+    return target_orders(orders).select("order_id", "user_id", "split")
+
+
+def describe_inputs(spark: SparkSession, inputs: Inputs) -> dict[str, str]:
+    """The state of the files of each table that features are built from."""
+    paths = [csv_paths(inputs)[name] for name in Shop._fields]
+    return dict(zip(Shop._fields, run_concurrently(spark, partial(describe_files, spark), paths)))
+
+
+def describe_extras(extra_features: Sequence[ExtraFeatures]) -> dict[str, str]:
+    """The entry for a caller's own features in the origin of a build."""
+    return {"extra_features": ", ".join(map(describe_function, extra_features))}
+
+
 def ensure_features(
     store: FeatureStore,
     load_shop: Callable[[], Shop],
     rebuild: bool = False,
     extra_features: Sequence[ExtraFeatures] = (),
+    describe_shop: Callable[[], dict[str, str]] = dict,
 ) -> bool:
     """Make the store complete, and return whether it was reused as it stood.
 
-    ``load_shop`` is called only for a build, so a complete store needs no inputs. Changed inputs
-    or extra features are not noticed either: pass ``rebuild`` for those.
+    ``load_shop`` and ``describe_shop`` are called only for a build, so a complete store needs no
+    inputs. The description is taken first, so that a change during the build is noticed later.
     """
     if store.is_complete() and not rebuild:
         logger.info("Reusing the features in %s", store.path)
         return True
-    logger.info("Building the features in %s", store.path)
+    logger.info("Building the features in %s", store.folder)
+    origin = describe_shop() | describe_extras(extra_features)
     with scratch_scope(store.spark):
         shop = load_shop()
         extras = [make(shop) for make in extra_features]
-        store.write(with_extra_features(candidate_features(shop), extras))
+        rows = with_extra_features(candidate_features(shop), extras)
+        store.write(rows, origin, targets=listed_targets(shop.user_orders))
     return False
 
 
+def changed_inputs(
+    store: FeatureStore, inputs: Inputs, extra_features: Sequence[ExtraFeatures] = ()
+) -> list[str]:
+    """The tables whose files differ from those behind a complete store, and ``extra_features``.
+
+    Files are compared by name, size and time, without being read. Whatever the store has no record
+    of counts as changed.
+    """
+    current = describe_inputs(store.spark, inputs) | describe_extras(extra_features)
+    recorded = store.snapshot().origin
+    return [name for name, state in current.items() if recorded.get(name) != state]
+
+
 def build_feature_store(
     spark: SparkSession,
     inputs: Inputs,
     output_folder: str,
     rebuild: bool = False,
     extra_features: Sequence[ExtraFeatures] = (),
+    check_inputs: bool = False,
 ) -> FeatureStore:
-    """Build the train and test features from CSV tables, unless they are stored already."""
+    """Build the train and test features from CSV tables, unless they are stored already.
+
+    A complete store is reused without a look at the inputs, unless ``check_inputs`` asks for one.
+    """
     store = FeatureStore(spark, output_folder)
-    ensure_features(store, lambda: load_csv_shop(spark, inputs), rebuild, extra_features)
+    if check_inputs and not rebuild and store.is_complete():
+        changed = changed_inputs(store, inputs, extra_features)
+        logger.info("Changed since the features were built: %s", ", ".join(changed) or "nothing")
+        rebuild = bool(changed)
+    load, describe = (partial(step, spark, inputs) for step in (load_csv_shop, describe_inputs))
+    ensure_features(store, load, rebuild, extra_features, describe)
     return store
 
 

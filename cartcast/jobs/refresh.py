@@ -11,21 +11,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.jobs.features import ensure_features
 from cartcast.jobs.loads import load_deliveries
-from cartcast.operators.features import candidate_features
-from cartcast.operators.history import strict_sequence, with_finite_gap
-from cartcast.operators.products import product_features, product_stats, with_reorder_rate
+from cartcast.operators.history import with_finite_gap
+from cartcast.operators.products import product_stats, with_reorder_rate
 from cartcast.operators.relational import LINE_KEY, PAIR_KEY, union_all
 from cartcast.operators.skew import scattered
 from cartcast.operators.streaks import order_streaks, streak_changes
 from cartcast.session import run_concurrently
 from cartcast.sources.deliveries import LAYOUTS, ORIGIN, newest_records
-from cartcast.sources.feature_store import FeatureStore
-from cartcast.sources.folders import materialize, scratch_scope
+from cartcast.sources.folders import materialize
 from cartcast.sources.schemas import RECORD_ORIGIN
 from cartcast.sources.stored_table import StoredTable
-from cartcast.sources.tables import Shop
 
 
 def _prepare(
@@ -149,7 +145,7 @@ def store_streak_changes(
     table.write(rows, version, deleted=F.col("outcome") == "deleted")
 
 
-def _touched_users(records: Sequence[DataFrame], orders: Sequence[DataFrame]) -> DataFrame:
+def touched_users(records: Sequence[DataFrame], orders: Sequence[DataFrame]) -> DataFrame:
     """Everyone who owns, in any version of the orders, an order that one of the records names."""
     named = union_all(rows.select("order_id") for rows in records).distinct()
     owners = union_all(rows.select("order_id", "user_id") for rows in orders)
@@ -167,7 +163,7 @@ def refresh_streaks(
         order_streaks(orders, lines), PAIR_KEY, files, ["orders", "order_lines"], folder
     )
     records = [_of_files(rows, files) for rows in (new_orders, new_lines)]
-    touched = _touched_users(records, [orders, new_orders])
+    touched = touched_users(records, [orders, new_orders])
 
     kept = orders.join(new_orders.select("order_id").distinct(), "order_id", "left_anti")
     merged_orders = union_all(
@@ -180,42 +176,3 @@ def refresh_streaks(
     changes = materialize(streak_changes(old, order_streaks(their_orders, merged_lines)))
     store_streak_changes(table, changes)
     return changes
-
-
-def _merged(original: DataFrame, delivered: DataFrame, kind: str) -> DataFrame:
-    """A table in which each delivered key's newest record replaces all of that key's rows."""
-    newest = materialize(newest_records(delivered, kind).select(*original.columns))
-    return original.join(newest, list(LAYOUTS[kind].key), "left_anti").unionByName(newest)
-
-
-def refresh_features(shop: Shop, files: DataFrame, folder: str) -> DataFrame:
-    """Make the folder's feature store equal a build on the merged tables, and return its rows.
-
-    Only users whose orders were delivered are built anew; the others keep their rows and get the
-    new product figures. Both splits change at once, and only if there are new records.
-    """
-    spark, kinds = files.sparkSession, ("orders", "order_lines", "products")
-    store = FeatureStore(spark, folder)
-    ensure_features(store, lambda: shop)
-    orders, lines, products = delivered = run_concurrently(
-        spark, lambda kind: load_deliveries(files, kind, f"{folder}/deliveries").accepted, kinds
-    )
-    # Loaded records are never removed, so their number tells which of them a build has seen.
-    records = sum(rows.count() for rows in delivered)
-    note = f"Refreshed with {records} delivered records"
-    if not records or store.note() == note:
-        return store.read()
-
-    with scratch_scope(spark):
-        touched = _touched_users([orders, lines], [shop.user_orders, orders])
-        theirs = Shop(
-            _merged(shop.user_orders, orders, "orders").join(touched, "user_id", "left_semi"),
-            _merged(shop.prior_lines, lines, "order_lines"),
-            shop.train_lines,
-            _merged(shop.products, products, "products"),
-        )
-        figures = product_features(theirs.products, theirs.prior_lines)
-        others = store.read().join(touched, "user_id", "left_anti").drop(*figures.columns[1:])
-        others = others.join(scattered(figures), "product_id", "left")
-        store.write(candidate_features(theirs, strict_sequence()).unionByName(others), note)
-    return store.read()

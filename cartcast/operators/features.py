@@ -40,6 +40,7 @@ FEATURES = (
     "up_same_dow_as_last_order",
     "order_streak",
 )
+CANDIDATE_COLUMNS = ("split", *LINE_KEY, "user_id", "y", *FEATURES)
 
 
 def _pair_features() -> dict[str, Column]:
@@ -68,7 +69,9 @@ def candidate_pair_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return candidates.select(*LINE_KEY, "user_id", *features)
 
 
-def candidate_features(shop: Shop, sequence: Column | str = "order_number") -> DataFrame:
+def candidate_features(
+    shop: Shop, sequence: Column | str = "order_number", figures: DataFrame | None = None
+) -> DataFrame:
     """All train and test candidates, with their label and their features.
 
     Features may be null: the gap of a first order, the columns of an uncatalogued product, or the
@@ -76,9 +79,12 @@ def candidate_features(shop: Shop, sequence: Column | str = "order_number") -> D
 
     Recent orders get their bits before the join to the lines, so that one join and one aggregate
     of the lines serve the user features, the pair features and the streak. Users without a target
-    are left out of both. ``sequence`` tells which of a user's orders is the later one.
+    are left out of both. ``sequence`` tells which of a user's orders is the later one. A shop of
+    only some users needs the product ``figures`` of all.
     """
     orders, lines = shop.user_orders, shop.prior_lines
+    if figures is None:
+        figures = product_features(shop.products, lines)
     history = purchase_history(_of_target_users(with_order_bits(orders), orders), lines)
     pairs = shared(pair_totals(history, F.bit_or("order_bit").alias("bought"), sequence=sequence))
     users = user_totals(orders, pairs, F.bit_or("bought").alias("filled"))
@@ -93,12 +99,18 @@ def candidate_features(shop: Shop, sequence: Column | str = "order_number") -> D
     }
     return (
         with_train_label(pairs.join(scattered(targets), "user_id"), shop.train_lines)
-        .join(scattered(product_features(shop.products, lines)), "product_id", "left")
+        .join(scattered(figures), "product_id", "left")
         .withColumns(derived)
-        .select("split", *LINE_KEY, "user_id", "y", *FEATURES)
+        .select(*CANDIDATE_COLUMNS)
     )
 
 
+def with_product_figures(candidates: DataFrame, figures: DataFrame) -> DataFrame:
+    """The candidates with newer rows of :func:`product_features` in place of those they hold."""
+    bare = candidates.drop(*(name for name in figures.columns if name != "product_id"))
+    return bare.join(scattered(figures), "product_id", "left").select(*candidates.columns)
+
+
 def with_extra_features(candidates: DataFrame, extras: Iterable[DataFrame]) -> DataFrame:
     """Add the columns of tables with one row per user, product, order or a combination of these."""
     for extra in extras:
@@ -106,5 +118,6 @@ def with_extra_features(candidates: DataFrame, extras: Iterable[DataFrame]) -> D
         taken = set(extra.columns).intersection(candidates.columns).difference(keys)
         if taken or not keys:
             raise ValueError(f"Extra features need a key and new names, not {extra.columns}")
-        candidates = candidates.join(scattered(extra), keys, "left")
+        columns = [*candidates.columns, *(name for name in extra.columns if name not in keys)]
+        candidates = candidates.join(scattered(extra), keys, "left").select(*columns)
     return candidates

@@ -39,6 +39,17 @@ def above(predictions: DataFrame, floor: float) -> DataFrame:
     return computed.where(usable(prediction) > floor)
 
 
+def shortlists(predictions: DataFrame, floor: float = PROBABILITY_FLOOR) -> DataFrame:
+    """Each order's ``kept_ids`` above the floor and ``kept_probabilities``, likeliest first.
+
+    Ties go by ascending id. A task gathers nothing but the two lists that it returns.
+    """
+    item = F.struct((-F.col("prediction")).alias("place"), "product_id", "prediction")
+    ranked = F.sort_array(F.collect_set(item))
+    lists = ranked.product_id.alias("kept_ids"), ranked.prediction.alias("kept_probabilities")
+    return above(predictions, floor).groupBy("order_id").agg(*lists)
+
+
 class HotOrders(NamedTuple):
     """The orders whose lists are too long for one task, if there are any."""
 

@@ -21,10 +21,15 @@ def product_stats(lines: DataFrame) -> DataFrame:
     return with_reorder_rate(counts)
 
 
+def catalogued_stats(products: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every catalogue product with its shelf and its :func:`product_stats`, 0 where unknown."""
+    shelves = products.select("product_id", "aisle_id", "department_id")
+    return shelves.join(stats, "product_id", "left").fillna(0)
+
+
 def product_features(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Every catalogue product with its shelf and its counts. Whatever is unknown becomes 0."""
-    shelves = products.select("product_id", "aisle_id", "department_id")
-    return shelves.join(product_stats(lines), "product_id", "left").fillna(0)
+    return catalogued_stats(products, product_stats(lines))
 
 
 def aisle_reorder_rates(products: DataFrame, lines: DataFrame) -> DataFrame:

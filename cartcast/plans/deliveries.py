@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs import refresh
+from cartcast.jobs.feature_refresh import refresh_features
 from cartcast.jobs.loads import load_deliveries
+from cartcast.jobs.submission import submit_from_store
+from cartcast.models.recipes import BOOSTING_ROUNDS, Recipe
 from cartcast.sources.deliveries import load_audit
 from cartcast.sources.folders import scratch_folder
 from cartcast.sources.tables import read_shop, read_table, read_tables
@@ -58,4 +61,13 @@ def order_streak_refresh(spark: SparkSession, folder: str, store: str | None = N
 def feature_store_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The stored train and test features after all deliveries."""
     shop, files = read_shop(spark, folder), read_table(spark, folder, "csv_files")
-    return refresh.refresh_features(shop, files, store or scratch_folder(spark, "features"))
+    return refresh_features(shop, files, store or scratch_folder(spark, "features"))
+
+
+def refreshed_store_submission(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """The basket of each order that is a test order after all deliveries, with its shortlist."""
+    store = store or scratch_folder(spark, "submission")
+    feature_store_refresh(spark, folder, store)
+    return submit_from_store(spark, store, store, Recipe().with_rounds(rounds)).explained()

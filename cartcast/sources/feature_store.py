@@ -1,23 +1,102 @@
 """The stored matrices: ``features/split=train`` and ``features/split=test`` in a job's folder.
 
 A complete build is never overwritten. The next goes to ``features-1``, then ``features-2``, and
-counts once it is complete, so a stop leaves both splits old or both new. Older builds may be
-deleted.
+counts once it is complete, so a stop leaves everything old or everything new.
+
+Beside its splits a build holds its target orders, those without candidates too, and a record of
+what it was built from. A refresh may write a *patch*: a build of only some users, which takes the
+others from an earlier whole build and gives all of them new product figures.
 """
 
-import re
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartcast.operators.features import with_product_figures
 from cartcast.operators.history import TARGET_SPLITS
-from cartcast.sources.folders import exists, is_complete, list_names, read_text, write_text
+from cartcast.session import run_concurrently
+from cartcast.sources.folders import (
+    exists,
+    is_complete,
+    numbered_folders,
+    read_text,
+    write_new_file,
+)
 from cartcast.sources.tables import empty_table
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of a store. All that is read from it belongs together, whatever is built later."""
+
+    spark: SparkSession
+    folder: str
+    number: int
+
+    @property
+    def path(self) -> str:
+        """The folder of this build."""
+        return f"{self.folder}/features" + (f"-{self.number}" if self.number else "")
+
+    def is_complete(self) -> bool:
+        """Whether the whole and both splits are marked complete."""
+        parts = ["", *(f"/split={split}" for split in TARGET_SPLITS)]
+        return all(is_complete(self.spark, self.path + part) for part in parts)
+
+    @cached_property
+    def _about(self) -> dict:
+        path = f"{self.path}/_about/build.json"
+        return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else {}
+
+    @property
+    def origin(self) -> dict[str, str]:
+        """What the build noted about its inputs."""
+        return self._about.get("origin", {})
+
+    @property
+    def base(self) -> Self | None:
+        """The whole build that this one patches, if it is a patch."""
+        number = self._about.get("base")
+        return None if number is None else Snapshot(self.spark, self.folder, number)
+
+    def table(self, name: str) -> DataFrame | None:
+        """One of the tables that were written along with the splits, if it is there."""
+        path = f"{self.path}/_tables/{name}"
+        return self.spark.read.parquet(path) if exists(self.spark, path) else None
+
+    def own_features(self, *splits: str) -> DataFrame:
+        """The rows in this build's own folder, as they were written."""
+        folders = [f"{self.path}/split={split}" for split in splits or TARGET_SPLITS]
+        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return rows.select("split", *(name for name in rows.columns if name != "split"))
+
+    def features(self, *splits: str) -> DataFrame:
+        """The current rows of the given splits, or of both."""
+        rows = self._patched(lambda build: build.own_features(*splits))
+        return rows if self.base is None else with_product_figures(rows, self.table("figures"))
+
+    def targets(self, *splits: str) -> DataFrame:
+        """The ``order_id``, ``user_id`` and ``split`` of the orders to predict."""
+        if self.table("targets") is None:
+            raise FileNotFoundError(f"{self.path} lists no target orders; rebuild the features")
+        targets = self._patched(lambda build: build.table("targets"))
+        return targets.where(F.col("split").isin(*splits or TARGET_SPLITS))
+
+    def _patched(self, rows_of: Callable[[Self], DataFrame]) -> DataFrame:
+        if self.base is None:
+            return rows_of(self)
+        others = rows_of(self.base).join(self.table("users"), "user_id", "left_anti")
+        return rows_of(self).unionByName(others)
+
+
 @dataclass(frozen=True)
 class FeatureStore:
-    """A build counts only if the whole and both splits are marked complete."""
+    """The builds in a job's folder, which has one writer at a time."""
 
     spark: SparkSession
     folder: str
@@ -25,51 +104,60 @@ class FeatureStore:
     @property
     def path(self) -> str:
         """The folder of the latest complete build, or of the first if there is none."""
-        return self._build_folder(self._latest() or 0)
+        return (self._latest() or Snapshot(self.spark, self.folder, 0)).path
 
     def is_complete(self) -> bool:
         """Whether one and the same build finished writing both splits."""
         return self._latest() is not None
 
     def split_folder(self, split: str) -> str:
-        """The plain Parquet folder of one split."""
+        """The plain Parquet folder of one split. That of a patch lacks the other users."""
         return f"{self.path}/split={split}"
 
-    def note(self) -> str:
-        """What the latest build said about its inputs."""
-        path = f"{self.path}/_about/note"
-        return read_text(self.spark, path) if exists(self.spark, path) else ""
+    def snapshot(self) -> Snapshot:
+        """The latest complete build."""
+        if (latest := self._latest()) is None:
+            raise FileNotFoundError(f"{self.folder} holds no complete feature store")
+        return latest
 
-    def write(self, candidates: DataFrame, note: str = "") -> None:
-        """Store both splits in one pass as the next build, in place of any unfinished one."""
+    def read(self, *splits: str) -> DataFrame:
+        """The current rows of the given splits, or of both."""
+        return self.snapshot().features(*splits)
+
+    def write(
+        self,
+        candidates: DataFrame,
+        origin: Mapping[str, str] | None = None,
+        base: Snapshot | None = None,
+        **tables: DataFrame,
+    ) -> None:
+        """Store both splits and some named ``tables`` as the next build, over any unfinished one.
+
+        A patch of a ``base`` needs the tables ``users``, whose rows it replaces, and ``figures``.
+        """
         latest = self._latest()
-        path = self._build_folder(0 if latest is None else latest + 1)
+        path = Snapshot(self.spark, self.folder, latest.number + 1 if latest else 0).path
         writer = candidates.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy="split")
-        if note:
-            write_text(self.spark, f"{path}/_about/note", note)
+        run_concurrently(
+            self.spark, lambda name: tables[name].write.parquet(f"{path}/_tables/{name}"), tables
+        )
+        about = {"origin": dict(origin or {}), "base": base.number if base else None}
+        write_new_file(self.spark, f"{path}/_about/build.json", json.dumps(about, indent=2))
         # An empty append gives each split its own marker, and a schema even if it has no rows.
         nothing = empty_table(self.spark, candidates.drop("split").schema)
         for split in TARGET_SPLITS:
             nothing.write.parquet(f"{path}/split={split}", mode="append")
 
-    def read(self, *splits: str) -> DataFrame:
-        """The rows of the given splits, or of both."""
-        if (latest := self._latest()) is None:
-            raise FileNotFoundError(f"{self.folder} holds no complete feature store")
-        path = self._build_folder(latest)
-        folders = [f"{path}/split={split}" for split in splits or TARGET_SPLITS]
-        rows = self.spark.read.option("basePath", path).parquet(*folders)
-        return rows.select("split", *(name for name in rows.columns if name != "split"))
+    def unused_folders(self) -> list[str]:
+        """The earlier builds that the current one does not read, which their owner may delete."""
+        current = self.snapshot()
+        earlier = [build for build in self._builds() if build.number < current.number]
+        return [build.path for build in earlier if build != current.base and build.is_complete()]
 
-    def _build_folder(self, build: int) -> str:
-        return f"{self.folder}/features-{build}" if build else f"{self.folder}/features"
+    def _builds(self) -> list[Snapshot]:
+        numbers = [0, *numbered_folders(self.spark, self.folder, "features")]
+        return [Snapshot(self.spark, self.folder, number) for number in numbers]
 
-    def _latest(self) -> int | None:
-        names = list_names(self.spark, self.folder)
-        later = [int(match[1]) for name in names if (match := re.match(r"features-(\d+)$", name))]
-        parts = ["", *(f"/split={split}" for split in TARGET_SPLITS)]
-        for build in sorted([0, *later], reverse=True):
-            if all(is_complete(self.spark, self._build_folder(build) + part) for part in parts):
-                return build
-        return None
+    def _latest(self) -> Snapshot | None:
+        return next((build for build in reversed(self._builds()) if build.is_complete()), None)

@@ -141,7 +141,7 @@ def test_a_stop_after_the_fits_repeats_none_but_a_rebuild_does(
     monkeypatch.setattr(boosting, "fit_booster", fit)
     command = ["submit", csv_folder, str(tmp_path), "--rounds", "2"]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(submission, "predict_baskets", Mock(side_effect=InterruptedError))
+        patch.setattr(submission, "predict", Mock(side_effect=InterruptedError))
         main(command)
     main(command)
     assert fit.call_count == 2 and submitted(tmp_path)
@@ -169,8 +169,9 @@ def test_the_main_job_takes_any_file_names_layouts_features_and_settings(
     stored = FeatureStore(spark, f"{tmp_path}/out").read()
     assert_same_table(stored.select(*expected.column_names), expected)
     model = ModelStore(spark, f"{tmp_path}/out").load_all()["own"]
-    assert (model.numFeatures, model.getMaxBins(), model.getNumTrees) == (2, 128, 2)
-    assert model.featureImportances[1] > 0
+    assert (len(model.bins.thresholds), model.settings.max_bins, len(model.trees)) == (2, 128, 2)
+    importance = boosting.feature_importance(spark, {"own": model}, recipe.features)
+    assert dict(rows(importance, "feature", "importance"))["longest_pause"] > 0
 
 
 def test_test_orders_without_candidates_get_none_without_a_fit(csv_folder, tmp_path, monkeypatch):
