@@ -166,7 +166,8 @@ def staged_log_losses(booster: Booster, labelled: DataFrame) -> dict[int, float]
                 losses.append(summed_log_loss(margins, batch["y"].to_numpy()))
             yield pa.record_batch({"trees": ends, "loss": losses, "rows": [len(batch)] * len(ends)})
 
-    sums = labelled.select("y", "features").mapInArrow(measure, "trees long, loss double, rows long")
+    schema = "trees long, loss double, rows long"
+    sums = labelled.select("y", "features").mapInArrow(measure, schema)
     return dict(sorted(sums.groupBy("trees").agg(F.sum("loss") / F.sum("rows")).collect()))
 
 

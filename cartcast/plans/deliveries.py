@@ -8,6 +8,7 @@ from cartcast.jobs.loads import load_deliveries
 from cartcast.jobs.submission import submit_from_store
 from cartcast.models.recipes import BOOSTING_ROUNDS, Recipe
 from cartcast.sources.deliveries import load_audit
+from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.folders import scratch_folder
 from cartcast.sources.tables import read_shop, read_table, read_tables
 
@@ -64,6 +65,15 @@ def feature_store_refresh(spark: SparkSession, folder: str, store: str | None =
     return refresh_features(shop, files, store or scratch_folder(spark, "features"))
 
 
+def refreshed_target_orders(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
+    """The train and test orders that the feature store holds after all deliveries."""
+    store = store or scratch_folder(spark, "features")
+    feature_store_refresh(spark, folder, store)
+    return FeatureStore(spark, store).snapshot().candidate_counts()
+
+
 def refreshed_store_submission(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:

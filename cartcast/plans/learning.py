@@ -10,8 +10,9 @@ from cartcast.jobs.features import ensure_features
 from cartcast.jobs.submission import evaluate_on_holdout
 from cartcast.jobs.training import run_scoring, run_training, train_booster
 from cartcast.jobs.trials import compare_with_blend, search_settings
-from cartcast.models import boosting, forest, linear, neighbours
+from cartcast.models import boosting, forest, linear, neighbours, tree_records
 from cartcast.models.recipes import BOOSTERS, BOOSTING_ROUNDS, Recipe
+from cartcast.operators.features import FEATURES
 from cartcast.operators.relational import LINE_KEY
 from cartcast.operators.splits import is_held_out, rows_of_split
 from cartcast.plans.candidates import model_matrix
@@ -109,6 +110,17 @@ def symmetric_booster_trees(
     return _listed_trees(spark, _with_features(spark, folder, store), "plain", rounds)
 
 
+def missing_value_routes(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """What a gap in each feature says about the label, and where the subsampled trees send it."""
+    store = _with_features(spark, folder, store)
+    train = FeatureStore(spark, store).read("train")
+    settings = replace(BOOSTERS["subsampled"], rounds=rounds)
+    trees = train_booster(train, settings, f"{store}/trials/missing_values")
+    return tree_records.missing_value_routes(trees, train, FEATURES)
+
+
 def booster_blend_comparison(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
@@ -176,6 +188,13 @@ def forest_oob_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores
 
 
+def forest_tree_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """How large and how deep each fully grown tree of that forest is."""
+    train = materialize(_train_matrix(spark, folder))
+    trees = forest.no_trees(spark) if train.isEmpty() else forest.fit_forest(train)
+    return forest.tree_shapes(trees)
+
+
 def knn_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each test candidate's five nearest train candidates, and the mean of their labels."""
     matrix = materialize(model_matrix(spark, folder))

@@ -87,6 +87,12 @@ class Snapshot:
         targets = self._patched(lambda build: build.table("targets"))
         return targets.where(F.col("split").isin(*splits or TARGET_SPLITS))
 
+    def candidate_counts(self, *splits: str) -> DataFrame:
+        """The :meth:`targets`, each with its number of ``candidates``, which may be 0."""
+        counts = self.features(*splits).groupBy("order_id").agg(F.count("*").alias("candidates"))
+        counted = self.targets(*splits).join(counts, "order_id", "left")
+        return counted.fillna(0, "candidates")
+
     def _patched(self, rows_of: Callable[[Self], DataFrame]) -> DataFrame:
         if self.base is None:
             return rows_of(self)

@@ -16,6 +16,7 @@ from cartcast.models.bins import BELOW_ALL, fit_bins
 from cartcast.models.matrix import model_matrix, row_draws, row_hash
 from cartcast.models.recipes import BOOSTERS, BoosterSettings, Recipe
 from cartcast.models.store import ModelStore
+from cartcast.models.tree_records import missing_value_routes
 from cartcast.operators.features import FEATURES
 from cartcast.plans import learning
 from cartcast.sources.feature_store import FeatureStore
@@ -164,6 +165,15 @@ def test_missing_is_told_from_minus_one_only_if_it_is_kept(spark, keep_missing):
         assert ((scores[f"{name}_score"] - scores.y).abs() < 0.1).all() == keep_missing
 
 
+def test_the_report_shows_the_side_that_missing_values_behave_like(noisy, tmp_path):
+    trees = train_booster(noisy, replace(PENALISED, max_depth=1), str(tmp_path), features=NAMES)
+    report = {row.feature: row for row in missing_value_routes(trees, noisy, NAMES).collect()}
+    table = noisy.toPandas()
+    rates = table.y[table.a.isna()].mean(), table.y[table.a.notna()].mean()
+    assert report["a"][1:] == pytest.approx((table.a.isna().sum(), *rates, 3, 3, 0))
+    assert report["d"][1:] == (0, None, pytest.approx(table.y.mean()), 0, 0, 0)
+
+
 def test_each_tree_draws_its_own_features(noisy, tmp_path):
     settings = replace(PENALISED, rounds=8, max_depth=2, feature_share=0.5)
     trees = train_booster(noisy, settings, str(tmp_path), features=NAMES).collect()
@@ -172,8 +182,8 @@ def test_each_tree_draws_its_own_features(noisy, tmp_path):
 
 
 def test_a_stopped_fit_goes_on_to_the_very_same_model(spark, noisy, tmp_path, monkeypatch):
-    shallow = {name: replace(own, max_depth=2, feature_share=0.75) for name, own in BOOSTERS.items()}
-    recipe, grow = Recipe(shallow, NAMES).with_rounds(23), boosting._grow
+    small = {name: replace(own, max_depth=2, feature_share=0.75) for name, own in BOOSTERS.items()}
+    recipe, grow = Recipe(small, NAMES).with_rounds(23), boosting._grow
     whole, stopped = (ModelStore(spark, f"{tmp_path}/{name}") for name in ("whole", "stopped"))
     ensure_boosters(whole, noisy, recipe)
 
@@ -237,11 +247,11 @@ def test_the_listed_trees_give_the_stored_scores(spark, odd_folder, tmp_path, ca
     with caplog.at_level("INFO", "cartcast"):
         trees = query(spark, odd_folder, str(tmp_path), rounds=10)
     store, as_numbers = FeatureStore(spark, str(tmp_path)), dict.fromkeys(FEATURES, float)
-    listed = [tree for tree, _ in replayed(trees, store.read("train").toPandas().astype(as_numbers))]
+    train, test = (store.read(split).toPandas().astype(as_numbers) for split in ("train", "test"))
+    listed = [tree for tree, _ in replayed(trees, train)]
     assert [tree.tree for tree in listed] == list(range(1, 11))
     assert f"after 10 trees: {listed[-1].logloss:.6f}" in caplog.text
 
-    test = store.read("test").toPandas().astype(as_numbers)
     scored = test.merge(pd.read_parquet(tmp_path / "scores"))
     expected = logistic(sum(added_by(tree, scored) for tree in listed))
     assert len(scored) == len(test) and scored.prediction.tolist() == pytest.approx(list(expected))

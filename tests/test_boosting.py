@@ -198,6 +198,8 @@ def test_the_queries_on_all_train_rows_cope_with_odd_rows(spark, odd_folder):
             deliveries.refreshed_store_submission,
             "bigint bigint bigint array<bigint> array<double> string",
         ),
+        (learning.missing_value_routes, "string bigint double double bigint bigint bigint"),
+        (learning.forest_tree_shapes, "bigint bigint bigint bigint bigint bigint"),
         (learning.forest_oob_scores, "bigint bigint string int int double"),
         (streams.stream_basket_predictions, "bigint bigint string"),
     ],

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from cartcast.models import forest as forests
 from cartcast.models import node_tables
-from cartcast.models.forest import fit_forest, out_of_bag_r2, out_of_bag_scores
+from cartcast.models.forest import fit_forest, out_of_bag_r2, out_of_bag_scores, tree_shapes
 from cartcast.operators.features import FEATURES
 from cartcast.operators.skew import GROUP_LIMIT_SETTING
 from cartcast.plans import learning
 from cartcast.session import sql_settings
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, rows
 
 
 def planted(spark, label, features=FEATURES):
@@ -57,7 +57,11 @@ def test_trees_are_the_same_wherever_their_nodes_are_grown(spark, monkeypatch):
     subtrees = [np.frombuffer(row.nodes, node_tables.NODE) for row in in_passes.subtrees.collect()]
     assert max(map(len, in_tasks.crowns)) == 1 and min(map(len, in_passes.crowns)) > 10
     assert max(nodes["rows"][0] for nodes in subtrees) <= 500
-    assert max(nodes["depth"].max() for nodes in subtrees) > 20
+
+    whole = [np.frombuffer(nodes, node_tables.NODE) for *_, nodes in rows(in_tasks.subtrees)]
+    expected = [(n, (own["left"] == 0).sum(), own["depth"].max()) for n, own in enumerate(whole)]
+    assert rows(tree_shapes(in_passes), "tree", "leaves", "depth") == expected
+    assert max(depth for *_, depth in expected) > 20
 
 
 def test_full_crowns_stop_growing_and_still_score_every_row(spark, monkeypatch, caplog):

@@ -48,7 +48,8 @@ def test_only_a_check_rebuilds_a_stale_store(spark, worked_folder, tmp_path):
     main(["features", inputs, output, "--check-inputs"])
     assert store.path.endswith("features") and changed_inputs(store, inputs) == []
 
-    (tmp_path / "csv/train_lines.csv/late.csv").write_text(f"{','.join(ORDER_LINES.names)}\n107,2,4,1")
+    header = ",".join(ORDER_LINES.names)
+    (tmp_path / "csv/train_lines.csv/late.csv").write_text(f"{header}\n107,2,4,1")
     main(["features", inputs, output])
     assert store.path.endswith("features") and changed_inputs(store, inputs) == ["train_lines"]
     main(["features", inputs, output, "--check-inputs"])
