@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and the folder of the
 input tables. All but the last return the columns that they were given, whatever their names. A null
-text counts as empty, null and repeated ids are allowed, and an empty table stays empty.
+text counts as empty, null and repeated ids are allowed, and an empty table stays empty. Every
+stage reads a text of any length whole; only packing cuts one, into pieces that are all kept.
 """
 
 import argparse
