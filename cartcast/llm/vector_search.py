@@ -6,7 +6,7 @@ ones, whose rows are ranked by exact distance. How many partitions it takes depe
 that number is measured against brute force unless it is given.
 
 A task compares at most about ``CELL_ROWS`` rows with as many queries. A partition with more of
-either, such as one that a third of all rows fall into, is cut into cells by hash.
+either, or with far more than the others, is cut into cells by hash.
 """
 
 import logging
@@ -35,6 +35,7 @@ MAX_SAMPLE_ROWS = 16_384
 MAX_RECALL_QUERIES = 256
 CELL_ROWS = 8_192
 
+_HOT_FACTOR = 2
 _GRAPH_DEGREE = 10
 _MIN_SAMPLES_PER_PARTITION = 24
 _GRAPH_ROWS_PER_TASK = 2_048
@@ -54,12 +55,13 @@ class VectorIndex(NamedTuple):
 
 def _neighbour_graph(spark: SparkSession, points: np.ndarray) -> np.ndarray:
     """For each point of a sample, its own number and those of its nearest others."""
-    sample = spark.sparkContext.broadcast(Vectors(np.arange(len(points)), points))
+    shared = spark.sparkContext.broadcast(points)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = Vectors(np.arange(len(shared.value)), shared.value)
         for batch in batches:
-            own = sample.value.take(batch["id"].to_numpy())
-            found = nearest(own, sample.value, _GRAPH_DEGREE + 1, exclude_own=False)
+            own = sample.take(batch["id"].to_numpy())
+            found = nearest(own, sample, _GRAPH_DEGREE + 1, exclude_own=False)
             yield pa.record_batch({"id": own.ids[found.queries], "neighbour": found.candidates})
 
     numbers = spark.range(len(points), numPartitions=math.ceil(len(points) / _GRAPH_ROWS_PER_TASK))
@@ -182,8 +184,10 @@ def _routed(index: VectorIndex, queries: DataFrame, probes: int, k: int) -> Data
 
 
 def _cell_count(sizes: np.ndarray, cell_rows: int) -> Column:
-    cells = np.maximum(1, np.ceil(sizes / cell_rows)).astype(np.int32)
-    return F.lit(cells)[F.col("partition")]
+    """Enough cells for the row's partition. A hot one is cut down to the mean size."""
+    mean = max(sizes.mean(), 1)
+    limits = np.where(sizes > _HOT_FACTOR * mean, min(mean, cell_rows), cell_rows)
+    return F.lit(np.maximum(1, np.ceil(sizes / limits)).astype(np.int32))[F.col("partition")]
 
 
 def _in_cells(side: DataFrame, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
