@@ -1,23 +1,29 @@
 """Language identification by a byte convolutional network that is trained on the corpus's labels.
 
-Training reads a bounded sample. Prediction covers every byte of every text in one pass without a
-shuffle: each fixed-length window votes with its softmax, weighted by the bytes that it holds.
+Training draws its windows from all through a bounded sample of texts. Prediction covers every byte
+of every text in one pass without a shuffle: each fixed-length window votes with its softmax. In
+both, a window counts by the letters that it holds, so numbers and layout have no say.
 """
 
+import math
+import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.byte_cnn import PADDING, ByteCnn, CnnSettings, cut_windows, fit_cnn
-from cartcast.llm.tables import excerpt, uniform
-from cartcast.llm.tasks import text_column
+from cartcast.llm.tables import uniform
+from cartcast.llm.tasks import map_texts, text_column, utf8
 from cartcast.sources.tables import small_table
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 6_000
-EXCERPT_CHARACTERS = 600
+
+# The ASCII letters, and the bytes that all other letters are written with.
+_IN_LETTER = np.array([bytes([byte]).isalpha() or 0x80 <= byte < PADDING for byte in range(256)])
 
 
 class LanguageModel(NamedTuple):
@@ -32,10 +38,10 @@ class LanguageModel(NamedTuple):
         if self.network is None:
             return [(UNDETERMINED, 0.0)] * len(texts)
         windows, owners = _windows(texts, self.settings)
-        weights = np.maximum((windows != PADDING).sum(axis=1, keepdims=True), 1)
+        weights = _IN_LETTER.take(windows).sum(axis=1, keepdims=True)
         firsts = np.searchsorted(owners, np.arange(len(texts)))
         votes = np.add.reduceat(self.network.predict(windows) * weights, firsts)
-        scores = votes.max(axis=1) / votes.sum(axis=1)
+        scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1)
         return [
             (self.languages[best], score) if _has_letter(text) else (UNDETERMINED, 0.0)
             for text, best, score in zip(texts, votes.argmax(axis=1), scores.tolist())
@@ -50,48 +56,61 @@ def _has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode(errors="replace")))
 
 
-def _balanced_sample(docs: DataFrame, max_docs: int) -> list[Row]:
-    """Passages of at most ``max_docs`` labelled documents, shared evenly among the languages."""
+def _drawn_windows(text: bytes, count: int, settings: CnnSettings) -> bytes:
+    """At most so many windows from anywhere in a text, each as likely as it has letters."""
+    windows, _ = _windows([text], settings)
+    letters, random = _IN_LETTER.take(windows).sum(axis=1), np.random.default_rng(zlib.crc32(text))
+    count = min(count, np.count_nonzero(letters))
+    return random.choice(windows, count, replace=False, p=letters / letters.sum()).tobytes()
+
+
+def _balanced_sample(docs: DataFrame, max_docs: int) -> tuple[DataFrame, float]:
+    """Labelled texts with a ``draw`` below 1, shared evenly among languages, and about how many."""
     labelled = docs.select("doc_id", "text", "lang").dropna(subset="lang")
     sizes = labelled.groupBy("lang").count().limit(max_docs + 1).collect()
     if len(sizes) > max_docs:
         raise ValueError(f"There are more languages than the {max_docs} documents to learn from")
-    shares = [(lang, max_docs / len(sizes) / size) for lang, size in sizes]
+    quota = max_docs / max(len(sizes), 1)
+    shares = [(lang, quota / size) for lang, size in sizes]
     quotas = F.broadcast(small_table(docs.sparkSession, shares, "lang string, share double"))
     draw = uniform("doc_id", "text") / F.col("share")
-    passage = excerpt(EXCERPT_CHARACTERS).cast("binary")
-    return (
-        labelled.dropna(subset="text")
-        .join(quotas, "lang")
-        .where(draw < 1)
-        .select(draw.alias("draw"), "lang", passage.alias("text"))
-        .orderBy("draw", "lang", "text")
-        .limit(max_docs)
-        .collect()
-    )
+    drawn = labelled.join(quotas, "lang").select(utf8(), draw.alias("draw"), "lang")
+    return drawn.where(F.col("draw") < 1), sum(min(size, quota) for _, size in sizes)
 
 
 def fit_language_model(
     docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, settings: CnnSettings = CnnSettings()
 ) -> LanguageModel:
-    """Learn ``lang`` from one passage each of at most ``max_docs`` documents.
+    """Learn ``lang`` from the whole texts of at most ``max_docs`` documents.
 
-    Rows with a null label or without a letter teach nothing. If no row is left, the model calls
-    every text undetermined.
+    The windows that the training steps will read are drawn inside the tasks, equally many from each
+    text, so a very long one neither leaves its task nor outweighs the others. Rows with a null
+    label or without a letter teach nothing. If no row is left, every text is undetermined.
     """
-    examples = [row for row in _balanced_sample(docs, max_docs) if _has_letter(row.text)]
+    sample, documents = _balanced_sample(docs, max_docs)
+    per_text = math.ceil(settings.steps * settings.batch / max(documents, 1))
+
+    def cut(texts: list[bytes], draws: list[float], langs: list[str]) -> Iterator[tuple]:
+        for text, draw, lang in zip(texts, draws, langs):
+            if _has_letter(text):
+                yield draw, lang, _drawn_windows(text, per_text, settings)
+
+    drawn = map_texts(sample, cut, "draw double, lang string, windows binary")
+    examples = drawn.orderBy(*drawn.columns).limit(max_docs).collect()
     if not examples:
         return LanguageModel([], None, settings)
-    languages, labels = np.unique([row.lang for row in examples], return_inverse=True)
-    windows, owners = _windows([bytes(row.text) for row in examples], settings)
-    return LanguageModel(languages.tolist(), fit_cnn(windows, labels[owners], settings), settings)
+    _, langs, packed = zip(*examples)
+    languages, labels = np.unique(langs, return_inverse=True)
+    windows = [np.frombuffer(own, np.uint8).reshape(-1, settings.window) for own in packed]
+    network = fit_cnn(np.vstack(windows), labels.repeat(list(map(len, windows))), settings)
+    return LanguageModel(languages.tolist(), network, settings)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1.
 
-    Only the text is read. One that is null or has no letter is ``und`` with score 0, and a tie goes
-    to the language that sorts first.
+    Only the text is read, to its end however long it is. One that is null or has no letter is
+    ``und`` with score 0, and a tie goes to the language that sorts first.
     """
     guess = text_column(model.predict, "lang_pred string, score double")
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
