@@ -1,6 +1,7 @@
-"""Preparing text for language-model training: filtering, deduplication, tokens and packing.
+"""Preparing text for language-model training: filtering, deduplication, search and tokens.
 
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They share
 these rules: a null text counts as empty, a null or repeated ``doc_id`` is carried along like any
-other, other columns are never read, and an empty table gives an empty result.
+other, other columns are never read, and an empty table gives an empty result. No text is cut short:
+a task holds at least one whole document, with working memory of up to some fifty times its size.
 """

@@ -18,17 +18,25 @@ MIN_EVIDENCE_PURITY = 0.9
 # Every other feature weighs at least this much against a label, so that ties go to the background.
 MIN_DOUBT = 0.02
 
+# So many nodes or edges are worked on at once, however long a text is.
+BLOCK = 1 << 15
+
 
 class Graph(NamedTuple):
-    """Nodes with hashed ``features`` and ``allowed`` labels, and edges between two ``ends``.
+    """Edges between two ``ends``. Those of one kind share a table of potentials.
 
-    Edges of one kind share a table of potentials.
+    The first end hears only the edge's ``share`` of the message from the second. Many edges into
+    one node can thus speak with one voice, and cannot outvote it by their number.
     """
 
-    features: np.ndarray
-    allowed: np.ndarray
     ends: np.ndarray
-    edge_kinds: np.ndarray
+    kinds: np.ndarray
+    shares: np.ndarray
+
+
+def in_blocks(numbers: np.ndarray) -> list[np.ndarray]:
+    """One or more consecutive parts of at most ``BLOCK`` numbers."""
+    return np.split(numbers, range(BLOCK, len(numbers), BLOCK))
 
 
 def _normalized(logs: np.ndarray) -> np.ndarray:
@@ -37,85 +45,123 @@ def _normalized(logs: np.ndarray) -> np.ndarray:
 
 
 def _totals(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(places, row, size) for row in rows])
+    """Per row of values by node, their sum for each key. ``places`` holds each node's keys."""
+    return np.stack([np.bincount(places.ravel(), np.tile(row, len(places)), size) for row in rows])
+
+
+class _EdgeBlock:
+    """Some edges of one kind, and the last message that each of their two ends has heard."""
+
+    def __init__(self, graph: Graph, edges: np.ndarray, kind: int, unary: np.ndarray):
+        self.kind, self._ends, self._shares = kind, graph.ends.take(edges, 1), graph.shares[edges]
+        self._heard = np.zeros((2, len(unary), len(edges)), unary.dtype)
+
+    def own_views(self, beliefs: np.ndarray) -> list[np.ndarray]:
+        """What each end believes without the other's message."""
+        return [_normalized(beliefs.take(at, 1) - own) for at, own in zip(self._ends, self._heard)]
 
+    def send(self, table: np.ndarray, beliefs: np.ndarray, new_beliefs: np.ndarray) -> None:
+        """Renew the messages in both directions, and add them to the new beliefs."""
+        first, second = self.own_views(beliefs)
+        self._heard[:] = np.log(table @ second) * self._shares, np.log(table.T @ first)
+        for nodes, heard in zip(self._ends, self._heard):
+            for belief, messages in zip(new_beliefs, heard):
+                np.add.at(belief, nodes, messages)
 
-def propagate(
-    unary: np.ndarray, graph: Graph, pairwise: np.ndarray, passes: int = PASSES
-) -> tuple[np.ndarray, np.ndarray]:
+
+class Propagation:
     """Sum-product message passing on log potentials, with labels along the first axis.
 
-    Returns each node's marginals and, for each kind of edge, its expected counts of label pairs.
     All messages move at once for a fixed number of passes, so unconnected parts never affect each
     other.
     """
-    edges, nodes = graph.ends.shape[1], unary.shape[1]
-    senders, receivers = graph.ends.ravel(), graph.ends[::-1].ravel()
-    tables = np.exp(pairwise).transpose(1, 2, 0)[:, :, graph.edge_kinds]
-    directed = np.concatenate([tables, tables.swapaxes(0, 1)], axis=2)
-    beliefs, messages = unary, np.zeros((len(unary), 2 * edges))
 
-    def without_receiver() -> np.ndarray:
-        return _normalized(beliefs[:, senders] - np.roll(messages, edges, axis=1))
+    def __init__(self, unary: np.ndarray, graph: Graph, pairwise: np.ndarray, passes: int = PASSES):
+        self._tables, self._beliefs = np.exp(pairwise).astype(unary.dtype), unary
+        self._blocks = [
+            _EdgeBlock(graph, edges, kind, unary)
+            for kind in np.unique(graph.kinds)
+            for edges in in_blocks(np.flatnonzero(graph.kinds == kind))
+        ]
+        for _ in range(passes):
+            beliefs = unary.copy()
+            for block in self._blocks:
+                block.send(self._tables[block.kind], self._beliefs, beliefs)
+            self._beliefs = beliefs
+
+    def marginals(self) -> np.ndarray:
+        """The chance of each label at each node."""
+        return _normalized(self._beliefs)
+
+    def pair_counts(self) -> np.ndarray:
+        """For each kind of edge, the expected number of each pair of labels at its ends."""
+        counts = np.zeros_like(self._tables)
+        for block in self._blocks:
+            table, (first, second) = self._tables[block.kind], block.own_views(self._beliefs)
+            totals = (first * (table @ second)).sum(axis=0)
+            counts[block.kind] += table * (first / totals @ second.T)
+        return counts
+
+
+class Evidence(NamedTuple):
+    """The sorted ``keys`` of the features that may speak for a label, and those ``labels``."""
+
+    keys: np.ndarray
+    labels: np.ndarray
 
-    for _ in range(passes):
-        messages = np.log(np.einsum("ae,abe->be", without_receiver(), directed))
-        beliefs = unary + _totals(receivers, messages, nodes)
 
-    first, second = np.split(without_receiver(), 2, axis=1)
-    joint = (first[:, None] * tables * second[None]).reshape(len(unary) ** 2, edges)
-    counts = _totals(graph.edge_kinds, joint / joint.sum(axis=0), len(pairwise))
-    return _normalized(beliefs), counts.T.reshape(pairwise.shape)
+def find_evidence(features: np.ndarray, labels: np.ndarray) -> Evidence:
+    """Of the features of labelled nodes, those that nearly always came with one label but 0."""
+    keys, places = np.unique(features, return_inverse=True)
+    counts = _totals(places, np.arange(labels.max() + 1)[:, None] == labels, len(keys))
+    needed = np.maximum(MIN_EVIDENCE_PURITY * counts.sum(axis=0), MIN_EVIDENCE_COUNT)
+    telling = (counts.max(axis=0) >= needed) & (counts.argmax(axis=0) > 0)
+    return Evidence(keys[telling], counts.argmax(axis=0)[telling])
 
 
 class Crf(NamedTuple):
     """Sorted feature ``keys``, their ``weights`` by label, and the edges' ``pairwise`` tables."""
 
+    evidence: Evidence
     keys: np.ndarray
     weights: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The chance of each label at each node. Unknown features count for nothing."""
-        places = np.minimum(np.searchsorted(self.keys, graph.features), len(self.keys) - 1)
-        scores = (self.weights[:, places] * (self.keys[places] == graph.features)).sum(axis=1)
-        return propagate(np.where(graph.allowed, scores, -np.inf), graph, self.pairwise)[0]
-
-
-def _evidence(places: np.ndarray, truth: np.ndarray, keys: int) -> np.ndarray:
-    """Which of the keys at these places may speak for which label."""
-    counts = _totals(places.ravel(), np.tile(truth, len(places)), keys)
-    return counts >= np.maximum(MIN_EVIDENCE_PURITY * counts.sum(axis=0), MIN_EVIDENCE_COUNT)
+    def unary(self, features: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """The log potential of each label at some nodes. Unknown features count for nothing."""
+        places = np.minimum(np.searchsorted(self.keys, features), len(self.keys) - 1)
+        scores = (self.weights[:, places] * (self.keys[places] == features)).sum(axis=1)
+        return np.where(allowed, scores, -np.inf).astype(np.float32)
 
 
 def fit_crf(
+    features: np.ndarray,
+    allowed: np.ndarray,
     graph: Graph,
     labels: np.ndarray,
+    evidence: Evidence,
     edge_kinds: int,
-    cue_features: int,
     steps: int = 60,
     l2: float = 0.03,
 ) -> Crf:
-    """Maximise the likelihood of the labels, with belief propagation for the expected counts.
-
-    Only the first ``cue_features`` features of a node can be evidence for a label.
-    """
-    size = len(graph.allowed)
-    keys, places = np.unique(graph.features, return_inverse=True)
+    """Maximise the likelihood of the labels, with belief propagation for the expected counts."""
+    size = len(allowed)
+    keys, places = np.unique(features, return_inverse=True)
     weights, pairwise = np.zeros((size, len(keys))), np.zeros((edge_kinds, size, size))
     observed = np.zeros_like(pairwise)
-    np.add.at(observed, (graph.edge_kinds, *labels[graph.ends]), 1)
+    np.add.at(observed, (graph.kinds, *labels[graph.ends]), 1)
     truth = np.arange(size)[:, None] == labels
-    ceiling = np.where(_evidence(places[:cue_features], truth, len(keys)), np.inf, -MIN_DOUBT)
+    may_speak = [np.isin(keys, evidence.keys[evidence.labels == label]) for label in range(size)]
+    ceiling = np.where(may_speak, np.inf, -MIN_DOUBT)
 
     optimizer = Adam([weights, pairwise])
     for step in range(steps):
-        unary = np.where(graph.allowed, weights[:, places].sum(axis=1), -np.inf)
-        marginals, expected = propagate(unary, graph, pairwise)
-        errors = _totals(places.ravel(), np.tile(marginals - truth, len(places)), len(keys))
-        gradients = [errors + l2 * weights, expected - observed + l2 * pairwise]
+        scores = np.stack([own.take(places).sum(axis=0) for own in weights.astype(np.float32)])
+        solved = Propagation(np.where(allowed, scores, -np.inf), graph, pairwise)
+        errors = _totals(places, solved.marginals() - truth, len(keys))
+        gradients = [errors + l2 * weights, solved.pair_counts() - observed + l2 * pairwise]
         optimizer.step(gradients, 0.3 * min(1, 2 * (1 - step / steps)))
         np.minimum(weights, ceiling, out=weights)
         weights[0] = 0
         pairwise *= (pairwise < 0) & ~np.eye(size, dtype=bool)
-    return Crf(keys, weights, pairwise)
+    return Crf(evidence, keys, weights, pairwise)

@@ -8,43 +8,54 @@ independent, so this is one pass without a shuffle.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.crf import Crf, fit_crf
-from cartcast.llm.pii_examples import Example, planted_examples
-from cartcast.llm.pii_graph import CUE_FEATURES, EDGE_KINDS, build_graph
-from cartcast.llm.pii_patterns import Span, pattern_spans
-from cartcast.llm.tables import bounded_sample, excerpt
-from cartcast.llm.tasks import text_column
+from cartcast.llm.crf import Crf, Propagation, find_evidence, fit_crf, in_blocks
+from cartcast.llm.pii_examples import Example, passages_of, planted_examples
+from cartcast.llm.pii_graph import EDGE_KINDS, TextBatch
+from cartcast.llm.pii_patterns import Span
+from cartcast.llm.tables import bounded_sample
+from cartcast.llm.tasks import text_column, utf8
 
 MAX_TRAINING_DOCS = 2_000
-TRAINING_EXAMPLES = 2_000
-EXCERPT_CHARACTERS = 150
 MIN_CONFIDENCE = 0.6
 
+# A small sample's passages are used several times over, so that every cue is seen often enough.
+MIN_TRAINING_EXAMPLES = 2_000
+
 
 def fit_on_examples(examples: Sequence[Example]) -> Crf:
     """Train on texts whose ``name``, ``secret`` and ``account`` spans are all given."""
     texts, spans = map(list, zip(*examples))
-    tokens = build_graph(texts, [pattern_spans(text) for text in texts])
-    return fit_crf(tokens.graph, tokens.labels_of(spans), len(EDGE_KINDS), CUE_FEATURES)
+    batch = TextBatch(texts)
+    labels, candidates = batch.labels_of(spans), batch.candidates()
+    evidence = find_evidence(batch.tokens.cue_features(candidates), labels[candidates])
+    nodes, is_entity, edges = batch.graph(evidence.keys)
+    features, allowed = batch.tokens.features(nodes, is_entity), batch.allowed(nodes)
+    return fit_crf(features, allowed, edges, labels[nodes], evidence, len(EDGE_KINDS))
 
 
 def fit_pii_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Crf:
-    """Train without labels, on invented entities in passages of at most ``max_docs`` documents."""
-    passages = docs.select("doc_id", excerpt(EXCERPT_CHARACTERS).alias("text"))
-    sample = [row.text for row in bounded_sample(passages, max_docs).collect() if row.text]
-    return fit_on_examples(planted_examples(sample, TRAINING_EXAMPLES))
+    """Train without labels, on invented entities all through at most ``max_docs`` whole texts."""
+    sample = [row.text for row in bounded_sample(docs.select("doc_id", utf8()), max_docs).collect()]
+    passages = [passage for text in _decoded(sample) for passage in passages_of(text)]
+    return fit_on_examples(planted_examples(passages, MIN_TRAINING_EXAMPLES))
 
 
 def text_spans(texts: list[str], model: Crf, min_confidence: float) -> list[list[Span]]:
     """Each text's pattern spans and then its learned ones, by kind and start."""
-    patterns = [pattern_spans(text) for text in texts]
-    tokens = build_graph(texts, patterns)
-    marginals = model.marginals(tokens.graph)
+    batch = TextBatch(texts)
+    nodes, is_entity, edges = batch.graph(model.evidence.keys)
+    unary = [
+        model.unary(batch.tokens.features(some, flags), batch.allowed(some))
+        for some, flags in zip(in_blocks(nodes), in_blocks(is_entity))
+    ]
+    marginals = Propagation(np.hstack(unary), edges, model.pairwise).marginals()
     labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= min_confidence)
-    return [found + learned for found, learned in zip(patterns, tokens.spans_of(labels))]
+    learned = batch.spans_of(nodes, labels)
+    return [found + added for found, added in zip(batch.patterns, learned)]
 
 
 def redacted(text: str, spans: Sequence[Span]) -> str:
@@ -68,7 +79,7 @@ def find_personal_data(
 
     Places count code points and ends are exclusive. Pattern spans of different kinds may overlap; a
     learned span never overlaps another. A null or empty text has none, and repeated rows get the
-    same.
+    same. A text of any length is one graph, so a label reaches from its last line to its first.
     """
     spans = text_column(
         lambda texts: text_spans(_decoded(texts), model, min_confidence),

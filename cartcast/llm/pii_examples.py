@@ -8,26 +8,36 @@ way without an introduction, so that repetition alone never counts as evidence.
 import re
 import string
 from collections.abc import Iterator, Sequence
-from itertools import cycle, islice
+from itertools import batched, cycle, islice
 from random import Random
 
 from cartcast.llm.pii_patterns import Span
 
 Example = tuple[str, list[Span]]
 
+PASSAGE_WORDS = 250
+
 # Phrases in English, German, French and Spanish that introduce each kind of entity.
 CUES = {
     "name": (
-        "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Dear|my name is|signed by|written by|Name:|Author:|Regards,|"
+        "Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Ms|Dr|Miss|Sir|Doctor|Professor|Judge|Officer|Nurse|Dear|"
+        "my name is|signed by|written by|Name:|Author:|Patient:|Attn:|Regards,|Sincerely,|"
         "Herr|Frau|mein Name ist|Monsieur|Madame|Mme|je m'appelle|Sr.|Sra.|Señor|Señora|me llamo"
     ).split("|"),
     "secret": "password passwd token secret api_key apikey access_key Passwort contraseña".split(),
     "account": "account number|account no.|passport number|SSN|IBAN|Kontonummer|DNI".split("|"),
 }
-ASSIGNMENTS = ("={}", " = {}", ' = "{}"', '="{}"', ": {}", ': "{}"', " = '{}'")
+JOINTS = {
+    "name": (" {}",),
+    "secret": ("={}", " = {}", ' = "{}"', '="{}"', ": {}", ': "{}"', " = '{}'"),
+    "account": (" {}", ": {}"),
+}
 BARE_MENTIONS = ("{}", "{}", "{},", "{}.", "\n{}", ". {}", "({})")
 DECOY_MENTIONS = (*BARE_MENTIONS, "is {}", "ist {}", "by {}", "number {}", "note: {}", "size = {}")
 
+# Bare mentions next to a capitalised word or a number, which takes the place of the star.
+CROWDED_MENTIONS = (". * {}", "\n* {}", "{}. *", "{}, *", "*, {}", "*. {}", "{}\n*")
+
 # Capitals and numbers that are not personal, for corpora too small to show any.
 PLAIN_PASSAGES = (
     "The Northern Railway opened on 12 March 1904. Its trains still run from New Harbour.",
@@ -35,9 +45,13 @@ PLAIN_PASSAGES = (
     "See Chapter 7 and Table 2. The result: 1500 of the 20000 samples were taken in July 2021.",
 )
 
-_HAS_CUE = re.compile(
-    "|".join(rf"\b{re.escape(cue)}(?!\w)" for cues in CUES.values() for cue in cues), re.IGNORECASE
-)
+_ANY_CUE = "|".join(re.escape(cue.lower()) for cues in CUES.values() for cue in cues)
+_MAY_HOLD_ENTITY = re.compile(rf"\W(?:(?<=@)|(?:{_ANY_CUE})(?!\w))")
+
+
+def passages_of(text: str) -> list[str]:
+    """A whole text in consecutive passages of ``PASSAGE_WORDS``."""
+    return [" ".join(words) for words in batched(text.split(" "), PASSAGE_WORDS)] if text else []
 
 
 def _invent(kind: str, random: Random) -> str:
@@ -45,9 +59,13 @@ def _invent(kind: str, random: Random) -> str:
         return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
     if kind == "name":
-        words = (drawn(string.ascii_lowercase, 4, 9) for _ in range(random.randint(1, 2)))
-        return " ".join(words).title()
+        given, family = (drawn(string.ascii_lowercase, 3, 9).title() for _ in range(2))
+        family = random.choice([family] * 6 + [f"O'{family}", f"{family}-{given}", family[:2]])
+        initial = f"{random.choice(string.ascii_uppercase)}."
+        return " ".join([*random.choice([[], [], [given], [given], [given, initial]]), family])
     if kind == "secret":
+        if random.random() < 0.2:
+            return drawn(string.ascii_lowercase, 8, 20)
         alphabet = random.choice(["0123456789abcdef", string.ascii_letters + string.digits])
         return drawn(alphabet, *random.choice([(7, 20), (20, 48)])) + drawn(string.digits, 1, 1)
     groups = "-".join(drawn(string.digits, 2, 4) for _ in range(3))
@@ -60,14 +78,14 @@ def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:
     """The frame, value and kind of each phrase that one passage gets."""
     kind = random.choice(["name", "name", "secret", "account"])
     value, cue = _invent(kind, random), random.choice(CUES[kind])
-    if kind == "name" and random.random() < 0.15:
-        yield "{}@example.org", value.lower().replace(" ", "."), None
+    if kind == "name" and "'" not in value and random.random() < 0.15:
+        yield "{}@example.org", re.sub("[. ]+", ".", value.lower()), None
     else:
-        joints = {"name": (" {}",), "secret": ASSIGNMENTS, "account": (" {}", ": {}")}[kind]
-        yield cue + random.choice(joints), value, kind
+        yield cue + random.choice(JOINTS[kind]), value, kind
     for _ in range(random.choice([0, 1, 1, 2, 3, 5])):
         repeat = random.choice([value, value, value.split()[-1], value.split()[-1].upper()])
-        yield random.choice(BARE_MENTIONS), repeat, kind
+        neighbour = random.choice([*_invent("name", random).split(), str(random.randrange(2100))])
+        yield random.choice(BARE_MENTIONS + CROWDED_MENTIONS).replace("*", neighbour), repeat, kind
 
     decoy = _invent(random.choice(["name", "name", "name", "account", "secret"]), random)
     for _ in range(random.choice([1, 1, 2, 3, 5, 12])):
@@ -91,8 +109,12 @@ def _plant(passage: str, random: Random) -> Example:
     return text, spans
 
 
-def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` labelled texts. Passages that may hold an entity of their own are not used."""
+def planted_examples(passages: Sequence[str], at_least: int, seed: int = 0) -> list[Example]:
+    """One labelled text per passage, and more of them in turn until there are enough.
+
+    A passage with a cue or an e-mail address is not used, as its own entities have no labels.
+    """
     random = Random(seed)
-    plain = [*PLAIN_PASSAGES * 10, *(text for text in passages if not _HAS_CUE.search(text))]
-    return [_plant(passage, random) for passage in islice(cycle(plain), count)]
+    plain = [text for text in passages if not _MAY_HOLD_ENTITY.search(f" {text.lower()}")]
+    plain += PLAIN_PASSAGES * 10
+    return [_plant(passage, random) for passage in islice(cycle(plain), max(len(plain), at_least))]

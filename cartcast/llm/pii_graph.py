@@ -1,145 +1,156 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004).
 
-A token is a run of letters, digits, underscores and inner hyphens. Chain edges join neighbouring
-tokens, tightly if they have one shape and one space between them. Skip edges tie every repeat of a
-token, in any case, to its first occurrence in the document, so their number is linear in the text.
-An ordinary lower-case word can only be labelled ``other``; it gets no node and acts through the
-features of its neighbours instead.
+Chain edges join neighbouring tokens, tightly if they could be parts of one name. Skip edges tie all
+mentions of a token in a document, in any case, to one of them: the first that is introduced as an
+entity, else one in the mailbox of an e-mail address, else the first. So their number is linear in
+the text. That mention hears the mean of the others' messages, which is why a label reaches a
+thousand bare mentions as surely as one.
+
+Only evidence can start a label, so a token that no short path joins to any is background, and gets
+no node.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from cartcast.llm.crf import Graph
-from cartcast.llm.hashing import SpanHashes, combine
-from cartcast.llm.pii_patterns import Span
+from cartcast.llm.crf import Graph, in_blocks
+from cartcast.llm.hashing import combine
+from cartcast.llm.pii_patterns import Span, pattern_spans
+from cartcast.llm.pii_tokens import LOWER, Tokens
 
 LABELS = ("other", "pattern", "name", "secret", "account")
-EDGE_KINDS = TIGHT_CHAIN, LOOSE_CHAIN, SAME_TOKEN, SIMILAR_TOKEN = range(4)
-MIN_SKIP_LENGTH = 4
+EDGE_KINDS = TIGHT_CHAIN, LOOSE_CHAIN, SAME_TOKEN, SIMILAR_TOKEN, MAILBOX = range(5)
 
-# So many of a node's features, the first ones, describe the words that introduce it.
-CUE_FEATURES = 3
+# Mailboxes that stand for a role and not for a person.
+ROLE_MAILBOXES = frozenset(
+    "admin billing contact hello help info mail news office sales service support team".split()
+)
 
-_LOWER, _UPPER, _DIGIT, _JOINER, _ASSIGNS = 1, 2, 4, 8, 16
-_IN_TOKEN = _LOWER | _UPPER | _DIGIT | _JOINER
-_LENGTH_STEPS = (3, 5, 8, 16, 32)
+# A lower-case word of up to so many letters is an ordinary one, even beside a Mrs. May.
+_ORDINARY_WORD_LETTERS = 3
 
-# Two tokens between texts, so that no feature sees into another document.
-_BORDER = "\n_\n_\n"
+# So few letters in a mailbox are initials, and make no name.
+_INITIALS = 2
 
+# Nodes lie within so many steps of some evidence, each along a skip edge and then a chain edge.
+_REACH = 2
 
-def _character_class(character: str) -> int:
-    if character.isalpha():
-        return _UPPER if character.isupper() else _LOWER
-    others = {"_": _JOINER, "=": _ASSIGNS, ":": _ASSIGNS}
-    return _DIGIT if character.isdigit() else others.get(character, 0)
+_PATTERN = LABELS.index("pattern")
 
 
-def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class and the lower-case form of each code point."""
-    present = np.flatnonzero(np.bincount(codes))
-    classes, folded = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint32)
-    classes[present] = [_character_class(chr(code)) for code in present]
-    folded[present] = [ord(chr(code).lower()[0]) for code in present]
-    classes = classes.take(codes)
-    hyphens = np.flatnonzero(codes == ord("-"))
-    joins = (classes[hyphens - 1] & _IN_TOKEN > 0) & (classes[hyphens + 1] & _IN_TOKEN > 0)
-    classes[hyphens[joins]] = _JOINER
-    return classes, folded.take(codes)
+def _mailboxes(text: str, spans: list[Span]) -> list[Span]:
+    boxes = [own._replace(end=text.index("@", own.start)) for own in spans if own.kind == "email"]
+    return [box for box in boxes if text[box.start : box.end].lower() not in ROLE_MAILBOXES]
 
 
 class TokenGraph(NamedTuple):
-    """A graph whose nodes run from ``starts`` to ``ends`` in texts that begin at ``offsets``."""
+    """The tokens that are ``nodes``, which of them are introduced somewhere, and their edges."""
 
-    graph: Graph
-    starts: np.ndarray
-    ends: np.ndarray
-    offsets: np.ndarray
+    nodes: np.ndarray
+    is_entity: np.ndarray
+    edges: Graph
+
+
+class TextBatch:
+    """Whole texts with their tokens and ``patterns``, whose tokens have a fixed label."""
+
+    def __init__(self, texts: list[str]):
+        self.tokens, self.patterns = Tokens(texts), [pattern_spans(text) for text in texts]
+        self._fixed = self.tokens.touched(self.patterns)
+        mailboxes = self.tokens.touched(map(_mailboxes, texts, self.patterns))
+        self._in_mailbox = self._like_names(np.flatnonzero(mailboxes))
+        self._notable = self.tokens.notable() & ~self._fixed
+
+    def candidates(self) -> np.ndarray:
+        """The tokens that a cue could introduce."""
+        return np.flatnonzero(self._notable)
+
+    def allowed(self, nodes: np.ndarray) -> np.ndarray:
+        """For each label, which of some tokens may take it."""
+        return (np.arange(len(LABELS)) == _PATTERN)[:, None] == self._fixed[nodes]
 
     def labels_of(self, spans: list[list[Span]]) -> np.ndarray:
-        """The label of each node, given each text's spans of the learned kinds."""
-        labels = self.graph.allowed.argmax(axis=0)
+        """The label of every token, given each text's spans of the learned kinds."""
+        labels = self._fixed * _PATTERN
         for label, kind in enumerate(LABELS):
             of_kind = [[span for span in own if span.kind == kind] for own in spans]
-            touched = _touched(self.starts, self.ends, self.offsets, of_kind)
-            labels[touched & self.graph.allowed[label]] = label
+            labels[self.tokens.touched(of_kind) & ~self._fixed] = label
         return labels
 
-    def spans_of(self, labels: np.ndarray) -> list[list[Span]]:
+    def spans_of(self, nodes: np.ndarray, labels: np.ndarray) -> list[list[Span]]:
         """Each text's spans of the learned kinds. Tightly chained tokens of one kind make one."""
-        earlier, later = self.graph.ends[:, self.graph.edge_kinds == TIGHT_CHAIN]
-        continues = np.zeros(len(labels), bool)
-        continues[later] = labels[earlier] == labels[later]
-        spans: list[list[Span]] = [[] for _ in self.offsets]
-        for node in np.flatnonzero(labels > LABELS.index("pattern")):
-            text = np.searchsorted(self.offsets, self.starts[node], "right") - 1
-            start, end = (int(at[node] - self.offsets[text]) for at in (self.starts, self.ends))
-            start = spans[text].pop().start if continues[node] else start
-            spans[text].append(Span(LABELS[labels[node]], start, end))
+        nodes, labels = nodes[labels > _PATTERN], labels[labels > _PATTERN]
+        follows = (np.diff(nodes, prepend=0) == 1) & (np.diff(labels, prepend=0) == 0)
+        opens = ~(follows & self.tokens.continues_name(nodes))
+        owners = self.tokens.owners(nodes[opens])
+        starts = self.tokens.table["start"][nodes[opens]] - self.tokens.offsets[owners]
+        ends = self.tokens.table["end"][nodes[np.roll(opens, -1)]] - self.tokens.offsets[owners]
+        spans: list[list[Span]] = [[] for _ in self.patterns]
+        for owner, label, start, end in zip(owners, labels[opens], starts.tolist(), ends.tolist()):
+            spans[owner].append(Span(LABELS[label], start, end))
         return [sorted(own, key=lambda span: LABELS.index(span.kind)) for own in spans]
 
-
-def _touched(
-    starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray, spans: list[list[Span]]
-) -> np.ndarray:
-    """Which tokens overlap a span."""
-    touched = np.zeros(len(starts), bool)
-    for offset, own in zip(offsets, spans):
-        for span in own:
-            first = np.searchsorted(ends, offset + span.start, "right")
-            touched[first : np.searchsorted(starts, offset + span.end)] = True
-    return touched
-
-
-def build_graph(texts: list[str], patterns: list[list[Span]]) -> TokenGraph:
-    """The graph of whole texts. Tokens in pattern spans are fixed, and have skip edges only."""
-    codes = np.frombuffer(_BORDER.join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-    offsets = np.cumsum([len(_BORDER) + len(text) for text in ["", *texts[:-1]]])
-    classes, folded = _character_tables(codes)
-    bounds = np.flatnonzero(np.diff(classes & _IN_TOKEN > 0)) + 1
-    starts, ends = bounds[::2], bounds[1::2]
-    inside, behind = np.bitwise_or.reduceat(classes, bounds).reshape(-1, 2).T
-    hashes = SpanHashes(folded)
-    words, gaps = hashes.of(starts, ends), hashes.of(np.append(0, ends[:-1]), starts)
-
-    fixed = _touched(starts, ends, offsets, patterns)
-    mixed_case = inside & (_LOWER | _UPPER) == _LOWER | _UPPER
-    assigned = np.roll(behind & _ASSIGNS > 0, 1) & (inside != _JOINER)
-    notable = fixed | mixed_case | assigned | (inside & _DIGIT > 0)
-    linkable = ends - starts >= MIN_SKIP_LENGTH
-    identities = combine(0, np.searchsorted(offsets, starts, "right"), words)
-    nodes = np.flatnonzero(notable | linkable & np.isin(identities, identities[notable & linkable]))
-
-    shape = inside[nodes] + classes[starts[nodes]] * (_IN_TOKEN + 1)
-    length = np.searchsorted(_LENGTH_STEPS, ends[nodes] - starts[nodes], "right")
-    gap, previous = gaps[nodes], words[nodes - 1]
-    templates = [
-        (shape, gap, previous),
-        (shape, gap, previous, words[nodes - 2]),
-        (inside[nodes] & _DIGIT, previous * assigned[nodes]),
-        (shape,),
-        (shape, length),
-        (shape, gap),
-        (shape, gaps[nodes + 1], words[nodes + 1]),
-        (words[nodes],),
-    ]
-    features = np.stack([combine(number, *parts) for number, parts in enumerate(templates)])
-    allowed = (np.array(LABELS) == "pattern")[:, None] == fixed[nodes]
-
-    later = np.flatnonzero((np.diff(nodes) == 1) & ~fixed[nodes[1:]] & ~fixed[nodes[:-1]]) + 1
-    gap_starts = ends[nodes[later - 1]]
-    spaced = (starts[nodes[later]] - gap_starts == 1) & (codes[gap_starts] == ord(" "))
-    tight = spaced & (shape[later - 1] == shape[later])
-    linked = np.flatnonzero(linkable[nodes])
-    _, firsts, groups = np.unique(identities[nodes[linked]], return_index=True, return_inverse=True)
-    skips = np.stack([linked[firsts][groups], linked])
-    skips = skips[:, skips[0] != skips[1]]
-    kinds = [
-        np.where(tight, TIGHT_CHAIN, LOOSE_CHAIN),
-        np.where(shape[skips[0]] == shape[skips[1]], SAME_TOKEN, SIMILAR_TOKEN),
-    ]
-    edges = np.concatenate([np.stack([later - 1, later]), skips], axis=1)
-    graph = Graph(features, allowed, edges, np.concatenate(kinds))
-    return TokenGraph(graph, starts[nodes], ends[nodes], offsets)
+    def graph(self, cues: np.ndarray) -> TokenGraph:
+        """The graph of all the texts, given the features that are evidence."""
+        introduced = np.zeros(len(self._fixed), bool)
+        for some in in_blocks(self.candidates()):
+            introduced[some] = np.isin(self.tokens.cue_features(some), cues).any(axis=0)
+
+        is_entity, linkable = introduced.copy(), self._linkable()
+        is_entity[self._mentions(np.flatnonzero(introduced & linkable), linkable)] = True
+        is_node = is_entity | self._in_mailbox
+        for _ in range(_REACH):
+            is_node[self._mentions(np.flatnonzero(is_node & linkable), linkable)] = True
+            chained = is_node & ~self._fixed
+            is_node |= self._notable & (np.roll(chained, 1) | np.roll(chained, -1))
+        nodes = np.flatnonzero(is_node)
+        skips = self._skip_edges(nodes, np.flatnonzero(linkable[nodes]), introduced)
+        edges = Graph(*map(np.hstack, zip(self._chain_edges(nodes), skips)))
+        return TokenGraph(nodes, is_entity[nodes], edges)
+
+    def _linkable(self) -> np.ndarray:
+        lengths = self.tokens.lengths()
+        ordinary = (self.tokens.table["inside"] == LOWER) & (lengths <= _ORDINARY_WORD_LETTERS)
+        return (lengths > 1) & np.where(self._fixed, self._in_mailbox, ~ordinary)
+
+    def _identities(self, numbers: np.ndarray) -> np.ndarray:
+        return combine(0, self.tokens.owners(numbers), self.tokens.table["word"][numbers])
+
+    def _same_words(self, numbers: np.ndarray) -> np.ndarray:
+        """Which tokens, of any text, equal one of some tokens but for their case."""
+        words = self.tokens.table["word"]
+        wanted = np.append(np.unique(words[numbers]), np.iinfo(np.uint64).max)
+        return wanted[np.searchsorted(wanted, words)] == words
+
+    def _like_names(self, numbers: np.ndarray) -> np.ndarray:
+        """Marks those of some tokens that are neither initials nor in their text in lower case."""
+        plain = self._same_words(numbers) & ~self._fixed & (self.tokens.table["inside"] == LOWER)
+        ordinary = np.isin(self._identities(numbers), self._identities(np.flatnonzero(plain)))
+        marks = np.zeros(len(plain), bool)
+        marks[numbers] = ~ordinary & (self.tokens.lengths(numbers) > _INITIALS)
+        return marks
+
+    def _mentions(self, numbers: np.ndarray, linkable: np.ndarray) -> np.ndarray:
+        """All mentions of some tokens in their own texts. Those of a mailbox are capitalised."""
+        alike = np.flatnonzero(linkable & self._same_words(numbers))
+        own, sought = self._identities(alike), self._identities(numbers)
+        of_mailbox = self.tokens.is_capitalised(alike) & np.isin(own, sought)
+        return alike[of_mailbox | np.isin(own, sought[~self._fixed[numbers]])]
+
+    def _chain_edges(self, nodes: np.ndarray) -> Graph:
+        free = ~self._fixed[nodes]
+        later = np.flatnonzero((np.diff(nodes) == 1) & free[1:] & free[:-1]).astype(np.int32) + 1
+        kinds = np.where(self.tokens.continues_name(nodes[later]), TIGHT_CHAIN, LOOSE_CHAIN)
+        return Graph(np.stack([later - 1, later]), kinds.astype("u1"), np.ones(len(later), "f4"))
+
+    def _skip_edges(self, nodes: np.ndarray, linked: np.ndarray, introduced: np.ndarray) -> Graph:
+        linked = linked[np.lexsort([~self._fixed[nodes[linked]], ~introduced[nodes[linked]]])]
+        groups = np.unique_all(self._identities(nodes[linked]))
+        ends = np.stack([linked[groups.indices][groups.inverse_indices], linked]).astype(np.int32)
+        kept = (ends[0] != ends[1]) & ~self._fixed[nodes[linked]]
+        ends, others = ends[:, kept], groups.counts[groups.inverse_indices[kept]] - 1
+        same_shape = np.equal(*self.tokens.table["inside"][nodes[ends]])
+        kinds = np.where(same_shape, SAME_TOKEN, SIMILAR_TOKEN).astype("u1")
+        kinds[self._fixed[nodes[ends[0]]]] = MAILBOX
+        return Graph(ends, kinds, 1 / others.astype("f4"))

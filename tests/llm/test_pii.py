@@ -4,6 +4,7 @@ Every name, address, number and credential here is made up for the tests.
 """
 
 import re
+import tracemalloc
 from hashlib import sha256
 from itertools import product
 
@@ -12,8 +13,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartcast.llm import pii, queries
-from cartcast.llm.crf import Graph, propagate
+from cartcast.llm import crf, pii, pii_tokens, queries
+from cartcast.llm.crf import Graph, Propagation
 from cartcast.llm.pii_examples import planted_examples
 from cartcast.llm.pii_graph import SAME_TOKEN
 from cartcast.llm.pii_patterns import Span, pattern_spans
@@ -95,9 +96,9 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop():
             exact[labels, range(5)] += weight
             np.add.at(counts, cells, weight)
         table, total = np.array(edges).T, exact[:, 0].sum()
-        marginals, expected = propagate(unary, Graph(None, None, table[:2], table[2]), pairwise)
-        np.testing.assert_allclose(marginals, exact / total, atol=tolerance)
-        np.testing.assert_allclose(expected, counts / total, atol=tolerance)
+        solved = Propagation(unary, Graph(table[:2], table[2], np.ones(len(edges))), pairwise)
+        np.testing.assert_allclose(solved.marginals(), exact / total, atol=tolerance)
+        np.testing.assert_allclose(solved.pair_counts(), counts / total, atol=tolerance)
 
 
 def test_skip_edges_carry_a_label_to_distant_mentions(model):
@@ -109,6 +110,101 @@ def test_skip_edges_carry_a_label_to_distant_mentions(model):
     assert redact(model._replace(pairwise=chain_only), text).count("[NAME]") == 1
 
 
+@pytest.mark.parametrize("mentions", [1, 50, 1_000])
+@pytest.mark.parametrize("cue_at", [0, 0.5, 1])
+def test_every_mention_is_found_wherever_the_cue_stands(model, mentions, cue_at):
+    frames = ["then Okafor spoke.", "Later Okafor left.", "Okafor, Lisbon said.", "ask Okafor."]
+    sentences = [frames[n % 4] for n in range(mentions)]
+    sentences.insert(int(cue_at * mentions), "we met Dr. Okafor there.")
+    text = " ".join(sentences)
+    assert redact(model, text) == text.replace("Okafor", "[NAME]")
+
+
+@pytest.mark.parametrize(
+    "marked",
+    [
+        "Dr. <Kim> called. Later <Kim> wrote back and <Kim> left.",
+        "ask Mrs. <Li> today, as <Li> may leave",
+        "we saw Mr. <O'Brien> and took <O’Brien>'s coat",
+        "a letter from Mr. <John F. Kennedy> that <Kennedy> never sent, see part F of it",
+        "Mrs. <May> may come",
+        "write to <amara.okafor@example.org> if <Okafor> is away",
+        "ask <kim@example.org> or <the.crew@example.org>. The reply of <Kim> is the last",
+        "write to <info@london.example> about London, or see Info there",
+    ],
+)
+def test_short_and_compound_names_are_found_and_domains_are_not_names(model, marked):
+    expected = re.sub("<.*?>", lambda span: "[EMAIL]" if "@" in span[0] else "[NAME]", marked)
+    assert redact(model, re.sub("[<>]", "", marked)) == expected
+
+
+# Written by hand, not by the generator of the training examples. Some entities have no cue at all.
+HAND_WRITTEN = """
+The ward round was led by Dr. <Priya Raman>, and <Raman> signed the discharge note at noon.
+Dear <Tomasz>, thank you for the parcel. It reached Leeds on Friday.
+Patient: <Helen Marsh-Whitby>, born in Dover, reports a mild cough.
+Hi, my name is <Joao> and I cannot log in since Tuesday.
+The lease was signed by <Marta Lindqvist> and witnessed by <Owen Pryce>.
+According to Professor <Ng>, the bridge is safe. <Ng> inspected it in 2019.
+Mrs <D'Arcy> has moved to Flat 4. Please forward <D'Arcy>'s post.
+Sehr geehrte Frau <Öztürk>, Ihr Paket liegt im Lager.
+Nous avons reçu Madame <Lefèvre> à Lyon hier soir.
+Hola, me llamo <Lucía Ferrer> y vivo en Valencia.
+<Barnaby Holt> scored twice before half time.
+Officer <J. R. Mbeki> filed the report, although <MBEKI> was off duty.
+The staging password: <correcthorse> should be rotated, as <correcthorse> has leaked.
+export TOKEN=<tk7Qm2xV9pLr> and restart the service on port 8080
+{"api_key": "<zz91-made-up-4410>", "retries": 3}
+The wifi code is <plum4tree88> until Monday.
+Please refund account number <40417735>; the statement for <40417735> is attached.
+Her passport number: <X1234567> expires in March 2031.
+IBAN <XX00123456781234567890> belongs to the Harbour Trust.
+The Northern Line closes at 23:30 on Sunday. See Table 12 for the 2024 figures.
+""".strip().splitlines()
+
+
+def test_recall_and_precision_on_hand_written_sentences(model):
+    marked = {
+        (line, span.start() - 2 * n, span.end() - 2 * n - 2)
+        for line, text in enumerate(HAND_WRITTEN)
+        for n, span in enumerate(re.finditer("<.*?>", text))
+    }
+    texts = [re.sub("[<>]", "", text) for text in HAND_WRITTEN]
+    spans = pii.text_spans(texts, model, pii.MIN_CONFIDENCE)
+    found = {(line, *span[1:]) for line, own in enumerate(spans) for span in own}
+    assert len(found & marked) >= 0.85 * len(marked)
+    assert len(found & marked) >= 0.95 * len(found)
+
+
+@pytest.mark.parametrize("body", ["prose", "numbers"])
+def test_a_very_long_text_is_one_graph_in_bounded_memory(model, body):
+    numbers = " ".join(str(n * 7919 % 1000) for n in range(10_000))
+    filler = (prose(1, 6_000) if body == "prose" else numbers) + " "
+    text = f"so Okafor wrote {filler * 125} signed by Amara Okafor"
+    tracemalloc.start()
+    (spans,) = pii.text_spans([text], model, pii.MIN_CONFIDENCE)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [text[start:end] for _, start, end in spans] == ["Okafor", "Amara Okafor"]
+    assert len(text) > 4_800_000 and peak < 25 * len(text)
+
+
+def test_pieces_and_blocks_do_not_change_the_spans(model, monkeypatch):
+    text = re.sub("[<>]", "", " ".join(HAND_WRITTEN))
+    whole = redact(model, text)
+    monkeypatch.setattr(crf, "BLOCK", 3)
+    monkeypatch.setattr(pii_tokens, "_PIECE_CHARACTERS", 5)
+    assert redact(model, text) == whole and whole.count("[") > 20
+
+
+def test_every_word_of_up_to_max_docs_texts_is_trained_on(spark, monkeypatch):
+    monkeypatch.setattr(pii, "fit_on_examples", lambda examples: [text for text, _ in examples])
+    docs = documents(spark, [(n, f"{prose(n, 300)} last_{n}") for n in range(2_500)])
+    for max_docs in (100, 2_500):
+        trained_on = " ".join(pii.fit_pii_model(docs, max_docs))
+        assert len(set(re.findall(r"last_\d+", trained_on))) == max_docs
+
+
 def test_secrets_and_accounts_need_their_context(model):
     text = 'api_key = "9f8e7d6c5b4a3f2e" so send 9f8e7d6c5b4a3f2e not 0a1b2c3d4e5f, SSN 123-45-6789'
     expected = 'api_key = "[SECRET]" so send [SECRET] not 0a1b2c3d4e5f, SSN [ACCOUNT]'
