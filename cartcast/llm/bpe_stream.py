@@ -131,11 +131,12 @@ class StreamEncoder:
     def __init__(self, model: BpeModel):
         self._model = model
         self._raw, self._text, self._word = "", "", b""
+        self._cluster: list[str] = []
 
     @property
     def held(self) -> int:
         """How many characters and bytes are waiting for more input."""
-        return len(self._raw) + len(self._text) + len(self._word)
+        return sum(map(len, [*self._cluster, self._raw, self._text, self._word]))
 
     def feed(self, chunk: str, final: bool = False) -> np.ndarray:
         """The ids that this chunk settles. ``final`` ends the text and readies the next."""
@@ -143,16 +144,21 @@ class StreamEncoder:
         parts = []
         for text, special in zip(closed[::2], closed[1::2]):
             parts += [*self._push(text, True), id_bytes([self._model.words.special_ids[special]])]
-        cut = len(raw) if final else max(len(raw) - self._model.longest_special, 0)
+        cut = plain = len(raw) if final else max(len(raw) - self._model.longest_special, 0)
         while cut and _COMBINING.match(raw, cut):
             cut -= 1
-        parts += self._push(raw[:cut], final)
-        self._raw = raw[cut:]
+        if cut or final:
+            parts += self._push(raw[:cut], final)
+        # A character with its marks so far is set aside, so that no later chunk scans it again.
+        if cut < plain:
+            self._cluster.append(raw[cut:plain])
+        self._raw = raw[plain:]
         return np.frombuffer(b"".join(parts), "<i4")
 
     def _push(self, raw: str, final: bool) -> list[bytes]:
         model, parts = self._model, []
-        text = self._text + model.words.normalize(raw)
+        text = self._text + model.words.normalize("".join([*self._cluster, raw]))
+        self._cluster.clear()
         words = model.words.split(text)
         self._text = ""
         if not final and words and text.endswith(words[-1]):

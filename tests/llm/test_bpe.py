@@ -3,6 +3,7 @@
 from hashlib import sha256
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from cartcast.llm import bpe, queries
+from cartcast.llm import bpe, bpe_stream, queries
 from cartcast.llm.bpe_stream import (
     BpeModel,
     MergeTable,
@@ -90,6 +91,13 @@ def test_an_endless_word_needs_constant_memory(model, library, parts):
     assert held < model.merges.window + 100
 
 
+def test_a_run_of_combining_marks_is_scanned_once(model, library, monkeypatch):
+    text, scanner = "a e" + "\u0301\u0323" * 2_000 + "b c", Mock(wraps=bpe_stream._COMBINING)
+    monkeypatch.setattr(bpe_stream, "_COMBINING", scanner)
+    assert streamed(model, text, 50)[0] == library.encode(text).ids
+    assert scanner.match.call_count < 2 * len(text)
+
+
 def test_the_lookahead_covers_a_chain_of_merges():
     letters = "abcdefghij"
     merges = list(pairwise(letters))[::-1]
