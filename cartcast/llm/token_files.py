@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from itertools import chain, count
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 from cartcast.llm.packed_ids import PackedReader, PackedWriter, bits_needed
 from cartcast.llm.tasks import SLICE_BYTES, arrow_schema, record_batch, utf8
 from cartcast.llm.tokens import id_bytes, shared_encoder
-from cartcast.sources.folders import qualified
+from cartcast.sources.folders import arrow_file_system, qualified
 
 FILE_IDS = 1 << 27
 FILE_DOCUMENTS = 1 << 20
@@ -44,7 +43,7 @@ def write_token_files(
     ending, schema = id_bytes([end_id]), arrow_schema(_FILES)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(target)
+        file_system, path = arrow_file_system(target)
         rows = (row for batch in batches for row in zip(batch["doc_id"], batch["text"]))
         own_range = TaskContext.get().partitionId()
         for number, first in zip(count(), rows):
@@ -81,7 +80,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 @contextmanager
 def open_token_file(folder: str, name: str) -> Iterator[PackedReader]:
     """Random access to one file in a folder given by URL or absolute path. It needs no session."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = arrow_file_system(folder)
     with file_system.open_input_file(f"{path}/{name}") as source:
         yield PackedReader(source)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from cartcast.llm import queries, token_files
 from cartcast.llm.packed_ids import PackedReader, PackedWriter, bits_needed, pack_bits, unpack_bits
@@ -77,3 +78,15 @@ def test_many_files_form_one_stream_and_strays_are_ignored(spark, tmp_path):
         assert reader.ids(3, 9).tolist() == expected[files[5].start :][3:9]
     with pytest.raises(AnalysisException, match="already exists"):
         token_files.write_token_files(docs, str(folder), WORD_TOKENIZER, 2)
+
+
+def test_rows_with_one_id_are_ordered_by_their_text_alone(spark, tmp_path):
+    given = [(1, prose(n, 5)) for n in range(8)]
+    by_hash = sorted(given, key=lambda row: xxh64_intdigest(row[1].encode(), 42) ^ 1 << 63)
+    encode = Tokenizer.from_file(WORD_TOKENIZER).encode
+    expected = [np.array([*encode(text).ids, 2], "<u4").tobytes() for _, text in by_hash]
+    for name, docs in {"forwards": given, "backwards": given[::-1]}.items():
+        folder = f"{tmp_path}/{name}"
+        token_files.write_token_files(documents(spark, docs), folder, WORD_TOKENIZER, 2)
+        found = rows(token_files.read_token_files(spark, folder), "start", "ids")
+        assert [ids for _, ids in found] == expected
