@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.tables import ROW_KEY, checkpointed, one_row_per_key, row_key
+from cartcast.llm.tables import ROW_KEY, checkpointed, kept_rows, row_key
 from cartcast.llm.tasks import map_texts, utf8
 
 SALTS = 256
@@ -93,4 +93,4 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = F.xxh
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """Exactly one row for each distinct text, with all its columns: one with the largest id."""
-    return one_row_per_key(docs, _verdicts(docs, salts, F.xxhash64).where("kept"))
+    return kept_rows(docs, _verdicts(docs, salts, F.xxhash64))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.components import component_roots
-from cartcast.llm.tables import ROW_KEY, checkpointed, one_row_per_key, row_key
+from cartcast.llm.tables import ROW_KEY, checkpointed, kept_rows, row_key
 from cartcast.llm.tasks import map_texts, utf8
 from cartcast.operators.relational import union_all
 from cartcast.operators.skew import scattered
@@ -237,6 +237,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: one with the smallest id."""
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY))
-    winners = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(first.alias("first"))
-    return one_row_per_key(docs, winners.select("first.*"))
+    rows = _grouped(docs, shingle_words, max_distance)
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)
+    firsts = rows.groupBy("root").agg(F.min(place).alias("first"))
+    verdicts = rows.join(scattered(firsts), "root").withColumn("kept", place == F.col("first"))
+    return kept_rows(docs, verdicts)

@@ -43,13 +43,26 @@ def row_key() -> list[Column]:
     return [F.zeroifnull(doc_id).alias("row_id"), F.xxhash64(doc_id, utf8()).alias("row_hash")]
 
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``ROW_KEY`` in ``keys``, the same one in every run."""
-    quoted = ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]
-    details = [F.col(name).cast("string") for name in quoted]
-    rows = docs.select(*row_key(), F.xxhash64(*details).alias("tie"), F.struct("*").alias("row"))
-    unique = first_per_group(rows, ROW_KEY, ["tie"])
-    return unique.join(keys.select(*ROW_KEY), ROW_KEY, "left_semi").select("row.*")
+def content_hash(names: Sequence[str]) -> Column:
+    """A hash of columns of any type and name, to rank rows that are otherwise alike."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in names)
+    return F.xxhash64(*(F.col(name).cast("string") for name in quoted))
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each kept ``ROW_KEY``, the same one in every run.
+
+    ``verdicts`` says for every row whether its key is ``kept``. Only the keys that lose a row meet
+    the texts, so where those are few enough to broadcast, the corpus is not shuffled.
+    """
+    by_key = verdicts.groupBy(*ROW_KEY, "kept").count()
+    losing = checkpointed(by_key.where(~F.col("kept") | (F.col("count") > 1)))
+    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    kept = rows.join(losing.select(*ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+    if (repeated := losing.where("kept").select(*ROW_KEY)).isEmpty():
+        return kept
+    copies = rows.join(repeated, ROW_KEY, "left_semi")
+    return kept.union(first_per_group(copies, ROW_KEY, [content_hash(["row"])]).select("row.*"))
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -67,9 +80,3 @@ def bounded_sample(
     share = _SAMPLE_MARGIN * limit / max(frame.count() if rows is None else rows, 1)
     draw = uniform(*by)
     return frame.where(draw < share).orderBy(draw, *frame.columns).limit(limit)
-
-
-def excerpt(characters: int) -> Column:
-    """A passage of each text to learn from, at a place that depends on the text alone."""
-    places = F.greatest(F.length("text") - characters, F.lit(0)) + 1
-    return F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, characters)
