@@ -5,7 +5,7 @@ first. Read in that order the gaps form a stack, and a piece takes the top one:
 that fits it and that no higher-ranked piece took. A gap and its piece have the same *level*, the
 height of the stack, so the sweep needs only a count from each range and then runs in parallel by
 level. Pieces that find no gap open as many new sequences as are certainly needed, the gaps are
-updated, and the rest wait for the next step. Some five to ten steps place everything.
+updated, and the rest wait for the next step. Some five to twelve steps place everything.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.tables import checkpointed
+from cartcast.llm.tables import checkpointed, content_hash
 from cartcast.llm.tasks import map_texts, utf8
 from cartcast.llm.tokens import ID_TYPE, id_bytes, shared_encoder
 from cartcast.operators.relational import union_all
@@ -67,8 +67,8 @@ def _plan_sweep(runs: list[Row], capacity: int) -> _Sweep:
     """Carry the stack's height through the runs of equal size, taken in sorted order."""
     lengths = [run.size for run in runs if run.is_piece]
     longest, shortest = lengths[0], lengths[-1]
-    carries, levels = [], []
-    height = excess = overflow = unmatched = over_half = longest_unmatched = 0
+    carries, levels, unmatched_from = [], [], {}
+    height = excess = overflow = unmatched = 0
     for run in (run for run in runs if run.size >= shortest):
         # A gap that holds several of the longest pieces offers a slot for each of them.
         slots = -1 if run.is_piece else max(run.size // longest, 1)
@@ -79,11 +79,16 @@ def _plan_sweep(runs: list[Row], capacity: int) -> _Sweep:
             levels.append(height + 1)
             overflow = max(overflow, excess)
         if -height > unmatched:
-            unmatched, longest_unmatched = -height, max(longest_unmatched, run.size)
-            over_half = unmatched if 2 * run.size > capacity else over_half
+            unmatched = unmatched_from[run.size] = -height
 
-    per_new = capacity // max(longest_unmatched, 1)
-    new = min(max(-(-overflow // capacity), over_half), -(-unmatched // per_new))
+    def longer_than(part: int) -> int:
+        """How many pieces without a gap exceed that part of a sequence."""
+        return max((n for size, n in unmatched_from.items() if size * part > capacity), default=0)
+
+    # Much shorter pieces wait, as more of them fit into a new sequence than it would get now.
+    per_new = capacity // max(unmatched_from, default=1)
+    openers = longer_than(per_new + max(per_new // 2, 1))
+    new = min(max(-(-overflow // capacity), longer_than(2)), -(-openers // per_new))
     return _Sweep(carries, shortest, min(levels), new, per_new, max(unmatched - new * per_new, 0))
 
 
@@ -167,10 +172,11 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     size = F.when(length.between(1, capacity), length).otherwise(
         F.raise_error(f"A piece must have 1 to {capacity} tokens")
     )
+    pieces = pieces.drop("sequence_id", "offset")
     rows = checkpointed(
-        pieces.drop("sequence_id", "offset").select(
+        pieces.select(
             size.alias("size"),
-            F.xxhash64("*").alias("tie"),
+            content_hash(pieces.columns).alias("tie"),
             F.monotonically_increasing_id().alias("key"),
             F.struct("*").alias("row"),
         )

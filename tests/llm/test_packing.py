@@ -61,6 +61,13 @@ def test_sweeps_over_several_ranges_pack_as_well_as_sequential_best_fit(spark, n
     assert_well_packed(placed, 100)
 
 
+@pytest.mark.parametrize("span", [(700, 1_699), (1_000, 2_500)])
+def test_pieces_of_a_third_of_a_sequence_are_not_paired_off(spark, span):
+    lengths = [(Random(n).randint(*span),) for n in range(20_000)]
+    placed = packing.best_fit(small_table(spark, lengths, "length long"))
+    assert_well_packed(rows(placed, "sequence_id", "offset", "length"), 4096)
+
+
 def test_the_packing_does_not_depend_on_partitioning(spark):
     pieces = small_table(spark, [(n, 3 + n % 2 * 3) for n in range(40)], "doc_id long, length long")
     assert rows(packing.best_fit(pieces, 10)) == rows(packing.best_fit(pieces.repartition(3), 10))
@@ -85,3 +92,9 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
         sequence = sequences[piece.sequence_id]
         assert sequence.ids[4 * piece.offset :].startswith(piece.ids)
         assert piece.offset in sequence.offsets
+
+
+def test_columns_of_any_type_are_carried_along(spark):
+    pieces = spark.range(1, 5).selectExpr("id AS length", "map('n', id) AS `a.b`")
+    placed = packing.best_fit(pieces, 5).collect()
+    assert sorted((row.length, row["a.b"]["n"]) for row in placed) == [(n, n) for n in range(1, 5)]
