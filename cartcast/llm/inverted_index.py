@@ -1,7 +1,7 @@
 """An inverted index of a corpus, cut into shards of neighbouring documents.
 
-Each task inverts the texts that it reads, a bounded number of bytes to a shard, so building takes no
-shuffle. However common a term is, its postings are spread over all shards.
+Each task inverts the texts that it reads, a bounded number of bytes to a shard, so building takes
+no shuffle. However common a term is, its postings are spread over all shards.
 
 A term is a maximal stretch of ASCII letters, digits and non-ASCII characters. Only A to Z are
 lower-cased.

@@ -87,7 +87,7 @@ def test_ties_overlaps_and_neighbouring_documents(spark):
 def test_a_very_long_loop_is_found_whole(spark):
     phrase = prose(1, 70_001)
     texts = ["intro " + " ".join([phrase] * 5), "la " * 500_000]
-    long_phrase, one_word = periodic_runs(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    long_phrase, one_word = sorted(periodic_runs(documents(spark, enumerate(texts))).collect())
     assert long_phrase.runs == [(1, 350_005, 70_001)]
     assert long_phrase.collapsed_text == f"intro {phrase}"
     assert (one_word.runs, one_word.collapsed_text) == ([(0, 500_000, 1)], "la")
