@@ -25,7 +25,6 @@ from cartcast.operators.features import (
 from cartcast.operators.history import of_orders, strict_sequence
 from cartcast.operators.products import catalogued_stats, product_stats, with_reorder_rate
 from cartcast.operators.relational import LINE_KEY, union_all
-from cartcast.operators.skew import scattered
 from cartcast.session import run_concurrently
 from cartcast.sources.deliveries import LAYOUTS, newest_records
 from cartcast.sources.feature_store import FeatureStore, Snapshot
@@ -81,7 +80,7 @@ def _merged_shop_of(users: DataFrame, shop: Shop, records: _Records) -> Shop:
 
 def _recounted(counts: DataFrame, lines: DataFrame, seen: DataFrame, new: DataFrame) -> DataFrame:
     """Product counts that include the ``seen`` records, moved by what the ``new`` ones change."""
-    keys = scattered(new.select(*LINE_KEY).distinct())
+    keys = materialize(new.select(*LINE_KEY).distinct())
     lines, seen = (rows.join(keys, LINE_KEY, "left_semi") for rows in (lines, seen))
     replaced = product_stats(_merged(lines, seen, "order_lines"))
     added = product_stats(newest_records(seen.unionByName(new), "order_lines"))

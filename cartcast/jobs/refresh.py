@@ -18,7 +18,7 @@ from cartcast.operators.relational import LINE_KEY, PAIR_KEY, union_all
 from cartcast.operators.skew import scattered
 from cartcast.operators.streaks import order_streaks, streak_changes
 from cartcast.session import run_concurrently
-from cartcast.sources.deliveries import LAYOUTS, ORIGIN, newest_records
+from cartcast.sources.deliveries import ORIGIN, newest_records
 from cartcast.sources.folders import materialize
 from cartcast.sources.schemas import RECORD_ORIGIN
 from cartcast.sources.stored_table import StoredTable
@@ -147,9 +147,9 @@ def store_streak_changes(
 
 def touched_users(records: Sequence[DataFrame], orders: Sequence[DataFrame]) -> DataFrame:
     """Everyone who owns, in any version of the orders, an order that one of the records names."""
-    named = union_all(rows.select("order_id") for rows in records).distinct()
+    named = materialize(union_all(rows.select("order_id") for rows in records).distinct())
     owners = union_all(rows.select("order_id", "user_id") for rows in orders)
-    return materialize(owners.join(scattered(named), "order_id").select("user_id").distinct())
+    return materialize(owners.join(named, "order_id").select("user_id").distinct())
 
 
 def refresh_streaks(
