@@ -31,6 +31,7 @@ from cartcast.sources.folders import OwnFolders, ensure_shared_folder
 FAN_IN = 32
 
 _BATCHES_PER_BLOCK = 8
+_MANY_OBJECTS = 20_000
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -57,26 +58,31 @@ def ordered_sum(parts: RDD) -> np.ndarray:
     return sum(parts.collect())
 
 
+def _spare_modules_from_collection() -> None:
+    """A worker collects garbage after each task, and walking its modules outlasts a pass."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.freeze()
+
+
 def _histograms(
     blocks: Iterable[dict], tree: Tree, leaves: np.ndarray, shape: tuple, seed: int, share: float
 ) -> Iterator[np.ndarray]:
-    # A worker collects garbage after each task. Walking all its modules takes longer than a pass.
-    if not gc.get_freeze_count():
-        gc.freeze()
-    totals, first_cells = np.zeros((2, len(leaves), *shape)), np.full(len(tree.values), -1)
-    first_cells[leaves] = np.arange(len(leaves)) * shape[-1]
+    _spare_modules_from_collection()
+    features, code_count = shape
+    first_cells = np.full(len(tree.values), -1)
+    first_cells[leaves] = np.arange(len(leaves)) * code_count
+    # As the two parts of a complex number, a row's gradient and Hessian are added in one step.
+    totals = np.zeros((features, len(leaves) * code_count), complex)
     for block in blocks:
         firsts = first_cells.take(tree.leaves(block["codes"]))
         rows = np.flatnonzero(firsts >= 0)
         if share < 1:
-            rows = rows[row_draws(block["hashes"].take(rows), seed) < share]
+            rows = rows.compress(row_draws(block["hashes"].take(rows), seed) < share)
         firsts, chances = firsts.take(rows), logistic(block["margins"].take(rows))
-        slopes = chances - block["labels"].take(rows), chances * (1 - chances)
-        for feature, codes in enumerate(block["codes"]):
-            cells = firsts + codes.take(rows)
-            for total, slope in zip(totals[:, :, feature], slopes):
-                total += np.bincount(cells, slope, total.size).reshape(total.shape)
-    yield totals
+        slopes = chances - block["labels"].take(rows) + 1j * (chances * (1 - chances))
+        for total, codes in zip(totals, block["codes"]):
+            np.add.at(total, firsts + codes.take(rows), slopes)
+    yield np.stack([totals.real, totals.imag]).reshape(2, features, -1, code_count).swapaxes(1, 2)
 
 
 def _advanced(blocks: Iterable[dict], tree: Tree, earlier_outcomes: int) -> Iterator[dict]:
