@@ -14,7 +14,8 @@ is a path of edges that occur more than once.
 4. The words at these coordinates are read again. A path counts only if the same words stand at
    other coordinates too, so a collision of the 64-bit edge hashes removes nothing.
 
-Occurrences are counted and joined back, never listed, so a passage may be in every document.
+Occurrences are counted and joined back, never listed, so a passage may be in every document. The
+texts are shuffled once, into buckets by row; after that only coordinates travel to them.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.hashing import SpanHashes, mix
-from cartcast.llm.tables import ROW_KEY, checkpointed, row_key
+from cartcast.llm.tables import ROW_KEY, bucketed, checkpointed, row_key
 from cartcast.llm.tasks import map_texts, utf8
 from cartcast.operators.relational import first_per_group
 from cartcast.operators.skew import scattered
@@ -36,6 +37,7 @@ from cartcast.operators.skew import scattered
 WINDOW_WORDS = 35
 
 _RANGE = [*ROW_KEY, "start", "stop"]
+_KEPT = "row_id long, row_hash long, doc_id long, n_words long, n_removed long, kept_text binary"
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -111,11 +113,18 @@ def _expand(texts: DataFrame, function: Callable[..., tuple], **columns: str) ->
     return checkpointed(rows.select(*ROW_KEY, F.inline(F.arrays_zip(*columns))))
 
 
+def _stored_texts(docs: DataFrame) -> DataFrame:
+    """Each distinct row's ``text``, ``doc_id`` and number of ``copies``, in buckets by its key."""
+    rows = docs.select(utf8(), F.col("doc_id").cast("long"), *row_key()).groupBy(*ROW_KEY)
+    content = (F.first(name).alias(name) for name in ("text", "doc_id"))
+    return bucketed(rows.agg(*content, F.count("*").alias("copies")), ROW_KEY)
+
+
 def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
     """Each text with the ``starts`` and ``stops`` of its ranges: at most one range per word."""
     lists = ranges.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("all"))
     bounds = F.col("all.start").alias("starts"), F.col("all.stop").alias("stops")
-    return texts.join(scattered(lists.select(*ROW_KEY, *bounds)), ROW_KEY, how)
+    return texts.join(lists.select(*ROW_KEY, *bounds), ROW_KEY, how)
 
 
 def _repeated(occurrences: DataFrame, key: str, **varying: str) -> DataFrame:
@@ -126,8 +135,11 @@ def _repeated(occurrences: DataFrame, key: str, **varying: str) -> DataFrame:
     return occurrences.join(repeated, key)
 
 
-def _repeated_segments(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_segments(docs: DataFrame, window: int) -> DataFrame:
     """The segments whose anchor occurs again, and whether the graph ``branches`` around it."""
+    if window < 1:
+        raise ValueError("A window needs at least one word")
+    texts = docs.select(utf8(), *row_key())
     columns = {"start": "int", "stop": "int", "anchor": "long", "content": "long"}
     segments = _expand(texts, partial(_segments, window=window), **columns)
     return checkpointed(_repeated(segments, "anchor", branches="content"))
@@ -137,7 +149,7 @@ def _shared_edges(texts: DataFrame, branching: DataFrame, window: int) -> DataFr
     """The edges that different segments share, and whether the graph branches at their ends."""
     variants = first_per_group(branching, ["anchor", "content"], _RANGE)
     columns = {"start": "int", "edge": "long", "before": "long", "after": "long"}
-    sources = _with_ranges(texts.dropDuplicates(ROW_KEY), variants)
+    sources = _with_ranges(texts.select("text", *ROW_KEY), variants)
     edges = _expand(sources, partial(_edges, window=window), **columns)
     shared = _repeated(edges, "edge", merges="before", forks="after")
     return shared.withColumn("stop", F.col("start") + 1).select(*_RANGE, "merges", "forks")
@@ -157,12 +169,8 @@ def _compact(steps: DataFrame) -> DataFrame:
     )
 
 
-def _verified_paths(docs: DataFrame, window: int) -> DataFrame:
+def _verified_paths(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The paths whose words stand elsewhere too, as ranges of words in their documents."""
-    if window < 1:
-        raise ValueError("A window needs at least one word")
-    texts = docs.select(utf8(), *row_key())
-    segments = _repeated_segments(texts, window)
     branching = segments.where("branches")
     straight = segments.where(~F.col("branches")).select(*_RANGE).distinct()
     straight = straight.withColumns({"merges": F.lit(False), "forks": F.lit(False)})
@@ -170,7 +178,10 @@ def _verified_paths(docs: DataFrame, window: int) -> DataFrame:
 
     paths = _compact(steps).unionByName(branching.select(*_RANGE))
     in_words = _with_ranges(texts, paths.withColumn("stop", F.col("stop") + window - 1))
-    read = _expand(in_words, _path_digests, start="int", stop="int", digest="binary")
+    # A second copy of a row proves all its paths, so no further one is read.
+    second = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))).alias("copy")
+    sources = in_words.select("text", "starts", "stops", *ROW_KEY, second).drop("copy")
+    read = _expand(sources, _path_digests, start="int", stop="int", digest="binary")
     return _repeated(read, "digest").select(*_RANGE)
 
 
@@ -180,39 +191,49 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Words count from 0 and ``stop`` is exclusive. Overlapping paths make one stretch, and identical
     rows are reported once.
     """
+    segments, texts = _repeated_segments(docs, window), _stored_texts(docs)
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     bounds = F.min("start").alias("start"), F.max("stop").alias("stop")
     return (
-        _verified_paths(docs, window)
+        _verified_paths(segments, texts, window)
         .distinct()
         .withColumn("begins", F.col("start") >= reached)
         .withColumn("stretch", F.count_if("begins").over(in_order))
         .groupBy(*ROW_KEY, "stretch")
         .agg(*bounds, F.count("*").alias("n_paths"))
-        .join(docs.select("doc_id", *row_key()).distinct(), ROW_KEY)
+        .join(texts.select("doc_id", *ROW_KEY), ROW_KEY)
         .select("doc_id", "start", "stop", "n_paths")
     )
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
-
-    A word goes if it lies in a window that also starts elsewhere, in any document; no occurrence is
-    spared, so a repeated row loses all its windows. The rest are joined by single spaces. Texts
-    shorter than a window, null and empty ones among them, lose nothing.
-    """
+def _without_paths(texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each stored text's key and counts, and what is left of it outside the paths."""
 
     def remove(*columns: list) -> Iterator[tuple]:
-        for text, doc_id, starts, stops in zip(*columns):
+        for text, starts, stops, *identity in zip(*columns):
             words = kept = text.split()
             if starts is not None:
                 kept = list(compress(words, (~_covered(len(words), starts, stops)).tolist()))
-            yield doc_id, len(words), len(words) - len(kept), b" ".join(kept)
+            yield *identity, len(words), len(words) - len(kept), b" ".join(kept)
 
-    texts = docs.select(utf8(), "doc_id", *row_key())
-    marked = _with_ranges(texts, _verified_paths(docs, window), "left").drop(*ROW_KEY)
-    cleaned = map_texts(
-        marked, remove, "doc_id long, n_words long, n_removed long, kept_text binary"
-    )
+    marked = _with_ranges(texts, paths, "left")
+    cleaned = map_texts(marked.select("text", "starts", "stops", *ROW_KEY, "doc_id"), remove, _KEPT)
     return cleaned.withColumn("kept_text", F.col("kept_text").cast("string"))
+
+
+def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``.
+
+    A word goes if it lies in a window that also starts elsewhere, in any document; no occurrence is
+    spared, so a repeated row loses all its windows. The rest are joined by single spaces. Texts
+    shorter than a window, null and empty ones among them, lose nothing. A text of any length is
+    searched whole.
+    """
+    segments, texts = _repeated_segments(docs, window), _stored_texts(docs)
+    paths = _verified_paths(segments, texts, window)
+    cleaned = _without_paths(texts.where(F.col("copies") == 1), paths)
+    if not (repeated := texts.where(F.col("copies") > 1)).isEmpty():
+        copies = docs.select(*row_key()).join(scattered(_without_paths(repeated, paths)), ROW_KEY)
+        cleaned = cleaned.unionByName(copies)
+    return cleaned.drop(*ROW_KEY)

@@ -1,5 +1,6 @@
 """The corpus tables, intermediate tables, row identity and bounded samples."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.tasks import utf8
 from cartcast.operators.relational import first_per_group
 from cartcast.session import sql_settings
-from cartcast.sources.folders import materialize
+from cartcast.sources.folders import materialize, scratch_folder
 from cartcast.sources.tables import table_path
 
 ROW_KEY = ["row_id", "row_hash"]
@@ -34,6 +35,27 @@ def write_table(frame: DataFrame, path: str) -> None:
         frame.write.parquet(path)
 
 
+def bucketed(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Write a frame grouped by ``keys`` to the shared folder, so that no join on them moves it.
+
+    Each partition of its shuffle becomes a bucket. Spark reads buckets only through the catalogue,
+    so the table is listed there until it has been opened.
+    """
+    spark, name = summary.sparkSession, f"cartcast_{uuid.uuid4().hex}"
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    buckets = min(
+        int(partitions or spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
+    )
+    path = f"{scratch_folder(spark, 'buckets')}/rows"
+    try:
+        with sql_settings(spark, _RELEASE_SHUFFLES):
+            summary.write.bucketBy(buckets, *keys).saveAsTable(name, format="parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` of a document: never null, and the same in every scan of the table.
 

@@ -1,5 +1,6 @@
 """Repeated passages against SQL that compares every window."""
 
+import re
 from hashlib import sha256
 from random import Random
 
@@ -7,8 +8,10 @@ import numpy as np
 import pytest
 
 from cartcast.llm import queries, substrings
+from cartcast.session import sql_settings
 from tests.compare import rows
 from tests.llm.corpus import documents, in_order, prose, run_corpus_sql, words_of, write_corpus
+from tests.test_scale import NO_BROADCASTS
 
 
 def plain_removal(given, window):
@@ -74,6 +77,28 @@ def test_edited_copies_and_repeated_rows(spark):
     assert rows(found) == in_order(plain_removal(given, 35))
 
 
+def test_coordinates_travel_to_the_stored_texts(spark, capsys):
+    given = [(n, f"{prose(n, 20)} {prose(n % 3, 40)}") for n in range(12)]
+    with sql_settings(spark, NO_BROADCASTS):
+        found = substrings.remove_repeated_spans(documents(spark, given))
+        found.explain("formatted")
+        assert rows(found) == in_order(plain_removal(given, 35))
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "Bucketed: true" in plan
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert not spark.catalog.listTables(pattern="cartcast_*")
+
+
+def test_a_row_with_many_copies_is_stored_once_and_answered_each_time(spark):
+    given = [(1, prose(1, 50))] * 400 + [(None, "too short")] * 3 + [(0, "too short"), (2, None)]
+    docs = documents(spark, given)
+    assert rows(substrings._stored_texts(docs).select("copies")) == in_order(
+        [(1,), (1,), (3,), (400,)]
+    )
+    assert rows(substrings.remove_repeated_spans(docs)) == in_order(plain_removal(given, 35))
+
+
 def test_a_path_made_by_colliding_hashes_removes_nothing(spark, monkeypatch):
     def first_letters(text):
         return np.array([1, *(word[0] ** 7 for word in text.split()), 1], np.uint64)
