@@ -64,13 +64,38 @@ def test_trees_are_the_same_wherever_their_nodes_are_grown(spark, monkeypatch):
     assert max(depth for *_, depth in expected) > 20
 
 
-def test_full_crowns_stop_growing_and_still_score_every_row(spark, monkeypatch, caplog):
-    monkeypatch.setattr(forests, "MAX_CROWN_NODES", 5)
-    matrix = planted(spark, lambda x: x[0] + x[1] > 9)
+def test_full_crowns_change_no_tree(spark, monkeypatch, caplog):
+    matrix = planted(spark, lambda x: x[0] + x[1] > 9, FEATURES[:4])
+    train = matrix.where("split = 'train'")
+    unbounded = fit_forest(train, trees=3)
+    monkeypatch.setattr(forests, "MAX_CROWN_NODES", 9)
+    monkeypatch.setattr(node_tables, "OPEN_NODES", 1)
     with sql_settings(spark, {GROUP_LIMIT_SETTING: "100"}):
-        forest = fit_forest(matrix.where("split = 'train'"), trees=2)
-    tests = out_of_bag_scores(forest, matrix).where("split = 'test'").toPandas()
-    assert set(tests.trees_used) == {2} and "The crowns are full" in caplog.text
+        bounded = fit_forest(train, trees=3)
+    assert "The crowns are full" in caplog.text
+    assert [len(crown) for crown in bounded.crowns] == [3, 3, 3]
+    assert_same_table(out_of_bag_scores(bounded, matrix), out_of_bag_scores(unbounded, matrix))
+
+
+def test_a_large_node_that_no_test_divides_goes_to_no_task(spark):
+    noise = planted(spark, lambda _: F.xxhash64("id") > 0)
+    with sql_settings(spark, {GROUP_LIMIT_SETTING: "100"}):
+        forest = fit_forest(noise.withColumn("features", F.array(F.lit(1.0))), trees=2)
+    assert [len(crown) for crown in forest.crowns] == [1, 1] and forest.subtrees.isEmpty()
+
+
+def test_a_large_subtree_is_counted_in_blocks(monkeypatch):
+    random = np.random.default_rng(1)
+    codes = random.integers(1, 33, (600_000, 21), np.uint8)
+    labels = (codes[:, 0] + random.integers(0, 9, len(codes)) > 20).astype(np.uint8)
+    bag, limits = node_tables.Bag(codes, labels, np.ones_like(labels)), node_tables.Limits(10, 3)
+    tracemalloc.start()
+    in_blocks = node_tables.grow_tree(bag, 0, 33, limits)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    monkeypatch.setattr(node_tables, "COUNTED_ROWS", len(codes))
+    assert (in_blocks == node_tables.grow_tree(bag, 0, 33, limits)).all()
+    assert peak < 130 * len(codes)
 
 
 def test_a_fully_grown_tree_fits_every_row_in_memory_that_ignores_its_depth():
