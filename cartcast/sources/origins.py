@@ -1,15 +1,26 @@
 """Short descriptions of what a result was built from, which change when that does."""
 
+import datetime
 import hashlib
-import inspect
-from collections.abc import Callable
+import re
+import sys
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from enum import Enum
 from functools import partial
-from types import CodeType
+from numbers import Number
+from pathlib import PurePath
+from types import CodeType, FunctionType, MethodType, ModuleType
 
+import numpy as np
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-_PLAIN_VALUES = (str, bytes, int, float, type(None))
+_TIMES = (datetime.date, datetime.time, datetime.timedelta)
+_PLAIN_VALUES = (str, bytes, Number, type(None), range, Enum, PurePath, *_TIMES)
+
+_LIBRARIES = sys.stdlib_module_names | {"py4j", "pyspark"}
+_INSTALLED = re.compile("(site|dist)-packages")
 
 
 def describe_files(spark: SparkSession, path: str) -> str:
@@ -20,33 +31,89 @@ def describe_files(spark: SparkSession, path: str) -> str:
     return f"{count} files of {size or 0} bytes with stamp {stamp or 0}"
 
 
-def _essence(value: object) -> object:
-    """What a value is, without where it lies in memory or in its source file."""
-    if isinstance(value, _PLAIN_VALUES):
-        return value
-    if isinstance(value, CodeType):
-        return value.co_code, value.co_names, _essence(value.co_consts)
-    if isinstance(value, dict):
-        return _essence(list(value.items()))
-    if isinstance(value, list | tuple):
-        return [_essence(item) for item in value]
-    if isinstance(value, set | frozenset):
-        return sorted(map(repr, _essence(list(value))))
+def _name(value: object) -> str:
     return getattr(value, "__qualname__", type(value).__qualname__)
 
 
+def _package(module: str | None) -> str:
+    return (module or "").partition(".")[0]
+
+
+def _names_in(code: CodeType) -> set[str]:
+    inner = (_names_in(own) for own in code.co_consts if isinstance(own, CodeType))
+    return set(code.co_names).union(*inner)
+
+
+def _enclosed_values(function: FunctionType) -> Iterator[object]:
+    for cell in function.__closure__ or ():
+        # A variable of the enclosing function may not have been set yet.
+        with suppress(ValueError):
+            yield cell.cell_contents
+
+
+class _Essence:
+    """What values are, without where they lie in memory or in their source files."""
+
+    def __init__(self, own_module: str | None):
+        self._own_package = _package(own_module)
+        self._met: dict[int, int] = {}
+
+    def of(self, value: object) -> object:
+        if isinstance(value, _PLAIN_VALUES):
+            return value
+        match value:
+            case CodeType():
+                return value.co_code, value.co_names, self.of(value.co_consts)
+            case dict():
+                return self.of(list(value.items()))
+            case list() | tuple():
+                return [self.of(item) for item in value]
+            case set() | frozenset():
+                return sorted(map(repr, self.of(list(value))))
+            case np.ndarray():
+                return self.of(value.tolist())
+            case re.Pattern():
+                return value.pattern, value.flags
+            case partial():
+                return self.of([value.func, value.args, value.keywords])
+            case MethodType():
+                return self.of([value.__func__, value.__self__])
+            case property():
+                return self.of(value.fget)
+            case ModuleType():
+                return value.__name__
+        if not self._is_own(getattr(value, "__module__", "builtins")):
+            return _name(value)
+        if id(value) in self._met:
+            return self._met[id(value)]
+        self._met[id(value)] = len(self._met)
+        return _name(value), self.of(self._parts(value))
+
+    def _is_own(self, module: str | None) -> bool:
+        file = getattr(sys.modules.get(module), "__file__", None) or ""
+        is_foreign = _package(module) != self._own_package and _INSTALLED.search(file)
+        return not (is_foreign or _package(module) in _LIBRARIES)
+
+    def _parts(self, value: object) -> list:
+        if isinstance(value, FunctionType):
+            names = sorted(_names_in(value.__code__))
+            used = [value.__globals__.get(name) for name in names] + [*_enclosed_values(value)]
+            modules = [own for own in used if isinstance(own, ModuleType)]
+            spaces = [vars(module) for module in modules if self._is_own(module.__name__)]
+            used += [space.get(name) for space in spaces for name in names]
+            return [value.__code__, value.__defaults__, value.__kwdefaults__, used]
+        members = {**getattr(value, "__dict__", {}), "__firstlineno__": None}
+        return [value.__bases__ if isinstance(value, type) else type(value), members]
+
+
 def describe_function(function: Callable) -> str:
-    """A function's name, and a digest of its code and of the plain values that it is bound to.
+    """A callable's name, and a digest of its code and of the values that it is bound to.
 
-    Other functions that it calls, and tables that it holds, count by their names only.
+    The functions, classes and objects that it names count in the same way, however deep, as far as
+    they are the caller's own. Those of other installed packages, and tables, count by name only.
     """
-    parts = []
-    while isinstance(function, partial):
-        parts += [function.args, function.keywords]
-        function = function.func
-    if inspect.isfunction(function):
-        used = inspect.getclosurevars(function)
-        values = sorted({**used.globals, **used.nonlocals}.items())
-        parts += [function.__code__, function.__defaults__, function.__kwdefaults__, values]
-    digest = hashlib.sha256(repr(_essence(parts)).encode()).hexdigest()
-    return f"{_essence(function)} {digest[:16]}"
+    inner = function
+    while isinstance(inner, partial):
+        inner = inner.func
+    essence = _Essence(getattr(inner, "__module__", None)).of(function)
+    return f"{_name(inner)} {hashlib.sha256(repr(essence).encode()).hexdigest()[:16]}"

@@ -1,8 +1,13 @@
 """A feature store notices changed inputs when it is asked to, and only then."""
 
 import os
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
+from types import ModuleType
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartcast.cli import main
@@ -13,6 +18,40 @@ from cartcast.sources.schemas import ORDER_LINES
 from cartcast.sources.tables import Shop, read_table
 from tests.compare import rows
 
+OWN_CODE = """
+import dataclasses, datetime, functools
+from pyspark.sql import functions as F
+from cartcast.operators.per_user import purchase_rhythms
+
+SINCE, AISLES = datetime.date(2020, 1, 1), {"fruit", "bread", "tea"}
+
+@functools.cache
+def weight(steps):
+    return 0.5 * weight(steps - 1) if steps else 1
+
+@dataclasses.dataclass
+class Decay:
+    steps: int
+
+    def __call__(self, shop):
+        return [self.column(name) for name in ("a", "b")], purchase_rhythms(*shop[:2])
+
+    def column(self, name):
+        return F.transform(name, lambda own: own * weight(self.steps) + len(AISLES) + SINCE.day)
+
+def unused():
+    return "left"
+
+decay = Decay(7)
+extra = lambda shop: decay(shop)
+"""
+
+
+def described(source):
+    space = {"__name__": __name__}
+    exec(source, space)
+    return describe_function(space["extra"])
+
 
 def test_files_are_described_by_name_size_and_time(spark, tmp_path):
     part = tmp_path / "a.csv"
@@ -40,6 +79,36 @@ def test_functions_are_described_by_their_code_and_values():
     assert describe_function(scaled(object())) == describe_function(scaled(object()))
 
 
+@pytest.mark.parametrize(
+    ("old", "new"), [("0.5", "0.6"), ("2020", "2021"), ("(7)", "(8)"), ('"b"', '"c"'), ("tea", "a")]
+)
+def test_a_change_in_any_helper_or_setting_is_noticed(old, new):
+    assert described(OWN_CODE.replace(old, new)) != described(OWN_CODE)
+
+
+def test_comments_and_unused_code_do_not_count():
+    assert described(f"# A note.\n\n{OWN_CODE}".replace("left", "right")) == described(OWN_CODE)
+
+
+def test_a_helper_is_followed_through_its_module():
+    helpers = ModuleType("helpers")
+
+    def extra(shop):
+        return helpers.limit()
+
+    seen = set()
+    for helpers.limit in (lambda: 1, lambda: 2):
+        seen.add(describe_function(extra))
+    assert len(seen) == 2
+
+
+def test_another_process_gives_the_same_description():
+    program = f"from {__name__} import OWN_CODE, described; print(described(OWN_CODE))"
+    root = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
+    assert printed.strip() == described(OWN_CODE)
+
+
 def test_only_a_check_rebuilds_a_stale_store(spark, worked_folder, tmp_path):
     inputs, output = f"{tmp_path}/csv", f"{tmp_path}/out"
     for name in Shop._fields:
