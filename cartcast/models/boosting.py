@@ -104,12 +104,24 @@ def _add_stage(passes: GradientPasses, booster: Booster) -> Booster:
     return booster._replace(trees=tuple(trees), losses=tuple(losses))
 
 
-def fit_booster(rows: DataFrame, booster: Booster, on_stage: Callable[[Booster], None]) -> Booster:
+def never_enough(booster: Booster) -> bool:
+    """The rule of a fit that grows all its trees."""
+    return False
+
+
+def fit_booster(
+    rows: DataFrame,
+    booster: Booster,
+    on_stage: Callable[[Booster], None],
+    is_enough: Callable[[Booster], bool] = never_enough,
+) -> Booster:
     """Add the trees that a booster lacks, from rows of :func:`training_rows`."""
     with closing(GradientPasses(rows, booster.bins, booster.margins)) as passes:
         while not booster.is_complete:
             booster = _add_stage(passes, booster)
             on_stage(booster)
+            if is_enough(booster):
+                break
     return booster
 
 
@@ -117,10 +129,12 @@ def fit_boosters(
     train: DataFrame,
     wanted: Mapping[str, BoosterSettings | Booster] = BOOSTERS,
     on_stage: Callable[[str, Booster], None] = lambda name, booster: None,
+    is_enough: Callable[[Booster], bool] = never_enough,
 ) -> Boosters:
     """Fit boosters side by side on one cached copy of a labelled model matrix.
 
     Each is given by its settings, or as an unfinished booster of the same rows to go on from.
+    It ends early after a stage of which ``is_enough`` holds.
     """
     if train.isEmpty():
         return dict.fromkeys(wanted)
@@ -132,7 +146,7 @@ def fit_boosters(
         }
 
         def fit(name: str) -> Booster:
-            return fit_booster(rows, starts[name], partial(on_stage, name))
+            return fit_booster(rows, starts[name], partial(on_stage, name), is_enough)
 
         return dict(zip(wanted, run_concurrently(train.sparkSession, fit, wanted), strict=True))
 
