@@ -5,14 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs.calibration import correct_scores
 from cartcast.jobs.exports import export_f1_baskets, export_streaks, export_threshold_baskets
 from cartcast.jobs.feature_refresh import refresh_features
 from cartcast.jobs.features import build_feature_store, load_csv_shop
+from cartcast.jobs.store_changes import latest_changes
 from cartcast.jobs.submission import run_submission, submit_from_store
-from cartcast.jobs.training import run_scoring, run_training
+from cartcast.jobs.training import explain_stored_scores, run_scoring, run_training
 from cartcast.jobs.trials import search_settings
 from cartcast.models.recipes import Recipe
 from cartcast.operators.baskets import BASKET_THRESHOLD
@@ -21,6 +22,7 @@ from cartcast.operators.predictions import PROBABILITY_FLOOR, SCORE_COLUMNS
 from cartcast.plans.catalog import all_queries
 from cartcast.session import build_session
 from cartcast.sources.csv_tables import Inputs, csv_paths
+from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.folders import read_text
 from cartcast.sources.schemas import TABLE_SCHEMAS
 from cartcast.streaming.runner import CATCH_UP, FILES_PER_BATCH, Pace
@@ -50,6 +52,7 @@ _ARGUMENTS = {
     },
     "--recipe": {"help": "a JSON file of features and booster settings, or a job's recipe folder"},
     "--rounds": {"type": int, "help": "trees per booster, instead of the recipe's"},
+    "--patience": {"type": int, "help": "stop after so many trees without a better held-out loss"},
     "--rebuild": {"action": "store_true", "help": "start anew even if features are stored"},
     "--check-inputs": {"action": "store_true", "help": "rebuild if the input files have changed"},
     "--refit": {"action": "store_true", "help": "fit the boosters even if they are stored"},
@@ -71,9 +74,11 @@ def _search(spark: SparkSession, output_folder: str, recipe: Recipe) -> None:
     search_settings(spark, output_folder, candidates, recipe.features, recipe.keep_missing)
 
 
-def _refresh(spark: SparkSession, inputs: Inputs, output_folder: str, deliveries: str) -> None:
+def _refresh(
+    spark: SparkSession, inputs: Inputs, output_folder: str, deliveries: str, **reuse
+) -> None:
     """Bring the stored features of CSV tables up to date with delivered files."""
-    build_feature_store(spark, inputs, output_folder)
+    build_feature_store(spark, inputs, output_folder, **reuse)
     refresh_features(load_csv_shop(spark, inputs), spark.read.parquet(deliveries), output_folder)
 
 
@@ -92,6 +97,23 @@ def _threshold_baskets(spark: SparkSession, scores: str, **options) -> None:
     export_threshold_baskets(spark.read.parquet(scores), **options)
 
 
+def _present(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(truncate=60)
+
+
+def _explain(spark: SparkSession, save: str | None, **options) -> None:
+    """Show what each feature adds to the stored boosters' scores of the test candidates."""
+    _present(explain_stored_scores(spark, **options), save)
+
+
+def _changes(spark: SparkSession, store_folder: str, save: str | None) -> None:
+    """Show the target orders that the latest refresh or rebuild of the features changed."""
+    _present(latest_changes(FeatureStore(spark, store_folder)), save)
+
+
 def _query(spark: SparkSession, name: str, inputs: str, save: str | None, **options) -> None:
     """Run a ready-made query over Parquet tables."""
     query = all_queries()[name]
@@ -103,11 +125,7 @@ def _query(spark: SparkSession, name: str, inputs: str, save: str | None, **opti
     for option in sorted(given.keys() - inspect.signature(query).parameters.keys()):
         flag = "--files-per-batch or --every" if option == "pace" else f"--{option}"
         raise SystemExit(f"{name} takes no {flag}")
-    result = query(spark, inputs, **given)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=60)
+    _present(query(spark, inputs, **given), save)
 
 
 _FROM_CSV = ["inputs", "output_folder", "--table"]
@@ -116,13 +134,18 @@ _REUSE = ["--rebuild", "--check-inputs"]
 
 # Each command's job, and the arguments that are passed to it by name.
 _COMMANDS: dict[str, tuple[Callable[..., object], list[str]]] = {
-    "submit": (run_submission, [*_FROM_CSV, *_FITTING, *_REUSE]),
-    "submit-stored": (submit_from_store, ["store_folder", "output_folder", *_FITTING, "--refit"]),
+    "submit": (run_submission, [*_FROM_CSV, *_FITTING, "--patience", *_REUSE]),
+    "submit-stored": (
+        submit_from_store,
+        ["store_folder", "output_folder", *_FITTING, "--patience", "--refit"],
+    ),
     "features": (build_feature_store, [*_FROM_CSV, *_REUSE]),
-    "refresh": (_refresh, [*_FROM_CSV, "deliveries"]),
+    "refresh": (_refresh, [*_FROM_CSV, "deliveries", *_REUSE]),
+    "changes": (_changes, ["store_folder", "--save"]),
     "search": (_search, ["output_folder", *_FITTING]),
     "train": (run_training, ["output_folder", *_FITTING, "--refit"]),
     "score": (run_scoring, ["output_folder", "--models"]),
+    "explain": (_explain, ["output_folder", "--models", "--save"]),
     "correct": (_correct, ["scores", "output_folder", "--columns"]),
     "streaks": (export_streaks, [*_FROM_CSV, "--window"]),
     "f1-baskets": (_f1_baskets, ["scores", "output_folder", "--floor", "--columns"]),

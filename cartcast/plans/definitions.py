@@ -35,3 +35,9 @@ def sql_after_deliveries(name: str) -> str:
     steps = [f"{step} AS MATERIALIZED ({sql_definition(step)})" for step in merged.values()]
     renamed = [f"{table} AS (FROM {step})" for table, step in merged.items()]
     return f"WITH {', '.join(steps)} FROM (WITH {', '.join(renamed)} FROM ({sql_definition(name)}))"
+
+
+def sql_across_deliveries(name: str, state: str) -> str:
+    """A definition that compares another, the ``state``, before and after all deliveries."""
+    earlier, later = sql_definition(state), sql_after_deliveries(state)
+    return f"WITH earlier AS ({earlier}), later AS ({later}) FROM ({sql_definition(name)})"

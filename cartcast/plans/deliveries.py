@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs import refresh
 from cartcast.jobs.feature_refresh import refresh_features
 from cartcast.jobs.loads import load_deliveries
+from cartcast.jobs.store_changes import latest_changes
 from cartcast.jobs.submission import submit_from_store
 from cartcast.models.recipes import BOOSTING_ROUNDS, Recipe
 from cartcast.sources.deliveries import load_audit
@@ -74,6 +75,15 @@ def refreshed_target_orders(
     return FeatureStore(spark, store).snapshot().candidate_counts()
 
 
+def refreshed_target_changes(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
+    """The train and test orders that the latest deliveries added, removed or changed."""
+    store = store or scratch_folder(spark, "features")
+    feature_store_refresh(spark, folder, store)
+    return latest_changes(FeatureStore(spark, store))
+
+
 def refreshed_store_submission(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:

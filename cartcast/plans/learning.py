@@ -6,11 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.jobs.early_stopping import choose_rounds
 from cartcast.jobs.features import ensure_features
 from cartcast.jobs.submission import evaluate_on_holdout
-from cartcast.jobs.training import run_scoring, run_training, train_booster
+from cartcast.jobs.training import explain_stored_scores, run_scoring, run_training, train_booster
 from cartcast.jobs.trials import compare_with_blend, search_settings
 from cartcast.models import boosting, forest, linear, neighbours, tree_records
+from cartcast.models.forest_store import ensure_forest
 from cartcast.models.recipes import BOOSTERS, BOOSTING_ROUNDS, Recipe
 from cartcast.operators.features import FEATURES
 from cartcast.operators.relational import LINE_KEY
@@ -96,6 +98,24 @@ def stored_model_scoring(
     return run_scoring(spark, store)
 
 
+def score_contributions(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """What each feature adds to each test candidate's score from each booster."""
+    store = _with_features(spark, folder, store)
+    run_training(spark, store, Recipe().with_rounds(rounds))
+    return explain_stored_scores(spark, store)
+
+
+def early_stopping_curve(
+    spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """Each booster's loss on held-out users until it stopped falling, with the best stage."""
+    store = _with_features(spark, folder, store)
+    train = FeatureStore(spark, store).read("train")
+    return choose_rounds(train, store, Recipe().with_rounds(rounds)).curve
+
+
 def penalised_booster_trees(
     spark: SparkSession, folder: str, store: str | None = None, rounds: int = BOOSTING_ROUNDS
 ) -> DataFrame:
@@ -195,6 +215,22 @@ def forest_tree_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return forest.tree_shapes(trees)
 
 
+def stored_forest_scores(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The test candidates' scores from that forest, after storing it a few trees at a time."""
+    store = _with_features(spark, folder, store)
+    state = FeatureStore(spark, store).snapshot()
+    scores = ensure_forest(state.features("train"), store).scores(state.features("test"))
+    return scores.drop("split", "y")
+
+
+def forest_feature_importance(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
+    """How much the stored forest relies on each feature."""
+    store = _with_features(spark, folder, store)
+    return ensure_forest(FeatureStore(spark, store).read("train"), store).feature_importance()
+
+
 def knn_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each test candidate's five nearest train candidates, and the mean of their labels."""
     matrix = materialize(model_matrix(spark, folder))

@@ -126,6 +126,11 @@ class FeatureStore:
             raise FileNotFoundError(f"{self.folder} holds no complete feature store")
         return latest
 
+    def history(self) -> list[Snapshot]:
+        """The states that can still be read, oldest first."""
+        whole = [build for build in self._builds() if build.is_complete()]
+        return [build for build in whole if (build.base or build) in whole]
+
     def read(self, *splits: str) -> DataFrame:
         """The current rows of the given splits, or of both."""
         return self.snapshot().features(*splits)
