@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.tables import checkpointed
@@ -28,6 +28,9 @@ MAX_VOCABULARY_BYTES = 8 << 20
 # No text has the empty term, so its row can list a shard's documents and their lengths.
 DIRECTORY_TERM = b""
 
+# A stored index divides its lists into so many groups, which this column names.
+TERM_GROUP, TERM_GROUPS = "term_group", 64
+
 _SCHEMA = "shard long, term binary, slots array<int>, counts array<int>, doc_ids array<long>"
 _TERM_OVERHEAD_BYTES = 8
 
@@ -43,6 +46,12 @@ def split_terms(texts: list[bytes]) -> WordArray:
     return split_words([text.translate(_TO_TERMS) for text in texts])
 
 
+def term_group() -> Column:
+    """The group of a ``term``. The directories, which every search reads, have group 0 alone."""
+    hashed = 1 + F.pmod(F.xxhash64("term"), F.lit(TERM_GROUPS - 1))
+    return F.when(F.col("term") == F.lit(DIRECTORY_TERM), 0).otherwise(hashed)
+
+
 class InvertedIndex(NamedTuple):
     """The ``lists`` of a corpus, the number of its ``documents`` with a term, and all their terms.
 
@@ -55,6 +64,13 @@ class InvertedIndex(NamedTuple):
     documents: int
     total_terms: int
 
+    def lists_for(self, terms: DataFrame) -> DataFrame:
+        """The lists, less any stored groups that hold neither these terms nor the directories."""
+        if TERM_GROUP not in self.lists.columns:
+            return self.lists
+        groups = [row[0] for row in terms.select(term_group()).distinct().collect()]
+        return self.lists.where(F.col(TERM_GROUP).isin(0, *groups)).drop(TERM_GROUP)
+
 
 class _Shard:
     """The occurrences of the indexed terms in the texts added so far."""

@@ -201,6 +201,7 @@ def _requests(index: InvertedIndex, terms: DataFrame, bm25: Bm25) -> DataFrame:
 
 def _ranked(index: InvertedIndex, terms: DataFrame, k: int, bm25: Bm25) -> DataFrame:
     schema, corpus = arrow_schema(_HIT_SCHEMA), (index.documents, index.total_terms)
+    index = index._replace(lists=index.lists_for(terms))
 
     def search_shard(rows: pa.Table) -> pa.Table:
         return pa.table(record_batch(list(_shard_hits(rows, bm25, *corpus, k)), schema))
