@@ -106,6 +106,12 @@ def build_vector_index(embeddings: DataFrame, max_sample: int = MAX_SAMPLE_ROWS)
     sample = bounded_sample(vectors, max_sample, vectors.columns, count).toArrow()
     points = Vectors.of(sample if sample.num_rows else vectors.limit(1).toArrow()).values
     router = _learn_partitions(embeddings.sparkSession, np.unique(points, axis=0), count)
+    return place_vectors(embeddings, router)
+
+
+def place_vectors(embeddings: DataFrame, router: Router) -> VectorIndex:
+    """The index of the usable rows of a router's dimension, each in its likeliest partition."""
+    vectors = usable_vectors(embeddings, router.dimension)
 
     @F.arrow_udf("int")
     def home(embeddings: pa.Array) -> pa.Array:
@@ -184,8 +190,8 @@ def _routed(index: VectorIndex, queries: DataFrame, probes: int, k: int) -> Data
 
 
 def _cell_count(sizes: np.ndarray, cell_rows: int) -> Column:
-    """Enough cells for the row's partition. A hot one is cut down to the mean size."""
-    mean = max(sizes.mean(), 1)
+    """Enough cells for the row's partition. A hot one is cut down to the mean of those in use."""
+    mean = max(sizes.sum(), 1) / max(np.count_nonzero(sizes), 1)
     limits = np.where(sizes > _HOT_FACTOR * mean, min(mean, cell_rows), cell_rows)
     return F.lit(np.maximum(1, np.ceil(sizes / limits)).astype(np.int32))[F.col("partition")]
 
@@ -226,7 +232,9 @@ def search_vectors(
     routed = _routed(index, queries, probes, k)
     asked = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
     row_cells = "row_cell", _cell_count(index.sizes, cell_rows)
-    query_cells = "query_cell", _cell_count(_partition_sizes(asked, len(index.sizes)), cell_rows)
+    askers = _partition_sizes(asked, len(index.sizes))
+    query_cells = "query_cell", _cell_count(askers, cell_rows)
+    probed = index.rows.where(F.col("partition").isin(np.flatnonzero(askers).tolist()))
 
     def rerank(cell: pa.Table) -> pa.Table:
         is_query = cell["is_query"].to_numpy()
@@ -236,7 +244,7 @@ def search_vectors(
         return pa.table(_hits(asking, cell.filter(~is_query), k, exclude_own))
 
     cells = (
-        _in_cells(index.rows, row_cells, query_cells)
+        _in_cells(probed, row_cells, query_cells)
         .withColumn("is_query", F.lit(False))
         .unionByName(_in_cells(asked, query_cells, row_cells).withColumn("is_query", F.lit(True)))
     )

@@ -1,18 +1,20 @@
 """Keeping a vector index in a folder, so that later jobs search it without learning it again.
 
-The folder holds the Parquet table ``rows`` and the file ``index.json``, with the router's weights
-and the partitions' sizes. That file is written last, so an index that lacks it is unfinished.
+The folder holds a segment of placed rows for each batch, and the router's weights in
+``router.json``; an index that lacks that file is unfinished. Rows are stored by partition, so a
+search opens only the partitions that it probes.
 """
 
 import json
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.llm.router import Router, Scaling
-from cartcast.llm.tables import write_table
-from cartcast.llm.vector_search import VectorIndex
-from cartcast.sources.folders import exists, read_text, write_new_file
+from cartcast.llm.segments import Segment, add_segment, read_segments
+from cartcast.llm.vector_search import VectorIndex, place_vectors
+from cartcast.operators.relational import union_all
+from cartcast.sources.folders import exists, read_text, scratch_scope, write_new_file
 
 
 def _to_record(router: Router) -> dict:
@@ -25,18 +27,45 @@ def _from_record(record: dict) -> Router:
     return Router(scaling, *(np.array(layer, np.float32) for layer in record["layers"]))
 
 
-def write_vector_index(index: VectorIndex, folder: str) -> None:
+def _add(index: VectorIndex, folder: str, batch: str) -> None:
+    add_segment(Segment(batch, index.rows, index.sizes.tolist()), folder, "partition")
+
+
+def _router(spark: SparkSession, folder: str) -> Router | None:
+    if not exists(spark, f"{folder}/router.json"):
+        raise FileNotFoundError(f"{folder} holds no finished vector index")
+    record = json.loads(read_text(spark, f"{folder}/router.json"))
+    return record and _from_record(record)
+
+
+def write_vector_index(index: VectorIndex, folder: str, batch: str = "") -> None:
     """Store an index, also one of no rows. A folder that already holds rows is an error."""
-    write_table(index.rows, f"{folder}/rows")
-    about = {"router": index.router and _to_record(index.router), "sizes": index.sizes.tolist()}
-    write_new_file(index.rows.sparkSession, f"{folder}/index.json", json.dumps(about))
+    spark = index.rows.sparkSession
+    if read_segments(spark, folder):
+        raise FileExistsError(f"{folder} already holds the rows of an index")
+    _add(index, folder, batch)
+    record = index.router and _to_record(index.router)
+    write_new_file(spark, f"{folder}/router.json", json.dumps(record))
+
+
+def add_vectors(embeddings: DataFrame, folder: str, batch: str) -> bool:
+    """Place a batch of rows, and return whether the index did not yet hold one of that name.
+
+    The partitions stay as they were learned, so earlier rows are not read. Rows that are unusable,
+    or not of the index's dimension, take no part. An index learned from no rows cannot take any.
+    """
+    spark = embeddings.sparkSession
+    if (router := _router(spark, folder)) is None:
+        raise ValueError(f"The index in {folder} has no partitions, as it was built from no rows")
+    if any(segment.batch == batch for segment in read_segments(spark, folder)):
+        return False
+    with scratch_scope(spark):
+        _add(place_vectors(embeddings, router), folder, batch)
+    return True
 
 
 def open_vector_index(spark: SparkSession, folder: str) -> VectorIndex:
-    """A stored index. It routes and answers every query exactly as it did when it was built."""
-    if not exists(spark, f"{folder}/index.json"):
-        raise FileNotFoundError(f"{folder} holds no finished vector index")
-    about = json.loads(read_text(spark, f"{folder}/index.json"))
-    router = about["router"] and _from_record(about["router"])
-    sizes = np.array(about["sizes"], np.int64)
-    return VectorIndex(spark.read.parquet(f"{folder}/rows"), router, sizes)
+    """A stored index with all its batches. It routes every query as it did when it was built."""
+    router, segments = _router(spark, folder), read_segments(spark, folder)
+    sizes = sum(np.array(segment.totals, np.int64) for segment in segments)
+    return VectorIndex(union_all(segment.rows for segment in segments), router, sizes)

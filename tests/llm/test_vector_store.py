@@ -1,12 +1,13 @@
-"""A stored vector index answers as the one that was built."""
+"""A stored vector index answers as the one that was built, and takes in further rows."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cartcast.llm.vector_search import build_vector_index, search_vectors
-from cartcast.llm.vector_store import open_vector_index, write_vector_index
+from cartcast.llm.vector_store import add_vectors, open_vector_index, write_vector_index
 from tests.compare import rows
+from tests.llm.test_vector_search import assert_exact, by_brute_force
 
 
 @pytest.fixture
@@ -37,3 +38,38 @@ def test_an_unfinished_index_is_refused(spark, embeddings, tmp_path):
     embeddings.write.parquet(f"{tmp_path}/rows")
     with pytest.raises(FileNotFoundError, match="no finished vector index"):
         open_vector_index(spark, str(tmp_path))
+
+
+def test_added_rows_are_found_once_however_often_their_job_runs(spark, embeddings, tmp_path):
+    folder, asked = str(tmp_path), embeddings.where("vec_id % 20 = 0")
+    built = build_vector_index(embeddings.where("vec_id < 250"))
+    write_vector_index(built, folder)
+    odd = spark.sql("VALUES (900, NULL), (901, array(1F)), (NULL, array_repeat(1F, 6))")
+    later = embeddings.where("vec_id >= 250").union(odd)
+    assert [add_vectors(later, folder, "later") for _ in range(2)] == [True, False]
+    assert add_vectors(later.limit(0), folder, "nothing")
+    with pytest.raises(FileExistsError):
+        write_vector_index(built, folder)
+
+    index, pairs = open_vector_index(spark, folder), rows(embeddings)
+    assert index.sizes.sum() == index.rows.count() == 400
+    found = rows(search_vectors(index, asked, probes=len(index.sizes)))
+    assert_exact(found, by_brute_force(pairs, pairs[::20]))
+
+
+def test_an_index_without_partitions_takes_no_rows(embeddings, tmp_path):
+    write_vector_index(build_vector_index(embeddings.limit(0)), str(tmp_path))
+    with pytest.raises(ValueError, match="no partitions"):
+        add_vectors(embeddings, str(tmp_path), "later")
+
+
+def test_partitions_that_no_query_probes_are_not_opened(spark, embeddings, tmp_path):
+    built, asked = build_vector_index(embeddings), embeddings.where("vec_id = 7")
+    write_vector_index(built, str(tmp_path))
+    home = f"partition={built.rows.where('vec_id = 7').first().partition}"
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != home]
+    for file in others:
+        # Damaged on purpose, so that reading the file would fail.
+        file.write_text("unreadable")
+    found = rows(search_vectors(open_vector_index(spark, str(tmp_path)), asked, k=2, probes=1))
+    assert others and len(found) == 2 and found == rows(search_vectors(built, asked, k=2, probes=1))
