@@ -3,6 +3,10 @@
 Each part is halved again and again. A halving starts from the part's main axis, smooths that along
 the edges, which moves it towards the sparsest cut, and splits at the median. It then swaps the
 nodes that have more edges across the cut than on their own side, always as many from each half.
+
+Halving leaves ragged parts, which a classifier learns badly. A few rounds of balanced label
+propagation make them rounder at about the same cut: each node applies to the part that holds most
+of its neighbours and whose mean is near, and every part admits as many as it had.
 """
 
 import numpy as np
@@ -10,6 +14,10 @@ import numpy as np
 _AXIS_STEPS = 10
 _SMOOTHING_STEPS = 8
 _SWAP_ROUNDS = 8
+_PROPAGATION_ROUNDS = 4
+
+# A node gives up one edge to get nearer to its part's mean by this share of the usual square.
+_EDGE_WORTH = 0.03
 
 
 def _main_axis(points: np.ndarray) -> np.ndarray:
@@ -66,9 +74,44 @@ def _parts(points: np.ndarray, edges: np.ndarray, halvings: int) -> np.ndarray:
     return parts
 
 
+def part_means(points: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The mean point of each part."""
+    sums = np.zeros((parts.max() + 1, points.shape[1]))
+    np.add.at(sums, parts, points)
+    return sums / np.maximum(np.bincount(parts), 1)[:, None]
+
+
+def _admitted(appeal: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each node's part, when parts fill up with their keenest and the others apply anew."""
+    parts, room = np.full(len(appeal), -1), sizes.copy()
+    while len(waiting := np.flatnonzero(parts < 0)):
+        still_open = np.flatnonzero(room)
+        choices = appeal[np.ix_(waiting, still_open)]
+        wishes = still_open[choices.argmax(axis=1)]
+        order = np.lexsort([-choices.max(axis=1), wishes])
+        waiting, wishes = waiting[order], wishes[order]
+        fits = np.arange(len(wishes)) - np.searchsorted(wishes, wishes) < room[wishes]
+        parts[waiting[fits]] = wishes[fits]
+        room -= np.bincount(wishes[fits], minlength=len(room))
+    return parts
+
+
+def _propagated(points: np.ndarray, edges: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    means = part_means(points, parts)
+    norms = np.add.outer(np.square(points).sum(axis=1), np.square(means).sum(axis=1))
+    usual = np.square(points - means[parts]).sum(axis=1).mean() or 1
+    appeal = (2 * points @ means.T - norms) / (_EDGE_WORTH * usual)
+    np.add.at(appeal, (edges[0], parts[edges[1]]), edges[0] != edges[1])
+    return _admitted(appeal, np.bincount(parts))
+
+
 def balanced_parts(points: np.ndarray, edges: np.ndarray, halvings: int) -> np.ndarray:
     """The part of each point, of ``2**halvings`` whose sizes differ by one at most.
 
     ``edges`` has two rows: points, and a neighbour of each.
     """
-    return _parts(points, np.concatenate([edges, edges[::-1]], axis=1), halvings)
+    both_ways = np.concatenate([edges, edges[::-1]], axis=1)
+    parts = _parts(points, both_ways, halvings)
+    for _ in range(_PROPAGATION_ROUNDS):
+        parts = _propagated(points, both_ways, parts)
+    return parts

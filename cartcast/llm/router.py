@@ -1,18 +1,24 @@
-"""A small network that tells in which partitions a vector's neighbours are likely to lie."""
+"""A small network that tells in which partitions a vector's neighbours are likely to lie.
+
+It starts as the linear classifier that takes each partition for a round cloud about its mean, and
+learns what that misses. From random weights, the few samples of a partition would teach less.
+"""
 
 from typing import NamedTuple, Self
 
 import numpy as np
 
+from cartcast.llm.graph_partition import part_means
 from cartcast.llm.optimizer import Adam
 
 HIDDEN_UNITS = 192
-EPOCHS = 12
+EPOCHS = 4
 MIN_STEPS = 200
 
 _BATCH_ROWS = 256
-_RATE = 0.01
+_RATE = 0.003
 _OUTLIER = 20.0
+_LEAST_VARIANCE = 0.01
 
 
 class Scaling(NamedTuple):
@@ -34,13 +40,14 @@ class Scaling(NamedTuple):
 
 
 class Router(NamedTuple):
-    """One hidden layer of rectified units, and a score per partition."""
+    """A score per partition, from the inputs directly and through a layer of rectified units."""
 
     scaling: Scaling
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
     output_bias: np.ndarray
+    direct_weights: np.ndarray
 
     @property
     def dimension(self) -> int:
@@ -62,27 +69,43 @@ class Router(NamedTuple):
         chances = np.exp(scores - scores.max(axis=1, keepdims=True))
         errors = (chances / chances.sum(axis=1, keepdims=True) - targets) / len(inputs)
         inner = errors @ self.output_weights.T * (hidden > 0)
-        return [inputs.T @ inner, inner.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
+        at_output = [hidden.T @ errors, errors.sum(axis=0), inputs.T @ errors]
+        return [inputs.T @ inner, inner.sum(axis=0), *at_output]
 
     def _layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0)
-        return hidden, hidden @ self.output_weights + self.output_bias
-
-
-def fit_router(vectors: np.ndarray, neighbour_parts: np.ndarray, seed: int = 0) -> Router:
-    """Learn from the partitions of each vector's neighbours, one row of them per vector."""
+        direct = inputs @ self.direct_weights + self.output_bias
+        return hidden, direct + hidden @ self.output_weights
+
+
+def _first_layers(
+    inputs: np.ndarray, means: np.ndarray, neighbour_parts: np.ndarray, random: np.random.Generator
+) -> list[np.ndarray]:
+    variance = np.mean([np.square(inputs - means[parts]).mean() for parts in neighbour_parts.T])
+    slopes = means.T / max(variance, _LEAST_VARIANCE)
+    layers = [
+        random.normal(0, len(slopes) ** -0.5, (len(slopes), HIDDEN_UNITS)),
+        np.zeros(HIDDEN_UNITS),
+        np.zeros((HIDDEN_UNITS, len(means))),
+        -(slopes * means.T).sum(axis=0) / 2,
+        slopes,
+    ]
+    return [np.ascontiguousarray(layer, np.float32) for layer in layers]
+
+
+def fit_router(
+    vectors: np.ndarray, parts: np.ndarray, neighbours: np.ndarray, seed: int = 0
+) -> Router:
+    """Learn from each vector's part, and from the row of numbers that names its neighbours."""
     random, scaling = np.random.default_rng(seed), Scaling.of(vectors)
-    inputs, partitions = scaling.apply(vectors), neighbour_parts.max() + 1
-    layers = []
-    for before, after in [(inputs.shape[1], HIDDEN_UNITS), (HIDDEN_UNITS, partitions)]:
-        weights = random.normal(0, before**-0.5, (before, after))
-        layers += [weights.astype(np.float32), np.zeros(after, np.float32)]
+    inputs, neighbour_parts = scaling.apply(vectors), parts[neighbours]
+    layers = _first_layers(inputs, part_means(inputs, parts), neighbour_parts, random)
     router, optimizer = Router(scaling, *layers), Adam(layers)
 
     steps = max(MIN_STEPS, EPOCHS * len(inputs) // _BATCH_ROWS)
     for step in range(steps):
         batch = random.integers(len(inputs), size=_BATCH_ROWS)
-        targets = np.zeros((_BATCH_ROWS, partitions), np.float32)
+        targets = np.zeros((_BATCH_ROWS, router.partitions), np.float32)
         np.add.at(targets, (np.arange(_BATCH_ROWS)[:, None], neighbour_parts[batch]), 1)
         gradients = router.gradients(inputs[batch], targets / neighbour_parts.shape[1])
         optimizer.step(gradients, _RATE * (1 - step / steps))

@@ -77,7 +77,7 @@ def _learn_partitions(spark: SparkSession, points: np.ndarray, rows: int) -> Rou
     edges = np.stack([np.arange(len(points)).repeat(neighbours.shape[1]), neighbours.ravel()])
     parts = balanced_parts(Scaling.of(points).apply(points), edges, halvings)
     logger.info("%d partitions cut %.2f of the graph's edges", 2**halvings, cut_share(parts, edges))
-    return fit_router(points, parts[neighbours])
+    return fit_router(points, parts, neighbours)
 
 
 def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.llm import queries, vector_search
+from cartcast.llm import graph_partition, queries, vector_search
 from cartcast.llm.graph_partition import balanced_parts, cut_share
-from cartcast.llm.router import Router, Scaling
+from cartcast.llm.router import Router, Scaling, fit_router
 from cartcast.llm.vector_search import build_vector_index, recall_by_probes, search_vectors
 from cartcast.llm.vectors import Vectors, nearest
 from cartcast.sources.tables import small_table
@@ -138,9 +138,31 @@ def test_parts_are_balanced_and_follow_the_graph_where_no_plane_would():
     assert set(np.bincount(parts)) == {125, 126} and cut_share(parts, edges) < 0.05
 
 
+def test_propagation_makes_parts_rounder_at_about_the_same_cut(monkeypatch):
+    def spread(parts):
+        return sum(points[parts == part].var(axis=0).sum() for part in range(32))
+
+    points = np.random.default_rng(1).normal(size=(1_280, 16))
+    graph = nearest(*[Vectors(np.arange(len(points)), points)] * 2, 10)
+    edges = np.stack([graph.queries, graph.candidates])
+    parts = balanced_parts(points, edges, 5)
+    monkeypatch.setattr(graph_partition, "_PROPAGATION_ROUNDS", 0)
+    halved = balanced_parts(points, edges, 5)
+    assert spread(parts) < spread(halved) and set(np.bincount(parts)) == {40}
+    assert cut_share(parts, edges) == pytest.approx(cut_share(halved, edges), abs=0.02)
+
+
+def test_the_router_learns_parts_that_share_their_mean():
+    angles = np.random.default_rng(4).uniform(0, 2 * np.pi, 400)
+    parts = np.arange(400) % 2
+    rings = np.column_stack([np.cos(angles), np.sin(angles)]) * (1 + 3 * parts[:, None])
+    router = fit_router(rings, parts, np.arange(400)[:, None])
+    assert (router.scores(rings).argmax(axis=1) == parts).all()
+
+
 def test_the_routers_gradients_equal_finite_differences():
     random = np.random.default_rng(3)
-    layers = [random.normal(size=shape) for shape in [(3, 5), 5, (5, 4), 4]]
+    layers = [random.normal(size=shape) for shape in [(3, 5), 5, (5, 4), 4, (3, 4)]]
     router = Router(Scaling(np.zeros(3), 1.0), *layers)
     inputs, targets = router.scaling.apply(random.normal(size=(6, 3))), random.dirichlet([1] * 4, 6)
 
