@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 
 from cartcast.functions.scores import LOG_LOSS_RANGE
 from cartcast.models.bins import Bins
-from cartcast.models.matrix import feature_array, row_draws, row_hash
+from cartcast.models.histograms import JointSums
+from cartcast.models.matrix import feature_array, keep_freed_memory, row_draws, row_hash
 from cartcast.models.trees import Tree
 from cartcast.sources.folders import OwnFolders, ensure_shared_folder
 
@@ -64,25 +65,30 @@ def _spare_modules_from_collection() -> None:
         gc.freeze()
 
 
+def _slopes(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each row's gradient and Hessian as one complex number, so that one step adds both."""
+    chances, slopes = logistic(margins), np.empty(len(margins), complex)
+    np.subtract(chances, labels, out=slopes.real)
+    np.multiply(chances, 1 - chances, out=slopes.imag)
+    return slopes
+
+
 def _histograms(
-    blocks: Iterable[dict], tree: Tree, leaves: np.ndarray, shape: tuple, seed: int, share: float
+    blocks: Iterable[dict], tree: Tree, leaves: np.ndarray, sizes: list, seed: int, share: float
 ) -> Iterator[np.ndarray]:
     _spare_modules_from_collection()
-    features, code_count = shape
-    first_cells = np.full(len(tree.values), -1)
-    first_cells[leaves] = np.arange(len(leaves)) * code_count
-    # As the two parts of a complex number, a row's gradient and Hessian are added in one step.
-    totals = np.zeros((features, len(leaves) * code_count), complex)
+    keep_freed_memory()
+    slot_of, sums = np.full(len(tree.values), len(leaves), np.uint16), None
+    slot_of[leaves] = np.arange(len(leaves))
     for block in blocks:
-        firsts = first_cells.take(tree.leaves(block["codes"]))
-        rows = np.flatnonzero(firsts >= 0)
+        slots = slot_of.take(tree.leaves(block["codes"]))
+        rows = np.flatnonzero(slots < len(leaves))
         if share < 1:
             rows = rows.compress(row_draws(block["hashes"].take(rows), seed) < share)
-        firsts, chances = firsts.take(rows), logistic(block["margins"].take(rows))
-        slopes = chances - block["labels"].take(rows) + 1j * (chances * (1 - chances))
-        for total, codes in zip(totals, block["codes"]):
-            np.add.at(total, firsts + codes.take(rows), slopes)
-    yield np.stack([totals.real, totals.imag]).reshape(2, features, -1, code_count).swapaxes(1, 2)
+        slopes = _slopes(block["margins"].take(rows), block["labels"].take(rows))
+        sums = sums or JointSums(sizes, len(leaves), len(slots))
+        sums.add(block["codes"], slots, rows, slopes)
+    yield sums.by_feature() if sums else np.zeros((len(leaves), sum(sizes)), complex)
 
 
 def _advanced(blocks: Iterable[dict], tree: Tree, earlier_outcomes: int) -> Iterator[dict]:
@@ -137,7 +143,7 @@ class GradientPasses:
 
         self._spark, self._checkpoints = rows.sparkSession, OwnFolders()
         ensure_shared_folder(self._spark)
-        self._histogram_shape = len(bins.thresholds), bins.code_count
+        self._sizes = [1 + len(own) for own in bins.thresholds]
         self._cached: list[RDD] = []
         self._checkpoint, self._unsettled = "", 0
         hashed = rows.select("y", "features", row_hash().alias("hash"))
@@ -147,8 +153,11 @@ class GradientPasses:
 
     def histograms(self, tree: Tree, leaves: np.ndarray, seed: int, row_share: float) -> np.ndarray:
         """The gradients and Hessians by leaf, feature and code, of the rows that the seed draws."""
-        shape = self._histogram_shape
-        return self._total(self._mapped(_histograms, tree, leaves, shape, seed, row_share))
+        sums = self._total(self._mapped(_histograms, tree, leaves, self._sizes, seed, row_share))
+        is_code = np.arange(max(self._sizes)) < np.array(self._sizes)[:, None]
+        histograms = np.zeros((2, len(leaves), *is_code.shape))
+        histograms[:, :, is_code] = sums.real, sums.imag
+        return histograms
 
     def add(self, tree: Tree) -> None:
         """Add a tree's values to the margins. This is done along with the next pass."""

@@ -13,6 +13,9 @@ from cartcast.models.bins import MISSING_CODE
 ROOT = 1
 NO_CUT = np.iinfo(np.int32).max
 
+# Up to so many tests, putting each to all rows is faster than looking up every row's own.
+FEW_TESTS = 255
+
 
 class DepthwiseTree(NamedTuple):
     """A tree with a test of its own at each node, and a side for missing values.
@@ -37,7 +40,22 @@ class DepthwiseTree(NamedTuple):
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The node that each row ends in."""
-        rows, inner = np.arange(codes.shape[1]), np.flatnonzero(self.cut != NO_CUT)
+        inner = np.flatnonzero(self.cut != NO_CUT)
+        return (self._selected if 0 < len(inner) <= FEW_TESTS else self._walked)(codes, inner)
+
+    def _selected(self, codes: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        number, ends = np.min_scalar_type(len(self.cut) - 1), {}
+        for node in reversed(inner.tolist()):
+            code = codes[self.feature[node]]
+            goes_right = code > int(self.cut[node])
+            if self.missing_right[node]:
+                goes_right |= code == MISSING_CODE
+            left, right = (ends.pop(own, np.array(own, number)) for own in (2 * node, 2 * node + 1))
+            ends[node] = left ^ (goes_right.view(np.uint8) * (left ^ right))
+        return ends[ROOT]
+
+    def _walked(self, codes: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        rows = np.arange(codes.shape[1])
         node, onward = np.full(len(rows), ROOT), np.arange(len(self.cut))
         onward[inner] *= 2
         for _ in range(int(inner.max(initial=0)).bit_length()):
@@ -61,9 +79,10 @@ class SymmetricTree(NamedTuple):
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
-        leaf = np.zeros(codes.shape[1], np.uint16)
-        for level, (feature, cut) in enumerate(zip(self.feature, self.cut)):
-            leaf |= (codes[feature] > cut) * np.uint16(1 << level)
+        leaf = np.zeros(codes.shape[1], np.min_scalar_type((1 << len(self.cut)) - 1))
+        for feature, cut in zip(self.feature[::-1], self.cut[::-1]):
+            leaf += leaf
+            leaf += (codes[feature] > int(cut)).view(np.uint8)
         return leaf
 
 
