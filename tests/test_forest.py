@@ -124,3 +124,10 @@ def test_each_tree_draws_its_own_bootstrap_and_the_forest_explains_reorders(
     r2 = 1 - ((train.prediction - train.y) ** 2).mean() / train.y.var(ddof=0)
     assert r2 > 0.25
     assert float(caplog.text.split("Out-of-bag R squared: ")[1].split()[0]) == pytest.approx(r2)
+
+
+def test_a_pass_takes_whole_levels_of_few_crowns():
+    crown = np.zeros(node_tables.OPEN_NODES // 2, node_tables.NODE)
+    crown["rows"] = 100 + np.arange(len(crown))
+    chosen = forests._largest([crown] * 100, [np.ones(len(crown), bool)] * 100, above=50)
+    assert [len(nodes) for nodes in chosen if len(nodes)] == [len(crown)] * 2
