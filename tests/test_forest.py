@@ -131,3 +131,20 @@ def test_a_pass_takes_whole_levels_of_few_crowns():
     crown["rows"] = 100 + np.arange(len(crown))
     chosen = forests._largest([crown] * 100, [np.ones(len(crown), bool)] * 100, above=50)
     assert [len(nodes) for nodes in chosen if len(nodes)] == [len(crown)] * 2
+
+
+def test_only_the_smaller_child_of_a_split_is_counted(monkeypatch):
+    random = np.random.default_rng(2)
+    codes, labels = random.integers(1, 9, (4_000, 5), np.uint8), random.integers(0, 2, 4_000)
+    label_counts, counted = node_tables.Bag.label_counts, []
+
+    def counting(bag, at, wanted, code_count):
+        counted.append(np.isin(at, wanted).sum())
+        return label_counts(bag, at, wanted, code_count)
+
+    monkeypatch.setattr(node_tables.Bag, "label_counts", counting)
+    bag = node_tables.Bag(codes, labels, np.ones(4_000, np.uint8))
+    nodes = node_tables.grow_tree(bag, 0, 9, node_tables.Limits(5, np.inf))
+    reached, is_leaf = node_tables.leaves(nodes, codes), nodes["left"] == 0
+    assert (np.bincount(reached, labels, len(nodes)) == nodes["positives"] * is_leaf).all()
+    assert counted[0] == 4_000 and max(counted[1:]) <= 2_000
