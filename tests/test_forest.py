@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,18 @@ def test_only_the_smaller_child_of_a_split_is_counted(monkeypatch):
     reached, is_leaf = node_tables.leaves(nodes, codes), nodes["left"] == 0
     assert (np.bincount(reached, labels, len(nodes)) == nodes["positives"] * is_leaf).all()
     assert counted[0] == 4_000 and max(counted[1:]) <= 2_000
+
+
+def test_the_ballots_of_a_subtree_are_answered_together_and_in_bulk():
+    split = np.array([(0, 1, 4, 1)], node_tables.SPLIT)
+    nodes = node_tables.with_splits(node_tables.root(8, 4), np.array([0]), split)
+    chunk = {
+        "tree": [3, 3, 3],
+        "nodes": [nodes.tobytes(), None, None],
+        "block": [None, 7, 9],
+        "places": [None, np.int32([0, 5, 6]).tobytes(), np.int32([2]).tobytes()],
+        "codes": [None, bytes([1, 2, 1]), bytes([2])],
+    }
+    (answer,) = forests._votes([pa.record_batch(chunk)])
+    votes = {row["block"]: np.frombuffer(row["votes"]).tolist() for row in answer.to_pylist()}
+    assert votes == {7: [0.25, 0.75, 0.25], 9: [0.75]}
