@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from cartcast.operators import skew
 from cartcast.operators.baskets import threshold_baskets
 from cartcast.operators.features import candidate_features
 from cartcast.operators.per_user import apply_per_user, purchase_rhythms
+from cartcast.operators.users import bought_pairs, user_features
 from cartcast.plans.catalog import all_queries
 from cartcast.plans.inputs import read_predictions
 from cartcast.session import sql_settings
@@ -177,3 +179,16 @@ def test_a_user_function_gives_the_same_rows_at_any_group_limit(spark, odd_folde
     whole = feature(*read_history(spark, odd_folder)).toArrow()
     with sql_settings(spark, {skew.GROUP_LIMIT_SETTING: "7"}):
         assert_same_table(feature(*read_history(spark, odd_folder)), whole)
+
+
+@pytest.mark.parametrize("summary", [bought_pairs, user_features])
+@pytest.mark.parametrize(("count", "join"), [(100, "BroadcastHash"), (400_000, "SortMerge")])
+def test_only_few_orders_are_broadcast_to_their_lines(
+    spark, tmp_path, capsys, summary, count, join
+):
+    ids, folder = np.random.default_rng(0).integers(1 << 62, size=count), tmp_path / "a 100% shop"
+    folder.mkdir()
+    for name, other in [("user_orders", "user_id"), ("prior_lines", "product_id")]:
+        pd.DataFrame({"order_id": ids, other: ids}).to_parquet(folder / f"{name}.parquet")
+    summary(*read_history(spark, str(folder))).explain()
+    assert re.findall(r"(\w+)Join \[order_id", capsys.readouterr().out) == [join]
