@@ -5,16 +5,21 @@ and running margin. A pass returns only histograms, whose size does not depend o
 
 The blocks are an RDD because a fit makes about 1,800 passes: as a DataFrame each would be planned
 anew, which takes three times as long as a small pass itself.
+
+Handing a cached block to Python takes longer than counting it. So where the shared folder is a
+mounted one, all but the margins are written there once, and each pass maps them into memory.
 """
 
 import gc
 import itertools
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,7 @@ from cartcast.models.bins import Bins
 from cartcast.models.histograms import JointSums
 from cartcast.models.matrix import feature_array, keep_freed_memory, row_draws, row_hash
 from cartcast.models.trees import Tree
-from cartcast.sources.folders import OwnFolders, ensure_shared_folder
+from cartcast.sources.folders import OwnFolders, qualified, scratch_folder
 
 # The most results of one pass that a task, or the session at the end, adds up.
 FAN_IN = 32
@@ -86,6 +91,25 @@ def _spare_modules_from_collection() -> None:
         gc.freeze()
 
 
+def _kept(codes: np.ndarray, labels: np.ndarray, hashes: np.ndarray, folder: str) -> bytes | str:
+    """What no tree changes of a block, or given a ``folder``, the path of a new file with that."""
+    fixed = b"".join(own.tobytes() for own in (hashes, codes, labels))
+    if not folder:
+        return fixed
+    with open(f"{folder}/{uuid.uuid4().hex}", "xb") as file:
+        file.write(fixed)
+    return file.name
+
+
+def _opened(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes, labels and hashes of a block, without a copy."""
+    fixed, rows = block["fixed"], len(block["margins"])
+    data = np.frombuffer(np.memmap(fixed, mode="r") if isinstance(fixed, str) else fixed, np.uint8)
+    hashes, codes, labels = np.split(data, [rows * np.int64().itemsize, len(data) - rows])
+    codes = codes.view(block["code_type"]).reshape(-1, rows)
+    return codes, labels.view(bool), hashes.view(np.int64)
+
+
 def _slopes(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each row's gradient and Hessian as one complex number, so that one step adds both."""
     chances, slopes = logistic(margins), np.empty(len(margins), complex)
@@ -102,21 +126,22 @@ def _histograms(
     slot_of, sums = np.full(len(tree.values), len(leaves), np.uint16), None
     slot_of[leaves] = np.arange(len(leaves))
     for block in blocks:
-        slots = slot_of.take(tree.leaves(block["codes"]))
+        codes, labels, hashes = _opened(block)
+        slots = slot_of.take(tree.leaves(codes))
         rows = np.flatnonzero(slots < len(leaves))
         if share < 1:
-            rows = rows.compress(row_draws(block["hashes"].take(rows), seed) < share)
-        slopes = _slopes(block["margins"].take(rows), block["labels"].take(rows))
+            rows = rows.compress(row_draws(hashes.take(rows), seed) < share)
         sums = sums or JointSums(sizes, len(leaves), len(slots))
-        sums.add(block["codes"], slots, rows, slopes)
+        sums.add(codes, slots, rows, _slopes(block["margins"].take(rows), labels.take(rows)))
     yield sums.by_feature() if sums else np.zeros((len(leaves), sum(sizes)), complex)
 
 
 def _advanced(blocks: Iterable[dict], tree: Tree, earlier_outcomes: int) -> Iterator[dict]:
     for block in blocks:
-        leaves = tree.leaves(block["codes"])
+        codes, labels, _ = _opened(block)
+        leaves = tree.leaves(codes)
         margins = block["margins"] + tree.values.take(leaves)
-        loss = summed_log_loss(margins, block["labels"])
+        loss = summed_log_loss(margins, labels)
         outcome = np.append(loss, np.bincount(leaves, minlength=len(tree.values)))
         outcomes = [*block["outcomes"][:earlier_outcomes], outcome]
         yield block | {"margins": margins, "outcomes": outcomes}
@@ -153,17 +178,20 @@ class GradientPasses:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in map(pa.Table.from_batches, itertools.batched(batches, _BATCHES_PER_BLOCK)):
                 codes = bins.codes(feature_array(some["features"]))
+                labels, hashes = some["y"].to_numpy() == 1, some["hash"].to_numpy()
                 block = {
-                    "codes": codes,
-                    "labels": some["y"].to_numpy() == 1,
-                    "hashes": some["hash"].to_numpy(),
+                    "fixed": _kept(codes, labels, hashes, mounted),
+                    "code_type": codes.dtype,
                     "margins": margins(codes),
                     "outcomes": [],
                 }
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         self._spark, self._checkpoints = rows.sparkSession, OwnFolders()
-        ensure_shared_folder(self._spark)
+        self._folder = scratch_folder(self._spark, "blocks")
+        self._checkpoints.add(self._folder)
+        url = urlparse(qualified(self._spark, self._folder))
+        mounted = unquote(url.path) if url.scheme == "file" else ""
         self._sizes = [1 + len(own) for own in bins.thresholds]
         self._cached: list[RDD] = []
         self._checkpoint, self._unsettled = "", 0
@@ -198,10 +226,10 @@ class GradientPasses:
         return [Outcome(float(own[0]), own[1:].astype(np.int64)) for own in outcomes]
 
     def close(self) -> None:
-        """Free the cached blocks and remove their checkpoint."""
+        """Free the cached blocks and remove their files and their checkpoint."""
         while self._cached:
             self._cached.pop().unpersist()
-        self._checkpoints.remove(self._spark, [self._checkpoint])
+        self._checkpoints.remove(self._spark, [self._checkpoint, self._folder])
 
     def _cache(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))

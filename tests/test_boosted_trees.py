@@ -1,5 +1,6 @@
 """Each boosted tree equals what a plain search over the rows finds, and a stopped fit resumes."""
 
+import pickle
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -17,6 +18,7 @@ from cartcast.models.matrix import model_matrix, row_draws, row_hash
 from cartcast.models.recipes import BOOSTERS, BoosterSettings, Recipe
 from cartcast.models.store import ModelStore
 from cartcast.models.tree_records import missing_value_routes
+from cartcast.models.trees import SymmetricTree
 from cartcast.operators.features import FEATURES
 from cartcast.plans import learning
 from cartcast.sources.feature_store import FeatureStore
@@ -262,3 +264,16 @@ def test_the_blend_is_judged_beside_its_boosters(spark, small_folder):
     losses = report.set_index("model").logloss
     assert report.valid_rows.nunique() == 1 and losses.idxmax() == "constant"
     assert losses["blend"] < (losses["plain"] + losses["subsampled"]) / 2
+
+
+def test_blocks_carry_only_margins_where_the_shared_folder_is_mounted(noisy, monkeypatch):
+    rows, sizes, sums = model_matrix(noisy, NAMES).coalesce(1), [], []
+    booster = boosting.Booster(SYMMETRIC, fit_bins(rows, 32), 3_000, 0.5)
+    for locate in (gradient_passes.qualified, lambda spark, path: f"hdfs://cluster{path}"):
+        monkeypatch.setattr(gradient_passes, "qualified", locate)
+        passes = gradient_passes.GradientPasses(rows, booster.bins, booster.margins)
+        sums.append(passes.histograms(SymmetricTree(), np.array([0]), seed=0, row_share=0.5))
+        sizes.append(len(pickle.dumps(passes._cached[-1].collect())) // 3_000)
+        passes.close()
+        assert not Path(urlparse(passes._folder).path).exists()
+    assert sizes == [8, 21] and sums[0].any() and (sums[0] == sums[1]).all()
