@@ -164,3 +164,16 @@ def test_the_ballots_of_a_subtree_are_answered_together_and_in_bulk():
     (answer,) = forests._votes([pa.record_batch(chunk)])
     votes = {row["block"]: np.frombuffer(row["votes"]).tolist() for row in answer.to_pylist()}
     assert votes == {7: [0.25, 0.75, 0.25], 9: [0.75]}
+
+
+def test_a_fit_caches_only_the_binned_rows(spark, monkeypatch):
+    train, held = planted(spark, lambda x: x[0] > 4, FEATURES[:3]), []
+    persist = type(train).persist
+
+    def noted(frame):
+        held.append(frame.columns)
+        return persist(frame)
+
+    monkeypatch.setattr(type(train), "persist", noted)
+    assert rows(tree_shapes(fit_forest(train, 1)), "leaves") == [(2,)]
+    assert held == [["codes", "hash", "y"]]
