@@ -192,3 +192,14 @@ def test_only_few_orders_are_broadcast_to_their_lines(
         pd.DataFrame({"order_id": ids, other: ids}).to_parquet(folder / f"{name}.parquet")
     summary(*read_history(spark, str(folder))).explain()
     assert re.findall(r"(\w+)Join \[order_id", capsys.readouterr().out) == [join]
+
+
+def test_the_candidates_of_ordinary_users_are_never_shuffled(spark, small_folder, capsys):
+    plan = executed_plan(all_queries()["candidate_features"](spark, small_folder), capsys)
+    assert not re.search(r"hashpartitioning\((user|order)_id#\w+, product_id", plan)
+
+
+def test_the_feature_build_is_the_same_with_heavy_users_set_apart(spark, odd_folder):
+    gathered = all_queries()["candidate_features"](spark, odd_folder).toArrow()
+    with sql_settings(spark, {skew.GROUP_LIMIT_SETTING: "7"}):
+        assert_same_table(all_queries()["candidate_features"](spark, odd_folder), gathered)
