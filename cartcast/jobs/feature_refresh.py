@@ -4,6 +4,7 @@ Each build lists the files that it has seen. A refresh looks only at the records
 builds the users anew whom those touch, moves the product counts by the lines that they add and
 replace, and writes a patch. The original tables are scanned for these users' rows, but only those
 rows are shuffled or written. Once the patch has grown large, a whole build takes its place.
+A delivery that touches a large part of the users is served by one build of the merged tables.
 """
 
 import logging
@@ -36,6 +37,9 @@ logger = logging.getLogger(__name__)
 # A patch may hold one user for every four target orders of the whole build below it.
 MAX_PATCH_SHARE = 0.25
 
+# With more touched users per target order, picking out their rows moves more than building all.
+REBUILD_SHARE = 1 / 3
+
 _COUNTS = ["product_orders", "product_reorders"]
 
 
@@ -59,10 +63,19 @@ def _merged(original: DataFrame, delivered: DataFrame, kind: str) -> DataFrame:
     return original.join(newest, list(LAYOUTS[kind].key), "left_anti").unionByName(newest)
 
 
+def _merged_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The merged lines as stored tables. Only those of delivered orders are compared by key."""
+    named = materialize(delivered.select("order_id", F.lit(True).alias("is_named")).distinct())
+    marked = materialize(lines.join(named, "order_id", "left"))
+    corrected = _merged(marked.where("is_named").select(*lines.columns), delivered, "order_lines")
+    kept = marked.where(F.col("is_named").isNull()).select(*lines.columns)
+    return kept.unionByName(materialize(corrected))
+
+
 def _merged_shop(shop: Shop, records: _Records) -> Shop:
     return shop._replace(
-        user_orders=_merged(shop.user_orders, records.orders, "orders"),
-        prior_lines=_merged(shop.prior_lines, records.order_lines, "order_lines"),
+        user_orders=materialize(_merged(shop.user_orders, records.orders, "orders")),
+        prior_lines=_merged_lines(shop.prior_lines, records.order_lines),
     )
 
 
@@ -73,8 +86,8 @@ def _merged_shop_of(users: DataFrame, shop: Shop, records: _Records) -> Shop:
     lines = (of_orders(rows, orders) for rows in (shop.prior_lines, records.order_lines))
     return shop._replace(
         user_orders=orders,
-        prior_lines=_merged(*lines, "order_lines"),
-        train_lines=of_orders(shop.train_lines, orders),
+        prior_lines=materialize(_merged(*lines, "order_lines")),
+        train_lines=materialize(of_orders(shop.train_lines, orders)),
     )
 
 
@@ -95,6 +108,22 @@ def _check_extras(stored: Snapshot, extra_features: Sequence[ExtraFeatures]) ->
         raise ValueError(f"{stored.path} holds {', '.join(own)}: pass their extra_features too")
 
 
+def _rebuild(
+    store: FeatureStore, shop: Shop, records: _Records, extra_features: Sequence[ExtraFeatures]
+) -> None:
+    merged = _merged_shop(shop, records)
+    counts = materialize(product_stats(merged.prior_lines))
+    figures = materialize(catalogued_stats(merged.products, counts))
+    rows = candidate_features(merged, strict_sequence(), figures)
+    store.write(
+        with_extra_features(rows, [make(merged) for make in extra_features]),
+        store.snapshot().origin | describe_extras(extra_features),
+        files=records.files(),
+        counts=counts,
+        targets=listed_targets(merged.user_orders),
+    )
+
+
 def _refresh(
     store: FeatureStore,
     shop: Shop,
@@ -103,24 +132,32 @@ def _refresh(
     extra_features: Sequence[ExtraFeatures],
 ) -> None:
     stored = store.snapshot()
+    shop = shop._replace(products=_merged(shop.products, records.products, "products"))
     new, seen = (records.joined(new_files, how) for how in ("left_semi", "left_anti"))
+    touched = touched_users([new.orders, new.order_lines], [shop.user_orders, records.orders])
+    logger.info("Building the features of %d users anew", touched_count := touched.count())
+
+    def untouched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "user_id", "left_anti")
+
+    base = stored.base or stored
+    target_count = base.targets().count()
+    patched = touched.union(untouched(stored.table("users"))) if stored.base else touched
+    is_patch = not extra_features and patched.count() <= MAX_PATCH_SHARE * target_count
+    if not is_patch and touched_count > REBUILD_SHARE * target_count:
+        logger.info("They are so many that all other users are built along with them")
+        _rebuild(store, shop, records, extra_features)
+        return
+
     counts = stored.table("counts") or product_stats(shop.prior_lines)
     counts = materialize(_recounted(counts, shop.prior_lines, seen.order_lines, new.order_lines))
-    shop = shop._replace(products=_merged(shop.products, records.products, "products"))
     figures = materialize(catalogued_stats(shop.products, counts))
-
-    touched = touched_users([new.orders, new.order_lines], [shop.user_orders, records.orders])
-    logger.info("Building the features of %d users anew", touched.count())
     theirs = _merged_shop_of(touched, shop, records)
     rebuilt = candidate_features(theirs, strict_sequence(), figures)
     targets = listed_targets(theirs.user_orders)
 
-    def untouched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "user_id", "left_anti")
-
-    base, tables = stored.base or stored, {"files": records.files(), "counts": counts}
-    patched = touched.union(untouched(stored.table("users"))) if stored.base else touched
-    if not extra_features and patched.count() <= MAX_PATCH_SHARE * base.targets().count():
+    tables = {"files": records.files(), "counts": counts}
+    if is_patch:
         if stored.base:
             rebuilt = rebuilt.unionByName(untouched(stored.own_features()))
             targets = targets.unionByName(untouched(stored.table("targets")))
