@@ -203,3 +203,16 @@ def test_the_feature_build_is_the_same_with_heavy_users_set_apart(spark, odd_fol
     gathered = all_queries()["candidate_features"](spark, odd_folder).toArrow()
     with sql_settings(spark, {skew.GROUP_LIMIT_SETTING: "7"}):
         assert_same_table(all_queries()["candidate_features"](spark, odd_folder), gathered)
+
+
+def test_more_lines_are_made_distinct_by_more_tasks(spark, tmp_path, monkeypatch):
+    ids = np.arange(20_000)
+    for name, other, kinds in [("user_orders", "user_id", 99), ("prior_lines", "product_id", 100)]:
+        pd.DataFrame({"order_id": ids, other: ids % kinds}).to_parquet(tmp_path / f"{name}.parquet")
+    tasks = spark.sparkContext.defaultParallelism + 20
+    stored = sum(file.stat().st_size for file in tmp_path.iterdir())
+    monkeypatch.setattr(skew, "TASK_FILE_BYTES", stored // tasks + 1)
+    pairs = bought_pairs(*read_history(spark, str(tmp_path)))
+    assert len(pairs.inputFiles()) == tasks
+    assert rows(pairs) == [(user, product) for user in range(99) for product in range(100)]
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
