@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scores import LOG_LOSS_RANGE
 from cartcast.models.bins import Bins
-from cartcast.models.histograms import RunSums, find_runs
+from cartcast.models.histograms import RunSums, find_runs, picked
 from cartcast.models.matrix import feature_array, is_drawn, keep_freed_memory, row_hash
 from cartcast.models.trees import Tree
 from cartcast.operators.relational import LINE_KEY
@@ -53,7 +53,8 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 def summed_log_loss(margins: np.ndarray, labels: np.ndarray) -> float:
     """The log loss of clipped probabilities, summed over some rows."""
     chances = np.clip(logistic(margins), *LOG_LOSS_RANGE)
-    return -float(np.log(np.where(labels, chances, 1 - chances)).sum())
+    chances -= np.logical_not(labels)
+    return -float(np.log(np.abs(chances, out=chances), out=chances).sum())
 
 
 def ordered_sum(parts: RDD, part_bytes: int = 0) -> np.ndarray:
@@ -137,11 +138,6 @@ def _slopes(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return slopes
 
 
-def _picked(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The values of some ascending rows. Wrapping never happens, and spares a check of bounds."""
-    return values if len(rows) == len(values) else values.take(rows, mode="wrap")
-
-
 def _histograms(
     blocks: Iterable[dict], tree: Tree, leaves: np.ndarray, sizes: list, seed: int, share: float
 ) -> Iterator[np.ndarray]:
@@ -154,10 +150,10 @@ def _histograms(
         slots = slot_of.take(tree.leaves(codes), mode="wrap")
         rows = np.flatnonzero(slots < len(leaves))
         if share < 1:
-            rows = rows.compress(is_drawn(_picked(hashes, rows), seed, share))
+            rows = rows.compress(is_drawn(picked(hashes, rows), seed, share))
         if steady not in sums:
             sums[steady] = RunSums(sizes, len(leaves), len(slots), steady)
-        slopes = _slopes(_picked(block["margins"], rows), _picked(labels, rows))
+        slopes = _slopes(picked(block["margins"], rows), picked(labels, rows))
         sums[steady].add(codes, slots, rows, slopes, *runs)
     nothing = np.zeros((len(leaves), sum(sizes)), complex)
     yield sum((own.by_feature() for own in sums.values()), nothing)

@@ -18,6 +18,14 @@ JOINT_CELLS = 18_000
 # Runs that are shorter than this on average cost more to add up than they save.
 MIN_RUN_ROWS = 8
 
+# Below this share of a block, picking out the rows' codes costs less than joining those of all.
+FEW_ROWS_SHARE = 0.35
+
+
+def picked(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values of some ascending rows. Wrapping never happens, and spares a check of bounds."""
+    return values if len(rows) == len(values) else values.take(rows, mode="wrap")
+
 
 def bundles(sizes: Sequence[int], most_cells: int) -> list[list[int]]:
     """Groups of features, given their numbers of codes, that have few joint codes or one member."""
@@ -46,13 +54,14 @@ class JointSums:
         self, codes: Sequence[np.ndarray], slots: np.ndarray, rows: np.ndarray, amounts: np.ndarray
     ) -> None:
         """Add the ``amounts`` of some ascending ``rows``. ``slots`` has the leaf of every row."""
+        if len(rows) < FEW_ROWS_SHARE * len(slots):
+            codes, slots = [picked(own, rows) for own in codes], picked(slots, rows)
         for group, table in zip(self._groups, self._tables):
             cells = slots.astype(np.promote_types(np.min_scalar_type(table.size), codes[0].dtype))
             for feature in group:
                 cells *= self._sizes[feature]
                 cells += codes[feature]
-            cells = cells if len(rows) == len(cells) else cells.take(rows, mode="wrap")
-            np.add.at(table.reshape(-1), cells.astype(np.intp), amounts)
+            np.add.at(table.reshape(-1), picked(cells, rows).astype(np.intp), amounts)
 
     def by_feature(self) -> np.ndarray:
         """One row per leaf, with the sums of each code of one feature after the other."""
@@ -99,15 +108,30 @@ class RunSums:
         self._of_rows.add([codes[own] for own in self._varying], slots, rows, amounts)
         if not self._steady:
             return
-        totals = np.zeros(len(starts) * self._leaves, complex)
-        lengths = np.diff(rows.searchsorted(starts), append=len(rows))
-        cells = np.arange(0, len(totals), self._leaves).repeat(lengths)
-        cells += slots.take(rows, mode="wrap")
-        np.add.at(totals, cells, amounts)
-        used = np.flatnonzero(totals != 0)
+        firsts = rows.searchsorted(starts)
+        lengths = np.diff(firsts, append=len(rows))
+        if self._leaves == 1:
+            used = np.flatnonzero(lengths)
+            totals = np.add.reduceat(amounts, picked(firsts, used))
+        else:
+            used, totals = self._by_run_and_leaf(lengths, picked(slots, rows), amounts)
         runs = used // self._leaves
         own_codes, own_slots = run_codes.take(runs, axis=1), used - runs * self._leaves
-        self._of_runs.add(own_codes, own_slots, np.arange(len(used)), totals.take(used))
+        self._of_runs.add(own_codes, own_slots, np.arange(len(used)), totals)
+
+    def _by_run_and_leaf(
+        self, lengths: np.ndarray, slots: np.ndarray, amounts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that have rows, and their totals. Most have none, and are never touched."""
+        totals = np.empty(len(lengths) * self._leaves, complex)
+        cells = np.arange(0, len(totals), self._leaves).repeat(lengths)
+        cells += slots
+        has_rows = np.zeros(len(totals), bool)
+        has_rows[cells] = True
+        used = np.flatnonzero(has_rows)
+        totals[used] = 0
+        np.add.at(totals, cells, amounts)
+        return used, picked(totals, used)
 
     def by_feature(self) -> np.ndarray:
         """One row per leaf, with the sums of each code of one feature after the other."""
