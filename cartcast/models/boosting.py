@@ -94,9 +94,10 @@ def _grow(passes: GradientPasses, booster: Booster, number: int) -> Tree:
 
 def _add_stage(passes: GradientPasses, booster: Booster) -> Booster:
     grown, trees, losses = [], [*booster.trees], [*booster.losses]
+    share = booster.settings.row_share
     for number in range(len(trees), booster.settings.rounds):
         grown.append(_grow(passes, booster, number))
-        passes.add(grown[-1])
+        passes.add(grown[-1], (number + 1, share) if share < 1 else None)
         if (number + 1) % STAGE_TREES == 0:
             break
     for tree, (loss, leaf_rows) in zip(grown, passes.settle(), strict=True):

@@ -44,6 +44,9 @@ DIRECT_BYTES = 256 << 10
 _BATCHES_PER_BLOCK = 8
 _MANY_OBJECTS = 20_000
 
+# The seed and the share by which a tree draws its rows.
+Draw = tuple[int, float]
+
 
 def logistic(margins: np.ndarray) -> np.ndarray:
     """The probability that each margin stands for."""
@@ -138,6 +141,11 @@ def _slopes(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return slopes
 
 
+def _sample(block: dict, hashes: np.ndarray, draw: Draw) -> np.ndarray:
+    """One bit per row for whether it is drawn. A block may bring them along from the last tree."""
+    return block["sample"] if block.get("draw") == draw else np.packbits(is_drawn(hashes, *draw))
+
+
 def _histograms(
     blocks: Iterable[dict], tree: Tree, leaves: np.ndarray, sizes: list, seed: int, share: float
 ) -> Iterator[np.ndarray]:
@@ -147,9 +155,9 @@ def _histograms(
     for block in blocks:
         (codes, labels, hashes), (steady, *runs) = _opened(block), block["runs"]
         wanted, slots = tree.places(codes, leaves)
-        rows = np.flatnonzero(np.unpackbits(wanted, count=len(slots)).view(bool))
         if share < 1:
-            rows = rows.compress(is_drawn(picked(hashes, rows), seed, share))
+            wanted &= _sample(block, hashes, (seed, share))
+        rows = np.flatnonzero(np.unpackbits(wanted, count=len(slots)).view(bool))
         if steady not in sums:
             sums[steady] = RunSums(sizes, len(leaves), len(slots), steady)
         slopes = _slopes(picked(block["margins"], rows), picked(labels, rows))
@@ -158,15 +166,20 @@ def _histograms(
     yield sum((own.by_feature() for own in sums.values()), nothing)
 
 
-def _advanced(blocks: Iterable[dict], tree: Tree, earlier_outcomes: int) -> Iterator[dict]:
+def _advanced(
+    blocks: Iterable[dict], tree: Tree, earlier_outcomes: int, draw: Draw | None
+) -> Iterator[dict]:
+    _spare_modules_from_collection()
+    keep_freed_memory()
     for block in blocks:
-        codes, labels, _ = _opened(block)
+        codes, labels, hashes = _opened(block)
         leaves = tree.leaves(codes)
         margins = block["margins"] + tree.values.take(leaves)
         loss = summed_log_loss(margins, labels)
         outcome = np.append(loss, np.bincount(leaves, minlength=len(tree.values)))
         outcomes = [*block["outcomes"][:earlier_outcomes], outcome]
-        yield block | {"margins": margins, "outcomes": outcomes}
+        sample = _sample(block, hashes, draw) if draw else None
+        yield block | {"margins": margins, "outcomes": outcomes, "draw": draw, "sample": sample}
 
 
 @cache
@@ -242,9 +255,12 @@ class GradientPasses:
         histograms[:, :, is_code] = sums.real, sums.imag
         return histograms
 
-    def add(self, tree: Tree) -> None:
-        """Add a tree's values to the margins. This is done along with the next pass."""
-        self._cache(self._mapped(_advanced, tree, self._unsettled))
+    def add(self, tree: Tree, next_draw: Draw | None = None) -> None:
+        """Add a tree's values to the margins. This is done along with the next pass.
+
+        Given the ``next_draw``, its rows are drawn then too, once for all levels of the next tree.
+        """
+        self._cache(self._mapped(_advanced, tree, self._unsettled, next_draw))
         self._unsettled += 1
 
     def settle(self) -> list[Outcome]:
