@@ -216,3 +216,15 @@ def test_more_lines_are_made_distinct_by_more_tasks(spark, tmp_path, monkeypatch
     assert len(pairs.inputFiles()) == tasks
     assert rows(pairs) == [(user, product) for user in range(99) for product in range(100)]
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def broadcast_keys(spark, folder, name, capsys, monkeypatch):
+    """The first key of each join that a query plans as a broadcast, if all files count as large."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", 0)
+    all_queries()[name](spark, folder).explain()
+    return set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out))
+
+
+def test_a_large_build_broadcasts_no_orders_or_carts(spark, small_folder, capsys, monkeypatch):
+    keys = broadcast_keys(spark, small_folder, "candidate_features", capsys, monkeypatch)
+    assert keys <= {"product_id"}
