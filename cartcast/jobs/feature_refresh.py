@@ -23,9 +23,11 @@ from cartcast.operators.features import (
     with_extra_features,
     with_product_figures,
 )
-from cartcast.operators.history import of_orders, strict_sequence
+from cartcast.operators.history import strict_sequence
 from cartcast.operators.products import catalogued_stats, product_stats, with_reorder_rate
 from cartcast.operators.relational import LINE_KEY, union_all
+from cartcast.operators.sieve import sift, with_keys
+from cartcast.operators.skew import sorted_if_large
 from cartcast.session import run_concurrently
 from cartcast.sources.deliveries import LAYOUTS, newest_records
 from cartcast.sources.feature_store import FeatureStore, Snapshot
@@ -60,41 +62,40 @@ class _Records(NamedTuple):
 def _merged(original: DataFrame, delivered: DataFrame, kind: str) -> DataFrame:
     """A table in which each delivered key's newest record replaces all of that key's rows."""
     newest = materialize(newest_records(delivered, kind).select(*original.columns))
-    return original.join(newest, list(LAYOUTS[kind].key), "left_anti").unionByName(newest)
+    kept = original.join(sorted_if_large(newest), list(LAYOUTS[kind].key), "left_anti")
+    return kept.unionByName(newest)
 
 
-def _merged_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The merged lines as stored tables. Only those of delivered orders are compared by key."""
-    named = materialize(delivered.select("order_id", F.lit(True).alias("is_named")).distinct())
-    marked = materialize(lines.join(named, "order_id", "left"))
-    corrected = _merged(marked.where("is_named").select(*lines.columns), delivered, "order_lines")
-    kept = marked.where(F.col("is_named").isNull()).select(*lines.columns)
-    return kept.unionByName(materialize(corrected))
+def _merged_by_order(original: DataFrame, delivered: DataFrame, kind: str) -> DataFrame:
+    """Merged orders or lines. Only rows that may be of a delivered order are compared or copied."""
+    suspects, others = sift(original, delivered, "order_id")
+    return others.unionByName(materialize(_merged(suspects, delivered, kind)))
 
 
 def _merged_shop(shop: Shop, records: _Records) -> Shop:
     return shop._replace(
-        user_orders=materialize(_merged(shop.user_orders, records.orders, "orders")),
-        prior_lines=_merged_lines(shop.prior_lines, records.order_lines),
+        user_orders=_merged_by_order(shop.user_orders, records.orders, "orders"),
+        prior_lines=_merged_by_order(shop.prior_lines, records.order_lines, "order_lines"),
     )
 
 
 def _merged_shop_of(users: DataFrame, shop: Shop, records: _Records) -> Shop:
     """The merged orders and lines of some users. All others are dropped before any shuffle."""
-    orders = _merged(shop.user_orders.join(users, "user_id", "left_semi"), records.orders, "orders")
+    orders = _merged(with_keys(shop.user_orders, users, ["user_id"]), records.orders, "orders")
     orders = materialize(orders.join(users, "user_id", "left_semi"))
-    lines = (of_orders(rows, orders) for rows in (shop.prior_lines, records.order_lines))
+    tables = shop.prior_lines, records.order_lines, shop.train_lines
+    *lines, train_lines = (with_keys(rows, orders, ["order_id"]) for rows in tables)
     return shop._replace(
         user_orders=orders,
         prior_lines=materialize(_merged(*lines, "order_lines")),
-        train_lines=materialize(of_orders(shop.train_lines, orders)),
+        train_lines=materialize(train_lines),
     )
 
 
 def _recounted(counts: DataFrame, lines: DataFrame, seen: DataFrame, new: DataFrame) -> DataFrame:
     """Product counts that include the ``seen`` records, moved by what the ``new`` ones change."""
     keys = materialize(new.select(*LINE_KEY).distinct())
-    lines, seen = (rows.join(keys, LINE_KEY, "left_semi") for rows in (lines, seen))
+    lines, seen = (with_keys(rows, keys, LINE_KEY) for rows in (lines, seen))
     replaced = product_stats(_merged(lines, seen, "order_lines"))
     added = product_stats(newest_records(seen.unionByName(new), "order_lines"))
     taken_back = replaced.withColumns({name: -F.col(name) for name in _COUNTS})

@@ -15,6 +15,7 @@ from cartcast.jobs.loads import load_deliveries
 from cartcast.operators.history import with_finite_gap
 from cartcast.operators.products import product_stats, with_reorder_rate
 from cartcast.operators.relational import LINE_KEY, PAIR_KEY, union_all
+from cartcast.operators.sieve import with_keys
 from cartcast.operators.skew import scattered
 from cartcast.operators.streaks import order_streaks, streak_changes
 from cartcast.session import run_concurrently
@@ -149,7 +150,7 @@ def touched_users(records: Sequence[DataFrame], orders: Sequence[DataFrame]) ->
     """Everyone who owns, in any version of the orders, an order that one of the records names."""
     named = materialize(union_all(rows.select("order_id") for rows in records).distinct())
     owners = union_all(rows.select("order_id", "user_id") for rows in orders)
-    return materialize(owners.join(named, "order_id").select("user_id").distinct())
+    return materialize(with_keys(owners, named, ["order_id"]).select("user_id").distinct())
 
 
 def refresh_streaks(
