@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.relational import LINE_KEY
+from cartcast.operators.skew import in_small_tasks
 from cartcast.sources.feature_store import FeatureStore, Snapshot
 
 _OLD, _NEW = "old", "new"
@@ -51,7 +52,7 @@ def target_changes(before: Snapshot, after: Snapshot) -> DataFrame:
         "labels_changed": stayed & _differs("y"),
         "streaks_changed": stayed & _differs("order_streak"),
     }
-    counts = (
+    counts = in_small_tasks(
         lines(before, _OLD)
         .join(lines(after, _NEW), LINE_KEY, "full")
         .where(~old.eqNullSafe(new))
