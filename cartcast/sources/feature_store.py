@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.features import with_product_figures
 from cartcast.operators.history import TARGET_SPLITS
+from cartcast.operators.skew import small_tasks
 from cartcast.session import run_concurrently
 from cartcast.sources.folders import (
     exists,
@@ -149,7 +150,8 @@ class FeatureStore:
         latest = self._latest()
         path = Snapshot(self.spark, self.folder, latest.number + 1 if latest else 0).path
         writer = candidates.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="split")
+        with small_tasks(candidates):
+            writer.parquet(path, mode="overwrite", partitionBy="split")
         run_concurrently(
             self.spark, lambda name: tables[name].write.parquet(f"{path}/_tables/{name}"), tables
         )

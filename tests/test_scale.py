@@ -16,6 +16,7 @@ from cartcast.operators.users import bought_pairs, user_features
 from cartcast.plans.catalog import all_queries
 from cartcast.plans.inputs import read_predictions
 from cartcast.session import sql_settings
+from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.tables import Shop, read_history
 from tests.compare import assert_same_table, rows
 from tests.shops import GUEST
@@ -228,3 +229,12 @@ def broadcast_keys(spark, folder, name, capsys, monkeypatch):
 def test_a_large_build_broadcasts_no_orders_or_carts(spark, small_folder, capsys, monkeypatch):
     keys = broadcast_keys(spark, small_folder, "candidate_features", capsys, monkeypatch)
     assert keys <= {"product_id"}
+
+
+def test_a_store_of_more_lines_is_built_by_more_tasks(spark, tmp_path, monkeypatch):
+    tasks, store = spark.sparkContext.defaultParallelism + 20, FeatureStore(spark, str(tmp_path))
+    monkeypatch.setattr(skew, "_file_sizes", lambda frame: [skew.TASK_FILE_BYTES] * tasks)
+    store.write(spark.range(2_000).selectExpr("id % 500 order_id", "'test' split").distinct())
+    stored = store.read().withColumn("file", F.input_file_name()).toPandas()
+    assert (len(stored), stored.file.nunique()) == (500, tasks)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
