@@ -238,3 +238,8 @@ def test_a_store_of_more_lines_is_built_by_more_tasks(spark, tmp_path, monkeypat
     stored = store.read().withColumn("file", F.input_file_name()).toPandas()
     assert (len(stored), stored.file.nunique()) == (500, tasks)
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+@pytest.mark.parametrize("name", ["random_row_split", "user_holdout_split"])
+def test_many_labels_or_pairs_are_never_broadcast(spark, small_folder, capsys, monkeypatch, name):
+    assert not broadcast_keys(spark, small_folder, name, capsys, monkeypatch)
