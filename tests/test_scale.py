@@ -243,3 +243,20 @@ def test_a_store_of_more_lines_is_built_by_more_tasks(spark, tmp_path, monkeypat
 @pytest.mark.parametrize("name", ["random_row_split", "user_holdout_split"])
 def test_many_labels_or_pairs_are_never_broadcast(spark, small_folder, capsys, monkeypatch, name):
     assert not broadcast_keys(spark, small_folder, name, capsys, monkeypatch)
+
+
+@pytest.mark.parametrize("name", ["labelled_candidates", "random_row_split", "user_holdout_split"])
+def test_more_candidates_are_labelled_by_more_tasks(spark, tmp_path, monkeypatch, name):
+    ids, tasks = np.arange(2_000), spark.sparkContext.defaultParallelism + 20
+    orders = pd.DataFrame({"order_id": ids, "user_id": ids // 2})
+    lines = pd.DataFrame({"order_id": ids, "product_id": ids // 2})
+    orders.assign(eval_set=["prior", "train"] * 1_000).to_parquet(tmp_path / "user_orders.parquet")
+    lines[::2].to_parquet(tmp_path / "prior_lines.parquet")
+    lines[1::4].to_parquet(tmp_path / "train_lines.parquet")
+    expected = all_queries()[name](spark, str(tmp_path)).toArrow()
+
+    monkeypatch.setattr(skew, "_file_sizes", lambda frame: [skew.TASK_FILE_BYTES] * tasks)
+    labelled = all_queries()[name](spark, str(tmp_path))
+    assert len(labelled.inputFiles()) == tasks
+    assert labelled.agg(F.count("*"), F.sum("y")).first() == (1_000, 500)
+    assert_same_table(labelled, expected)
