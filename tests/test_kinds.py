@@ -2,9 +2,7 @@
 
 from contextlib import closing
 from dataclasses import replace
-from pathlib import Path
 from unittest.mock import MagicMock
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -16,7 +14,7 @@ from cartcast.models.histograms import JointSums
 from cartcast.models.recipes import BOOSTERS
 from cartcast.models.tree_records import DEPTHWISE_SCHEMA, missing_value_routes
 from cartcast.models.trees import NO_CUT, DepthwiseTree, SymmetricTree
-from cartcast.sources.folders import ensure_shared_folder
+from cartcast.sources.folders import exists, scratch_folder
 from cartcast.sources.tables import empty_table
 
 SIZES = [7, 7, 7, 7, 300]
@@ -84,6 +82,13 @@ def test_a_large_fit_counts_kinds_and_grows_the_same_trees(spark, matrix, monkey
     start = boosting.Booster(replace(BOOSTERS[name], rounds=3), BINS, 4_000, 0.5)
     expected = boosting.fit_booster(matrix, start, MagicMock())
 
+    folders = []
+
+    def noted_folder(spark, purpose):
+        folders.append(scratch_folder(spark, purpose))
+        return folders[-1]
+
+    monkeypatch.setattr(gradient_passes, "scratch_folder", noted_folder)
     monkeypatch.setattr(boosting, "MIN_KIND_ROWS", 4_000)
     monkeypatch.delattr(gradient_passes, "_histograms")
     found = boosting.fit_booster(matrix, start, MagicMock())
@@ -95,7 +100,7 @@ def test_a_large_fit_counts_kinds_and_grows_the_same_trees(spark, matrix, monkey
     resumed = boosting.fit_booster(matrix, found.with_rounds(2).with_rounds(3), MagicMock())
     assert resumed.losses == found.losses
     assert (resumed.trees[-1].values == found.trees[-1].values).all()
-    assert not list(Path(urlparse(ensure_shared_folder(spark)).path).glob("cartcast-blocks-*"))
+    assert [exists(spark, folder) for folder in folders] == [False] * 4
 
 
 def test_a_group_of_too_many_kinds_is_divided_and_loses_no_row(matrix, monkeypatch):
